@@ -7,7 +7,7 @@ number, so a line can be both or neither. A test on a null value is null, which
 import functools
 import operator
 import string
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -65,6 +65,11 @@ def wall_clock(moment: date) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def time_slot(moment: Column, length: timedelta) -> Column:
+    """The number of the slot in which a moment lies, wall-clock time being cut into equal slots."""
+    return F.call_function("div", moment - wall_clock(date.min), F.lit(length))
+
+
 def month_number(day: Column | str) -> Column:
     """Months since year 0, so that neighbouring months differ by one."""
     return F.year(day) * 12 + F.month(day)

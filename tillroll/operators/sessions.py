@@ -5,12 +5,12 @@ are summed per slot first, and the window that finds the breaks sees at most one
 and slot however many lines the customer has.
 """
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.lines import has, wall_clock
+from tillroll.functions.lines import has, time_slot
 from tillroll.functions.money import rounded_sum
 from tillroll.operators.skew import lookup
 from tillroll.storage.scratch import checkpoint
@@ -20,8 +20,7 @@ SESSION_GAP = timedelta(minutes=30)
 
 def visits(sales: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Sales summed per customer, time slot and invoice. Visits of several batches can be united."""
-    elapsed = F.col("invoice_date") - wall_clock(datetime.min)
-    slot = F.call_function("div", elapsed, F.lit(gap))
+    slot = time_slot(F.col("invoice_date"), gap)
     return (
         sales.where(has("customer_id", "invoice_date"))
         .groupBy("customer_id", slot.alias("slot"), "invoice_no")
