@@ -1,4 +1,6 @@
+import itertools
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -7,6 +9,7 @@ from tests.support import messy_lines, settings, write_tables
 from tillroll.baskets import pairs, similarity
 from tillroll.operators import skew
 from tillroll.session import build_session
+from tillroll.storage import folders
 
 
 @pytest.fixture(scope="session")
@@ -66,3 +69,26 @@ def as_on_a_cluster(spark, monkeypatch):
         },
     ):
         yield
+
+
+@pytest.fixture
+def stop_at_commit(monkeypatch):
+    """A context in which a job dies at its n-th commit, just before or just after publishing it."""
+    publish = folders.publish_text
+
+    @contextmanager
+    def stopping(number=1, published=False):
+        commits = itertools.count(1)
+
+        def publish_or_stop(*arguments):
+            is_fatal = next(commits) == number
+            if published or not is_fatal:
+                publish(*arguments)
+            if is_fatal:
+                raise OSError("made-up outage")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up outage"):
+            patch.setattr(folders, "publish_text", publish_or_stop)
+            yield
+
+    return stopping

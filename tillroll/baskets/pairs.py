@@ -36,9 +36,11 @@ def shared_baskets(baskets: Baskets, min_baskets: int) -> DataFrame:
 
     ``baskets`` is that number; ``baskets_a`` and ``baskets_b`` count the baskets of each code.
     """
+    giants = _giant_baskets(baskets, min_baskets - 1)
+    is_giant = F.col("invoice_no").isin(list(giants))
+    work = (baskets.squares - sum(size**2 for size in giants.values())) / 2
     parallelism = baskets.items.sparkSession.sparkContext.defaultParallelism
-    shards = max(parallelism, math.ceil(baskets.squares / 2 / SHARD_WORK))
-    is_giant = F.col("invoice_no").isin(_giant_baskets(baskets, min_baskets - 1))
+    shards = max(parallelism, math.ceil(work / SHARD_WORK))
 
     codes = checkpoint(
         baskets.items.groupBy("stock_code")
@@ -84,13 +86,13 @@ def basket_pairs(baskets: Baskets, min_baskets: int = 10) -> DataFrame:
     )
 
 
-def _giant_baskets(baskets: Baskets, most: int) -> list[str]:
-    """The invoice numbers of at most ``most`` giants. Any others are counted like the rest."""
+def _giant_baskets(baskets: Baskets, most: int) -> dict[str, int]:
+    """The sizes of at most ``most`` giants, by invoice. Any others are counted like the rest."""
     if baskets.largest <= GIANT_BASKET_SIZE:
-        return []
+        return {}
     giants = basket_sizes(baskets.items).where(F.col("size") > GIANT_BASKET_SIZE)
     largest = giants.orderBy(F.desc("size"), "invoice_no").take(min(most, MAX_GIANT_BASKETS))
-    return [basket.invoice_no for basket in largest]
+    return dict(largest)
 
 
 def _deal_to_shards(baskets: DataFrame) -> DataFrame:

@@ -83,7 +83,10 @@ def category_revenue(sales: DataFrame, categories: DataFrame) -> DataFrame:
 
 
 def _word_affinity(sales: DataFrame, products: DataFrame, vocabulary: list[str]) -> np.ndarray:
-    """How words correlate over baskets, except where they do so within descriptions already."""
+    """How much words attract each other in baskets, unless they already do within descriptions.
+
+    Repulsion is left out: with it, the last category would only be "none of the others".
+    """
     known = F.filter("words", lambda word: word.isin(vocabulary)).alias("words")
     items = sales.where(has("invoice_no")).select("invoice_no", product_code().alias("product_code"))
     baskets = checkpoint(
@@ -102,7 +105,7 @@ def _word_affinity(sales: DataFrame, products: DataFrame, vocabulary: list[str])
         )
         return np.nan_to_num(Correlation.corr(vectors, "unit").first()[0].toArray())
 
-    return np.where(correlation(products) > 0, 0.0, correlation(baskets))
+    return np.where(correlation(products) > 0, 0.0, correlation(baskets).clip(min=0))
 
 
 def _factors(affinity: np.ndarray, count: int | None) -> np.ndarray:

@@ -57,7 +57,7 @@ def stream_trending_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return _catch_up(spark, data_dir, reports.track_trending_products)
 
 
-TRENDING_PRODUCTS_SQL = f"""
+TRENDING_SQL = f"""
 SELECT window_start,
     (row_number() OVER (PARTITION BY window_start ORDER BY sum(quantity) DESC, stock_code))::INT
         AS place,
