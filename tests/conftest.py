@@ -5,10 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import messy_lines, settings, write_tables
+from tests.support import messy_lines, write_tables
 from tillroll.baskets import pairs, similarity
 from tillroll.operators import skew
-from tillroll.session import build_session
+from tillroll.session import build_session, settings
 from tillroll.storage import folders
 
 
@@ -57,6 +57,7 @@ def as_on_a_cluster(spark, monkeypatch):
     """Make small data take the paths of large data: many ranges, split keys and shuffled joins."""
     monkeypatch.setattr(skew, "ROWS_PER_PIECE", 7)
     monkeypatch.setattr(skew, "MAX_SPLIT_KEYS", 5)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 3)
     monkeypatch.setattr(pairs, "SHARD_WORK", 200)
     monkeypatch.setattr(pairs, "GIANT_BASKET_SIZE", 8)
     monkeypatch.setattr(similarity, "SPLIT_COST", 2)

@@ -2,7 +2,6 @@
 
 import random
 from collections import Counter
-from contextlib import contextmanager
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -144,18 +143,6 @@ def assert_matches_sql(result, data_dir, sql, ordered=False):
             assert got == tuple(_near(v) if isinstance(v, float) else v for v in wanted)
 
 
-@contextmanager
-def settings(spark, values):
-    before = {key: spark.conf.get(key) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
 

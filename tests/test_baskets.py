@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from tests.support import frame, line, rows, run_sql
-from tillroll.baskets.items import basket_items, build_baskets
+from tillroll.baskets.items import build_baskets
 from tillroll.baskets.itemsets import frequent_itemsets
 from tillroll.baskets.pairs import shared_baskets
 from tillroll.baskets.similarity import similar_invoices
@@ -75,7 +75,7 @@ def test_similar_invoices(spark, baskets, as_on_a_cluster, threshold, min_codes)
         if (shared := len(baskets[a] & baskets[b]))
         and (similarity := shared / len(baskets[a] | baskets[b])) >= threshold
     ]
-    found = similar_invoices(basket_items(sales_of(spark, baskets)), threshold, min_codes)
+    found = similar_invoices(sales_of(spark, baskets), threshold, min_codes)
     assert sorted(rows(found)) == expected
 
 

@@ -1,13 +1,16 @@
 """Reading and checking CSV files. The odd and broken files here are made up."""
 
+import gzip
 import re
 from collections import Counter
 
 import pytest
 
 from tests import plain
-from tests.support import bag, land, rows, settings, table_rows, write_tables
+from tests.support import bag, land, rows, table_rows, write_tables
 from tillroll.queries import files as queries
+from tillroll.session import settings
+from tillroll.sources import csv, csv_audit
 from tillroll.sources.csv import read_csv
 from tillroll.sources.csv_audit import check_files
 from tillroll.sources.files import read_files
@@ -39,6 +42,13 @@ def folder(request, data_dir, empty_dir, tmp_path_factory):
     return data_dir if request.param == "test tables" else empty_dir
 
 
+@pytest.fixture(autouse=True, params=["in one piece", "shared among tasks"])
+def way_of_reading(request, monkeypatch):
+    if request.param == "shared among tasks":
+        monkeypatch.setattr(csv, "WHOLE_FILE_BYTES", 0)
+        monkeypatch.setattr(csv_audit, "PAGE_LINES", 2)
+
+
 def records_by_file(folder):
     files = table_rows(folder, "csv_files")
     return {file["file_name"]: plain.csv_records(file["content"]) for file in files}
@@ -113,6 +123,17 @@ def test_a_large_file_is_shared_among_tasks(spark, tmp_path, as_on_a_cluster):
     assert bag(scan.lines.drop("file_name")) == found
 
 
+def test_compressed_files_are_unpacked(spark, tmp_path):
+    content = ODD_FILES["reordered.csv"]
+    files = {"a.csv": content, "b.csv.gz": gzip.compress(content.encode()), "c.csv.gz": b""}
+    scan = read_csv(spark, land(tmp_path, files))
+    assert sorted(rows(scan.lines.select("file_name", "country"))) == [
+        ("a.csv", "first"),
+        ("b.csv.gz", "first"),
+    ]
+    assert rows(scan.files.where("problem IS NOT NULL").select("file_name")) == [("c.csv.gz",)]
+
+
 def test_broken_quoting_stays_within_its_line(spark, tmp_path):
     content = f'{HEADER}\n1,S1,"never closed,1,,1,1,x\n2,S2,lone\rreturn,1,,1,1,x\n3,S3,"cut'
     scan = read_csv(spark, land(tmp_path, {"broken.csv": content}))

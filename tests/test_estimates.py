@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import plain
-from tests.support import bag, frame, line, rows, run_sql, settings, table_rows
+from tests.support import bag, frame, line, rows, run_sql, table_rows
 from tillroll.operators.sampling import draw_invoices
 from tillroll.operators.sketches import best_sellers, monthly_counts
 from tillroll.plans import summaries
 from tillroll.queries import estimates
 from tillroll.queries.sql import MONEY_TOTAL, SALES
+from tillroll.session import settings
 from tillroll.sources.tables import read_lines
 
 

@@ -17,12 +17,13 @@ from tillroll.streaming.alerts import track_quick_returns
 from tillroll.streaming.ingest import ingest_csv
 from tillroll.streaming.runner import line_stream
 from tillroll.streaming.sessions import track_sessions
+from tillroll.streaming.trending import track_trending_products
 
 STREAMS = [
     (streams.stream_monthly_revenue, reports.track_monthly_revenue, streams.MONTHLY_SALES_SQL),
     (streams.stream_customer_profile, reports.track_customer_profiles, streams.DATED_PROFILES_SQL),
     (streams.stream_return_rate, reports.track_return_rates, streams.COUNTRY_RETURN_RATES_SQL),
-    (streams.stream_trending_products, reports.track_trending_products, streams.TRENDING_SQL),
+    (streams.stream_trending_products, track_trending_products, streams.TRENDING_SQL),
     (streams.stream_customer_sessions, track_sessions, streams.CUSTOMER_SESSIONS_SQL),
     (streams.stream_quick_returns, track_quick_returns, streams.QUICK_RETURNS_SQL),
 ]
@@ -106,9 +107,9 @@ def test_each_landed_file_is_ingested_once(spark, tmp_path, stop_at_commit):
     def run(files):
         ingest_csv(spark, land(tmp_path / "in", files), table, files_per_batch=2).awaitTermination()
 
-    run({"a [1].csv": content, "short.csv": header.removesuffix(",Country")})
+    run({"a [1].csv": content, "short.csv": header.removesuffix(",Country"), "empty.csv": ""})
     with stop_at_commit():
-        run({"b.csv": content})
+        run({"b.csv": content, "blank.csv": " \n"})
     with stop_at_commit(published=True):
         run({})
     run({"c.csv": f"Channel,{header}\nweb,3,S1,MUG,4,,1,7,Spain"})
@@ -117,6 +118,8 @@ def test_each_landed_file_is_ingested_once(spark, tmp_path, stop_at_commit):
         [("a [1].csv", 2), ("a [1].csv", None), ("b.csv", 2), ("b.csv", None), ("c.csv", 4)], 1
     )
     rejected = Store(spark, table).read("files").where("problem IS NOT NULL")
-    assert rows(rejected.select("file_name", "problem")) == [
-        ("short.csv", "missing columns: Country")
+    assert sorted(rows(rejected.select("file_name", "problem"))) == [
+        ("blank.csv", f"missing columns: {header}"),
+        ("empty.csv", f"missing columns: {header}"),
+        ("short.csv", "missing columns: Country"),
     ]

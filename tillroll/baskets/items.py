@@ -7,47 +7,41 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.aggregates import sum_or_zero
 from tillroll.functions.lines import has
-from tillroll.storage.scratch import spool
+from tillroll.operators.ordering import best_first
+from tillroll.storage.scratch import measured
+
+# As many as have a bit of their own in a long integer.
+LARGEST_NAMED = 63
+_SIZE_ERROR = 0.2
 
 
 @dataclass(frozen=True)
 class Baskets:
-    """``items`` has a row per ``invoice_no`` and ``stock_code``, so no basket is ever one value.
+    """``lines`` has ``invoice_no`` and ``stock_code``, with repeats; ``count`` is exact.
 
-    ``count`` is the number of baskets, ``n_items`` the sum of their sizes, ``squares`` the sum of
-    their squared sizes, and ``largest`` the greatest size.
+    The rest are estimates for sharing out work: the sum of the basket sizes' ``squares``, and the
+    invoice numbers and sizes of the ``largest`` baskets, greatest first.
     """
 
-    items: DataFrame
+    lines: DataFrame
     count: int
-    n_items: int
     squares: float
-    largest: int
-
-
-def basket_items(sales: DataFrame) -> DataFrame:
-    """The stored ``invoice_no`` and ``stock_code`` rows of all baskets."""
-    keys = ["invoice_no", "stock_code"]
-    return spool(sales.where(has(*keys)).select(*keys).distinct())
-
-
-def basket_sizes(items: DataFrame) -> DataFrame:
-    """The ``size`` of every basket."""
-    return items.groupBy("invoice_no").agg(F.count("*").alias("size"))
+    largest: list[tuple[str, int]]
 
 
-def code_counts(items: DataFrame) -> DataFrame:
-    """The number of ``baskets`` that hold each code."""
-    return items.groupBy("stock_code").agg(F.count("*").alias("baskets"))
+def basket_lines(sales: DataFrame) -> DataFrame:
+    """The ``invoice_no`` and ``stock_code`` of the sales that have both."""
+    return sales.where(has("invoice_no", "stock_code")).select("invoice_no", "stock_code")
 
 
 def build_baskets(sales: DataFrame) -> Baskets:
-    """Store the baskets of these sales and measure them."""
-    items = basket_items(sales)
-    measures = basket_sizes(items).agg(
+    """Measure the baskets of these sales without gathering any of them."""
+    lines = basket_lines(sales)
+    size = F.approx_count_distinct("stock_code", _SIZE_ERROR)
+    largest, (count, squares) = measured(
+        lambda sizes: best_first(sizes, "size", ["invoice_no"]).take(LARGEST_NAMED),
+        lines.groupBy("invoice_no").agg(size.alias("size")),
         F.count("*"),
-        sum_or_zero("size"),
         sum_or_zero(F.pow("size", 2)),
-        F.nvl(F.max("size"), F.lit(0)),
     )
-    return Baskets(items, *measures.first())
+    return Baskets(lines, count, squares, largest)

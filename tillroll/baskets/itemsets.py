@@ -13,10 +13,10 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.baskets.items import Baskets, code_counts
+from tillroll.baskets.items import Baskets
 from tillroll.baskets.pairs import shared_baskets
 from tillroll.functions.money import ratio
-from tillroll.operators.skew import lookup
+from tillroll.operators.skew import Summary, lookup, store_summary
 from tillroll.storage.scratch import checkpoint
 
 
@@ -25,26 +25,24 @@ def frequent_itemsets(
 ) -> DataFrame:
     """Every set of codes, of any size, in ``min_support`` of all baskets and ``min_baskets``."""
     threshold = max(min_baskets, math.ceil(Fraction(str(min_support)) * baskets.count))
-    singles = checkpoint(code_counts(baskets.items).where(F.col("baskets") >= threshold))
-    found = [singles.select(F.array("stock_code").alias("codes"), "baskets")]
+    counted = checkpoint(shared_baskets(baskets, threshold, with_itself=True))
+    pairs = counted.where("code_a <> code_b")
+    found = [counted.where("code_a = code_b").selectExpr("array(code_a) AS codes", "baskets")]
 
     # No more codes can be frequent than the mean basket size over the support, which bounds `rest`.
+    paired = pairs.selectExpr("stack(2, code_a, baskets_a, code_b, baskets_b) AS (stock_code, n)")
     branches = (
-        lookup(baskets.items, singles, ["stock_code"], "baskets")
+        lookup(baskets.lines, paired.distinct(), ["stock_code"], "n")
         .groupBy("invoice_no")
-        .agg(F.sort_array(F.collect_list("stock_code")).alias("rest"))
+        .agg(F.sort_array(F.collect_set("stock_code")).alias("rest"))
         .select(F.array().cast("array<string>").alias("codes"), "rest", F.lit(1).alias("weight"))
     )
-    extensions = checkpoint(
-        shared_baskets(baskets, threshold).select(
-            F.array("code_a").alias("codes"), F.col("code_b").alias("code"), "baskets"
-        )
-    )
-    while not extensions.isEmpty():
-        grown = F.array_append("codes", F.col("code"))
-        found.append(extensions.select(grown.alias("codes"), "baskets"))
-        branches = checkpoint(_prune(_grow(branches), extensions))
-        extensions = checkpoint(
+    level = _by_set(pairs.selectExpr("array(code_a) AS codes", "code_b AS code", "baskets"))
+    while level.count:
+        extended = level.rows.selectExpr("codes", "inline(extensions)")
+        found.append(extended.selectExpr("array_append(codes, code) AS codes", "baskets"))
+        branches = checkpoint(_prune(_grow(branches), level))
+        level = _by_set(
             _grow(branches)
             .withColumn("code", F.explode("rest"))
             .groupBy("codes", "code")
@@ -72,15 +70,21 @@ def _grow(branches: DataFrame) -> DataFrame:
     )
 
 
-def _prune(branches: DataFrame, extensions: DataFrame) -> DataFrame:
-    """Keep only frequent extensions in ``rest``, and merge the branches that become equal."""
-    allowed = extensions.groupBy("codes").agg(
-        F.collect_list("code").alias("allowed"), F.sum("baskets").alias("baskets")
+def _by_set(extensions: DataFrame) -> Summary:
+    """For each set, its frequent ``extensions`` by one later code."""
+    sets = extensions.groupBy("codes").agg(
+        F.collect_list(F.struct("code", "baskets")).alias("extensions"),
+        F.sum("baskets").alias("baskets"),
     )
+    return store_summary(sets, ["codes"], "baskets")
+
+
+def _prune(branches: DataFrame, level: Summary) -> DataFrame:
+    """Keep only frequent extensions in ``rest``, and merge the branches that become equal."""
     return (
-        lookup(branches, allowed, ["codes"], "baskets")
-        .withColumn("rest", F.sort_array(F.array_intersect("rest", "allowed")))
-        .where(F.size("rest") > 1)
+        level.join_onto(branches.where("size(rest) > 1"))
+        .withColumn("rest", F.sort_array(F.array_intersect("rest", "extensions.code")))
+        .where("size(rest) > 1")
         .groupBy("codes", "rest")
         .agg(F.sum("weight").alias("weight"))
     )

@@ -23,7 +23,7 @@ def product_families(baskets: Baskets, min_baskets: int = 5, one_in: int = 3) ->
     members = connected_components(links).toDF("stock_code", "family")
     sizes = members.groupBy("family").agg(F.count("*").alias("family_size"))
     return (
-        baskets.items.select("stock_code")
+        baskets.lines.select("stock_code")
         .distinct()
         .join(lookup(members, sizes, ["family"], "family_size"), "stock_code", "left")
         .select(

@@ -17,59 +17,57 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.baskets.items import Baskets, basket_sizes
+from tillroll.baskets.items import Baskets
+from tillroll.concurrency import core_count
 from tillroll.functions.money import ratio
-from tillroll.operators.skew import lookup
-from tillroll.storage.scratch import checkpoint
+from tillroll.operators.skew import Summary, store_summary
+from tillroll.storage.scratch import spool
 
 # About how many co-occurrences one shard counts; this sets its memory.
 SHARD_WORK = 4_000_000
-GIANT_BASKET_SIZE = 1_000
-MAX_GIANT_BASKETS = 1_000
+GIANT_BASKET_SIZE = 2_500
 
+# A basket's *entries* each pack a shard above a code's number, so they sort by shard.
+_NUMBER_BITS = 40
+_NUMBER_MASK = (1 << _NUMBER_BITS) - 1
+_MAX_SHARDS = 1 << (63 - _NUMBER_BITS)
+# Spark's row ids keep 33 bits for the rows of each partition.
+_NUMBERING_TASKS = 1 << (_NUMBER_BITS - 33)
 
-def shared_baskets(baskets: Baskets, min_baskets: int) -> DataFrame:
+
+def shared_baskets(baskets: Baskets, min_baskets: int, with_itself: bool = False) -> DataFrame:
     """Every pair of codes, ``code_a`` the smaller, that lies in at least ``min_baskets`` baskets.
 
     ``baskets`` is that number; ``baskets_a`` and ``baskets_b`` count the baskets of each code.
+    ``with_itself`` also pairs each code with itself.
     """
-    giants = _giant_baskets(baskets, min_baskets - 1)
-    is_giant = F.col("invoice_no").isin(list(giants))
+    largest = baskets.largest[: min_baskets - 1]
+    giants = {number: size for number, size in largest if size > GIANT_BASKET_SIZE}
     work = (baskets.squares - sum(size**2 for size in giants.values())) / 2
-    parallelism = baskets.items.sparkSession.sparkContext.defaultParallelism
-    shards = max(parallelism, math.ceil(work / SHARD_WORK))
-
-    codes = checkpoint(
-        baskets.items.groupBy("stock_code")
-        .agg(
-            F.count("*").alias("baskets"),
-            F.collect_list(F.when(is_giant, F.col("invoice_no"))).alias("giants"),
-        )
-        .where(F.col("baskets") >= min_baskets)
-        .withColumn("id", F.monotonically_increasing_id())
-    )
-    pieces = F.ceil(F.col("baskets") * (shards / max(baskets.n_items, 1)))
-    shard = F.pmod(F.hash("id") + F.pmod(F.xxhash64("invoice_no"), pieces), shards).cast("int")
-    # The count below which a shard can tell that a partner of this code will not qualify.
-    floor = F.when(pieces > 1, 1).otherwise(min_baskets - F.size("giants")).cast("bigint")
-    entry = F.struct("id", shard.alias("shard"), floor.alias("floor"))
+    shards = min(max(core_count(baskets.lines), math.ceil(work / SHARD_WORK)), _MAX_SHARDS)
+    # With fewer ordinary baskets than this, not even all the giants make a pair qualify.
+    floor = min_baskets - len(giants)
+
+    codes = _number_codes(baskets.lines, [*giants], min_baskets)
     entries = (
-        lookup(baskets.items.where(~is_giant), codes, ["stock_code"], "baskets")
+        codes.join_onto(baskets.lines.where(~F.col("invoice_no").isin([*giants])))
         .groupBy("invoice_no")
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        .agg(F.sort_array(F.collect_set(_entry(shards, codes.total))).alias("entries"))
     )
-    counts = (
+    counts = spool(
         _deal_to_shards(entries)
-        .repartition(shards, "shard")
+        .repartitionById(shards, F.col("shard"))
         .groupBy("shard")
-        .applyInArrow(_count_partners, "id_1 bigint, id_2 bigint, shared bigint")
-        .groupBy("id_1", "id_2")
+        .applyInArrow(lambda tails: _count_partners(tails, floor), "x long, y long, shared long")
+        .groupBy("x", "y")
         .agg(F.sum("shared").alias("shared"))
+        .where(F.col("shared") >= floor)
     )
-    return _name_pairs(counts, codes).where(F.col("baskets") >= min_baskets)
+    pairs = _name_pairs(counts, codes.rows).where(F.col("baskets") >= min_baskets)
+    return pairs if with_itself else pairs.where("code_a <> code_b")
 
 
 def basket_pairs(baskets: Baskets, min_baskets: int = 10) -> DataFrame:
@@ -86,60 +84,73 @@ def basket_pairs(baskets: Baskets, min_baskets: int = 10) -> DataFrame:
     )
 
 
-def _giant_baskets(baskets: Baskets, most: int) -> dict[str, int]:
-    """The sizes of at most ``most`` giants, by invoice. Any others are counted like the rest."""
-    if baskets.largest <= GIANT_BASKET_SIZE:
-        return {}
-    giants = basket_sizes(baskets.items).where(F.col("size") > GIANT_BASKET_SIZE)
-    largest = giants.orderBy(F.desc("size"), "invoice_no").take(min(most, MAX_GIANT_BASKETS))
-    return dict(largest)
+def _number_codes(lines: DataFrame, giants: list[str], min_baskets: int) -> Summary:
+    """The codes with enough lines, each with a ``number`` and a bit for every giant holding it."""
+    bits = [F.when(F.col("invoice_no") == giant, 1 << at) for at, giant in enumerate(giants)]
+    codes = (
+        lines.groupBy("stock_code")
+        .agg(F.count("*").alias("n_lines"), F.bit_or(F.coalesce(*bits, F.lit(0))).alias("giants"))
+        .where(F.col("n_lines") >= min_baskets)
+        .coalesce(_NUMBERING_TASKS)
+        .withColumn("number", F.monotonically_increasing_id())
+    )
+    return store_summary(codes, ["stock_code"], "n_lines")
+
+
+def _entry(shards: int, all_lines: int) -> Column:
+    """Split codes get negative shards. They sort first, so only partial counts involve them."""
+    pieces = F.ceil(F.col("n_lines") * (shards / max(all_lines, 1)))
+    place = F.pmod(F.hash("number") + F.pmod(F.xxhash64("invoice_no"), pieces), shards)
+    shard = F.when(pieces > 1, -1 - place).otherwise(place)
+    return F.shiftleft(shard, _NUMBER_BITS) + F.col("number")
 
 
 def _deal_to_shards(baskets: DataFrame) -> DataFrame:
-    """A row for each shard of a basket, with the entries from that shard's first code on."""
-    size = F.size("entries")
-    dealt = baskets.withColumn(
-        "shard", F.explode(F.array_distinct(F.slice("entries.shard", 1, size - 1)))
+    """A row for each shard of a basket, with the ``tail`` from that shard's first entry on."""
+    shard = F.shiftright("entry", _NUMBER_BITS)
+    shard_before = F.shiftright(F.expr("get(entries, at - 1)"), _NUMBER_BITS)
+    tail = F.expr("slice(entries, at + 1, size(entries))")
+    return (
+        baskets.select("entries", F.posexplode("entries").alias("at", "entry"))
+        .where(~shard.eqNullSafe(shard_before))
+        .select(shard.cast("int").alias("shard"), tail.alias("tail"))
     )
-    start = F.array_position("entries.shard", F.col("shard")).cast("int")
-    tails = [
-        F.slice(f"entries.{name}", start, size).alias(f"{name}s")
-        for name in ("id", "shard", "floor")
-    ]
-    return dealt.select("shard", *tails)
-
-
-def _count_partners(shard: pa.Table) -> pa.Table:
-    """Count, for the shard's own codes, the codes that follow them in its baskets."""
-    lists = {name: shard[name].combine_chunks() for name in ("ids", "shards", "floors")}
-    ids, shards, floors = (values.flatten().to_numpy() for values in lists.values())
-    sizes = lists["ids"].value_lengths().to_numpy()
-    known, first_seen, codes = np.unique(ids, return_index=True, return_inverse=True)
-
-    own = np.flatnonzero(shards == shard["shard"][0].as_py())
-    followers = np.repeat(np.cumsum(sizes), sizes)[own] - own - 1
-    skipped = np.cumsum(followers) - followers
-    partners = np.repeat(own + 1 - skipped, followers) + np.arange(followers.sum())
-    keys = np.repeat(codes[own] * len(known), followers) + codes[partners]
+
+
+def _count_partners(rows: pa.Table, floor: int) -> pa.Table:
+    """Count, for each of a shard's own codes, itself and the codes that follow it in a basket."""
+    shard, tails = rows["shard"][0].as_py(), rows["tail"].combine_chunks()
+    entries, sizes = tails.flatten().to_numpy(), tails.value_lengths().to_numpy()
+    numbers = entries & _NUMBER_MASK
+
+    own = np.flatnonzero(entries >> _NUMBER_BITS == shard)
+    owners, owner_index = np.unique(numbers[own], return_inverse=True)
+    reach = np.repeat(np.cumsum(sizes), sizes)[own] - own
+    partners = np.repeat(own + reach - np.cumsum(reach), reach) + np.arange(reach.sum())
+    keys = np.repeat(owner_index << _NUMBER_BITS, reach) + numbers[partners]
 
     keys, shared = np.unique(keys, return_counts=True)
-    first, second = np.divmod(keys, len(known))
-    keep = shared >= floors[first_seen][first]
-    return pa.table(
-        {"id_1": known[first[keep]], "id_2": known[second[keep]], "shared": shared[keep]}
-    )
+    if shard >= 0:
+        keys, shared = keys[shared >= floor], shared[shared >= floor]
+    pair = owners[keys >> _NUMBER_BITS], keys & _NUMBER_MASK
+    return pa.table({"x": np.minimum(*pair), "y": np.maximum(*pair), "shared": shared})
 
 
 def _name_pairs(counts: DataFrame, codes: DataFrame) -> DataFrame:
-    for side in (1, 2):
-        details = F.struct("stock_code", "baskets", "giants").alias(f"code_{side}")
-        counts = counts.join(codes.select(F.col("id").alias(f"id_{side}"), details), f"id_{side}")
-    a, b = F.least("code_1", "code_2"), F.greatest("code_1", "code_2")
-    in_giants = F.size(F.array_intersect("code_1.giants", "code_2.giants"))
-    return counts.select(
-        a["stock_code"].alias("code_a"),
-        b["stock_code"].alias("code_b"),
-        (F.col("shared") + in_giants).alias("baskets"),
-        a["baskets"].alias("baskets_a"),
-        b["baskets"].alias("baskets_b"),
+    """Turn numbers back into codes, and add what the giants hold."""
+    alone = counts.where("x = y").selectExpr("x AS number", "shared")
+    details = codes.join(alone, "number").selectExpr(
+        "number", "struct(stock_code, shared + bit_count(giants) AS baskets, giants)"
+    )
+    return (
+        counts.join(details.toDF("x", "code_x"), "x")
+        .join(details.toDF("y", "code_y"), "y")
+        .withColumns({"a": F.least("code_x", "code_y"), "b": F.greatest("code_x", "code_y")})
+        .selectExpr(
+            "a.stock_code AS code_a",
+            "b.stock_code AS code_b",
+            "shared + bit_count(a.giants & b.giants) AS baskets",
+            "a.baskets AS baskets_a",
+            "b.baskets AS baskets_b",
+        )
     )

@@ -19,10 +19,10 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.baskets.items import code_counts
+from tillroll.baskets.items import basket_lines
 from tillroll.functions.money import ratio
 from tillroll.operators.ordering import with_running_total
-from tillroll.operators.skew import lookup
+from tillroll.operators.skew import Summary, lookup, store_summary
 from tillroll.storage.scratch import checkpoint, spool
 
 # A bucket is split if pairing it up takes this many comparisons per row that splitting adds.
@@ -35,23 +35,20 @@ _WORDS = [f"bits{word}" for word in range(4)]
 _TRAITS = ["kind", "size", "copies", *_WORDS]
 
 
-def similar_invoices(items: DataFrame, threshold: float = 0.8, min_codes: int = 5) -> DataFrame:
-    """All pairs of baskets of ``min_codes`` codes or more whose similarity reaches ``threshold``.
-
-    ``items`` comes from :func:`tillroll.baskets.items.basket_items`.
-    """
+def similar_invoices(sales: DataFrame, threshold: float = 0.8, min_codes: int = 5) -> DataFrame:
+    """All pairs of baskets of ``min_codes`` codes or more whose similarity reaches ``threshold``."""
     needed = Fraction(str(threshold))
+    items = spool(basket_lines(sales).distinct())
     baskets = checkpoint(_describe(items).where(F.col("size") >= min_codes))
-    kinds = checkpoint(
-        baskets.groupBy("fingerprint", "size", *_WORDS).agg(
-            F.min("invoice_no").alias("kind"), F.count("*").alias("copies")
-        )
+    equal = baskets.groupBy("fingerprint", "size", *_WORDS)
+    kinds = store_summary(
+        equal.agg(F.min("invoice_no").alias("kind"), F.count("*").alias("copies")), ["kind"], "size"
     )
     codes = spool(_rarest_first(items, kinds))
     buckets = _buckets(codes, needed, max_depth=math.ceil(min_codes * needed))
     counted = _count_shared(_candidates(buckets, needed), codes)
 
-    with_itself = kinds.where(F.col("copies") > 1).select(
+    with_itself = kinds.rows.where(F.col("copies") > 1).select(
         *_suffixed(1), *_suffixed(2), F.col("size").alias("shared_codes")
     )
     shared = F.col("shared_codes")
@@ -59,7 +56,7 @@ def similar_invoices(items: DataFrame, threshold: float = 0.8, min_codes: int =
     pairs = counted.unionByName(with_itself.select(counted.columns)).where(
         shared * needed.denominator >= either * needed.numerator
     )
-    members = lookup(baskets.select("invoice_no", "fingerprint"), kinds, ["fingerprint"], "copies")
+    members = lookup(baskets.select("invoice_no", "fingerprint"), kinds.rows, ["fingerprint"], "copies")
     return _between_members(pairs, members).select(
         F.least("invoice_1", "invoice_2").alias("invoice_a"),
         F.greatest("invoice_1", "invoice_2").alias("invoice_b"),
@@ -82,13 +79,11 @@ def _describe(items: DataFrame) -> DataFrame:
     )
 
 
-def _rarest_first(items: DataFrame, kinds: DataFrame) -> DataFrame:
+def _rarest_first(items: DataFrame, kinds: Summary) -> DataFrame:
     """The codes of every kind, with their ``place`` in one order that all kinds share."""
-    counted = lookup(items, checkpoint(code_counts(items)), ["stock_code"], "baskets")
-    codes = lookup(
-        counted.withColumnRenamed("invoice_no", "kind"), kinds.select(_TRAITS), ["kind"], "size"
-    )
-    placed = with_running_total(codes, ["kind"], ["baskets", "stock_code"], F.lit(1))
+    counted = lookup(items, items.groupBy("stock_code").count(), ["stock_code"], "count")
+    codes = kinds.join_onto(counted.withColumnRenamed("invoice_no", "kind")).drop("fingerprint")
+    placed = with_running_total(codes, ["kind"], ["count", "stock_code"], F.lit(1))
     return placed.select(*_TRAITS, "stock_code", F.col("running").alias("place"))
 
 

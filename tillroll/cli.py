@@ -16,14 +16,14 @@ from tillroll.session import build_session
 from tillroll.sinks.csv import write_csv
 from tillroll.sources.csv_audit import check_files
 from tillroll.sources.files import read_files
-from tillroll.streaming import alerts, ingest, reports, sessions
+from tillroll.streaming import alerts, ingest, reports, sessions, trending
 from tillroll.streaming.runner import line_stream
 
 STREAMS = {
     "monthly-revenue": reports.track_monthly_revenue,
     "customer-profiles": reports.track_customer_profiles,
     "return-rates": reports.track_return_rates,
-    "trending-products": reports.track_trending_products,
+    "trending-products": trending.track_trending_products,
     "sessions": sessions.track_sessions,
     "quick-returns": alerts.track_quick_returns,
 }

@@ -1,22 +1,30 @@
-"""Submitting independent Spark jobs together, so that one's tail does not idle the cluster."""
+"""Keeping all cores busy when jobs are short or their input comes in few pieces."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 MAX_CONCURRENT_JOBS = 8
 
-Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def run_together(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """``job`` of every item, in order. The jobs keep the caller's job group and scheduler pool."""
+def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
+    """The results of independent jobs, in order. They keep the caller's job group and pool."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in running]
+
+
+def core_count(rows: DataFrame) -> int:
+    """How many tasks the cluster can run at once."""
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
+def use_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal out rows that are costly to process, unless the scan has a task for every core."""
+    cores = core_count(scan)
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan

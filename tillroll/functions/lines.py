@@ -4,8 +4,6 @@ Sales and returns do not partition the lines: one test is on signs and the other
 number, so a line can be both or neither. A test on a null value is null, which filters reject.
 """
 
-import functools
-import operator
 import string
 from datetime import date, timedelta
 
@@ -17,12 +15,12 @@ from tillroll.schema import RETURN_PREFIX
 
 def revenue() -> Column:
     """Quantity times price: signed, exact and not rounded."""
-    return F.col("quantity") * F.col("unit_price")
+    return F.expr("quantity * unit_price")
 
 
 def is_sale() -> Column:
     """Quantity and price are both above zero, whatever the invoice number."""
-    return (F.col("quantity") > 0) & (F.col("unit_price") > 0)
+    return F.expr("quantity > 0 AND unit_price > 0")
 
 
 def is_return(prefix: str = RETURN_PREFIX) -> Column:
@@ -37,12 +35,12 @@ def is_purchase() -> Column:
 
 def is_sent_back() -> Column:
     """A line of a return invoice on which goods come back, whatever its price."""
-    return is_return() & (F.col("quantity") < 0)
+    return is_return() & F.expr("quantity < 0")
 
 
 def has(*columns: str) -> Column:
     """None of the columns is null. Unlike ``dropna``, this is pushed down to the scan."""
-    return functools.reduce(operator.and_, (F.col(name).isNotNull() for name in columns))
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in columns))
 
 
 def trimmed(column: str) -> Column:

@@ -10,7 +10,7 @@ from tillroll.functions.lines import has
 from tillroll.functions.money import rounded_sum
 from tillroll.operators.products import price_levels
 from tillroll.operators.skew import lookup
-from tillroll.storage.scratch import checkpoint
+from tillroll.storage.scratch import checkpoint, measured
 
 INVOICE = ["invoice_no", "customer_id"]
 
@@ -35,9 +35,9 @@ def score_invoices(sales: DataFrame, review_from: float = 4.0) -> DataFrame:
     the length of these six, ``main_reason`` the trait furthest off, and ``needs_review`` says that
     it is off by ``review_from`` or more.
     """
-    invoices = checkpoint(_measure(sales.where(has("invoice_no"))))
-    population = invoices.agg(*[F.array(F.avg(name), F.var_pop(name)) for name in TRAITS]).first()
-    habits = checkpoint(
+    norms = [F.array(F.avg(name), F.var_pop(name)) for name in TRAITS]
+    invoices, population = measured(checkpoint, _measure(sales.where(has("invoice_no"))), *norms)
+    habits = (
         invoices.where(has("customer_id"))
         .groupBy("customer_id")
         .agg(F.count("*").alias("n_invoices"), *[_moments(name) for name in TRAITS])
@@ -66,9 +66,7 @@ def score_invoices(sales: DataFrame, review_from: float = 4.0) -> DataFrame:
 
 def _measure(sales: DataFrame) -> DataFrame:
     lines = sales.select(*INVOICE, "stock_code", "invoice_date", "quantity", "unit_price", "revenue")
-    coded = lookup(
-        lines.where(has("stock_code")), checkpoint(price_levels(sales)), ["stock_code"], "n_lines"
-    )
+    coded = lookup(lines.where(has("stock_code")), price_levels(sales), ["stock_code"], "n_lines")
     price_ratio = F.col("unit_price").cast("double") / F.col("median_price").cast("double")
     totals = (
         coded.unionByName(lines.where(~has("stock_code")), allowMissingColumns=True)

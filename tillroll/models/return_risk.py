@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.lines import has, is_purchase, is_sent_back, time_slot, wall_clock
 from tillroll.models.linear import fit_logistic
-from tillroll.operators.skew import lookup
+from tillroll.operators.skew import lookup, store_summary
 from tillroll.storage.scratch import checkpoint, spool
 
 RETURN_WINDOW = timedelta(hours=720)
@@ -61,10 +61,8 @@ def _ordered_items(lines: DataFrame, cutoff: date, window: timedelta) -> DataFra
         F.col("quantity").alias("units"),
         (F.col("quantity") * F.col("unit_price").cast("double")).alias("value"),
     )
-    times = checkpoint(
-        purchases.groupBy(*ORDER).agg(
-            F.min("invoice_date").alias("ordered_at"), F.count("*").alias("n_lines")
-        )
+    times = purchases.groupBy(*ORDER).agg(
+        F.min("invoice_date").alias("ordered_at"), F.count("*").alias("n_lines")
     )
     is_past = (ordered_at + F.lit(window) < start) & (F.col("invoice_date") < start)
     return (
@@ -97,7 +95,7 @@ def _with_returned(items: DataFrame, lines: DataFrame, window: timedelta) -> Dat
     )
     return (
         items.withColumn("slot", time_slot(ordered_at, window))
-        .join(checkpoint(nearest), keys, "left")
+        .join(spool(nearest), keys, "left")
         .select(*items.drop("ordered_at").columns, in_time.eqNullSafe(True).alias("returned"))
     )
 
@@ -111,19 +109,21 @@ def _with_return_rate(rows: DataFrame, key: str, prior: int) -> DataFrame:
     is_past, returned = F.col("is_past"), F.col("returned")
     rows = rows.withColumn("fold", F.when(is_past, F.pmod(F.hash(*ORDER), _FOLDS)))
     in_fold = [F.col("fold") == fold for fold in range(_FOLDS)]
-    tallies = checkpoint(
+    tallies = store_summary(
         rows.groupBy(key).agg(
             F.count("*").alias("n_rows"),
             F.count_if(is_past).alias("seen"),
             F.count_if(is_past & returned).alias("hits"),
             F.array(*[F.count_if(fold) for fold in in_fold]).alias("seen_by_fold"),
             F.array(*[F.count_if(fold & returned) for fold in in_fold]).alias("hits_by_fold"),
-        )
+        ),
+        [key],
+        "n_rows",
     )
-    overall = tallies.agg((F.sum("hits") + 1) / (F.sum("seen") + 2)).first()[0] or 0.5
+    overall = tallies.rows.agg((F.sum("hits") + 1) / (F.sum("seen") + 2)).first()[0] or 0.5
 
     def others(tally: str) -> Column:
         return F.col(tally) - F.nvl(F.get(f"{tally}_by_fold", "fold"), F.lit(0))
 
     rate = (others("hits") + prior * overall) / (others("seen") + prior)
-    return lookup(rows, tallies, [key], "n_rows").select(*rows.columns, rate.alias("rate"))
+    return tallies.join_onto(rows).select(*rows.columns, rate.alias("rate"))

@@ -1,6 +1,8 @@
 """Customer segments learned from recency, frequency and spend."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from functools import partial
+
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,10 +36,8 @@ def segment_customers(sales: DataFrame, k: int = 5, starts: int = 4, seed: int =
     ]
     points = checkpoint(customers.withColumn("features", array_to_vector(F.array(*axes))))
 
-    def fit(start: int) -> KMeansModel:
-        return KMeans(k=k, seed=seed + start, maxIter=60, tol=0.01).fit(points)
-
-    models = run_together(sales.sparkSession, fit, range(starts))
+    runs = (KMeans(k=k, seed=seed + start, maxIter=60, tol=0.01) for start in range(starts))
+    models = run_together(sales.sparkSession, [partial(run.fit, points) for run in runs])
     best = min(models, key=lambda model: model.summary.trainingCost)
     spend = [centre[MEASURES.index("monetary")] for centre in best.clusterCenters()]
     by_spend = sorted(range(len(spend)), key=spend.__getitem__)

@@ -1,36 +1,64 @@
 """Connected components and PageRank of undirected graphs, given as edges ``a``, ``b``."""
 
+import math
 from collections.abc import Iterator
-from itertools import islice
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.concurrency import core_count
 from tillroll.operators import skew
-from tillroll.storage.scratch import cached, checkpoint
+from tillroll.session import settings
+from tillroll.storage.scratch import cached, checkpoint, measured
 
 # PageRank steps between two checkpoints, at which convergence is tested.
-STEPS_PER_CHECKPOINT = 6
+STEPS_PER_CHECKPOINT = 4
+# A PageRank task is given between this few and this many links.
+MIN_TASK_LINKS = 250_000
+MAX_TASK_LINKS = 4_000_000
+
+_STATE = ("links", "score", "previous", "step")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Every ``node`` with an edge to another, and the smallest node of its ``component``.
 
     Alternates large-star and small-star steps (Kiveris et al., "Connected Components in MapReduce
-    and Beyond", 2014). Edges never multiply, and long chains take few steps. Each edge points from
-    its greater end, ``node``, to its smaller end, ``other``.
+    and Beyond", 2014), after each task has joined up what its own edges connect. Edges never
+    multiply, and long chains take few steps. Each edge points from its greater end, ``node``, to
+    its smaller end, ``other``.
     """
-    edges = checkpoint(
-        edges.where(F.col("a") != F.col("b")).select(
-            F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other")
-        )
-    )
-    while not _are_stars(edges):
-        edges = _small_star(_large_star(edges))
+    edges = edges.selectExpr("greatest(a, b) AS node", "least(a, b) AS other")
+    while not _are_stars(edges := _contract(edges)):
+        edges = _small_star(checkpoint(_large_star(edges)))
     centres = edges.select(F.col("other").alias("node"), "other").distinct()
     return edges.unionByName(centres).withColumnRenamed("other", "component")
 
 
+def _contract(edges: DataFrame) -> DataFrame:
+    """Replace the edges of each task by one star for every component that they form."""
+    stars = edges.hint("rebalance", "other").mapInArrow(_local_stars, edges.schema)
+    return checkpoint(stars.distinct())
+
+
+def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if not (held := list(batches)):
+        return
+    edges = pa.Table.from_batches(held)
+    nodes = pa.chunked_array([*edges["node"].chunks, *edges["other"].chunks]).unique().sort()
+    a, b = (pc.index_in(ends, nodes).to_numpy() for ends in edges.columns)
+    root = np.arange(len(nodes))
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root != root[root]).any():
+            root = root[root]
+    stars = pa.record_batch({"node": nodes, "other": nodes.take(root)})
+    yield stars.filter(root != np.arange(len(nodes)))
+
+
 def _with_smallest_neighbour(edges: DataFrame) -> DataFrame:
     smallest = edges.groupBy("node").agg(
         F.least(F.min("other"), F.col("node")).alias("smallest"), F.count("*").alias("degree")
@@ -42,14 +70,14 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Point the greater neighbours of every node at the smallest node around it."""
     around = _with_smallest_neighbour(edges.union(edges.select("other", "node")))
     greater = around.where(F.col("other") > F.col("node"))
-    return checkpoint(greater.select("other", "smallest").toDF("node", "other").distinct())
+    return greater.select("other", "smallest").toDF("node", "other").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point every node and its smaller neighbours at the smallest of them."""
     moved = F.when(F.col("other") == F.col("smallest"), F.col("node")).otherwise(F.col("other"))
     around = _with_smallest_neighbour(edges)
-    return checkpoint(around.select(moved, "smallest").toDF("node", "other").distinct())
+    return around.select(moved, "smallest").toDF("node", "other")
 
 
 def _are_stars(edges: DataFrame) -> bool:
@@ -68,62 +96,75 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     once no score misses its equation by more than ``tolerance`` times the base score. Chebyshev
     acceleration, valid because the graph is undirected, needs a third of the plain steps.
     """
-    edges = checkpoint(edges.select("a", "b", "weight"))
-    links = edges.union(edges.select("b", "a", "weight")).toDF("node", "target", "weight")
-    nodes = checkpoint(
-        links.groupBy("node").agg(F.count("*").alias("links"), F.sum("weight").alias("strength"))
+    links = checkpoint(edges).selectExpr(
+        "stack(2, a, b, b, a) AS (node, target)", "double(weight) AS weight"
     )
-    n, total_strength = nodes.agg(F.count("*"), F.sum("strength")).first()
-    base = (1 - damping) / max(n, 1)
-    guess = base + damping * F.col("strength") / (total_strength or 1)
-    scores = nodes.select("node", "links", guess.alias("score"), guess.alias("previous"))
-
-    # A flow without a share leads from each node to itself, and carries its state through a step.
-    flows = (
-        skew.lookup(links, nodes, ["node"], "links")
-        .select(
-            "node",
-            F.pmod(F.xxhash64("target"), skew.pieces("links")).alias("piece"),
-            "target",
-            (damping * F.col("weight") / F.col("strength")).alias("share"),
-        )
-        .union(nodes.select("node", F.lit(0), "node", F.lit(None)))
+    nodes = skew.store_summary(
+        links.groupBy("node")
+        .agg(F.count("*").alias("links"), F.sum("weight").alias("strength"))
+        .withColumn("id", F.monotonically_increasing_id()),
+        ["node"],
+        "links",
     )
-    boosts = _chebyshev_boosts(damping)
-    with cached(flows.repartition("node", "piece").sortWithinPartitions("node", "piece")) as flows:
-        while True:
-            for boost in islice(boosts, STEPS_PER_CHECKPOINT):
-                scores = _rank_step(scores, flows, base, boost)
-            scores = checkpoint(scores)
-            miss = scores.agg(F.max(F.abs(F.col("implied") - F.col("previous")))).first()[0]
-            if (miss or 0) <= tolerance * base:
-                return scores.select("node", "links", F.col("implied").alias("score"))
-
-
-def _rank_step(scores: DataFrame, flows: DataFrame, base: float, boost: float) -> DataFrame:
-    """Work out the scores ``implied`` by the present ones, and step ``boost`` times towards them."""
-    copies = scores.withColumn("piece", F.explode(F.sequence(F.lit(0), skew.pieces("links") - 1)))
-    own = {
-        name: F.max(F.when(F.col("share").isNull(), F.col(name)))
-        for name in ("links", "score", "previous")
-    }
-    implied = base + F.sum(F.col("share") * F.col("score"))
+    base = (1 - damping) / max(nodes.count, 1)
+    guess = base + damping * F.col("strength") / nodes.rows.select(F.sum("strength")).scalar()
+    scores = nodes.rows.withColumns({"score": guess, "previous": guess, "step": F.lit(0)})
+    keys = ["id", "piece"] if nodes.largest > skew.ROWS_PER_PIECE else ["id"]
+
+    # With fixed partitions, scores arrive where their links lie and a step takes one shuffle.
+    useful = min(core_count(edges), math.ceil(nodes.total / MIN_TASK_LINKS))
+    tasks = max(2, useful, math.ceil(nodes.total / MAX_TASK_LINKS))
+    fixed = {"spark.sql.shuffle.partitions": str(tasks), "spark.sql.adaptive.enabled": "false"}
+    with settings(edges.sparkSession, fixed), cached(_outflows(links, nodes, keys)) as flows:
+        scores, miss = checkpoint(scores.repartition("id")), math.inf
+        while miss is not None and miss > tolerance * base:
+            for _ in range(STEPS_PER_CHECKPOINT):
+                scores = _rank_step(scores, flows, keys, base, damping)
+            scores, [miss] = measured(checkpoint, scores, F.expr("max(abs(implied - previous))"))
+    return nodes.rows.join(scores.selectExpr("id", "implied AS score"), "id").select(
+        "node", "links", "score"
+    )
+
+
+def _outflows(links: DataFrame, nodes: skew.Summary, keys: list[str]) -> DataFrame:
+    """Each node's links as one array, or as several pieces if it is a hub.
+
+    A flow without a share leads from the node to itself, and carries its state through a step.
+    """
+    numbered = nodes.join_onto(links).selectExpr("target AS node", "id AS target", "weight")
+    outward = F.expr("collect_list(struct(target, weight / strength AS share))")
+    to_itself = F.expr("struct(id AS target, double(NULL) AS share)")
     return (
-        flows.join(copies, ["node", "piece"])
-        .groupBy(F.col("target").alias("node"))
-        .agg(
-            own["links"].alias("links"),
-            (own["previous"] + boost * (implied - own["previous"])).alias("score"),
-            own["score"].alias("previous"),
-            implied.alias("implied"),
-        )
+        nodes.join_onto(numbered)
+        .withColumn("piece", F.pmod(F.xxhash64("target"), skew.pieces("links")))
+        .groupBy(*keys)
+        .agg(F.array_append(outward, to_itself).alias("outflows"))
     )
 
 
-def _chebyshev_boosts(damping: float) -> Iterator[float]:
-    """The step lengths of Chebyshev's semi-iterative method (Golub and Varga, 1961)."""
-    yield 1.0
-    boost = 2.0
-    while True:
-        boost = 1 / (1 - damping**2 * boost / 4)
-        yield boost
+def _rank_step(
+    scores: DataFrame, flows: DataFrame, keys: list[str], base: float, damping: float
+) -> DataFrame:
+    """Work out the scores ``implied`` by the present ones, and step beyond them.
+
+    The step lengths are those of Chebyshev's semi-iterative method (Golub and Varga, 1961).
+    """
+    if "piece" in keys:
+        scores = scores.withColumn("piece", skew.every_piece("links"))
+    own = (F.expr(f"max(if(share IS NULL, {name}, NULL)) AS {name}") for name in _STATE)
+    rate = (1 - math.sqrt(1 - damping**2)) / (1 + math.sqrt(1 - damping**2))
+    boost = f"if(step = 0, 1, {1 + rate} * (1 + pow({rate}, step)) / (1 + pow({rate}, step + 1)))"
+    return (
+        flows.join(scores.hint("shuffle_hash"), keys)
+        .selectExpr(*_STATE, "inline(outflows)")
+        .groupBy(F.col("target").alias("id"))
+        .agg((base + damping * F.expr("sum(share * score)")).alias("implied"), *own)
+        .selectExpr(
+            "id",
+            "links",
+            f"previous + {boost} * (implied - previous) AS score",
+            "score AS previous",
+            "step + 1 AS step",
+            "implied",
+        )
+    )

@@ -1,4 +1,4 @@
-"""Top-k, ranks and running aggregates that never sort a whole group in one task.
+"""Top-k, ranks and running aggregates that never sort a large group in one task.
 
 A window sends each group, or without groups the whole table, to a single task. Here the rows are
 cut into balanced ranges of their order instead. Windows run inside each range, and a small table
@@ -6,17 +6,23 @@ carries the result of the earlier ranges over into the later ones.
 """
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillroll.storage.scratch import checkpoint
+from tillroll.storage.scratch import checkpoint, measured
 
 Order = Sequence[Column | str]
 
 _RANGE = "_range"
 
 
+class _Ranges(NamedTuple):
+    rows: DataFrame
+    are_several: bool
+
+
 def best_first(report: DataFrame, measure: str, keys: Sequence[str]) -> DataFrame:
     """Sort by a measure, greatest first. Ties go to the smaller keys, nulls first."""
     return report.orderBy(F.desc(measure), *keys)
@@ -27,15 +33,26 @@ def top_k(report: DataFrame, measure: str, keys: Sequence[str], k: int) -> DataF
     return best_first(report, measure, keys).limit(k)
 
 
+def top_k_per_group(
+    report: DataFrame, group: str, measure: str, keys: Sequence[str], k: int
+) -> DataFrame:
+    """The :func:`top_k` of every group, each row with its ``place``.
+
+    Spark applies the limit in every task before it shuffles, so no large group is ever gathered.
+    """
+    order = Window.partitionBy(group).orderBy(F.desc(measure), *keys)
+    return report.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k)
+
+
 def with_rank(report: DataFrame, measure: str, keys: Sequence[str]) -> DataFrame:
     """Add ``rank`` and ``row_number`` in the order of :func:`best_first`.
 
     Rows with an equal measure share a rank and leave a gap after it.
     """
     order = [F.desc(measure), *keys]
-    ranged = _in_ranges(report, order)
-    rows = _carry_over(ranged, ranged, [], F.lit(1), F.sum, "_all")
-    rows = _carry_over(rows, ranged, [measure], F.lit(1), F.sum, "_tied")
+    ranges = _in_ranges(report, order)
+    rows = _carry_over(ranges.rows, ranges, [], F.lit(1), F.sum, "_all")
+    rows = _carry_over(rows, ranges, [measure], F.lit(1), F.sum, "_tied")
     earlier = _or_zero("_all_earlier")
     in_range = Window.partitionBy(_RANGE)
     rank = earlier - _or_zero("_tied_earlier") + F.rank().over(in_range.orderBy(order[0]))
@@ -47,11 +64,11 @@ def with_running_total(
     rows: DataFrame, group: Sequence[str], order: Order, weight: Column
 ) -> DataFrame:
     """Add ``running``, the group's weight up to and including each row, and its ``total``."""
-    ranged = _in_ranges(rows, [*group, *order])
+    ranges = _in_ranges(rows, [*group, *order])
     in_range = Window.partitionBy(_RANGE, *group)
     running = _or_zero("_sum_earlier") + F.sum(weight).over(_so_far(in_range, order))
-    total = F.coalesce(F.col("_sum_overall"), F.sum(weight).over(in_range))
-    return _carry_over(ranged, ranged, group, weight, F.sum, "_sum").select(
+    total = F.coalesce("_sum_overall", F.sum(weight).over(in_range))
+    return _carry_over(ranges.rows, ranges, group, weight, F.sum, "_sum").select(
         *rows.columns, running.alias("running"), total.alias("total")
     )
 
@@ -60,24 +77,27 @@ def with_running_max(
     rows: DataFrame, group: Sequence[str], order: Order, value: Column
 ) -> DataFrame:
     """Add ``running``, the group's greatest non-null value up to and including each row."""
-    ranged = _in_ranges(rows, [*group, *order])
+    ranges = _in_ranges(rows, [*group, *order])
     so_far = F.max(value).over(_so_far(Window.partitionBy(_RANGE, *group), order))
-    return _carry_over(ranged, ranged, group, value, F.max, "_max").select(
-        *rows.columns, F.greatest(F.col("_max_earlier"), so_far).alias("running")
+    return _carry_over(ranges.rows, ranges, group, value, F.max, "_max").select(
+        *rows.columns, F.greatest("_max_earlier", so_far).alias("running")
     )
 
 
-def _in_ranges(rows: DataFrame, order: Order) -> DataFrame:
+def _in_ranges(rows: DataFrame, order: Order) -> _Ranges:
     """Number balanced ranges of the order. The checkpoint pins their sampled boundaries."""
-    return checkpoint(rows.repartitionByRange(*order).withColumn(_RANGE, F.spark_partition_id()))
+    numbered = rows.repartitionByRange(*order).withColumn(_RANGE, F.spark_partition_id())
+    stored, [last] = measured(checkpoint, numbered, F.max(_RANGE))
+    # Rows that Spark found few enough for one range need no further shuffle.
+    return _Ranges(stored, True) if last else _Ranges(stored.coalesce(1), False)
 
 
 def _carry_over(
     rows: DataFrame,
-    ranged: DataFrame,
+    ranges: _Ranges,
     group: Sequence[str],
     value: Column,
-    aggregate: Callable[[Column], Column],
+    aggregate: Callable[[Column | str], Column],
     prefix: str,
 ) -> DataFrame:
     """Give groups that span ranges their aggregate over the earlier ranges and over all of them.
@@ -85,22 +105,26 @@ def _carry_over(
     Only the first and the last group of a range can reach beyond it, so the broadcast side has at
     most two rows per shuffle partition.
     """
+    earlier, overall = f"{prefix}_earlier", f"{prefix}_overall"
+    if not ranges.are_several:
+        return rows.withColumns({earlier: F.lit(None), overall: F.lit(None)})
+
     keys = {name: f"{prefix}_key_{name}" for name in (_RANGE, *group)}
     whole_group = Window.partitionBy(*[keys[name] for name in group])
     before = whole_group.orderBy(keys[_RANGE]).rowsBetween(Window.unboundedPreceding, -1)
     spanning = (
-        ranged.groupBy(*[F.col(name).alias(key) for name, key in keys.items()])
+        ranges.rows.groupBy(*[F.col(name).alias(key) for name, key in keys.items()])
         .agg(aggregate(value).alias("_part"))
         .select(
             *keys.values(),
-            aggregate(F.col("_part")).over(before).alias(f"{prefix}_earlier"),
-            aggregate(F.col("_part")).over(whole_group).alias(f"{prefix}_overall"),
+            aggregate("_part").over(before).alias(earlier),
+            aggregate("_part").over(whole_group).alias(overall),
             F.count("*").over(whole_group).alias("_ranges"),
         )
-        .where(F.col("_ranges") > 1)
+        .where("_ranges > 1")
         .drop("_ranges")
     )
-    same_part = [F.col(name).eqNullSafe(F.col(key)) for name, key in keys.items()]
+    same_part = [F.equal_null(name, key) for name, key in keys.items()]
     return rows.join(F.broadcast(spanning), same_part, "left")
 
 
@@ -109,4 +133,4 @@ def _so_far(window: WindowSpec, order: Order) -> WindowSpec:
 
 
 def _or_zero(name: str) -> Column:
-    return F.coalesce(F.col(name), F.lit(0))
+    return F.coalesce(name, F.lit(0))

@@ -11,7 +11,6 @@ from tillroll.functions.money import ratio
 from tillroll.operators.ordering import with_running_total
 from tillroll.operators.skew import lookup
 from tillroll.schema import PRODUCT
-from tillroll.storage.scratch import checkpoint
 
 
 def product_catalog(sales: DataFrame) -> DataFrame:
@@ -96,9 +95,7 @@ def price_outliers(sales: DataFrame, factor: int = 10) -> DataFrame:
         median = F.col("median_price")
         return (F.col(price) > median * factor) | (F.col(price) * factor < median)
 
-    suspects = checkpoint(
-        price_levels(sales).where(is_far("lowest_price") | is_far("highest_price"))
-    )
+    suspects = price_levels(sales).where(is_far("lowest_price") | is_far("highest_price"))
     lines = sales.select("invoice_no", "stock_code", "invoice_date", "quantity", "unit_price")
     return (
         lookup(lines.where(has("stock_code")), suspects, ["stock_code"], "n_lines")

@@ -12,7 +12,6 @@ from tillroll.functions.parsing import PARSERS, is_blank
 from tillroll.operators.lines import with_period
 from tillroll.operators.skew import lookup
 from tillroll.schema import PERIOD, SOURCE_COLUMNS
-from tillroll.storage.scratch import checkpoint
 
 
 def faulty_lines(text_lines: DataFrame) -> DataFrame:
@@ -80,7 +79,7 @@ def duplicate_lines(lines: DataFrame) -> DataFrame:
     Few lines repeat, so they are first found by a hash, and only those are compared in full.
     """
     hashed = lines.withColumn("line_hash", F.xxhash64(*SOURCE_COLUMNS))
-    repeated = checkpoint(hashed.groupBy("line_hash").count().where(F.col("count") > 1))
+    repeated = hashed.groupBy("line_hash").count().where(F.col("count") > 1)
     excess = F.when(is_sale(), (F.col("copies") - 1) * revenue()).otherwise(0)
     return (
         lookup(hashed, repeated, ["line_hash"], "count")

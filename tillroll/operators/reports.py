@@ -19,9 +19,8 @@ from tillroll.functions.lines import is_return, is_sale, month_label, revenue
 from tillroll.functions.money import percentage, rounded, rounded_mean, rounded_sum
 from tillroll.operators import lines as line_ops
 from tillroll.operators.ordering import best_first, top_k, with_rank
-from tillroll.operators.skew import sorted_lookup
+from tillroll.operators.skew import store_summary
 from tillroll.schema import HOME_COUNTRY, PERIOD, PRODUCT, RETURN_PREFIX
-from tillroll.storage.scratch import checkpoint
 
 PROFILE_COLUMNS = ("customer_id", "gasto_total", "num_transacciones", "ticket_promedio_cliente")
 KPI_COLUMNS = (
@@ -211,12 +210,13 @@ def enrich(sales: DataFrame, customers: DataFrame | None = None) -> DataFrame:
     ``customers`` is the :func:`customer_summary` of the same sales, if it is already at hand.
     """
     if customers is None:
-        customers = checkpoint(customer_summary(sales).drop("last_sale"))
+        customers = customer_summary(sales)
+    profiles = customers.select(*PROFILE_COLUMNS, "sales_rows")
     facts = line_ops.known_customers(sales).select(
-        "customer_id", "invoice_no", *PRODUCT, "quantity", "unit_price", "revenue"
+        "customer_id", "invoice_no", *PRODUCT, "quantity", "unit_price"
     )
-    profile = customers.select(*PROFILE_COLUMNS, "sales_rows")
-    return sorted_lookup(facts, profile, ["customer_id"], "sales_rows").drop("sales_rows")
+    enriched = store_summary(profiles, ["customer_id"], "sales_rows").sorted_join_onto(facts)
+    return line_ops.with_revenue(enriched).select(*facts.columns, "revenue", *PROFILE_COLUMNS[1:])
 
 
 def kpi_summary(lines: DataFrame) -> DataFrame:

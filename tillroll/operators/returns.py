@@ -7,8 +7,7 @@ from tillroll.functions.aggregates import sum_or_zero
 from tillroll.functions.lines import has, is_purchase, is_sale, is_sent_back
 from tillroll.functions.money import ratio
 from tillroll.operators.ordering import with_running_max
-from tillroll.operators.skew import spread
-from tillroll.storage.scratch import checkpoint
+from tillroll.storage.scratch import checkpoint, spool
 
 
 def product_return_rates(lines: DataFrame) -> DataFrame:
@@ -33,24 +32,21 @@ def match_returns(lines: DataFrame) -> DataFrame:
     purchase. Ties go to the greatest invoice number, then to the greatest price.
     """
     keys = ["customer_id", "stock_code"]
-    returned = lines.where(is_sent_back())
-    returned_products = checkpoint(returned.where(has(*keys)).select(*keys).distinct())
-    purchases = (
-        lines.where(is_purchase() & has(*keys, "invoice_date"))
-        .join(returned_products, keys, "left_semi")
-        .select(
-            *keys,
-            "invoice_date",
-            F.struct("invoice_date", "invoice_no", "unit_price").alias("sale"),
+    returned = spool(
+        lines.where(is_sent_back()).select(
+            *keys, "invoice_date", F.col("invoice_no").alias("return_no"), "quantity"
         )
     )
-    events = purchases.unionByName(
-        returned.select(*keys, "invoice_date", F.col("invoice_no").alias("return_no"), "quantity"),
-        allowMissingColumns=True,
+    sale = F.struct("invoice_date", "invoice_no", "unit_price")
+    events = (
+        lines.where(is_purchase() & has(*keys, "invoice_date"))
+        .join(returned, keys, "left_semi")
+        .select(*keys, "invoice_date", sale.alias("sale"))
+        .unionByName(returned, allowMissingColumns=True)
     )
     # Nulls sort first: a purchase precedes the returns of its minute, an undated return everything.
     timeline = with_running_max(
-        events.withColumn("scatter", spread(*events.columns)),
+        checkpoint(events.withColumn("scatter", F.spark_partition_id())),
         group=keys,
         order=["invoice_date", "return_no", "scatter"],
         value=F.col("sale"),

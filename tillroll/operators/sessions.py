@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from tillroll.functions.lines import has, time_slot
 from tillroll.functions.money import rounded_sum
 from tillroll.operators.skew import lookup
-from tillroll.storage.scratch import checkpoint
 
 SESSION_GAP = timedelta(minutes=30)
 
@@ -38,7 +37,7 @@ def sessions(visits: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     keys = ["customer_id", "slot"]
     by_time = Window.partitionBy("customer_id").orderBy("slot")
     follows_pause = F.col("opens") > F.lag("closes").over(by_time) + F.lit(gap)
-    slots = checkpoint(
+    slots = (
         visits.groupBy(*keys)
         .agg(
             F.min("first_sale").alias("opens"),

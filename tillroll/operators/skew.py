@@ -1,77 +1,109 @@
 """Joins that stay balanced when a single key holds a large share of all rows."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.storage.scratch import measured, spool
+
 # A key with more rows than this is split into pieces of about this size.
 ROWS_PER_PIECE = 500_000
 # Bounds the broadcast list of keys to split. A key that misses the list holds less than
 # 1 / MAX_SPLIT_KEYS of all rows, and is joined in one piece.
 MAX_SPLIT_KEYS = 10_000
+# A summary of a few numbers per key takes about 100 MB at this many rows.
+MAX_BROADCAST_ROWS = 1_000_000
 
 _PIECE = "_piece"
 
 
-def spread(*columns: str) -> Column:
-    """A hash that scatters rows, even identical ones, and is the same when a task is retried."""
-    return F.xxhash64(F.spark_partition_id(), *columns)
+@dataclass(frozen=True)
+class Summary:
+    """Stored ``rows``, one per key, whose ``size`` column says about how many facts have the key.
 
+    ``count`` is the number of keys, ``largest`` the greatest size and ``total`` the sum of all.
+    """
 
-def pieces(size: str) -> Column:
-    """Into how many pieces a key with ``size`` rows is split."""
-    return F.greatest(F.ceil(F.col(size) / ROWS_PER_PIECE), F.lit(1))
+    rows: DataFrame
+    keys: list[str]
+    size: str
+    count: int
+    largest: int
+    total: int
+
+    def join_onto(self, facts: DataFrame, how: str = "inner") -> DataFrame:
+        """An inner or left join. Spark broadcasts the summary only if its files are small."""
+        if self.largest <= ROWS_PER_PIECE:
+            return facts.join(self.rows, self.keys, how)
+        facts, copies = self._in_pieces(facts)
+        return facts.join(copies, [*self.keys, _PIECE], how).drop(_PIECE)
+
+    def sorted_join_onto(self, facts: DataFrame) -> DataFrame:
+        """A left join of a numeric summary, sorted by key, that shuffles the facts only once.
+
+        A small summary is broadcast to the sorted ranges. The rows of a large one are sorted in
+        among their facts and copied to them by a window.
+        """
+        order = [*self.keys, _PIECE]
+        if self.count <= MAX_BROADCAST_ROWS:
+            ranges = facts.withColumn(_PIECE, F.spark_partition_id()).repartitionByRange(*order)
+            joined = ranges.join(F.broadcast(self.rows), self.keys, "left")
+        else:
+            facts, copies = self._in_pieces(facts)
+            piece = Window.partitionBy(*order)
+            added = [name for name in self.rows.columns if name not in self.keys]
+            joined = (
+                facts.withColumn("_is_fact", F.lit(True))
+                .unionByName(copies, allowMissingColumns=True)
+                .repartitionByRange(*order)
+                .withColumns({name: F.first(name, ignorenulls=True).over(piece) for name in added})
+                .where("_is_fact")
+            )
+        return joined.orderBy(*order).drop("_is_fact", _PIECE)
+
+    def _in_pieces(self, facts: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Put each fact in one piece of its key, and a copy of the summary row in every piece."""
+        split_keys = (
+            self.rows.select(*self.keys, pieces(self.size).alias("_pieces"))
+            .where("_pieces > 1")
+            .orderBy(F.desc("_pieces"), *self.keys)
+            .limit(MAX_SPLIT_KEYS)
+        )
+        is_split = F.col("_pieces").isNotNull()
+        piece = F.when(is_split, F.pmod(spread(*facts.columns), "_pieces")).otherwise(0)
+        return (
+            facts.join(F.broadcast(split_keys), self.keys, "left").select(
+                *facts.columns, piece.alias(_PIECE)
+            ),
+            self.rows.withColumn(_PIECE, every_piece(self.size)),
+        )
+
+
+def store_summary(rows: DataFrame, keys: Sequence[str], size: str) -> Summary:
+    """Compute and measure a summary now, so that its joins are planned from its true size."""
+    stored, measures = measured(spool, rows, F.count("*"), F.max(size), F.sum(size))
+    return Summary(stored, list(keys), size, *(value or 0 for value in measures))
 
 
 def lookup(
     facts: DataFrame, summary: DataFrame, keys: Sequence[str], size: str, how: str = "inner"
 ) -> DataFrame:
-    """Join a summary with one row per key onto its facts, with an inner or left join.
+    """Join a summary that is needed only once onto its facts."""
+    return store_summary(summary, keys, size).join_onto(facts, how)
 
-    The summary's ``size`` column says about how many facts have the key. The summary is read twice,
-    so a costly one should be checkpointed first.
-    """
-    facts, summary = _in_pieces(facts, summary, keys, size)
-    return facts.join(summary, [*keys, _PIECE], how).drop(_PIECE)
 
+def spread(*columns: str) -> Column:
+    """A hash that scatters rows, even identical ones, and is the same when a task is retried."""
+    return F.xxhash64(F.spark_partition_id(), *columns)
 
-def sorted_lookup(
-    facts: DataFrame, summary: DataFrame, keys: Sequence[str], size: str
-) -> DataFrame:
-    """A left :func:`lookup` sorted by its keys, which shuffles the facts once instead of twice.
 
-    Each summary row is sorted in among its facts and copied to them by a window, so the join and
-    the global order share one range exchange.
-    """
-    added = [name for name in summary.columns if name not in keys]
-    facts, summary = _in_pieces(facts, summary, keys, size)
-    piece = Window.partitionBy(*keys, _PIECE)
-    return (
-        facts.withColumn("_is_fact", F.lit(True))
-        .unionByName(summary, allowMissingColumns=True)
-        .repartitionByRange(*keys, _PIECE)
-        .withColumns({name: F.first(name, ignorenulls=True).over(piece) for name in added})
-        .where("_is_fact")
-        .orderBy(*keys, _PIECE)
-        .drop("_is_fact", _PIECE)
-    )
-
-
-def _in_pieces(
-    facts: DataFrame, summary: DataFrame, keys: Sequence[str], size: str
-) -> tuple[DataFrame, DataFrame]:
-    """Put each fact in one piece of its key, and a copy of the summary row in every piece."""
-    split_keys = (
-        summary.select(*keys, pieces(size).alias("_pieces"))
-        .where(F.col("_pieces") > 1)
-        .orderBy(F.desc("_pieces"), *keys)
-        .limit(MAX_SPLIT_KEYS)
-    )
-    piece = F.when(F.col("_pieces").isNotNull(), F.pmod(spread(*facts.columns), F.col("_pieces")))
-    return (
-        facts.join(F.broadcast(split_keys), list(keys), "left").select(
-            *facts.columns, piece.otherwise(0).alias(_PIECE)
-        ),
-        summary.withColumn(_PIECE, F.explode(F.sequence(F.lit(0), pieces(size) - 1))),
-    )
+def pieces(size: str) -> Column:
+    """Into how many pieces a key with ``size`` rows is split."""
+    return F.expr(f"greatest(ceil({size} / {ROWS_PER_PIECE}), 1)")
+
+
+def every_piece(size: str) -> Column:
+    """One row for each of the :func:`pieces`, numbered from 0."""
+    return F.explode(F.sequence(F.lit(0), pieces(size) - 1))

@@ -2,8 +2,9 @@
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -96,16 +97,14 @@ def export_reports(
     spark = lines.sparkSession
     sold = sales(lines)
     # One aggregation of the lines per key serves all the reports on that key.
+    summaries = [
+        reports.invoice_summary(lines),
+        reports.customer_summary(sold).drop("last_sale"),
+        sold.groupBy(*PRODUCT).agg(F.sum("quantity").alias("quantity")),
+        sold.groupBy("country", *PERIOD).agg(F.sum("revenue").alias("revenue")),
+    ]
     invoices, customers, products, markets, counts = run_together(
-        spark,
-        checkpoint,
-        [
-            reports.invoice_summary(lines),
-            reports.customer_summary(sold).drop("last_sale"),
-            sold.groupBy(*PRODUCT).agg(F.sum("quantity").alias("quantity")),
-            sold.groupBy("country", *PERIOD).agg(F.sum("revenue").alias("revenue")),
-            reports.row_counts(lines),
-        ],
+        spark, [*(partial(checkpoint, rows) for rows in summaries), reports.row_counts(lines).first]
     )
     spend = customers.select("customer_id", F.col("gasto_total").alias("revenue"))
     builders = {
@@ -128,9 +127,11 @@ def export_reports(
         single_file = single_files or name not in UNBOUNDED_REPORTS
         return write_csv(builders[name](), f"{output_folder}/{name}", single_file)
 
-    report_rows = dict(zip(builders, run_together(spark, write, builders)))
-    headline = reports.headline(invoices, customers, reports.product_volume(products), markets)
-    export = Export(report_rows, counts.first().asDict(), headline.first().asDict())
+    def sum_up() -> Row:
+        return reports.headline(invoices, customers, builders["product_volume"](), markets).first()
+
+    *written, headline = run_together(spark, [*(partial(write, name) for name in builders), sum_up])
+    export = Export(dict(zip(builders, written)), counts.asDict(), headline.asDict())
     log.info("Lines read: %s", _listed(export.row_counts))
     log.info("Rows written to %s: %s", output_folder, _listed(export.report_rows))
     log.info("Headline figures: %s", _listed(export.headline))

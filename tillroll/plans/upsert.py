@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.lines import has
 from tillroll.operators.skew import lookup
-from tillroll.storage.scratch import checkpoint
 from tillroll.storage.store import Store
 
 LINES = "lines"
@@ -40,10 +39,8 @@ def accepted_versions(stored: DataFrame, resent: DataFrame) -> DataFrame:
         F.max("received_at").alias("received_at"), F.count("*").alias("n_lines")
     )
     held = stored.groupBy("invoice_no").agg(F.max("received_at").alias("held_since"))
-    accepted = checkpoint(
-        newest.join(held, "invoice_no", "left").where(
-            F.col("held_since").isNull() | (F.col("held_since") <= F.col("received_at"))
-        )
+    accepted = newest.join(held, "invoice_no", "left").where(
+        "held_since IS NULL OR held_since <= received_at"
     )
     return lookup(resent, accepted, ["invoice_no", "received_at"], "n_lines").select(stored.columns)
 

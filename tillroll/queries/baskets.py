@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.baskets import itemsets, network, pairs, similarity
-from tillroll.baskets.items import basket_items, build_baskets
+from tillroll.baskets.items import build_baskets
 from tillroll.queries.sql import SALES
 from tillroll.sources.tables import read_sales
 
@@ -57,7 +57,7 @@ FROM held WHERE len(codes) > 0 GROUP BY codes
 
 def similar_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs of invoices of five or more products that share at least 80% of them."""
-    return similarity.similar_invoices(basket_items(read_sales(spark, data_dir)))
+    return similarity.similar_invoices(read_sales(spark, data_dir))
 
 
 SIMILAR_INVOICES_SQL = f"""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.concurrency import use_all_cores
 from tillroll.plans import prepare
 from tillroll.sinks.csv import write_rejections
 from tillroll.sinks.files import original_name, write_files
@@ -50,7 +51,8 @@ def zip_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def xlsx_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The active sheet of every workbook as rows of text cells."""
-    pages = checkpoint(workbooks.read_pages(read_table(spark, data_dir, "workbook_files")))
+    files = use_all_cores(read_table(spark, data_dir, "workbook_files"))
+    pages = checkpoint(workbooks.read_pages(files))
     write_rejections(workbooks.sheet_files(pages), scratch_folder(spark, "rejected_files"))
     return workbooks.sheet_rows(pages)
 

@@ -13,6 +13,7 @@ from tillroll.streaming import reports
 from tillroll.streaming.alerts import track_quick_returns
 from tillroll.streaming.runner import line_stream
 from tillroll.streaming.sessions import track_sessions
+from tillroll.streaming.trending import track_trending_products
 
 
 def stream_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +55,7 @@ FROM (SELECT DISTINCT country, invoice_no FROM invoice_lines) GROUP BY country
 
 def stream_trending_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-selling product codes of every sliding seven-day window."""
-    return _catch_up(spark, data_dir, reports.track_trending_products)
+    return _catch_up(spark, data_dir, track_trending_products)
 
 
 TRENDING_SQL = f"""

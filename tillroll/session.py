@@ -1,11 +1,18 @@
 """The Spark session used by the command line. Library calls run on the caller's own session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Left alone, a stream of files spends a task of its own on listing each file of a batch.
+STREAM_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "64"}
+
 # Applied wherever the cluster or the caller has not chosen a value.
 SQL_DEFAULTS = {
+    **STREAM_LISTING,
+    # Landed files are small, and the default of 4 MB would give a task only 32 of them.
+    "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -16,16 +23,32 @@ SQL_DEFAULTS = {
 }
 
 
-def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. The master and resources come from ``settings`` or spark-submit."""
+def build_session(config: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or join a session. The master and resources come from ``config`` or spark-submit."""
     spark = (
         SparkSession.builder.appName("tillroll")
         .config("spark.ui.enabled", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=dict(settings or {}))
+        .config(map=dict(config or {}))
         .getOrCreate()
     )
     for key, value in SQL_DEFAULTS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change SQL settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -44,7 +44,7 @@ def extract_members(archives: DataFrame, suffix: str = ".xlsx") -> DataFrame:
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         members = (
-            {"file_name": name.as_py(), **_first_member(content.as_py(), suffix)}
+            {"file_name": name.as_py(), **first_member(content.as_py(), suffix)}
             for batch in batches
             for name, content in zip(*batch.columns)
         )
@@ -53,7 +53,8 @@ def extract_members(archives: DataFrame, suffix: str = ".xlsx") -> DataFrame:
     return archives.select("file_name", "content").mapInArrow(unpack, from_arrow_schema(_MEMBERS))
 
 
-def _first_member(content: bytes, suffix: str) -> dict:
+def first_member(content: bytes, suffix: str = ".xlsx") -> dict:
+    """One archive's ``status`` and, if that is ok, the ``member`` and its ``content``."""
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
             for entry in archive.infolist():

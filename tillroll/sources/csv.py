@@ -1,8 +1,9 @@
 """Reading CSV exports in which every file has a header of its own.
 
 Spark's CSV reader binds one header to all files by position, which would silently mix up the
-columns of a sender who reorders them. Here a first, cheap pass finds each file's header, and a
-second pass cuts the records by it. Both read plain lines, so a large file is shared among tasks.
+columns of a sender who reorders them. Here a file of ordinary size is read whole and cut by its own
+header, without any shuffle. A large file is shared among tasks instead: one pass finds its header,
+and a second pass cuts the records by it.
 """
 
 import functools
@@ -13,92 +14,125 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
 
-from tillroll.functions.csv import field_value, field_values, raw_fields
-from tillroll.functions.headers import missing_columns, pick_source_columns, source_positions
-from tillroll.operators.skew import lookup
+from tillroll.functions.csv import from_header_on, split_fields
+from tillroll.functions.headers import header_problem, pick_source_columns, source_positions
+from tillroll.operators.skew import store_summary
 from tillroll.schema import SOURCE_HEADERS
-from tillroll.sources.files import Scan, decoded_name, listed_names
-from tillroll.storage.scratch import spool
+from tillroll.sources.files import Scan, decoded_name, read_files
+from tillroll.storage.scratch import checkpoint
 
+# A file up to this size is read in one piece.
+WHOLE_FILE_BYTES = 32 << 20
+# The endings of the compressed files that Spark's text reader unpacks.
+_COMPRESSED = r"\.(?:bz2|deflate|gz|lz4|snappy|zst)\z"
 
-def read_csv(spark: SparkSession, folder: str) -> Scan:
+
+def read_csv(spark: SparkSession, folder: str, files: DataFrame | None = None) -> Scan:
     """The source columns of a folder of CSV files with one record per line.
 
     Blank lines and a byte order mark are ignored. Empty and missing fields are null, and surplus
-    fields are dropped. A file whose header lacks a source column gives no lines.
+    fields are dropped. A file whose header lacks a source column gives no lines. To read only some
+    ``files``, pass their rows of :func:`tillroll.sources.files.read_files`.
     """
-    text = read_text(spark.read, folder)
-    return scan_text(text, listed_names(text))
+    if files is None:
+        files = read_files(spark, folder)
+    size = F.col("size")
+    is_large = (size > WHOLE_FILE_BYTES) | ((size > 0) & F.col("file_name").rlike(_COMPRESSED))
+    lines, outcomes = _scan_whole(files.where(~is_large))
+
+    large = files.where(is_large)
+    if not large.isEmpty():
+        # Both conditions prune the listing, so that the other files are not opened again.
+        landed = F.unix_micros("received_at")
+        is_recent = landed >= large.agg(F.min(landed)).first()[0]
+        shared = scan_text(read_text(spark.read, folder).where(is_large & is_recent), large)
+        lines, outcomes = lines.union(shared.lines), outcomes.union(shared.files)
+    return Scan(lines, checkpoint(outcomes))
+
+
+def with_header(files: DataFrame) -> DataFrame:
+    """Add the ``text`` of each file's ``content``, its ``header`` and the source ``positions``."""
+    return (
+        files.withColumn("text", from_header_on("content"))
+        .withColumn("header_line", F.substring_index("text", "\n", 1))
+        .withColumn("header", split_fields(F.col("header_line")))
+        .withColumn("positions", source_positions("header"))
+    )
+
+
+def _scan_whole(files: DataFrame) -> Scan:
+    headed = with_header(files).withColumn("problem", header_problem("positions"))
+    lines = F.when(F.col("problem").isNull(), F.split("text", "\n"))
+    filled = F.array_size(F.filter(lines, lambda line: F.trim(line) != ""))
+    records = (
+        headed.where("size > 0")
+        .select("file_name", "positions", F.posexplode(lines).alias("at", "line"))
+        .where("at > 0 AND trim(line) <> ''")
+    )
+    data_rows = F.nvl(filled - 1, F.lit(0)).cast("bigint").alias("data_rows")
+    return Scan(_cut(records), headed.select("file_name", "problem", data_rows))
 
 
 def read_text(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """The raw lines of a folder for :func:`scan_text`, as a batch or as a stream."""
     return reader.text(folder, lineSep="\n").select(
         "value",
-        F.col("_metadata.file_name").alias("uri_name"),
+        decoded_name(F.col("_metadata.file_name")).alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.col("_metadata.file_modification_time").alias("received_at"),
+        F.col("_metadata.file_size").alias("size"),
     )
 
 
 def scan_text(text: DataFrame, names: DataFrame | None = None) -> Scan:
-    """Cut the lines of :func:`read_text` into source columns.
+    """Cut the lines of :func:`read_text` into source columns, whatever the size of their files.
 
-    If given, ``names`` lists the files to cover; one without any line is reported as lacking all
-    columns.
+    If given, ``names`` lists the files to cover.
     """
-    value = F.col("value")
-    line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
-    lines = text.withColumn("line", line).where(~value.rlike(r"\A *+\r?\z"))
-
-    headers = _first_lines(lines).withColumn("file_name", decoded_name(F.col("uri_name")))
+    line = F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value)")
+    lines = text.withColumn("line", line)
+    first_lines = _first_lines(lines)
     if names is not None:
-        headers = names.select("file_name").join(headers, "file_name", "left")
-    positions = F.col("positions")
-    headers = spool(
-        headers.withColumn("positions", source_positions(field_values(F.col("header")))).withColumn(
-            "problem", F.concat(F.lit("missing columns: "), missing_columns(positions))
-        )
+        first_lines = names.select("file_name").join(first_lines, "file_name", "left")
+    headers = store_summary(
+        first_lines.withColumn("header", split_fields(F.col("header_line")))
+        .withColumn("positions", source_positions("header"))
+        .withColumn("problem", header_problem("positions")),
+        ["file_name"],
+        "n_lines",
     )
 
-    usable = headers.where(F.col("problem").isNull())
-    body = lookup(lines.select("uri_name", "line"), usable, ["uri_name"], "n_lines")
     # Lines carry no number, so all copies of the header are dropped and the later ones put back.
-    repeats = F.explode(F.array_repeat("header", (F.col("header_copies") - 1).cast("int")))
-    records = (
-        body.where(F.col("line") != F.col("header"))
-        .unionByName(usable.withColumn("line", repeats))
-        .select("file_name", "positions", raw_fields(F.col("line")).alias("fields"))
-    )
-    data_rows = F.when(F.col("problem").isNull(), F.col("n_lines") - 1).otherwise(0)
-    return Scan(
-        lines=records.select(
-            "file_name", *pick_source_columns(F.col("fields"), positions, field_value)
-        ),
-        files=headers.select("file_name", "problem", data_rows.alias("data_rows")),
+    body = headers.join_onto(lines.select("file_name", "line")).where(
+        "trim(line) <> '' AND line <> header_line"
     )
+    repeats = F.expr("explode(array_repeat(header_line, int(header_copies - 1)))")
+    records = body.unionByName(headers.rows.withColumn("line", repeats)).where("problem IS NULL")
+    data_rows = "if(problem IS NULL, n_lines - 1, 0) AS data_rows"
+    return Scan(_cut(records), headers.rows.selectExpr("file_name", "problem", data_rows))
 
 
 def _first_lines(lines: DataFrame) -> DataFrame:
-    """Per file: its first line as ``header``, how often that line occurs, and ``n_lines``.
+    """Per file: its first line that is not blank, how often it occurs, and all such ``n_lines``.
 
     Only lines that mention a source header keep their text. All others fall into one group per
     file block, so next to nothing is shuffled.
     """
+    at = F.expr("if(place IS NULL, NULL, struct(block_start, place))")
     candidates = (
         lines.select(
-            "uri_name",
+            "file_name",
             "block_start",
-            F.when(_mentions_header(F.col("line")), F.col("line")).alias("header"),
-            F.monotonically_increasing_id().alias("place"),
+            F.when(_mentions_header(F.col("line")), F.col("line")).alias("header_line"),
+            F.when(F.trim("line") != "", F.monotonically_increasing_id()).alias("place"),
         )
-        .groupBy("uri_name", "header", "block_start")
-        .agg(F.min("place").alias("place"), F.count("*").alias("copies"))
-        .groupBy("uri_name", "header")
-        .agg(F.min(F.struct("block_start", "place")).alias("at"), F.sum("copies").alias("copies"))
+        .groupBy("file_name", "header_line", "block_start")
+        .agg(F.min("place").alias("place"), F.count("place").alias("copies"))
+        .groupBy("file_name", "header_line")
+        .agg(F.min(at).alias("at"), F.sum("copies").alias("copies"))
     )
-    return candidates.groupBy("uri_name").agg(
-        F.min_by("header", "at").alias("header"),
+    return candidates.groupBy("file_name").agg(
+        F.min_by("header_line", "at").alias("header_line"),
         F.min_by("copies", "at").alias("header_copies"),
         F.sum("copies").alias("n_lines"),
     )
@@ -110,6 +144,11 @@ def _mentions_header(line: Column) -> Column:
     return functools.reduce(operator.or_, mentions)
 
 
+def _cut(records: DataFrame) -> DataFrame:
+    fields = records.withColumn("fields", split_fields(F.col("line")))
+    return fields.select("file_name", *pick_source_columns("fields", "positions"))
+
+
 def read_uniform_csv(
     spark: SparkSession, path: str, infer: bool = True, multiline: bool = False
 ) -> DataFrame:

@@ -7,43 +7,49 @@ given by :func:`tillroll.sources.files.read_files`.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.csv import field_value, field_values, raw_fields
-from tillroll.functions.headers import missing_columns, source_positions
+from tillroll.concurrency import use_all_cores
+from tillroll.functions.csv import split_fields
+from tillroll.functions.headers import missing_columns
 from tillroll.functions.parsing import INTEGER, ISO_DATE, NUMBER
 from tillroll.operators.skew import lookup
+from tillroll.sources.csv import with_header
 from tillroll.storage.scratch import checkpoint
 
+# Files are cut into pages of this many lines, so that a long one is shared among tasks.
+PAGE_LINES = 5_000
+
 # Inferred types, narrowest first, each with its bit in the set of types that a value fits.
 _TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "timestamp": 8}
 
 
 def check_files(files: DataFrame) -> DataFrame:
     """Per file: status, missing columns, records, ragged records, and the file it is a copy of."""
-    header, records = F.col("header"), F.col("records")
-    ragged = F.filter(records, lambda line: F.size(raw_fields(line)) != F.size(header))
     status = (
-        F.when(header.isNull(), "empty")
+        F.when(F.col("header_line") == "", "empty")
         .when(F.col("missing_columns").isNotNull(), "missing_columns")
         .otherwise("ok")
     )
+    described = (
+        with_header(files)
+        .withColumn("missing_columns", missing_columns("positions"))
+        .withColumns({"status": status, "width": F.size("header"), "digest": F.sha2("content", 256)})
+    )
+    traits = ["file_name", "status", "missing_columns", "received_at", "digest"]
+    lines = F.filter("page", lambda line: F.trim(line) != "")
+    ragged = F.filter(lines, lambda line: F.size(split_fields(line)) != F.col("width"))
     checked = checkpoint(
-        _header_and_records(files)
-        .withColumn("missing_columns", missing_columns(source_positions(header)))
-        .select(
-            "file_name",
-            status.alias("status"),
-            "missing_columns",
-            F.size(records).cast("bigint").alias("records"),
-            F.size(ragged).cast("bigint").alias("ragged_records"),
-            "received_at",
-            F.sha2("content", 256).alias("digest"),
+        _pages(described, *traits, "width")
+        .groupBy(*traits)
+        .agg(
+            F.greatest(F.sum(F.size(lines)) - 1, F.lit(0)).alias("records"),
+            F.sum(F.size(ragged)).alias("ragged_records"),
         )
     )
     originals = checked.groupBy("digest").agg(
         F.min_by("file_name", F.struct("received_at", "file_name")).alias("original"),
         F.count("*").alias("copies"),
     )
-    return lookup(checked, originals, ["digest"], "copies").select(
+    return lookup(checked, originals.where("copies > 1"), ["digest"], "copies", "left").select(
         "file_name",
         "status",
         "missing_columns",
@@ -55,20 +61,23 @@ def check_files(files: DataFrame) -> DataFrame:
 
 def infer_types(files: DataFrame) -> DataFrame:
     """Per file and header field: the narrowest type that fits all of its values, as written."""
-    lines = F.concat(F.array(F.col("header_line")), F.col("records"))
     cells = (
-        _header_and_records(files)
-        .select("file_name", F.posexplode(lines).alias("line_no", "line"))
-        .select("file_name", "line_no", F.posexplode(raw_fields(F.col("line"))).alias("at", "raw"))
-        .withColumn("value", field_value(F.col("raw")))
+        _pages(with_header(files), "file_name")
+        .select("*", F.posexplode("page").alias("at", "line"))
+        .where("trim(line) <> ''")
+        .select(
+            "file_name",
+            F.expr("first_line + at = 1").alias("in_header"),
+            F.posexplode(split_fields(F.col("line"))).alias("at", "value"),
+        )
     )
-    in_header = F.col("line_no") == 0
+    in_header, value = F.col("in_header"), F.col("value")
     per_role = cells.groupBy(
         "file_name",
         (F.col("at") + 1).alias("column_no"),
-        in_header.alias("in_header"),
-        F.when(in_header, F.col("value")).alias("column_name"),
-    ).agg(F.bit_and(F.when(~in_header, _fitting_types(F.col("value")))).alias("fits"))
+        in_header,
+        F.when(in_header & (value != ""), value).alias("column_name"),
+    ).agg(F.bit_and(F.when(~in_header & (value != ""), _fitting_types(value))).alias("fits"))
     fits = F.bit_and("fits")
     narrowest = [F.when(fits.bitwiseAND(bit) != 0, name) for name, bit in _TYPE_BITS.items()]
     return (
@@ -83,15 +92,13 @@ def infer_types(files: DataFrame) -> DataFrame:
     )
 
 
-def _header_and_records(files: DataFrame) -> DataFrame:
-    text = F.regexp_replace(F.col("content").cast("string"), r"\A\x{FEFF}", "")
-    filled = F.filter(F.split(text, r"\r?\n|\r\z"), lambda line: F.trim(line) != "")
-    lines = F.col("lines")
-    return (
-        files.withColumn("lines", filled)
-        .withColumn("header_line", F.get(lines, 0))
-        .withColumn("header", field_values(F.col("header_line")))
-        .withColumn("records", F.slice(lines, 2, F.size(lines)))
+def _pages(files: DataFrame, *kept: str) -> DataFrame:
+    """Each file's lines as arrays (``page``), with the number of their ``first_line``."""
+    first_line = F.explode(F.sequence(F.lit(1), F.size("lines"), F.lit(PAGE_LINES)))
+    return use_all_cores(
+        files.select(*kept, F.split("text", "\n").alias("lines"))
+        .withColumn("first_line", first_line)
+        .select(*kept, "first_line", F.slice("lines", "first_line", PAGE_LINES).alias("page"))
     )
 
 
@@ -100,14 +107,17 @@ def _fitting_types(value: Column) -> Column:
     as_bigint = _TYPE_BITS["bigint"] | as_double
     as_int = _TYPE_BITS["int"] | as_bigint
     as_integer = (
-        F.when(value.try_cast("int").isNotNull(), as_int)
+        F.when(value.try_cast("bigint").between(-(2**31), 2**31 - 1), as_int)
         .when(value.try_cast("bigint").isNotNull(), as_bigint)
         .otherwise(as_double)
     )
     is_time = value.rlike(ISO_DATE) & value.try_cast("timestamp_ntz").isNotNull()
     return (
-        F.when(value.rlike(INTEGER), as_integer)
-        .when(value.rlike(NUMBER) | value.isin("NaN", "Infinity"), as_double)
+        F.when(value.isin("NaN", "Infinity"), as_double)
+        # Letters sort after signs, points and digits, which spares most text the patterns.
+        .when(value >= "A", 0)
+        .when(value.rlike(INTEGER), as_integer)
+        .when(value.rlike(NUMBER), as_double)
         .when(is_time, _TYPE_BITS["timestamp"])
-        .when(value.isNotNull(), 0)
+        .otherwise(0)
     )

@@ -4,7 +4,7 @@ A workbook is compressed as a whole and cannot be split, so the work is shared o
 only decode cells; numbering rows, matching headers and picking columns stay in Spark.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from xml.etree.ElementTree import ParseError
 
 import pyarrow as pa
@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillroll.functions.headers import missing_columns, pick_source_columns, source_positions
-from tillroll.sources.archives import ZIP_ERRORS, extract_members
+from tillroll.functions.headers import header_problem, pick_source_columns, source_positions
+from tillroll.sources.archives import ZIP_ERRORS, first_member
 from tillroll.sources.batches import in_batches
 from tillroll.sources.files import Scan
 from tillroll.sources.xlsx import ActiveSheet
@@ -31,6 +31,13 @@ _PAGES = pa.schema(
         "rows": pa.list_(pa.list_(pa.string())),
     }
 )
+_ARCHIVE_PROBLEMS = {
+    "unreadable": "unreadable archive",
+    "no_workbook": "no workbook in the archive",
+}
+
+# A file's rows of cells, and the problem that kept it from being read.
+_Sheet = tuple[list[list], str | None]
 
 
 def read_pages(workbooks: DataFrame) -> DataFrame:
@@ -40,19 +47,12 @@ def read_pages(workbooks: DataFrame) -> DataFrame:
     if it only names the ``problem`` with it. Decoding is the costly step, so pages that are used
     twice should be checkpointed.
     """
-    if "problem" not in workbooks.columns:
-        workbooks = workbooks.withColumn("problem", F.lit(None).cast("string"))
-    files = workbooks.select("file_name", "content", "problem")
-    return files.mapInArrow(_decode, from_arrow_schema(_PAGES))
+    return _decode(workbooks, _read_workbook)
 
 
 def read_archived_pages(archives: DataFrame) -> DataFrame:
     """:func:`read_pages` of the first workbook in each ZIP archive."""
-    status = F.col("status")
-    problem = F.when(status == "unreadable", "unreadable archive").when(
-        status == "no_workbook", "no workbook in the archive"
-    )
-    return read_pages(extract_members(archives).withColumn("problem", problem))
+    return _decode(archives, _read_archive)
 
 
 def sheet_rows(pages: DataFrame) -> DataFrame:
@@ -67,16 +67,14 @@ def sheet_files(pages: DataFrame) -> DataFrame:
 
 def scan_pages(pages: DataFrame) -> Scan:
     """The source columns of every data row, with its ``row_no``, by each sheet's own header."""
-    positions = F.col("positions")
-    missing = F.concat(F.lit("missing columns: "), missing_columns(positions))
-    pages = pages.withColumn("positions", source_positions(F.col("header"))).withColumn(
-        "problem", F.coalesce("problem", missing)
+    pages = pages.withColumn("positions", source_positions("header")).withColumn(
+        "problem", F.coalesce("problem", header_problem("positions"))
     )
     is_usable = F.col("problem").isNull()
     data_rows = F.when(is_usable, F.col("last_row") - 1).otherwise(0)
     rows = _numbered_rows(pages.where(is_usable)).where(F.col("row_no") > 1)
     return Scan(
-        lines=rows.select("file_name", "row_no", *pick_source_columns(F.col("cells"), positions)),
+        lines=rows.select("file_name", "row_no", *pick_source_columns("cells", "positions")),
         files=sheet_files(pages).select("file_name", "problem", data_rows.alias("data_rows")),
     )
 
@@ -86,24 +84,35 @@ def _numbered_rows(pages: DataFrame) -> DataFrame:
     return rows.withColumn("row_no", F.col("rows_before") + F.col("at") + 1)
 
 
-def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pages = (
-        {"file_name": name.as_py(), **page}
-        for batch in batches
-        for name, content, problem in zip(*batch.columns)
-        for page in _pages(content.as_py(), problem.as_py())
-    )
-    return in_batches(pages, _PAGES, lambda page: _BYTES_PER_CELL * sum(map(len, page["rows"])))
+def _decode(files: DataFrame, read: Callable[[bytes], _Sheet]) -> DataFrame:
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pages = (
+            {"file_name": name.as_py(), **page}
+            for batch in batches
+            for name, content in zip(*batch.columns)
+            for page in _pages(*read(content.as_py()))
+        )
+        return in_batches(pages, _PAGES, lambda page: _BYTES_PER_CELL * sum(map(len, page["rows"])))
+
+    return files.select("file_name", "content").mapInArrow(decode, from_arrow_schema(_PAGES))
 
 
-def _pages(content: bytes | None, problem: str | None) -> Iterator[dict]:
+def _read_archive(content: bytes) -> _Sheet:
+    member = first_member(content)
+    if member["status"] == "ok":
+        return _read_workbook(member["content"])
+    return [], _ARCHIVE_PROBLEMS[member["status"]]
+
+
+def _read_workbook(content: bytes) -> _Sheet:
     # A sheet is decoded to its end first, so that one which breaks off gives no rows at all.
-    rows = []
-    if problem is None:
-        try:
-            rows = ActiveSheet(content).rows()
-        except (*ZIP_ERRORS, ParseError, LookupError) as error:
-            problem = f"unreadable workbook: {error}"
+    try:
+        return ActiveSheet(content).rows(), None
+    except (*ZIP_ERRORS, ParseError, LookupError) as error:
+        return [], f"unreadable workbook: {error}"
+
+
+def _pages(rows: list[list], problem: str | None) -> Iterator[dict]:
     for start in range(0, max(len(rows), 1), PAGE_ROWS):
         yield {
             "problem": problem,

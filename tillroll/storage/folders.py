@@ -1,5 +1,7 @@
 """Small bookkeeping files, on any file system that the session's Hadoop settings can reach."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -21,12 +23,16 @@ def create_folder(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
-def list_names(spark: SparkSession, path: str) -> list[str]:
-    """The sorted names in a folder; none if it does not exist."""
-    file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+def last_name(spark: SparkSession, folder: str, pattern: str = "*") -> str | None:
+    """The last name in a folder, in text order, that fits a glob pattern; ``None`` if none does."""
+    file_system, location = _locate(spark, f"{literal(folder)}/{pattern}")
+    matches = file_system.globStatus(location)
+    return matches[-1].getPath().getName() if matches else None
+
+
+def literal(path: str) -> str:
+    """A glob pattern that matches only this path."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

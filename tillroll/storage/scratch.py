@@ -3,13 +3,16 @@
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Result = TypeVar("Result")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -51,6 +54,17 @@ def spool(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def measured(
+    action: Callable[[DataFrame], Result], rows: DataFrame, *aggregates: Column
+) -> tuple[Result, list]:
+    """Run an action, such as :func:`spool`, on ``rows`` and aggregate them in the same pass."""
+    names = [f"measure_{index}" for index in range(len(aggregates))]
+    observation = Observation()
+    result = action(rows.observe(observation, *(c.alias(n) for c, n in zip(aggregates, names))))
+    values = observation.get
+    return result, [values[name] for name in names]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block. Lost parts are recomputed."""

@@ -22,6 +22,8 @@ COMMIT = "commit"
 # A table's upserts are folded into one folder once there are this many.
 MAX_CHANGE_FOLDERS = 16
 
+_DIGITS = 10
+
 
 @dataclass
 class _Table:
@@ -39,7 +41,7 @@ class Store:
 
     def has_commit(self, label: str) -> bool:
         """Whether a commit with this label was completed."""
-        return any(name.partition("-")[2] == _file_name(label) for name in self._manifests())
+        return self._last_manifest(_file_name(label)) is not None
 
     def has_table(self, name: str) -> bool:
         """Whether any completed commit wrote this table."""
@@ -56,25 +58,24 @@ class Store:
     @contextmanager
     def commit(self, label: str) -> Iterator["Commit"]:
         """Collect writes that take effect together when the block ends without an error."""
-        manifests = self._manifests()
-        number = int(manifests[-1].partition("-")[0]) + 1 if manifests else 0
+        last = self._last_manifest()
+        number = int(last[:_DIGITS]) + 1 if last else 0
         tables = self._tables()
         yield Commit(self, number, tables)
         folders.publish_text(
             self.spark,
-            f"{self.path}/_commits/{number:010d}-{_file_name(label)}",
+            f"{self.path}/_commits/{number:0{_DIGITS}d}-{_file_name(label)}",
             json.dumps({name: asdict(table) for name, table in tables.items()}),
         )
 
-    def _manifests(self) -> list[str]:
-        names = folders.list_names(self.spark, f"{self.path}/_commits")
-        return [name for name in names if name.endswith(".json")]
+    def _last_manifest(self, ending: str = "*.json") -> str | None:
+        return folders.last_name(self.spark, f"{self.path}/_commits", f"{'?' * _DIGITS}-{ending}")
 
     def _tables(self) -> dict[str, _Table]:
-        manifests = self._manifests()
-        if not manifests:
+        last = self._last_manifest()
+        if last is None:
             return {}
-        text = folders.read_text(self.spark, f"{self.path}/_commits/{manifests[-1]}")
+        text = folders.read_text(self.spark, f"{self.path}/_commits/{last}")
         return {name: _Table(**table) for name, table in json.loads(text).items()}
 
     def _table(self, name: str) -> _Table:

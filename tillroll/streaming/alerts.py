@@ -1,70 +1,63 @@
 """Alerts on purchases that are returned within a day, and so should not be shipped."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.lines import calendar_day, has, is_purchase, is_sent_back
 from tillroll.storage.store import Commit
+from tillroll.streaming.history import append_dated, on_days
 from tillroll.streaming.reports import REPORT
 from tillroll.streaming.runner import start
 
-EVENTS = "events"
+PURCHASES = "purchases"
+RETURNS = "returns"
 ALERT_COLUMNS = ["customer_id", "stock_code", "sale_no", "return_no"]
 
+_KEYS = ["customer_id", "stock_code", "day"]
+
 
 def track_quick_returns(lines: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Append each alert once to the store's ``report`` table, whichever side arrives first.
 
     Without a watermark, a join of two streams would hold every purchase ever made in executor
-    state. The history is kept as Parquet instead, sorted by day, and a batch reads only the days
-    next to its own.
+    state. The history is kept as Parquet instead, and a batch reads only the days next to its own.
     """
+    fields = ["customer_id", "stock_code", "invoice_no", "invoice_date"]
 
     def update(batch: DataFrame, commit: Commit) -> None:
-        history = commit.read(EVENTS) if commit.has_table(EVENTS) else None
-        arrived = commit.append(EVENTS, batch.distinct().sortWithinPartitions("day"))
-        alerts = _matches(arrived, arrived)
-        if history is not None:
-            nearby = history.where(F.col("day").isin(_days_around(arrived)))
-            alerts = alerts.union(_matches(nearby, arrived)).union(_matches(arrived, nearby))
-            alerts = alerts.join(commit.read(REPORT), ALERT_COLUMNS, "left_anti")
+        bought, buying_days = append_dated(commit, PURCHASES, batch.where("NOT is_sent_back"))
+        returned, return_days = append_dated(commit, RETURNS, batch.where("is_sent_back"))
+        alerts = _matches(on_days(commit.read(PURCHASES), return_days, before=1), returned)
+        if commit.has_table(REPORT):
+            overtaken = _matches(bought, on_days(commit.read(RETURNS), buying_days, after=1))
+            alerts = alerts.union(overtaken).join(commit.read(REPORT), ALERT_COLUMNS, "left_anti")
         commit.append(REPORT, alerts.distinct())
 
-    fields = ["customer_id", "stock_code", "invoice_no", "invoice_date"]
     events = lines.where(has(*fields) & (is_purchase() | is_sent_back())).select(
         *fields, calendar_day().alias("day"), is_sent_back().alias("is_sent_back")
     )
     return start(events, folder, update, every)
 
 
-def _days_around(events: DataFrame) -> list:
-    """The days on or next to which events lie; the calendar bounds their number."""
-    day = F.col("day")
-    around = F.explode(F.array(F.date_sub(day, 1), day, F.date_add(day, 1))).alias("day")
-    return events.select(day).distinct().select(around).agg(F.collect_set(day)).first()[0]
+def _matches(purchases: DataFrame, returns: DataFrame) -> DataFrame:
+    """The purchases that a return of the same customer and code follows within 24 hours.
 
-
-def _matches(buying: DataFrame, returning: DataFrame) -> DataFrame:
-    """Purchases among ``buying`` that a return among ``returning`` follows within 24 hours.
-
-    The day is part of the join key, so a return meets two days of purchases and not all history.
+    Such a return lies on the same day or the next, and only the first and last time of an invoice
+    on a day can decide. So invoices meet once, however many lines they repeat.
     """
-    keys = ["customer_id", "stock_code"]
-    purchases = buying.where(~F.col("is_sent_back")).select(
-        *keys, "day", F.col("invoice_no").alias("sale_no"), F.col("invoice_date").alias("sold_at")
+    returns = returns.withColumn("days_later", F.explode(F.lit([0, 1]))).withColumn(
+        "day", F.date_sub("day", "days_later")
+    )
+    sold = (
+        purchases.join(returns, _KEYS, "left_semi")
+        .groupBy(*_KEYS, F.col("invoice_no").alias("sale_no"))
+        .agg(F.min("invoice_date").alias("first_sold"), F.max("invoice_date").alias("last_sold"))
     )
-    returned = returning.where("is_sent_back").select(
-        *keys,
-        F.explode(F.array(F.col("day"), F.date_sub("day", 1))).alias("day"),
-        F.col("invoice_no").alias("return_no"),
-        F.col("invoice_date").alias("returned_at"),
+    sent_back = returns.groupBy(*_KEYS, "days_later", F.col("invoice_no").alias("return_no")).agg(
+        F.min("invoice_date").alias("first_back"), F.max("invoice_date").alias("last_back")
     )
-    deadline = F.col("sold_at") + F.lit(timedelta(hours=24))
-    return (
-        purchases.join(returned, [*keys, "day"])
-        .where(F.col("returned_at").between(F.col("sold_at"), deadline))
-        .select(ALERT_COLUMNS)
+    in_time = (
+        "if(days_later = 0, first_sold <= last_back, first_back <= last_sold + INTERVAL 24 HOURS)"
     )
+    return sold.join(sent_back, _KEYS).where(in_time).select(ALERT_COLUMNS)

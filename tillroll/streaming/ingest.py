@@ -1,16 +1,18 @@
 """Loading CSV files into the typed invoice table as they land."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillroll.functions.headers import NO_HEADER
+from tillroll.plans.ledger import FILES
 from tillroll.plans.load import append_lines
 from tillroll.sinks.csv import log_rejections
 from tillroll.sources.csv import read_text, scan_text
+from tillroll.sources.files import read_files
 from tillroll.storage.store import Commit
 from tillroll.streaming.runner import file_stream, start
 
-FILES = "files"
-
 
 def ingest_csv(
     spark: SparkSession,
@@ -22,13 +24,18 @@ def ingest_csv(
     """Append each new file's typed lines to the table exactly once, across stops and restarts.
 
     The table is read with :func:`tillroll.plans.load.read_invoice_table`. The store's ``files``
-    table names every file with a header, and the columns that a rejected one lacks.
+    table names every file, and the columns that a rejected one lacks.
     """
 
     def load(text: DataFrame, commit: Commit) -> None:
         scan = scan_text(text)
         append_lines(commit, scan.lines)
-        log_rejections(commit.append(FILES, scan.files))
+        # A zero-length file has no line, so only the listing shows that it came.
+        empty = read_files(spark, landing_folder).where("size = 0")
+        if commit.has_table(FILES):
+            empty = empty.join(commit.read(FILES), "file_name", "left_anti")
+        outcomes = scan.files.union(empty.select("file_name", F.lit(NO_HEADER), F.lit(0)))
+        log_rejections(commit.append(FILES, outcomes.hint("rebalance")))
 
     text = read_text(file_stream(spark, files_per_batch), landing_folder)
     return start(text, table_folder, load, every)

@@ -29,4 +29,5 @@ def track_sessions(
         affected = commit.read(VISITS).join(arrived, "customer_id", "left_semi")
         commit.upsert(REPORT, sessions(affected, gap), ["customer_id"])
 
-    return start(sales(lines), folder, update, every)
+    fields = ["customer_id", "invoice_no", "invoice_date", "revenue"]
+    return start(sales(lines).select(fields), folder, update, every)
