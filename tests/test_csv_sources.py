@@ -3,6 +3,7 @@
 import gzip
 import re
 from collections import Counter
+from operator import itemgetter
 
 import pytest
 
@@ -16,13 +17,14 @@ from tillroll.sources.csv_audit import check_files
 from tillroll.sources.files import read_files
 
 HEADER = ",".join(plain.HEADERS)
+QUOTED_HEADER = ",".join(f'"{name}"' for name in plain.HEADERS)
 RECORD = "100,007,MUG,2,2024-01-10 10:00:00,1.5,7,France"
 ODD_FILES = {
     "plain.csv": f"{HEADER}\r\n{RECORD}\r\n{RECORD}\r\n",
     "plain (copy) [1].csv": f"{HEADER}\r\n{RECORD}\r\n{RECORD}\r\n",
     "_a/b:c 100%+é.csv": f"\ufeff\n  \r\n{HEADER.lower()}\n\n{RECORD}\n \n\t\n1,2",
     "repeats.csv": f"{HEADER}\n{RECORD}\n{HEADER}\n{HEADER}\r\n{RECORD},extra,fields\n,,,,,,,\n",
-    "quoted.csv": '"' + HEADER.replace(",", '","') + '"\n"1",""," a ""b"", c\\",""""," ",7" x,",",""\n',
+    "quoted.csv": QUOTED_HEADER + '\n"1",""," a ""b"", c\\",""""," ",7" x,",",""\n',
     "reordered.csv": f",Country,Country,{HEADER}\nx,first,second,{RECORD}\n",
     "country in text.csv": f"{HEADER}\n1,S,COUNTRY MUG,1,,1,1,x\n1,S,\"{'long, ' * 3000}\"\n",
     "types.csv": "a,b,c,d,e,f,g\n+1,2147483648,1e3,2024-02-29 10:00:00, 1,,99999999999999999999\n"
@@ -64,7 +66,7 @@ def test_scan_matches_pythons_csv_reader(spark, folder):
 
 
 def test_file_check_matches_python(spark, folder):
-    files = sorted(table_rows(folder, "csv_files"), key=lambda f: (f["received_at"], f["file_name"]))
+    files = sorted(table_rows(folder, "csv_files"), key=itemgetter("received_at", "file_name"))
     expected, originals = Counter(), {}
     for file in files:
         records = plain.csv_records(file["content"])

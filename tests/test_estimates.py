@@ -61,7 +61,8 @@ def test_late_and_repeated_lines_merge_into_their_day(spark, tmp_path):
     for customers in ([1, 2], [2, 3], [2, 3]):
         lines = frame(spark, [line(customer_id=customer) for customer in customers])
         summaries.update_activity(lines, str(tmp_path))
-    assert rows(summaries.read_active_customers(spark, str(tmp_path)).drop("sale_day")) == [(3,) * 3]
+    active = summaries.read_active_customers(spark, str(tmp_path))
+    assert rows(active.drop("sale_day")) == [(3, 3, 3)]
 
 
 def test_ticket_quantiles(spark, folder):

@@ -172,7 +172,8 @@ def test_an_orders_risk_ignores_other_later_lines(spark, small_dir, tmp_path):
         for row in table_rows(small_dir)
         if (row["invoice_date"] or CUTOFF) < CUTOFF or row["invoice_no"] in kept
     ]
-    alone = {row[:2]: row[2] for row in rows(models.return_risk(spark, write_tables(tmp_path, lines)))}
+    thinned = write_tables(tmp_path, lines)
+    alone = {row[:2]: row[2] for row in rows(models.return_risk(spark, thinned))}
     assert alone == pytest.approx({key: risk for key, risk in risks.items() if key[0] in kept})
 
 

@@ -106,7 +106,7 @@ def test_headline_figures(lines):
 
 def test_tickets_are_rounded_before_they_are_averaged(spark):
     prices = enumerate(["0.005", "0.005", "0.004"])
-    sold = line_ops.sales(frame(spark, [line(str(number), price=price) for number, price in prices]))
+    sold = line_ops.sales(frame(spark, [line(str(n), price=price) for n, price in prices]))
     assert rows(reports.ticket_stats(reports.invoice_totals(sold))) == [(D("0.01"), 0, D("0.01"))]
 
 

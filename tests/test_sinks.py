@@ -23,8 +23,9 @@ def parts(folder):
 def test_round_trip_of_awkward_values(spark, tmp_path):
     # Made-up text: every short string of the characters that CSV treats specially.
     alphabet = ['"', ",", "\\", "\n", "\r", " ", "#", "a"]
-    texts = ["".join(letters) for n in (1, 2, 3) for letters in itertools.product(alphabet, repeat=n)]
-    lines = messy_lines(100, seed=3) + [line(text, description=text, country=text) for text in texts]
+    texts = ["".join(word) for n in (1, 2, 3) for word in itertools.product(alphabet, repeat=n)]
+    lines = messy_lines(100, seed=3)
+    lines += [line(text, description=text, country=text) for text in texts]
     lines.append(line(price="-99999999999999.9999", at=datetime(1, 1, 1, 0, 0, 0, 120)))
     written = frame(spark, lines)
 

@@ -59,7 +59,7 @@ def test_on_empty_tables(spark, empty_dir, query, track, sql):
 
 
 @every_stream
-def test_with_lines_out_of_order_and_two_crashes(feed, messy_dir, stop_at_commit, query, track, sql):
+def test_lines_out_of_order_and_two_crashes(feed, messy_dir, stop_at_commit, query, track, sql):
     lines = table_rows(messy_dir)
     with stop_at_commit(2):
         feed(track, lines[0::4], lines[1::4], lines[2::4])

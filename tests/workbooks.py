@@ -45,7 +45,9 @@ def workbook(*sheets, active=None, shared=(), from_1904=False):
             "xl/styles.xml": STYLES,
             "xl/sharedStrings.xml": f'<sst xmlns="{MAIN}">{strings}</sst>',
             **{
-                f"xl/{target}": f'<worksheet xmlns="{MAIN}"><sheetData>{xml}</sheetData></worksheet>'
+                f"xl/{target}": (
+                    f'<worksheet xmlns="{MAIN}"><sheetData>{xml}</sheetData></worksheet>'
+                )
                 for target, xml in zip(targets, sheets)
             },
         }

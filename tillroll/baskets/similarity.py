@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tillroll.baskets.items import basket_lines
 from tillroll.functions.money import ratio
-from tillroll.operators.ordering import with_running_total
+from tillroll.operators.ordering import with_place
 from tillroll.operators.skew import Summary, lookup, store_summary
 from tillroll.storage.scratch import checkpoint, spool
 
@@ -36,7 +36,7 @@ _TRAITS = ["kind", "size", "copies", *_WORDS]
 
 
 def similar_invoices(sales: DataFrame, threshold: float = 0.8, min_codes: int = 5) -> DataFrame:
-    """All pairs of baskets of ``min_codes`` codes or more whose similarity reaches ``threshold``."""
+    """All pairs of baskets of ``min_codes`` codes or more that are ``threshold`` alike or more."""
     needed = Fraction(str(threshold))
     items = spool(basket_lines(sales).distinct())
     baskets = checkpoint(_describe(items).where(F.col("size") >= min_codes))
@@ -44,9 +44,10 @@ def similar_invoices(sales: DataFrame, threshold: float = 0.8, min_codes: int =
     kinds = store_summary(
         equal.agg(F.min("invoice_no").alias("kind"), F.count("*").alias("copies")), ["kind"], "size"
     )
-    codes = spool(_rarest_first(items, kinds))
-    buckets = _buckets(codes, needed, max_depth=math.ceil(min_codes * needed))
-    counted = _count_shared(_candidates(buckets, needed), codes)
+    max_depth = math.ceil(min_codes * needed)
+    fronts = spool(_rarest_first(items, kinds).where(F.col("place") <= _slack(needed) + max_depth))
+    candidates = spool(_candidates(_buckets(fronts, needed, max_depth), needed))
+    counted = _count_shared(candidates, items)
 
     with_itself = kinds.rows.where(F.col("copies") > 1).select(
         *_suffixed(1), *_suffixed(2), F.col("size").alias("shared_codes")
@@ -56,7 +57,8 @@ def similar_invoices(sales: DataFrame, threshold: float = 0.8, min_codes: int =
     pairs = counted.unionByName(with_itself.select(counted.columns)).where(
         shared * needed.denominator >= either * needed.numerator
     )
-    members = lookup(baskets.select("invoice_no", "fingerprint"), kinds.rows, ["fingerprint"], "copies")
+    invoices = baskets.select("invoice_no", "fingerprint")
+    members = lookup(invoices, kinds.rows, ["fingerprint"], "copies")
     return _between_members(pairs, members).select(
         F.least("invoice_1", "invoice_2").alias("invoice_a"),
         F.greatest("invoice_1", "invoice_2").alias("invoice_b"),
@@ -82,9 +84,15 @@ def _describe(items: DataFrame) -> DataFrame:
 def _rarest_first(items: DataFrame, kinds: Summary) -> DataFrame:
     """The codes of every kind, with their ``place`` in one order that all kinds share."""
     counted = lookup(items, items.groupBy("stock_code").count(), ["stock_code"], "count")
-    codes = kinds.join_onto(counted.withColumnRenamed("invoice_no", "kind")).drop("fingerprint")
-    placed = with_running_total(codes, ["kind"], ["count", "stock_code"], F.lit(1))
-    return placed.select(*_TRAITS, "stock_code", F.col("running").alias("place"))
+    placed = with_place(counted, "invoice_no", ["count", "stock_code"], kinds.largest)
+    codes = kinds.join_onto(placed.withColumnRenamed("invoice_no", "kind"))
+    return codes.select(*_TRAITS, "stock_code", "place")
+
+
+def _slack(needed: Fraction) -> Column:
+    """How many of a kind's codes a similar basket may lack."""
+    lacking = 1 - needed
+    return F.floor(F.col("size") * lacking.numerator / lacking.denominator)
 
 
 def _buckets(codes: DataFrame, needed: Fraction, max_depth: int) -> DataFrame:
@@ -93,9 +101,7 @@ def _buckets(codes: DataFrame, needed: Fraction, max_depth: int) -> DataFrame:
     A bucket of depth d stands for the first d codes that two kinds share, and the d-th shared code
     lies within the first slack + d places of both.
     """
-    lacking = needed.denominator - needed.numerator
-    slack = F.floor(F.col("size") * lacking / needed.denominator)
-    place, members = F.col("place"), F.col("members")
+    slack, place, members = _slack(needed), F.col("place"), F.col("members")
     entries = codes.where(place <= slack + 1).select(
         *_TRAITS, place, F.xxhash64("stock_code").alias("bucket")
     )
@@ -103,15 +109,17 @@ def _buckets(codes: DataFrame, needed: Fraction, max_depth: int) -> DataFrame:
     for depth in range(1, max_depth + 1):
         reach = slack + depth + 1
         is_crowded = (F.pow(members, 2) > F.col("branches") * SPLIT_COST) & F.lit(depth < max_depth)
-        census = checkpoint(
+        census = store_summary(
             entries.groupBy("bucket")
             .agg(F.count("*").alias("members"), F.sum(reach - place).alias("branches"))
             .where(members > 1)
-            .select("bucket", members, is_crowded.alias("is_crowded"))
+            .select("bucket", members, is_crowded.alias("is_crowded")),
+            ["bucket"],
+            "members",
         )
-        entries = lookup(entries, census, ["bucket"], "members")
+        entries = census.join_onto(entries)
         settled.append(entries.where(~F.col("is_crowded")))
-        if census.where("is_crowded").isEmpty():
+        if census.rows.where("is_crowded").isEmpty():
             break
         entries = checkpoint(
             entries.where("is_crowded")
@@ -140,9 +148,9 @@ def _candidates(buckets: DataFrame, needed: Fraction) -> DataFrame:
     )
 
 
-def _count_shared(candidates: DataFrame, codes: DataFrame) -> DataFrame:
+def _count_shared(candidates: DataFrame, items: DataFrame) -> DataFrame:
     def codes_of(kind: str) -> DataFrame:
-        return codes.select(F.col("kind").alias(kind), "stock_code")
+        return items.select(F.col("invoice_no").alias(kind), "stock_code")
 
     return (
         candidates.join(codes_of("kind_1"), "kind_1")

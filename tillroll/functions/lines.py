@@ -58,6 +58,11 @@ def calendar_day(column: str = "invoice_date") -> Column:
     return F.col(column).cast("date")
 
 
+def month_start() -> Column:
+    """The first day of the month in which a line was invoiced."""
+    return F.trunc(calendar_day(), "month")
+
+
 def wall_clock(moment: date) -> Column:
     """A date or naive datetime as a timestamp that no session time zone shifts."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")

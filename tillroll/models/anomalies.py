@@ -65,7 +65,9 @@ def score_invoices(sales: DataFrame, review_from: float = 4.0) -> DataFrame:
 
 
 def _measure(sales: DataFrame) -> DataFrame:
-    lines = sales.select(*INVOICE, "stock_code", "invoice_date", "quantity", "unit_price", "revenue")
+    lines = sales.select(
+        *INVOICE, "stock_code", "invoice_date", "quantity", "unit_price", "revenue"
+    )
     coded = lookup(lines.where(has("stock_code")), price_levels(sales), ["stock_code"], "n_lines")
     price_ratio = F.col("unit_price").cast("double") / F.col("median_price").cast("double")
     totals = (

@@ -9,7 +9,9 @@ its words, and every product goes to the category that its own words favour.
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import CountVectorizerModel, Normalizer
-from pyspark.ml.stat import Correlation
+from pyspark.ml.stat import Summarizer
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from tillroll.operators.ordering import top_k
 from tillroll.operators.products import product_catalog
 from tillroll.operators.skew import lookup
 from tillroll.schema import PERIOD
-from tillroll.storage.scratch import checkpoint
+from tillroll.storage.scratch import checkpoint, measured
 
 # The size of the model: the matrix has VOCABULARY squared entries whatever the size of the data.
 VOCABULARY = 2_000
@@ -29,6 +31,8 @@ UNCATEGORISED = "uncategorised"
 _WORD = r"\p{L}{3,}"
 _WORDS_IN_NAME = 3
 _ROTATION_STEPS = 200
+# A covariance below this is rounding noise.
+_NO_VARIANCE = 1e-14
 
 
 def categorize(sales: DataFrame, n_categories: int | None = None) -> DataFrame:
@@ -87,25 +91,37 @@ def _word_affinity(sales: DataFrame, products: DataFrame, vocabulary: list[str])
 
     Repulsion is left out: with it, the last category would only be "none of the others".
     """
-    known = F.filter("words", lambda word: word.isin(vocabulary)).alias("words")
-    items = sales.where(has("invoice_no")).select("invoice_no", product_code().alias("product_code"))
-    baskets = checkpoint(
-        lookup(items, products.select("product_code", known, "units"), ["product_code"], "units")
+    known = F.array_intersect("words", F.split(F.lit(" ".join(vocabulary)), " "))
+    described = products.select("product_code", known.alias("words"), "n_lines")
+    items = sales.where(has("invoice_no")).withColumn("product_code", product_code())
+    baskets, [count] = measured(
+        checkpoint,
+        lookup(items.select("invoice_no", "product_code"), described, ["product_code"], "n_lines")
         .select("invoice_no", F.explode("words").alias("word"))
         .groupBy("invoice_no")
-        .agg(F.collect_set("word").alias("words"))
+        .agg(F.collect_set("word").alias("words")),
+        F.count("*"),
     )
-    if len(baskets.take(2)) < 2:
+    if count < 2:
         return np.zeros((len(vocabulary), len(vocabulary)))
+    in_descriptions, in_baskets = (_correlation(rows, vocabulary) for rows in (products, baskets))
+    return np.where(in_descriptions > 0, 0.0, in_baskets.clip(min=0))
 
-    def correlation(documents: DataFrame) -> np.ndarray:
-        counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "present")
-        vectors = Normalizer(inputCol="present", outputCol="unit").transform(
-            counter.transform(documents)
-        )
-        return np.nan_to_num(Correlation.corr(vectors, "unit").first()[0].toArray())
 
-    return np.where(correlation(products) > 0, 0.0, correlation(baskets).clip(min=0))
+def _correlation(documents: DataFrame, vocabulary: list[str]) -> np.ndarray:
+    """The correlation of words over documents that are scaled to equal length.
+
+    It is worked out from the sparse Gram matrix; ``Correlation.corr`` would centre, and so fill,
+    every vector as soon as one long document is dense.
+    """
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "present")
+    scaler = Normalizer(inputCol="present", outputCol="unit")
+    vectors = scaler.transform(counter.transform(documents)).select("unit")
+    count, mean = vectors.agg(F.count("*"), Summarizer.mean(F.col("unit"))).first()
+    gram = RowMatrix(MLUtils.convertVectorColumnsFromML(vectors)).computeGramianMatrix()
+    covariance = gram.toArray() / count - np.outer(mean.toArray(), mean.toArray())
+    spread = np.sqrt(covariance.diagonal().clip(min=_NO_VARIANCE))
+    return np.where(abs(covariance) > _NO_VARIANCE, covariance / np.outer(spread, spread), 0.0)
 
 
 def _factors(affinity: np.ndarray, count: int | None) -> np.ndarray:

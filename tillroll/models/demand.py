@@ -11,8 +11,10 @@ from tillroll.models.linear import fit_linear
 from tillroll.storage.scratch import checkpoint
 
 LOOKBACK_WEEKS = (1, 4, 13, 52)
-# When totals are calibrated, a product's week counts at most as this quantile of selling weeks.
-_FREAK_QUANTILE = 0.999
+# A week is a freak, and is learned from only up to that point, if it exceeds both this quantile
+# of all selling weeks and this many times its own product's recent mean.
+_FREAK_QUANTILE = 0.99
+_FREAK_FACTOR = 5
 
 
 def forecast_demand(sales: DataFrame, cutoff: date, weeks: int = 4) -> DataFrame:
@@ -42,9 +44,10 @@ def forecast_demand(sales: DataFrame, cutoff: date, weeks: int = 4) -> DataFrame
 
     actual = F.col("actual_units")
     past = examples.where(F.col("weeks_back") > 0)
-    typical = F.greatest(fit_linear(past, list(features), F.sqrt(actual)).score(), F.lit(0.0)) ** 2
-    freak = past.where(actual > 0).select(F.percentile_approx(actual, _FREAK_QUANTILE)).first()[0]
-    scale = past.agg(F.try_divide(F.sum(F.least(actual, F.lit(freak))), F.sum(typical))).first()[0]
+    high = past.where(actual > 0).select(F.percentile_approx(actual, _FREAK_QUANTILE)).first()[0]
+    tamed = F.least(actual, F.greatest(F.lit(high), _FREAK_FACTOR * F.col("level_13") ** 2))
+    typical = F.greatest(fit_linear(past, list(features), F.sqrt(tamed)).score(), F.lit(0.0)) ** 2
+    scale = past.agg(F.try_divide(F.sum(tamed), F.sum(typical))).first()[0]
     # With too short a history to learn from, the mean of the last four weeks carries on.
     forecast = typical * scale if scale else F.col("level_4") ** 2
     return examples.where(F.col("weeks_back") == 0).select(

@@ -1,20 +1,25 @@
 """Products that a customer has not bought yet and is likely to want."""
 
-from pyspark.sql import Column, DataFrame, Window
+from dataclasses import replace
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.baskets.items import build_baskets
 from tillroll.baskets.pairs import shared_baskets
+from tillroll.concurrency import run_together
 from tillroll.functions.lines import has
 from tillroll.operators import skew
-from tillroll.operators.ordering import with_running_total
-from tillroll.storage.scratch import checkpoint, spool
+from tillroll.operators.ordering import top_k_per_group, with_running_total
+from tillroll.storage.scratch import spool
 
 # A rule needs this many shared baskets, and must raise the chance of its target by this much.
 MIN_BASKETS = 5
 MIN_GAIN = 0.05
 # Added to the baskets of a rule's source, so that rare codes give weaker rules.
 _CAUTION = 10
+# Gains are added as whole millionths, so that a score does not depend on their order.
+_GAIN_UNIT = 1e-6
 
 
 def recommend(sales: DataFrame, k: int = 10) -> DataFrame:
@@ -23,64 +28,83 @@ def recommend(sales: DataFrame, k: int = 10) -> DataFrame:
     A code's ``score`` is the share of customers who bought it, plus the gain of every rule that
     leads to it from one of the customer's own codes. The best codes are therefore either reached
     by a rule or among the most popular, and customers are never crossed with the whole catalogue.
+    While they are scored, codes go by their ``position`` in the list of the most popular.
     """
     history = sales.where(has("customer_id", "stock_code"))
-    keys = ["customer_id", "stock_code"]
-    owned = spool(history.select(*keys).distinct())
-    customers = checkpoint(owned.groupBy("customer_id").agg(F.count("*").alias("n_owned")))
-    popular = checkpoint(_by_popularity(owned, customers.count()))
-    rules = spool(association_rules(history).join(popular.drop("position"), "stock_code"))
-
-    by_rule = owned.withColumnRenamed("stock_code", "source").join(rules, "source")
-    by_popularity = _leading_positions(customers, k).join(popular, "position")
-    evidence = by_rule.unionByName(by_popularity, allowMissingColumns=True).unionByName(
-        owned.withColumn("is_owned", F.lit(True)), allowMissingColumns=True
+    owned = spool(history.select("customer_id", "stock_code").distinct())
+    customers = skew.store_summary(owned.groupBy("customer_id").count(), ["customer_id"], "count")
+    popular, rules = run_together(
+        sales.sparkSession,
+        [lambda: _by_popularity(owned, customers.count), lambda: association_rules(history)],
     )
-    # Gains are decimals, so that a score does not depend on the order in which they are added.
-    score = F.max("share") + F.coalesce(F.sum("gain"), F.lit(0))
-    by_score = Window.partitionBy("customer_id").orderBy(F.desc("score"), "stock_code")
-    return (
-        evidence.groupBy(*keys)
-        .agg(score.alias("score"), F.count("is_owned").alias("owned"))
-        .where(F.col("owned") == 0)
-        .select("customer_id", F.row_number().over(by_score).alias("place"), "stock_code", "score")
-        .where(F.col("place") <= k)
+
+    starts = (
+        popular.join_onto(owned)
+        .selectExpr("customer_id", "position", "true AS is_owned")
+        .unionByName(_leading_positions(customers.rows, k))
     )
+    # Unless a customer is too large for one task, this spares shuffling all the evidence.
+    if customers.largest <= skew.ROWS_PER_PIECE:
+        starts = starts.repartition("customer_id")
+    itself = "struct(position, share, 0L AS gain, is_owned)"
+    scores = (
+        skew.lookup(starts, _leads(rules, popular.rows), ["position"], "buyers")
+        .selectExpr("customer_id", f"inline(array_append(if(is_owned, leads, array()), {itself}))")
+        .groupBy("customer_id", "position")
+        .agg(
+            (F.max("share") + F.sum("gain") * _GAIN_UNIT).alias("score"),
+            F.bool_or("is_owned").alias("is_owned"),
+        )
+        .where("NOT is_owned")
+    )
+    best = top_k_per_group(scores, "customer_id", "score", ["position"], k)
+    named = replace(popular, keys=["position"]).join_onto(best)
+    return named.select("customer_id", "place", "stock_code", "score")
 
 
 def association_rules(sales: DataFrame) -> DataFrame:
     """By how much (``gain``) a ``source`` code in a basket makes ``stock_code`` more likely."""
     baskets = build_baskets(sales)
+    both_ways = shared_baskets(baskets, MIN_BASKETS).selectExpr(
+        "baskets",
+        "stack(2, code_a, baskets_a, code_b, baskets_b, code_b, baskets_b, code_a, baskets_a) "
+        "AS (source, with_source, stock_code, with_target)",
+    )
+    confidence = F.col("baskets") / (F.col("with_source") + _CAUTION)
+    gain = confidence - F.col("with_target") / max(baskets.count, 1)
+    return both_ways.where(gain >= MIN_GAIN).select("source", "stock_code", gain.alias("gain"))
 
-    def direction(source: str, target: str) -> Column:
-        confidence = F.col("baskets") / (F.col(f"baskets_{source}") + _CAUTION)
-        gain = confidence - F.col(f"baskets_{target}") / max(baskets.count, 1)
-        return F.struct(
-            F.col(f"code_{source}").alias("source"),
-            F.col(f"code_{target}").alias("stock_code"),
-            gain.cast("decimal(7,6)").alias("gain"),
-        )
 
-    pairs = shared_baskets(baskets, MIN_BASKETS)
-    rules = pairs.select(F.inline(F.array(direction("a", "b"), direction("b", "a"))))
-    return rules.where(F.col("gain") >= MIN_GAIN)
+def _by_popularity(owned: DataFrame, n_customers: int) -> skew.Summary:
+    buyers = owned.groupBy("stock_code").agg(F.count("*").alias("buyers"))
+    listed = with_running_total(buyers, [], [F.desc("buyers"), "stock_code"], F.lit(1)).select(
+        *buyers.columns,
+        F.col("running").alias("position"),
+        (F.col("buyers") / max(n_customers, 1)).alias("share"),
+    )
+    return skew.store_summary(listed, ["stock_code"], "buyers")
 
 
-def _by_popularity(owned: DataFrame, n_customers: int) -> DataFrame:
-    buyers = owned.groupBy("stock_code").count()
-    return with_running_total(buyers, [], [F.desc("count"), "stock_code"], F.lit(1)).select(
-        "stock_code",
-        F.col("running").alias("position"),
-        (F.col("count") / max(n_customers, 1)).alias("share"),
+def _leads(rules: DataFrame, popular: DataFrame) -> DataFrame:
+    """Every code with the ``leads`` that its rules give to other codes."""
+    gain = (F.col("gain") / _GAIN_UNIT).cast("bigint")
+    lead = F.struct("position", "share", gain.alias("gain"), F.lit(False).alias("is_owned"))
+    leads = (
+        rules.join(popular, "stock_code")
+        .groupBy(F.col("source").alias("stock_code"))
+        .agg(F.collect_list(lead).alias("leads"))
+    )
+    return popular.join(leads, "stock_code", "left").selectExpr(
+        "position", "share", "buyers", "nvl(leads, array()) AS leads"
     )
 
 
 def _leading_positions(customers: DataFrame, k: int) -> DataFrame:
     """Enough places of the popularity list to hold ``k`` codes that a customer does not own."""
-    last, step = F.col("n_owned") + k, F.lit(skew.ROWS_PER_PIECE)
+    last, step = F.col("count") + k, F.lit(skew.ROWS_PER_PIECE)
     stretch = F.sequence("first", F.least(F.col("first") + step - 1, last))
     return (
         customers.withColumn("first", F.explode(F.sequence(F.lit(1), last, step)))
         .repartition("customer_id", "first")
-        .select("customer_id", F.explode(stretch).alias("position"))
+        .select("customer_id", F.explode(stretch).alias("position"), F.lit(False).alias("is_owned"))
     )

@@ -52,7 +52,7 @@ def predict_returns(lines: DataFrame, cutoff: date, window: timedelta = RETURN_W
 
 
 def _ordered_items(lines: DataFrame, cutoff: date, window: timedelta) -> DataFrame:
-    """The lines of the orders to learn from (``is_past``) and of those to score, with their time."""
+    """The lines of the orders to learn from (``is_past``) and to score, with their order's time."""
     start, ordered_at = wall_clock(cutoff), F.col("ordered_at")
     purchases = lines.where(is_purchase()).select(
         *ORDER,

@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillroll.operators import skew
 from tillroll.storage.scratch import checkpoint, measured
 
 Order = Sequence[Column | str]
@@ -19,8 +20,14 @@ _RANGE = "_range"
 
 
 class _Ranges(NamedTuple):
-    rows: DataFrame
-    are_several: bool
+    stored: DataFrame
+    count: int
+
+    def one_per_task(self) -> DataFrame:
+        # Hashing the range numbers, as a window would by itself, sends several ranges to one task.
+        if self.count == 1:
+            return self.stored.coalesce(1)
+        return self.stored.repartitionById(self.count, F.col(_RANGE))
 
 
 def best_first(report: DataFrame, measure: str, keys: Sequence[str]) -> DataFrame:
@@ -51,7 +58,7 @@ def with_rank(report: DataFrame, measure: str, keys: Sequence[str]) -> DataFrame
     """
     order = [F.desc(measure), *keys]
     ranges = _in_ranges(report, order)
-    rows = _carry_over(ranges.rows, ranges, [], F.lit(1), F.sum, "_all")
+    rows = _carry_over(ranges.one_per_task(), ranges, [], F.lit(1), F.sum, "_all")
     rows = _carry_over(rows, ranges, [measure], F.lit(1), F.sum, "_tied")
     earlier = _or_zero("_all_earlier")
     in_range = Window.partitionBy(_RANGE)
@@ -60,6 +67,15 @@ def with_rank(report: DataFrame, measure: str, keys: Sequence[str]) -> DataFrame
     return rows.select(*report.columns, rank.alias("rank"), row_number.alias("row_number"))
 
 
+def with_place(rows: DataFrame, group: str, order: Order, largest: int) -> DataFrame:
+    """Number each group's rows by ``place``. A plain window serves if the ``largest`` is small."""
+    if largest <= skew.ROWS_PER_PIECE:
+        in_group = Window.partitionBy(group).orderBy(*order)
+        return rows.withColumn("place", F.row_number().over(in_group))
+    counted = with_running_total(rows, [group], order, F.lit(1))
+    return counted.drop("total").withColumnRenamed("running", "place")
+
+
 def with_running_total(
     rows: DataFrame, group: Sequence[str], order: Order, weight: Column
 ) -> DataFrame:
@@ -68,7 +84,7 @@ def with_running_total(
     in_range = Window.partitionBy(_RANGE, *group)
     running = _or_zero("_sum_earlier") + F.sum(weight).over(_so_far(in_range, order))
     total = F.coalesce("_sum_overall", F.sum(weight).over(in_range))
-    return _carry_over(ranges.rows, ranges, group, weight, F.sum, "_sum").select(
+    return _carry_over(ranges.one_per_task(), ranges, group, weight, F.sum, "_sum").select(
         *rows.columns, running.alias("running"), total.alias("total")
     )
 
@@ -79,7 +95,7 @@ def with_running_max(
     """Add ``running``, the group's greatest non-null value up to and including each row."""
     ranges = _in_ranges(rows, [*group, *order])
     so_far = F.max(value).over(_so_far(Window.partitionBy(_RANGE, *group), order))
-    return _carry_over(ranges.rows, ranges, group, value, F.max, "_max").select(
+    return _carry_over(ranges.one_per_task(), ranges, group, value, F.max, "_max").select(
         *rows.columns, F.greatest("_max_earlier", so_far).alias("running")
     )
 
@@ -88,8 +104,7 @@ def _in_ranges(rows: DataFrame, order: Order) -> _Ranges:
     """Number balanced ranges of the order. The checkpoint pins their sampled boundaries."""
     numbered = rows.repartitionByRange(*order).withColumn(_RANGE, F.spark_partition_id())
     stored, [last] = measured(checkpoint, numbered, F.max(_RANGE))
-    # Rows that Spark found few enough for one range need no further shuffle.
-    return _Ranges(stored, True) if last else _Ranges(stored.coalesce(1), False)
+    return _Ranges(stored, (last or 0) + 1)
 
 
 def _carry_over(
@@ -106,14 +121,14 @@ def _carry_over(
     most two rows per shuffle partition.
     """
     earlier, overall = f"{prefix}_earlier", f"{prefix}_overall"
-    if not ranges.are_several:
+    if ranges.count == 1:
         return rows.withColumns({earlier: F.lit(None), overall: F.lit(None)})
 
     keys = {name: f"{prefix}_key_{name}" for name in (_RANGE, *group)}
     whole_group = Window.partitionBy(*[keys[name] for name in group])
     before = whole_group.orderBy(keys[_RANGE]).rowsBetween(Window.unboundedPreceding, -1)
     spanning = (
-        ranges.rows.groupBy(*[F.col(name).alias(key) for name, key in keys.items()])
+        ranges.stored.groupBy(*[F.col(name).alias(key) for name, key in keys.items()])
         .agg(aggregate(value).alias("_part"))
         .select(
             *keys.values(),

@@ -7,7 +7,8 @@ from tillroll.functions.aggregates import sum_or_zero
 from tillroll.functions.lines import has, is_purchase, is_sale, is_sent_back
 from tillroll.functions.money import ratio
 from tillroll.operators.ordering import with_running_max
-from tillroll.storage.scratch import checkpoint, spool
+from tillroll.operators.skew import matching
+from tillroll.storage.scratch import checkpoint
 
 
 def product_return_rates(lines: DataFrame) -> DataFrame:
@@ -32,15 +33,14 @@ def match_returns(lines: DataFrame) -> DataFrame:
     purchase. Ties go to the greatest invoice number, then to the greatest price.
     """
     keys = ["customer_id", "stock_code"]
-    returned = spool(
+    returned = checkpoint(
         lines.where(is_sent_back()).select(
             *keys, "invoice_date", F.col("invoice_no").alias("return_no"), "quantity"
         )
     )
     sale = F.struct("invoice_date", "invoice_no", "unit_price")
     events = (
-        lines.where(is_purchase() & has(*keys, "invoice_date"))
-        .join(returned, keys, "left_semi")
+        matching(lines.where(is_purchase() & has(*keys, "invoice_date")), returned, keys)
         .select(*keys, "invoice_date", sale.alias("sale"))
         .unionByName(returned, allowMissingColumns=True)
     )

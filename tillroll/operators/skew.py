@@ -47,13 +47,14 @@ class Summary:
         among their facts and copied to them by a window.
         """
         order = [*self.keys, _PIECE]
+        added = [name for name in self.rows.columns if name not in self.keys]
+        columns = dict.fromkeys([*self.keys, *facts.columns, *added])
         if self.count <= MAX_BROADCAST_ROWS:
             ranges = facts.withColumn(_PIECE, F.spark_partition_id()).repartitionByRange(*order)
             joined = ranges.join(F.broadcast(self.rows), self.keys, "left")
         else:
             facts, copies = self._in_pieces(facts)
             piece = Window.partitionBy(*order)
-            added = [name for name in self.rows.columns if name not in self.keys]
             joined = (
                 facts.withColumn("_is_fact", F.lit(True))
                 .unionByName(copies, allowMissingColumns=True)
@@ -61,7 +62,7 @@ class Summary:
                 .withColumns({name: F.first(name, ignorenulls=True).over(piece) for name in added})
                 .where("_is_fact")
             )
-        return joined.orderBy(*order).drop("_is_fact", _PIECE)
+        return joined.orderBy(*order).select(*columns)
 
     def _in_pieces(self, facts: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Put each fact in one piece of its key, and a copy of the summary row in every piece."""
@@ -94,6 +95,15 @@ def lookup(
     return store_summary(summary, keys, size).join_onto(facts, how)
 
 
+def matching(facts: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The facts whose key occurs among ``others``.
+
+    With the distinct keys stored, Spark can broadcast them if they are few, and otherwise split a
+    crowded partition of the facts. It can do neither while they come straight from an aggregate.
+    """
+    return facts.join(spool(others.select(*keys).distinct()), list(keys), "left_semi")
+
+
 def spread(*columns: str) -> Column:
     """A hash that scatters rows, even identical ones, and is the same when a task is retried."""
     return F.xxhash64(F.spark_partition_id(), *columns)

@@ -10,7 +10,7 @@ from tillroll.sources.tables import read_lines, read_sales
 
 def product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """One entry per product code, uniting the spellings that split its sales."""
-    return products.product_catalog(read_sales(spark, data_dir))
+    return products.product_catalog(read_sales(spark, data_dir)).drop("n_lines")
 
 
 PRODUCT_CATALOG_SQL = f"""
@@ -123,7 +123,9 @@ def return_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RETURN_MATCHING_SQL = f"""
-WITH returned AS (SELECT *, row_number() OVER () AS id FROM {LINES} WHERE is_return AND quantity < 0),
+WITH
+    returned AS (SELECT *, row_number() OVER () AS id FROM {LINES}
+        WHERE is_return AND quantity < 0),
     bought AS (SELECT * FROM {SALES} WHERE NOT is_return AND invoice_no IS NOT NULL)
 SELECT r.invoice_no AS return_no, r.customer_id, r.stock_code, r.invoice_date AS return_date,
     r.quantity, b.invoice_no AS sale_no, b.invoice_date AS sale_date,

@@ -1,4 +1,4 @@
-"""Queries that read the invoice lines as a stream, catch up with it, and return the stored result."""
+"""Queries that read the invoice lines as a stream, catch up, and return the stored result."""
 
 from collections.abc import Callable
 

@@ -32,7 +32,8 @@ def check_files(files: DataFrame) -> DataFrame:
     described = (
         with_header(files)
         .withColumn("missing_columns", missing_columns("positions"))
-        .withColumns({"status": status, "width": F.size("header"), "digest": F.sha2("content", 256)})
+        .withColumns({"status": status, "width": F.size("header")})
+        .withColumn("digest", F.sha2("content", 256))
     )
     traits = ["file_name", "status", "missing_columns", "received_at", "digest"]
     lines = F.filter("page", lambda line: F.trim(line) != "")

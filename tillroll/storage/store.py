@@ -117,6 +117,11 @@ class Commit:
         """A table with what this commit has written to it so far."""
         return self._store._read(name, self._tables[name])
 
+    def create(self, name: str, schema: T.StructType) -> None:
+        """Start a table without rows."""
+        folders.create_folder(self._store.spark, f"{self._store.path}/{name}")
+        self._tables[name] = _Table(schema=schema.jsonValue())
+
     def add_folder(self, name: str) -> str:
         """Add a folder to a table. The caller fills it, in any format, in overwrite mode."""
         table = self._tables.setdefault(name, _Table())

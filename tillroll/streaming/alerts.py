@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.lines import calendar_day, has, is_purchase, is_sent_back
+from tillroll.operators.skew import matching
 from tillroll.storage.store import Commit
 from tillroll.streaming.history import append_dated, on_days
 from tillroll.streaming.reports import REPORT
@@ -50,7 +51,7 @@ def _matches(purchases: DataFrame, returns: DataFrame) -> DataFrame:
         "day", F.date_sub("day", "days_later")
     )
     sold = (
-        purchases.join(returns, _KEYS, "left_semi")
+        matching(purchases, returns, _KEYS)
         .groupBy(*_KEYS, F.col("invoice_no").alias("sale_no"))
         .agg(F.min("invoice_date").alias("first_sold"), F.max("invoice_date").alias("last_sold"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.headers import NO_HEADER
 from tillroll.plans.ledger import FILES
-from tillroll.plans.load import append_lines
+from tillroll.plans.load import append_lines, create_invoice_table
 from tillroll.sinks.csv import log_rejections
 from tillroll.sources.csv import read_text, scan_text
 from tillroll.sources.files import read_files
@@ -37,5 +37,6 @@ def ingest_csv(
         outcomes = scan.files.union(empty.select("file_name", F.lit(NO_HEADER), F.lit(0)))
         log_rejections(commit.append(FILES, outcomes.hint("rebalance")))
 
+    create_invoice_table(spark, table_folder)
     text = read_text(file_stream(spark, files_per_batch), landing_folder)
     return start(text, table_folder, load, every)

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators.lines import sales
 from tillroll.operators.sessions import SESSION_GAP, sessions, visits
+from tillroll.operators.skew import matching
 from tillroll.storage.store import Commit
 from tillroll.streaming.reports import REPORT
 from tillroll.streaming.runner import start
@@ -25,8 +26,9 @@ def track_sessions(
     """
 
     def update(batch: DataFrame, commit: Commit) -> None:
-        arrived = commit.append(VISITS, visits(batch, gap))
-        affected = commit.read(VISITS).join(arrived, "customer_id", "left_semi")
+        affected = commit.append(VISITS, visits(batch, gap))
+        if commit.has_table(REPORT):
+            affected = matching(commit.read(VISITS), affected, ["customer_id"])
         commit.upsert(REPORT, sessions(affected, gap), ["customer_id"])
 
     fields = ["customer_id", "invoice_no", "invoice_date", "revenue"]
