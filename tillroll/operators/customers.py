@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.lines import calendar_day, has, month_number
+from tillroll.functions.lines import calendar_day, has, month_number, month_start
 from tillroll.functions.money import ratio, rounded_sum
 from tillroll.operators.ordering import with_running_total
 from tillroll.storage.scratch import checkpoint
@@ -63,12 +63,8 @@ def rfm_scores(sales: DataFrame, grades: int = 5) -> DataFrame:
 
 def cohort_retention(sales: DataFrame) -> DataFrame:
     """For each month's new customers: how many buy in each later month, and for how much."""
-    activity = (
-        sales.where(has("customer_id", "invoice_date"))
-        .groupBy("customer_id", F.trunc(calendar_day(), "month").alias("month"))
-        .agg(F.sum("revenue").alias("revenue"))
-        .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
-    )
+    first_month = F.min("month").over(Window.partitionBy("customer_id"))
+    activity = _monthly_activity(sales).withColumn("cohort_month", first_month)
     offset = month_number("month") - month_number("cohort_month")
     cohorts = activity.groupBy("cohort_month", offset.alias("month_offset")).agg(
         F.count("*").alias("active_customers"), rounded_sum("revenue").alias("revenue")
@@ -83,3 +79,47 @@ def cohort_retention(sales: DataFrame) -> DataFrame:
         ratio(F.col("active_customers"), F.col("cohort_size")).alias("retention"),
         "revenue",
     )
+
+
+def customer_movements(sales: DataFrame) -> DataFrame:
+    """Where each month's buyers came from, and how many of last month's stayed away.
+
+    Buyers are ``new``, ``retained`` from the month before, or ``returning`` after a longer pause.
+    Only months in which some customer bought are listed.
+    """
+    by_month, month = Window.partitionBy("customer_id").orderBy("month"), F.col("month")
+    previous, following = F.lag(month).over(by_month), F.lead(month).over(by_month)
+    movement = (
+        F.when(previous.isNull(), "new")
+        .when(previous == F.add_months(month, -1), "retained")
+        .otherwise("returning")
+    )
+    lapse = F.when(~following.eqNullSafe(F.add_months(month, 1)), "lapsed")
+    events = (
+        _monthly_activity(sales)
+        .withColumns({"movement": movement, "lapse": lapse})
+        .selectExpr(
+            "stack(2, month, movement, revenue, add_months(month, 1), lapse, NULL) "
+            "AS (month_start, movement, revenue)"
+        )
+    )
+    buyers = {name: F.col("movement") == name for name in ("new", "retained", "returning")}
+    months = events.groupBy("month_start").agg(
+        F.count("revenue").alias("active_customers"),
+        *[F.count_if(holds).alias(f"{name}_customers") for name, holds in buyers.items()],
+        F.count_if(F.col("movement") == "lapsed").alias("lapsed_customers"),
+        *[
+            rounded_sum(F.when(holds, F.col("revenue")).otherwise(0)).alias(f"{name}_revenue")
+            for name, holds in buyers.items()
+        ],
+    )
+    return months.where("active_customers > 0")
+
+
+def _monthly_activity(sales: DataFrame) -> DataFrame:
+    """Revenue per customer and ``month``; the calendar bounds the rows of any one customer."""
+    return (
+        sales.where(has("customer_id", "invoice_date"))
+        .groupBy("customer_id", month_start().alias("month"))
+        .agg(F.sum("revenue").alias("revenue"))
+    )

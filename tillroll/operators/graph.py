@@ -92,7 +92,7 @@ def _are_stars(edges: DataFrame) -> bool:
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """Every ``node`` of edges with a ``weight``: its number of ``links`` and its ``score``.
 
-    Scores add up to 1, and each is within ``tolerance`` of the exact one, relatively. That is proven
+    Scores add up to 1, and each is within ``tolerance`` of the exact one, relatively. That holds
     once no score misses its equation by more than ``tolerance`` times the base score. Chebyshev
     acceleration, valid because the graph is undirected, needs a third of the plain steps.
     """

@@ -1,15 +1,17 @@
 """Checks of the lines themselves: what is unreadable, missing, repeated or inconsistent."""
 
 import functools
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.aggregates import most_frequent, sum_or_zero
-from tillroll.functions.lines import has, is_return, is_sale, revenue
-from tillroll.functions.money import rounded_sum
+from tillroll.functions.lines import calendar_day, has, is_return, is_sale, month_start, revenue
+from tillroll.functions.money import ratio, rounded_sum
 from tillroll.functions.parsing import PARSERS, is_blank
 from tillroll.operators.lines import with_period
+from tillroll.operators.ordering import with_running_max
 from tillroll.operators.skew import lookup
 from tillroll.schema import PERIOD, SOURCE_COLUMNS
 
@@ -150,3 +152,52 @@ def net_revenue_reconciliation(lines: DataFrame) -> DataFrame:
         sum_or_zero(F.when(sale & returned, n_lines)).alias("both_lines"),
         sum_or_zero(F.when(neither, n_lines)).alias("neither_lines"),
     )
+
+
+def invoice_number_gaps(lines: DataFrame) -> DataFrame:
+    """The runs of invoice numbers that were skipped, each a sign of a lost delivery.
+
+    Returns and adjustments draw on the same sequence as sales, so a leading letter is ignored.
+    """
+    number = F.regexp_extract("invoice_no", r"\A[A-Za-z]?(\d{1,18})\z", 1).try_cast("bigint")
+    # A gap opens at an unused number after a used one, and closes at the next used number.
+    edges = (
+        lines.select("invoice_no")
+        .distinct()
+        .select(number.alias("number"))
+        .selectExpr("stack(2, number, true, number + 1, false) AS (number, is_used)")
+        .groupBy("number")
+        .agg(F.bool_and("is_used").alias("closes"), (~F.bool_or("is_used")).alias("opens"))
+        .where("opens OR closes")
+    )
+    return (
+        with_running_max(edges, [], ["number"], F.expr("if(opens, number, NULL)"))
+        .where("closes AND running IS NOT NULL")
+        .selectExpr(
+            "running AS first_missing", "number - 1 AS last_missing", "number - running AS missing"
+        )
+    )
+
+
+def month_completeness(sales: DataFrame, waits: Sequence[int] = (1, 7, 30)) -> DataFrame:
+    """How long a month's revenue keeps arriving, which tells when its report can be trusted.
+
+    ``landed_<n>d`` is the share that had landed ``n`` days after the month's last day, and
+    ``days_to_complete`` says when the last sale did.
+    """
+    waited = F.datediff(calendar_day("received_at"), F.last_day(calendar_day()))
+    arrivals = (
+        sales.where(has("invoice_date"))
+        .groupBy(month_start().alias("month_start"), waited.alias("waited"))
+        .agg(F.sum("revenue").alias("revenue"))
+    )
+
+    def landed(days: int) -> Column:
+        in_time = sum_or_zero(F.when(F.col("waited") <= days, F.col("revenue")))
+        return ratio(in_time, F.sum("revenue")).alias(f"landed_{days}d")
+
+    return arrivals.groupBy("month_start").agg(
+        rounded_sum("revenue").alias("total_revenue"),
+        *map(landed, waits),
+        F.greatest(F.max("waited"), F.lit(0)).alias("days_to_complete"),
+    )

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.lines import calendar_day, has, month_number
+from tillroll.functions.aggregates import sum_or_zero
+from tillroll.functions.lines import calendar_day, has, month_number, month_start
 from tillroll.functions.money import ratio, rounded, rounded_mean, rounded_sum
 from tillroll.schema import PERIOD
 from tillroll.storage.scratch import checkpoint
@@ -80,7 +81,7 @@ def country_month_growth(sales: DataFrame) -> DataFrame:
     """Each country's monthly revenue against the month's total, the month before and a year ago."""
     months = (
         sales.where(has("invoice_date"))
-        .groupBy("country", F.trunc(calendar_day(), "month").alias("month_start"))
+        .groupBy("country", month_start().alias("month_start"))
         .agg(F.sum("revenue").alias("revenue"))
     )
     exact = F.col("revenue")
@@ -97,3 +98,37 @@ def country_month_growth(sales: DataFrame) -> DataFrame:
         growth(1).alias("month_ratio"),
         growth(12).alias("year_ratio"),
     )
+
+
+def revenue_bridge(sales: DataFrame) -> DataFrame:
+    """Why each month's revenue differs from a year before, for months with sales in both years.
+
+    Codes sold in both give the ``volume_effect``, at last year's mean price, and the rest of their
+    change is the ``price_effect``. The others give ``new_products`` and ``lost_products``. The four
+    lead exactly from ``revenue_before`` to ``revenue``. Sales without a code count as one product.
+    """
+    codes = (
+        sales.where(has("invoice_date"))
+        .groupBy("stock_code", month_start().alias("month"))
+        .agg(F.sum("quantity").alias("units"), F.sum("revenue").alias("revenue"))
+        .withColumn("age", F.explode(F.lit([0, 12])))
+        .groupBy("stock_code", F.add_months("month", "age").alias("month_start"))
+        .agg(
+            *[
+                F.sum(F.when(F.col("age") == age, F.col(name))).alias(name + suffix)
+                for age, suffix in [(0, ""), (12, "_before")]
+                for name in ("units", "revenue")
+            ]
+        )
+    )
+    now, before = F.col("revenue"), F.col("revenue_before")
+    at_old_price = rounded_mean(before * F.col("units"), F.col("units_before"))
+    months = codes.groupBy("month_start").agg(
+        F.sum(before).alias("revenue_before"),
+        sum_or_zero(at_old_price - before).alias("volume_effect"),
+        sum_or_zero(now - at_old_price).alias("price_effect"),
+        sum_or_zero(F.when(before.isNull(), now)).alias("new_products"),
+        sum_or_zero(F.when(now.isNull(), -before)).alias("lost_products"),
+        F.sum(now).alias("revenue"),
+    )
+    return months.where(has("revenue_before", "revenue"))

@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.lines import has
+from tillroll.functions.aggregates import sum_or_zero
+from tillroll.functions.lines import has, is_sale, revenue
 from tillroll.operators.skew import lookup
 from tillroll.storage.store import Store
 
 LINES = "lines"
 SET_ASIDE = "set_aside"
 
+_IS_ACCEPTED = "held_since IS NULL OR held_since <= received_at"
+
 
 def store_lines(lines: DataFrame, table_folder: str) -> None:
     """Start the table with these lines, unless it has been started already."""
@@ -39,12 +42,39 @@ def accepted_versions(stored: DataFrame, resent: DataFrame) -> DataFrame:
         F.max("received_at").alias("received_at"), F.count("*").alias("n_lines")
     )
     held = stored.groupBy("invoice_no").agg(F.max("received_at").alias("held_since"))
-    accepted = newest.join(held, "invoice_no", "left").where(
-        "held_since IS NULL OR held_since <= received_at"
-    )
+    accepted = newest.join(held, "invoice_no", "left").where(_IS_ACCEPTED)
     return lookup(resent, accepted, ["invoice_no", "received_at"], "n_lines").select(stored.columns)
 
 
+def preview_merge(stored: DataFrame, resent: DataFrame) -> DataFrame:
+    """What :func:`merge_resent` would do to each re-sent invoice and to its gross revenue.
+
+    The ``outcome`` is inserted, replaced, or outdated if the stored lines stay.
+    """
+    amount = sum_or_zero(F.when(is_sale(), revenue()))
+    newest = (
+        resent.where(has("invoice_no"))
+        .groupBy("invoice_no", "received_at")
+        .agg(amount.alias("amount"))
+        .groupBy("invoice_no")
+        .agg(
+            F.count("*").alias("versions"),
+            F.max("received_at").alias("received_at"),
+            F.max_by("amount", "received_at").alias("amount"),
+        )
+    )
+    held = stored.groupBy("invoice_no").agg(
+        F.max("received_at").alias("held_since"), amount.alias("held_amount")
+    )
+    return newest.join(held, "invoice_no", "left").selectExpr(
+        "invoice_no",
+        "versions",
+        f"if({_IS_ACCEPTED}, if(held_since IS NULL, 'inserted', 'replaced'), 'outdated') outcome",
+        "nvl(held_amount, 0) AS revenue_before",
+        f"if({_IS_ACCEPTED}, amount, held_amount) AS revenue_after",
+    )
+
+
 def read_set_aside(spark: SparkSession, table_folder: str) -> DataFrame:
     """The re-sent rows that could not be merged for want of an invoice number."""
     return Store(spark, table_folder).read(SET_ASIDE)

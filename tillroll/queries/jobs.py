@@ -13,7 +13,7 @@ from tillroll.operators.quality import load_summary
 from tillroll.operators.reports import side_by_side
 from tillroll.plans import export, load, prepare, refresh, upsert
 from tillroll.queries.files import lay_out, with_table_names
-from tillroll.queries.sql import MONEY_TOTAL, SALES, SOURCE_AS_SHOWN
+from tillroll.queries.sql import LINES, MONEY_TOTAL, SALES, SOURCE_AS_SHOWN
 from tillroll.schema import PERIOD
 from tillroll.sources.tables import read_lines
 from tillroll.storage.scratch import scratch_folder
@@ -77,6 +77,31 @@ FROM (FROM invoice_lines ANTI JOIN accepted USING (invoice_no) UNION ALL FROM ac
 """
 
 
+def merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What merging would do to each re-sent invoice and its revenue, without storing anything."""
+    resent = read_lines(spark, data_dir, "resent_lines")
+    return as_doubles(upsert.preview_merge(read_lines(spark, data_dir), resent))
+
+
+MERGE_PREVIEW_SQL = f"""
+WITH newest AS (
+    SELECT invoice_no, received_at, count(*) OVER (PARTITION BY invoice_no) AS versions,
+        sum(if(is_sale, amount, 0)) AS amount
+    FROM {LINES.replace("invoice_lines", "resent_lines")}
+    WHERE invoice_no IS NOT NULL GROUP BY invoice_no, received_at
+    QUALIFY received_at = max(received_at) OVER (PARTITION BY invoice_no)
+)
+SELECT invoice_no, versions,
+    CASE WHEN count(held.received_at) = 0 THEN 'inserted'
+        WHEN bool_or(held.received_at > newest.received_at) THEN 'outdated'
+        ELSE 'replaced' END AS outcome,
+    sum(if(held.is_sale, held.amount, 0))::DOUBLE AS revenue_before,
+    if(outcome = 'outdated', revenue_before, newest.amount::DOUBLE) AS revenue_after
+FROM newest LEFT JOIN {LINES} AS held USING (invoice_no)
+GROUP BY invoice_no, versions, newest.amount
+"""
+
+
 def monthly_revenue_refresh(
     spark: SparkSession, data_dir: str, delivery_start: date = DELIVERY_START
 ) -> DataFrame:

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.functions.money import as_doubles
 from tillroll.operators import quality
-from tillroll.queries.sql import LINES, SOURCE, SOURCE_AS_SHOWN
+from tillroll.queries.sql import LINES, MONEY_TOTAL, SALES, SOURCE, SOURCE_AS_SHOWN
 from tillroll.schema import SOURCE_COLUMNS
-from tillroll.sources.tables import read_lines
+from tillroll.sources.tables import read_lines, read_sales
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,8 @@ INVOICE_HEADERS_SQL = f"""
 SELECT invoice_no, min(invoice_date) AS invoice_date,
     first(customer_id ORDER BY customer_lines DESC, customer_id) AS customer_id,
     first(country ORDER BY country_lines DESC, country) AS country,
-    count(*) AS n_lines, coalesce(sum(amount), 0)::DOUBLE AS amount, bool_or(is_return) AS is_return,
+    count(*) AS n_lines, coalesce(sum(amount), 0)::DOUBLE AS amount,
+    bool_or(is_return) AS is_return,
     greatest(count(DISTINCT invoice_date), count(DISTINCT customer_id), count(DISTINCT country)) > 1
         AS has_conflict
 FROM (
@@ -72,3 +73,35 @@ SELECT invoice_year, invoice_month,
     count(*) FILTER (NOT is_sale AND NOT is_return) AS neither_lines
 FROM {LINES} GROUP BY ALL
 """
+
+
+def invoice_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of invoice numbers of which no line has arrived."""
+    return quality.invoice_number_gaps(read_lines(spark, data_dir))
+
+
+INVOICE_NUMBER_GAPS_SQL = r"""
+SELECT lag(number) OVER (ORDER BY number) + 1 AS first_missing, number - 1 AS last_missing,
+    number - first_missing AS missing
+FROM (
+    SELECT DISTINCT regexp_extract(invoice_no, '\d+')::BIGINT AS number
+    FROM invoice_lines WHERE regexp_full_match(invoice_no, '[A-Za-z]?\d{1,18}')
+)
+QUALIFY missing > 0
+"""
+
+
+def month_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each month's revenue that had landed a day, a week and 30 days after its end."""
+    return as_doubles(quality.month_completeness(read_sales(spark, data_dir)))
+
+
+MONTH_COMPLETENESS_SQL = f"""
+SELECT date_trunc('month', invoice_date)::DATE AS month_start, {MONEY_TOTAL} AS total_revenue,
+    sum(if(waited <= 1, amount, 0))::DOUBLE / sum(amount)::DOUBLE AS landed_1d,
+    sum(if(waited <= 7, amount, 0))::DOUBLE / sum(amount)::DOUBLE AS landed_7d,
+    sum(if(waited <= 30, amount, 0))::DOUBLE / sum(amount)::DOUBLE AS landed_30d,
+    greatest(max(waited), 0)::INT AS days_to_complete
+FROM (SELECT *, received_at::DATE - last_day(invoice_date) AS waited FROM {SALES})
+WHERE invoice_date IS NOT NULL GROUP BY month_start
+"""

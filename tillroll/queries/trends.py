@@ -104,3 +104,62 @@ SELECT cohort_month, date_diff('month', cohort_month, invoice_date::DATE)::INT A
     active_customers / cohort_size AS retention, {MONEY_TOTAL} AS revenue
 FROM dated JOIN sizes USING (cohort_month) GROUP BY cohort_month, month_offset, cohort_size
 """
+
+
+def customer_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's new, retained, returning and lapsed customers, and what the buyers spent."""
+    return as_doubles(customers.customer_movements(read_sales(spark, data_dir)))
+
+
+CUSTOMER_MOVEMENTS_SQL = f"""
+WITH active AS (
+    SELECT customer_id, date_trunc('month', invoice_date)::DATE AS month_start,
+        sum(amount) AS amount
+    FROM {SALES} WHERE customer_id IS NOT NULL AND invoice_date IS NOT NULL GROUP BY ALL
+), marked AS (
+    SELECT *, month_start = min(month_start) OVER (PARTITION BY customer_id) AS is_new,
+        EXISTS (FROM active WHERE customer_id = own.customer_id
+            AND month_start + INTERVAL 1 MONTH = own.month_start) AS is_retained,
+        (SELECT count(*) FROM active WHERE month_start + INTERVAL 1 MONTH = own.month_start)
+            AS active_before
+    FROM active AS own
+)
+SELECT month_start, count(*) AS active_customers, count(*) FILTER (is_new) AS new_customers,
+    count(*) FILTER (is_retained) AS retained_customers,
+    active_customers - new_customers - retained_customers AS returning_customers,
+    max(active_before) - retained_customers AS lapsed_customers,
+    round(sum(if(is_new, amount, 0)), 2)::DOUBLE AS new_revenue,
+    round(sum(if(is_retained, amount, 0)), 2)::DOUBLE AS retained_revenue,
+    round(sum(if(is_new OR is_retained, 0, amount)), 2)::DOUBLE AS returning_revenue
+FROM marked GROUP BY month_start
+"""
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change on the year before, split into volume, price, new and lost products."""
+    return as_doubles(trends.revenue_bridge(read_sales(spark, data_dir)))
+
+
+REVENUE_BRIDGE_SQL = f"""
+WITH codes AS (
+    SELECT [stock_code] AS code, date_trunc('month', invoice_date)::DATE AS month_start,
+        sum(quantity) AS units, sum(amount) AS amount
+    FROM {SALES} WHERE invoice_date IS NOT NULL GROUP BY ALL
+), compared AS (
+    SELECT *,
+        ((old_amount * 10000)::HUGEINT * units + 50 * old_units) // (100 * old_units) * 0.01
+            AS at_old_price
+    FROM codes FULL JOIN (
+        SELECT code, (month_start + INTERVAL 1 YEAR)::DATE AS month_start, units AS old_units,
+            amount AS old_amount
+        FROM codes
+    ) USING (code, month_start)
+)
+SELECT month_start, sum(old_amount)::DOUBLE AS revenue_before,
+    coalesce(sum(at_old_price - old_amount), 0)::DOUBLE AS volume_effect,
+    coalesce(sum(amount - at_old_price), 0)::DOUBLE AS price_effect,
+    sum(if(old_amount IS NULL, amount, 0))::DOUBLE AS new_products,
+    sum(if(amount IS NULL, -old_amount, 0))::DOUBLE AS lost_products,
+    sum(amount)::DOUBLE AS revenue
+FROM compared GROUP BY month_start HAVING revenue_before > 0 AND revenue > 0
+"""
