@@ -48,6 +48,13 @@ def test_identical_rows_are_spread_too(facts, as_on_a_cluster):
     assert busiest_share(skew.lookup(facts.select("key"), summary_of(facts), ["key"], "n")) < 0.25
 
 
+def test_facts_without_a_key_stay_out_of_a_left_join(facts, as_on_a_cluster):
+    guests = facts.withColumn("key", F.expr("nullif(key, 0)"))
+    joined = skew.lookup(guests, summary_of(facts), ["key"], "n", "left")
+    assert bag(joined) == bag(guests.join(summary_of(facts), "key", "left"))
+    assert busiest_share(joined) < 0.25
+
+
 def test_a_summary_is_broadcast_only_while_it_is_small(spark, facts):
     def plan(threshold):
         with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):

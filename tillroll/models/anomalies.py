@@ -42,8 +42,7 @@ def score_invoices(sales: DataFrame, review_from: float = 4.0) -> DataFrame:
         .groupBy("customer_id")
         .agg(F.count("*").alias("n_invoices"), *[_moments(name) for name in TRAITS])
     )
-    known = lookup(invoices.where(has("customer_id")), habits, ["customer_id"], "n_invoices")
-    everyone = known.unionByName(invoices.where(~has("customer_id")), allowMissingColumns=True)
+    everyone = lookup(invoices, habits, ["customer_id"], "n_invoices", "left")
 
     deviations = {
         f"{name}_z": _deviation(name, mean or 0.0, variance or 0.0)
@@ -68,10 +67,9 @@ def _measure(sales: DataFrame) -> DataFrame:
     lines = sales.select(
         *INVOICE, "stock_code", "invoice_date", "quantity", "unit_price", "revenue"
     )
-    coded = lookup(lines.where(has("stock_code")), price_levels(sales), ["stock_code"], "n_lines")
     price_ratio = F.col("unit_price").cast("double") / F.col("median_price").cast("double")
     totals = (
-        coded.unionByName(lines.where(~has("stock_code")), allowMissingColumns=True)
+        lookup(lines, price_levels(sales), ["stock_code"], "n_lines", "left")
         .groupBy(*INVOICE)
         .agg(
             F.min("invoice_date").alias("invoice_date"),

@@ -99,7 +99,7 @@ def price_outliers(sales: DataFrame, factor: int = 10) -> DataFrame:
     suspects = price_levels(sales).where(is_far("lowest_price") | is_far("highest_price"))
     lines = sales.select("invoice_no", "stock_code", "invoice_date", "quantity", "unit_price")
     return (
-        lookup(lines.where(has("stock_code")), suspects, ["stock_code"], "n_lines")
+        lookup(lines, suspects, ["stock_code"], "n_lines")
         .where(is_far("unit_price"))
         .select(*lines.columns, "median_price")
     )

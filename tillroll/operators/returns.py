@@ -7,7 +7,7 @@ from tillroll.functions.aggregates import sum_or_zero
 from tillroll.functions.lines import has, is_purchase, is_sale, is_sent_back
 from tillroll.functions.money import ratio
 from tillroll.operators.ordering import with_running_max
-from tillroll.operators.skew import matching
+from tillroll.operators.skew import lookup, matching
 from tillroll.storage.scratch import checkpoint
 
 
@@ -28,35 +28,30 @@ def product_return_rates(lines: DataFrame) -> DataFrame:
 def match_returns(lines: DataFrame) -> DataFrame:
     """Each returned line with the customer's latest purchase of the product up to that moment.
 
-    This is an as-of join. Purchases and returns are put on one timeline per customer and product,
-    along which the latest purchase is carried forward, so no return is compared with every
-    purchase. Ties go to the greatest invoice number, then to the greatest price.
+    This is an as-of join. Each customer and product gets a timeline with one row per moment, along
+    which the latest purchase is carried forward, so no return is compared with every purchase.
+    Ties go to the greatest invoice number, then to the greatest price.
     """
     keys = ["customer_id", "stock_code"]
-    returned = checkpoint(
-        lines.where(is_sent_back()).select(
-            *keys, "invoice_date", F.col("invoice_no").alias("return_no"), "quantity"
-        )
-    )
-    sale = F.struct("invoice_date", "invoice_no", "unit_price")
-    events = (
-        matching(lines.where(is_purchase() & has(*keys, "invoice_date")), returned, keys)
-        .select(*keys, "invoice_date", sale.alias("sale"))
-        .unionByName(returned, allowMissingColumns=True)
+    moment = [*keys, "invoice_date"]
+    returned = checkpoint(lines.where(is_sent_back()).select(*moment, "invoice_no", "quantity"))
+    purchases = matching(lines.where(is_purchase()), returned, keys).select(
+        *moment, F.struct("invoice_date", "invoice_no", "unit_price").alias("sale")
     )
-    # Nulls sort first: a purchase precedes the returns of its minute, an undated return everything.
-    timeline = with_running_max(
-        checkpoint(events.withColumn("scatter", F.spark_partition_id())),
-        group=keys,
-        order=["invoice_date", "return_no", "scatter"],
-        value=F.col("sale"),
+    moments = (
+        purchases.unionByName(returned, allowMissingColumns=True)
+        .where(has(*moment))
+        .groupBy(*moment)
+        .agg(F.max("sale").alias("sale"), F.count("quantity").alias("returns"))
     )
-    return timeline.where(has("return_no")).select(
-        "return_no",
+    timeline = with_running_max(moments, keys, ["invoice_date"], F.col("sale"))
+    matches = timeline.where("returns > 0").drop("sale")
+    return lookup(returned, matches, moment, "returns", "left").selectExpr(
+        "invoice_no AS return_no",
         *keys,
-        F.col("invoice_date").alias("return_date"),
+        "invoice_date AS return_date",
         "quantity",
-        F.col("running.invoice_no").alias("sale_no"),
-        F.col("running.invoice_date").alias("sale_date"),
-        F.col("running.unit_price").alias("sale_price"),
+        "running.invoice_no AS sale_no",
+        "running.invoice_date AS sale_date",
+        "running.unit_price AS sale_price",
     )

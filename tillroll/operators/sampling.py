@@ -30,5 +30,4 @@ def draw_invoices(lines: DataFrame, one_in: int = 10, seed: int = 0) -> DataFram
 def sampled_lines(lines: DataFrame, drawn: DataFrame) -> DataFrame:
     """All lines of the drawn invoices, with their ``weight``."""
     weights = drawn.select("invoice_no", "n_lines", "weight")
-    numbered = lines.where(has("invoice_no"))
-    return lookup(numbered, weights, ["invoice_no"], "n_lines").drop("n_lines")
+    return lookup(lines, weights, ["invoice_no"], "n_lines").drop("n_lines")

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.lines import has
 from tillroll.storage.scratch import measured, spool
 
 # A key with more rows than this is split into pieces of about this size.
@@ -35,10 +36,16 @@ class Summary:
 
     def join_onto(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """An inner or left join. Spark broadcasts the summary only if its files are small."""
+        keyed = facts.where(has(*self.keys))
         if self.largest <= ROWS_PER_PIECE:
-            return facts.join(self.rows, self.keys, how)
-        facts, copies = self._in_pieces(facts)
-        return facts.join(copies, [*self.keys, _PIECE], how).drop(_PIECE)
+            joined = keyed.join(self.rows, self.keys, how)
+        else:
+            keyed, copies = self._in_pieces(keyed)
+            joined = keyed.join(copies, [*self.keys, _PIECE], how).drop(_PIECE)
+        if how == "inner":
+            return joined
+        # Facts without a key match nothing, and in the join they would all go to one task.
+        return joined.unionByName(facts.where(~has(*self.keys)), allowMissingColumns=True)
 
     def sorted_join_onto(self, facts: DataFrame) -> DataFrame:
         """A left join of a numeric summary, sorted by key, that shuffles the facts only once.

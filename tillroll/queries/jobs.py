@@ -15,7 +15,7 @@ from tillroll.plans import export, load, prepare, refresh, upsert
 from tillroll.queries.files import lay_out, with_table_names
 from tillroll.queries.sql import LINES, MONEY_TOTAL, SALES, SOURCE_AS_SHOWN
 from tillroll.schema import PERIOD
-from tillroll.sources.tables import read_lines
+from tillroll.sources.tables import read_lines, read_table
 from tillroll.storage.scratch import scratch_folder
 
 # The lines that landed from this day on form the newest delivery.
@@ -62,7 +62,7 @@ def invoice_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the invoice lines, merge the re-sent invoices in, and return the stored table."""
     folder = scratch_folder(spark, "merged_lines")
     upsert.store_lines(read_lines(spark, data_dir), folder)
-    return as_doubles(upsert.merge_resent(read_lines(spark, data_dir, "resent_lines"), folder))
+    return as_doubles(upsert.merge_resent(read_table(spark, data_dir, "resent_lines"), folder))
 
 
 INVOICE_UPSERT_SQL = f"""
@@ -79,7 +79,7 @@ FROM (FROM invoice_lines ANTI JOIN accepted USING (invoice_no) UNION ALL FROM ac
 
 def merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """What merging would do to each re-sent invoice and its revenue, without storing anything."""
-    resent = read_lines(spark, data_dir, "resent_lines")
+    resent = read_table(spark, data_dir, "resent_lines")
     return as_doubles(upsert.preview_merge(read_lines(spark, data_dir), resent))
 
 

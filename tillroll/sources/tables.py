@@ -11,7 +11,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.lines import sales
-from tillroll.schema import DELIVERED_LINE_SCHEMA
+from tillroll.schema import DELIVERED_LINE_SCHEMA, SOURCE_COLUMNS
+
+_TEXT_FIELDS = ", ".join(f"{name} string" for name in SOURCE_COLUMNS)
+_LANDED_FILE = "file_name string, received_at timestamp_ntz"
+SCHEMAS = {
+    "invoice_lines": DELIVERED_LINE_SCHEMA,
+    "resent_lines": DELIVERED_LINE_SCHEMA,
+    "text_lines": f"file_name string, line_no bigint, {_TEXT_FIELDS}",
+    "csv_files": f"{_LANDED_FILE}, content string",
+    "workbook_files": f"{_LANDED_FILE}, content binary",
+    "zip_archives": f"{_LANDED_FILE}, content binary",
+}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -20,13 +31,13 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Any table, with the schema found in its files."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """One of the tables. Its schema is known, so no job is spent on finding it."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_lines(spark: SparkSession, data_dir: str, name: str = "invoice_lines") -> DataFrame:
-    """A table of typed lines. The schema is known, so no job is spent on finding it."""
-    return spark.read.schema(DELIVERED_LINE_SCHEMA).parquet(table_path(data_dir, name))
+def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All invoice lines."""
+    return read_table(spark, data_dir, "invoice_lines")
 
 
 def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
