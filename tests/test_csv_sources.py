@@ -1,6 +1,9 @@
 """Reading and checking CSV files. The odd and broken files here are made up."""
 
+import csv
 import gzip
+import io
+import itertools
 import re
 from collections import Counter
 from operator import itemgetter
@@ -11,7 +14,6 @@ from tests import plain
 from tests.support import bag, land, rows, table_rows, write_tables
 from tillroll.queries import files as queries
 from tillroll.session import settings
-from tillroll.sources import csv, csv_audit
 from tillroll.sources.csv import read_csv
 from tillroll.sources.csv_audit import check_files
 from tillroll.sources.files import read_files
@@ -47,8 +49,8 @@ def folder(request, data_dir, empty_dir, tmp_path_factory):
 @pytest.fixture(autouse=True, params=["in one piece", "shared among tasks"])
 def way_of_reading(request, monkeypatch):
     if request.param == "shared among tasks":
-        monkeypatch.setattr(csv, "WHOLE_FILE_BYTES", 0)
-        monkeypatch.setattr(csv_audit, "PAGE_LINES", 2)
+        monkeypatch.setattr("tillroll.sources.csv.WHOLE_FILE_BYTES", 0)
+        monkeypatch.setattr("tillroll.sources.csv_audit.PAGE_LINES", 2)
 
 
 def records_by_file(folder):
@@ -136,6 +138,15 @@ def test_compressed_files_are_unpacked(spark, tmp_path):
     assert rows(scan.files.where("problem IS NOT NULL").select("file_name")) == [("c.csv.gz",)]
 
 
+def test_every_short_field_is_read_as_it_was_written(spark, tmp_path):
+    texts = ["".join(word) for n in (1, 2, 3, 4) for word in itertools.product('",\\ a', repeat=n)]
+    records = [tuple(texts[at : at + 8]) for at in range(len(texts) - 7)]
+    written = io.StringIO()
+    csv.writer(written).writerows([plain.HEADERS, *records])
+    scan = read_csv(spark, land(tmp_path, {"awkward.csv": written.getvalue()}))
+    assert bag(scan.lines.drop("file_name")) == Counter(records)
+
+
 def test_broken_quoting_stays_within_its_line(spark, tmp_path):
     content = f'{HEADER}\n1,S1,"never closed,1,,1,1,x\n2,S2,lone\rreturn,1,,1,1,x\n3,S3,"cut'
     scan = read_csv(spark, land(tmp_path, {"broken.csv": content}))

@@ -100,6 +100,14 @@ def test_demand(spark, folder, data_dir):
         assert 0.5 <= found.forecast_units.sum() / found.actual_units.sum() <= 2
 
 
+def test_a_dominant_product_is_not_taken_for_a_freak(spark, tmp_path):
+    weekly_units = {"best seller": 5_000, **{f"S{n}": 2 for n in range(1_500)}}
+    weeks = [DEMAND_CUTOFF - timedelta(weeks=n) for n in range(1, 25)]
+    lines = [line("1", code, units, at=at) for code, units in weekly_units.items() for at in weeks]
+    found = table(models.demand_forecast(spark, write_tables(tmp_path, lines)))
+    assert found.forecast_units.sum() == pytest.approx(4 * sum(weekly_units.values()), rel=0.2)
+
+
 def test_return_risk(spark, folder, data_dir):
     found = table(models.return_risk(spark, folder))
     expected = run_sql(folder, RETURNED_ORDERS_SQL)[1]

@@ -10,6 +10,7 @@ from tillroll.operators.lines import normalize, with_period, with_revenue
 from tillroll.schema import SOURCE_HEADERS
 from tillroll.session import settings
 from tillroll.sources.csv import read_csv
+from tillroll.storage.scratch import spool
 
 SALE = {"quantity", "unit_price"}
 # The JVM interprets methods with more bytecode than this instead of compiling them.
@@ -17,9 +18,21 @@ JIT_LIMIT = 8_000
 
 
 @pytest.fixture
-def plan(spark, small_dir):
+def plan(spark, small_dir, monkeypatch):
+    """The plan of a query by name, followed by the plans of the summaries that it stored."""
+    summaries = []
+
+    def record(rows):
+        summaries.append(plan_of(rows))
+        return spool(rows)
+
+    def plans(name):
+        summaries.clear()
+        return plan_of(available_queries()[name](spark, small_dir)) + "".join(summaries)
+
+    monkeypatch.setattr("tillroll.operators.skew.spool", record)
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        yield lambda name: plan_of(available_queries()[name](spark, small_dir))
+        yield plans
 
 
 @pytest.mark.parametrize(

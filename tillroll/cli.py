@@ -101,7 +101,7 @@ def _track(args: argparse.Namespace) -> None:
 
 def _query(args: argparse.Namespace) -> None:
     """Run a ready-made query on a data folder."""
-    _present(available_queries()[args.name](build_session(), args.data_dir), args.output)
+    _present(args.query(build_session(), args.data_dir), args.output)
 
 
 def _list(args: argparse.Namespace) -> None:
@@ -110,6 +110,12 @@ def _list(args: argparse.Namespace) -> None:
         print(f"{name:28}{query.__doc__.splitlines()[0]}")
 
 
+def _query_named(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    if name not in (known := available_queries()):
+        raise argparse.ArgumentTypeError(f"no query is called {name!r}; `list` shows them all")
+    return known[name]
+
+
 def _present(rows: DataFrame, folder: str | None) -> None:
     if folder is None:
         rows.show(truncate=60)
@@ -128,7 +134,7 @@ def _parser() -> argparse.ArgumentParser:
     stream_name = argparse.ArgumentParser(add_help=False)
     stream_name.add_argument("report", choices=STREAMS)
     query_name = argparse.ArgumentParser(add_help=False)
-    query_name.add_argument("name", choices=available_queries(), metavar="name")
+    query_name.add_argument("query", type=_query_named, metavar="name")
 
     def command(run: Callable, *arguments: str, parents: Sequence = ()) -> argparse.ArgumentParser:
         added = commands.add_parser(

@@ -29,10 +29,14 @@ def build_session(config: Mapping[str, str] | None = None) -> SparkSession:
         SparkSession.builder.appName("tillroll")
         .config("spark.ui.enabled", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
         .config(map=dict(config or {}))
         .getOrCreate()
     )
-    for key, value in SQL_DEFAULTS.items():
+    defaults, context = dict(SQL_DEFAULTS), spark.sparkContext
+    if context.master.startswith("local"):
+        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

@@ -6,10 +6,7 @@ header, without any shuffle. A large file is shared among tasks instead: one pas
 and a second pass cuts the records by it.
 """
 
-import functools
-import operator
-
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
@@ -25,6 +22,7 @@ from tillroll.storage.scratch import checkpoint
 WHOLE_FILE_BYTES = 32 << 20
 # The endings of the compressed files that Spark's text reader unpacks.
 _COMPRESSED = r"\.(?:bz2|deflate|gz|lz4|snappy|zst)\z"
+_HEADER_FIELD = rf',"?+(?=[A-Za-z])(?i:{"|".join(SOURCE_HEADERS.values())})'
 
 
 def read_csv(spark: SparkSession, folder: str, files: DataFrame | None = None) -> Scan:
@@ -38,16 +36,19 @@ def read_csv(spark: SparkSession, folder: str, files: DataFrame | None = None) -
         files = read_files(spark, folder)
     size = F.col("size")
     is_large = (size > WHOLE_FILE_BYTES) | ((size > 0) & F.col("file_name").rlike(_COMPRESSED))
-    lines, outcomes = _scan_whole(files.where(~is_large))
+    small, large = files.where(~is_large), files.where(is_large)
+    if large.isEmpty():
+        lines, outcomes = _scan_whole(small)
+        return Scan(lines, checkpoint(outcomes))
 
-    large = files.where(is_large)
-    if not large.isEmpty():
-        # Both conditions prune the listing, so that the other files are not opened again.
-        landed = F.unix_micros("received_at")
-        is_recent = landed >= large.agg(F.min(landed)).first()[0]
-        shared = scan_text(read_text(spark.read, folder).where(is_large & is_recent), large)
-        lines, outcomes = lines.union(shared.lines), outcomes.union(shared.files)
-    return Scan(lines, checkpoint(outcomes))
+    # Both conditions prune the listing, so that the other files are not opened again.
+    landed = F.unix_micros("received_at")
+    is_recent = landed >= large.agg(F.min(landed)).first()[0]
+    shared = scan_text(read_text(spark.read, folder).where(is_large & is_recent), large)
+    if small.isEmpty():
+        return shared
+    lines, outcomes = _scan_whole(small)
+    return Scan(lines.union(shared.lines), checkpoint(outcomes).union(shared.files))
 
 
 def with_header(files: DataFrame) -> DataFrame:
@@ -77,6 +78,8 @@ def read_text(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFr
     """The raw lines of a folder for :func:`scan_text`, as a batch or as a stream."""
     return reader.text(folder, lineSep="\n").select(
         "value",
+        # Lines are grouped by the name as Spark has it, which spares decoding it for each of them.
+        F.col("_metadata.file_name").alias("uri_name"),
         decoded_name(F.col("_metadata.file_name")).alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.col("_metadata.file_modification_time").alias("received_at"),
@@ -91,19 +94,19 @@ def scan_text(text: DataFrame, names: DataFrame | None = None) -> Scan:
     """
     line = F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value)")
     lines = text.withColumn("line", line)
-    first_lines = _first_lines(lines)
+    first_lines = _first_lines(lines).withColumn("file_name", decoded_name(F.col("uri_name")))
     if names is not None:
         first_lines = names.select("file_name").join(first_lines, "file_name", "left")
     headers = store_summary(
         first_lines.withColumn("header", split_fields(F.col("header_line")))
         .withColumn("positions", source_positions("header"))
         .withColumn("problem", header_problem("positions")),
-        ["file_name"],
+        ["uri_name"],
         "n_lines",
     )
 
     # Lines carry no number, so all copies of the header are dropped and the later ones put back.
-    body = headers.join_onto(lines.select("file_name", "line")).where(
+    body = headers.join_onto(lines.select("uri_name", "line")).where(
         "trim(line) <> '' AND line <> header_line"
     )
     repeats = F.expr("explode(array_repeat(header_line, int(header_copies - 1)))")
@@ -118,32 +121,27 @@ def _first_lines(lines: DataFrame) -> DataFrame:
     Only lines that mention a source header keep their text. All others fall into one group per
     file block, so next to nothing is shuffled.
     """
+    mentions_header = F.concat(F.lit(","), "line").rlike(_HEADER_FIELD)
     at = F.expr("if(place IS NULL, NULL, struct(block_start, place))")
     candidates = (
         lines.select(
-            "file_name",
+            "uri_name",
             "block_start",
-            F.when(_mentions_header(F.col("line")), F.col("line")).alias("header_line"),
+            F.when(mentions_header, F.col("line")).alias("header_line"),
             F.when(F.trim("line") != "", F.monotonically_increasing_id()).alias("place"),
         )
-        .groupBy("file_name", "header_line", "block_start")
+        .groupBy("uri_name", "header_line", "block_start")
         .agg(F.min("place").alias("place"), F.count("place").alias("copies"))
-        .groupBy("file_name", "header_line")
+        .groupBy("uri_name", "header_line")
         .agg(F.min(at).alias("at"), F.sum("copies").alias("copies"))
     )
-    return candidates.groupBy("file_name").agg(
+    return candidates.groupBy("uri_name").agg(
         F.min_by("header_line", "at").alias("header_line"),
         F.min_by("copies", "at").alias("header_copies"),
         F.sum("copies").alias("n_lines"),
     )
 
 
-def _mentions_header(line: Column) -> Column:
-    lowered = F.lower(line)
-    mentions = (lowered.contains(name.lower()) for name in SOURCE_HEADERS.values())
-    return functools.reduce(operator.or_, mentions)
-
-
 def _cut(records: DataFrame) -> DataFrame:
     fields = records.withColumn("fields", split_fields(F.col("line")))
     return fields.select("file_name", *pick_source_columns("fields", "positions"))
