@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.support import messy_lines, write_tables
-from tillroll.baskets import pairs, similarity
+from tillroll.baskets import items, pairs, similarity
 from tillroll.operators import skew
 from tillroll.session import build_session, settings
 from tillroll.storage import folders
@@ -59,7 +59,7 @@ def as_on_a_cluster(spark, monkeypatch):
     monkeypatch.setattr(skew, "MAX_SPLIT_KEYS", 5)
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 3)
     monkeypatch.setattr(pairs, "SHARD_WORK", 200)
-    monkeypatch.setattr(pairs, "GIANT_BASKET_SIZE", 8)
+    monkeypatch.setattr(items, "GIANT_BASKET_SIZE", 8)
     monkeypatch.setattr(similarity, "SPLIT_COST", 2)
     monkeypatch.setattr(similarity, "TILE_ROWS", 3)
     with settings(

@@ -35,6 +35,10 @@ def sales_of(spark, baskets):
     return sales(frame(spark, lines + lines[::7] + [line(None, "S1"), line("0", None)]))
 
 
+def test_a_handful_of_baskets_is_counted_exactly(spark):
+    assert build_baskets(sales_of(spark, {"1": "AB", "2": "BC", "3": "C"})).count == 3
+
+
 @pytest.mark.parametrize("min_baskets", [1, 6])
 def test_pair_counts(spark, baskets, as_on_a_cluster, min_baskets):
     together = Counter(p for b in baskets.values() for p in itertools.combinations(sorted(b), 2))

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tillroll.functions.aggregates import sum_or_zero
 from tillroll.functions.lines import has
 from tillroll.operators.ordering import best_first
-from tillroll.storage.scratch import measured
+from tillroll.storage.scratch import checkpoint, measured
 
-# As many as have a bit of their own in a long integer.
-LARGEST_NAMED = 63
+GIANT_BASKET_SIZE = 2_500
+# As many as can have a bit of their own in a long integer. Any others count as ordinary baskets.
+MAX_GIANTS = 63
 _SIZE_ERROR = 0.2
 
 
@@ -20,13 +21,13 @@ class Baskets:
     """``lines`` has ``invoice_no`` and ``stock_code``, with repeats; ``count`` is exact.
 
     The rest are estimates for sharing out work: the sum of the basket sizes' ``squares``, and the
-    invoice numbers and sizes of the ``largest`` baskets, greatest first.
+    invoice numbers and sizes of the ``giants``, greatest first.
     """
 
     lines: DataFrame
     count: int
     squares: float
-    largest: list[tuple[str, int]]
+    giants: list[tuple[str, int]]
 
 
 def basket_lines(sales: DataFrame) -> DataFrame:
@@ -38,10 +39,13 @@ def build_baskets(sales: DataFrame) -> Baskets:
     """Measure the baskets of these sales without gathering any of them."""
     lines = basket_lines(sales)
     size = F.approx_count_distinct("stock_code", _SIZE_ERROR)
-    largest, (count, squares) = measured(
-        lambda sizes: best_first(sizes, "size", ["invoice_no"]).take(LARGEST_NAMED),
+    large, (count, squares, largest) = measured(
+        lambda sizes: checkpoint(sizes.where(F.col("size") > GIANT_BASKET_SIZE)),
         lines.groupBy("invoice_no").agg(size.alias("size")),
         F.count("*"),
         sum_or_zero(F.pow("size", 2)),
+        F.max("size"),
     )
-    return Baskets(lines, count, squares, largest)
+    has_giants = (largest or 0) > GIANT_BASKET_SIZE
+    giants = best_first(large, "size", ["invoice_no"]).take(MAX_GIANTS) if has_giants else []
+    return Baskets(lines, count, squares, giants)

@@ -28,7 +28,6 @@ from tillroll.storage.scratch import spool
 
 # About how many co-occurrences one shard counts; this sets its memory.
 SHARD_WORK = 4_000_000
-GIANT_BASKET_SIZE = 2_500
 
 # A basket's *entries* each pack a shard above a code's number, so they sort by shard.
 _NUMBER_BITS = 40
@@ -44,8 +43,7 @@ def shared_baskets(baskets: Baskets, min_baskets: int, with_itself: bool = False
     ``baskets`` is that number; ``baskets_a`` and ``baskets_b`` count the baskets of each code.
     ``with_itself`` also pairs each code with itself.
     """
-    largest = baskets.largest[: min_baskets - 1]
-    giants = {number: size for number, size in largest if size > GIANT_BASKET_SIZE}
+    giants = dict(baskets.giants[: min_baskets - 1])
     work = (baskets.squares - sum(size**2 for size in giants.values())) / 2
     shards = min(max(core_count(baskets.lines), math.ceil(work / SHARD_WORK)), _MAX_SHARDS)
     # With fewer ordinary baskets than this, not even all the giants make a pair qualify.
