@@ -46,11 +46,19 @@ def test_export_for_another_home_market(spark, run, tmp_path):
 
 
 @pytest.mark.parametrize("command", ["load", "ingest"])
-def test_checking_and_loading(spark, run, tmp_path, command):
+def test_checking_loading_and_compacting(spark, run, tmp_path, command):
     landed = land(tmp_path / "in", {"a.csv": CONTENT, "b.csv": "InvoiceNo\n1\n"})
     assert "missing_columns|StockCode" in run("check", landed)
-    run(command, landed, tmp_path / "table")
-    assert read_invoice_table(spark, str(tmp_path / "table")).count() == 2
+    table = str(tmp_path / "table")
+    run(command, landed, table)
+    assert read_invoice_table(spark, table).count() == 2
+
+    run(command, land(tmp_path / "in", {"c.csv": CONTENT}), table)
+    run("compact", table)
+    run(command, landed, table)
+    compacted = read_invoice_table(spark, table)
+    assert compacted.count() == 4
+    assert len({path.partition("/invoice_year=2024/")[0] for path in compacted.inputFiles()}) == 1
 
 
 def test_merging_refreshing_and_tracking(spark, run, tmp_path):

@@ -16,6 +16,7 @@ from tillroll.session import build_session
 from tillroll.sinks.csv import write_csv
 from tillroll.sources.csv_audit import check_files
 from tillroll.sources.files import read_files
+from tillroll.storage.store import Store
 from tillroll.streaming import alerts, ingest, reports, sessions, trending
 from tillroll.streaming.runner import line_stream
 
@@ -99,6 +100,11 @@ def _track(args: argparse.Namespace) -> None:
     STREAMS[args.report](lines, args.store, args.every).awaitTermination()
 
 
+def _compact(args: argparse.Namespace) -> None:
+    """Unite the folders that many loads, merges or batches have left in a stored table."""
+    Store(build_session(), args.table).compact()
+
+
 def _query(args: argparse.Namespace) -> None:
     """Run a ready-made query on a data folder."""
     _present(args.query(build_session(), args.data_dir), args.output)
@@ -157,6 +163,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_refresh, "delivery", "delivery_id", "report", parents=[shown])
     command(_ingest, "landing", "table", parents=[streamed])
     command(_track, "landing", "store", parents=[stream_name, streamed])
+    command(_compact, "table")
     command(_query, "data_dir", parents=[query_name, shown])
     command(_list)
     return parser

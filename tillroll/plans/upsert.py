@@ -78,9 +78,3 @@ def preview_merge(stored: DataFrame, resent: DataFrame) -> DataFrame:
 def read_set_aside(spark: SparkSession, table_folder: str) -> DataFrame:
     """The re-sent rows that could not be merged for want of an invoice number."""
     return Store(spark, table_folder).read(SET_ASIDE)
-
-
-def compact(spark: SparkSession, table_folder: str) -> None:
-    """Rewrite the table with all merges applied, so that reading it needs no join."""
-    with Store(spark, table_folder).commit("compact") as commit:
-        commit.replace(LINES, commit.read(LINES))

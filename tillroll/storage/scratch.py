@@ -57,7 +57,10 @@ def spool(rows: DataFrame) -> DataFrame:
 def measured(
     action: Callable[[DataFrame], Result], rows: DataFrame, *aggregates: Column
 ) -> tuple[Result, list]:
-    """Run an action, such as :func:`spool`, on ``rows`` and aggregate them in the same pass."""
+    """Run an action, such as :func:`spool`, on ``rows`` and aggregate them in the same pass.
+
+    The action must read each row once. A global sort, for one, reads them twice to sample them.
+    """
     names = [f"measure_{index}" for index in range(len(aggregates))]
     observation = Observation()
     result = action(rows.observe(observation, *(c.alias(n) for c, n in zip(aggregates, names))))

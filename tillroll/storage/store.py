@@ -30,6 +30,7 @@ class _Table:
     commits: list[int] = field(default_factory=list)
     schema: dict | None = None
     keys: list[str] = field(default_factory=list)
+    partition_by: list[str] = field(default_factory=list)
 
 
 class Store:
@@ -68,6 +69,13 @@ class Store:
             json.dumps({name: asdict(table) for name, table in tables.items()}),
         )
 
+    def compact(self) -> None:
+        """Rewrite each Parquet table into one folder, so that reading it needs no join."""
+        with self.commit("compact") as commit:
+            for name, table in self._tables().items():
+                if table.schema and len(table.commits) > 1:
+                    commit.replace(name, commit.read(name), table.partition_by)
+
     def _last_manifest(self, ending: str = "*.json") -> str | None:
         return folders.last_name(self.spark, f"{self.path}/_commits", f"{'?' * _DIGITS}-{ending}")
 
@@ -134,12 +142,13 @@ class Commit:
         """Add rows to a table and return them as stored."""
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy(*partition_by).parquet(self.add_folder(name))
-        self._tables[name].schema = rows.schema.jsonValue()
-        return self._store._scan(name, self._tables[name], [self._number]).drop(COMMIT)
+        table = self._tables[name]
+        table.schema, table.partition_by = rows.schema.jsonValue(), list(partition_by)
+        return self._store._scan(name, table, [self._number]).drop(COMMIT)
 
-    def replace(self, name: str, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table. Given the table's own rows, this compacts it."""
-        self.append(name, rows)
+    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Make ``rows`` the whole table."""
+        self.append(name, rows, partition_by)
         self._tables[name].commits = [self._number]
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
