@@ -25,6 +25,7 @@ class Summary:
     """Stored ``rows``, one per key, whose ``size`` column says about how many facts have the key.
 
     ``count`` is the number of keys, ``largest`` the greatest size and ``total`` the sum of all.
+    A key with more than ``piece_rows`` facts is joined in pieces of about that many.
     """
 
     rows: DataFrame
@@ -33,11 +34,12 @@ class Summary:
     count: int
     largest: int
     total: int
+    piece_rows: int
 
     def join_onto(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """An inner or left join. Spark broadcasts the summary only if its files are small."""
         keyed = facts.where(has(*self.keys))
-        if self.largest <= ROWS_PER_PIECE:
+        if self.largest <= self.piece_rows:
             joined = keyed.join(self.rows, self.keys, how)
         else:
             keyed, copies = self._in_pieces(keyed)
@@ -74,7 +76,7 @@ class Summary:
     def _in_pieces(self, facts: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Put each fact in one piece of its key, and a copy of the summary row in every piece."""
         split_keys = (
-            self.rows.select(*self.keys, pieces(self.size).alias("_pieces"))
+            self.rows.select(*self.keys, pieces(self.size, self.piece_rows).alias("_pieces"))
             .where("_pieces > 1")
             .orderBy(F.desc("_pieces"), *self.keys)
             .limit(MAX_SPLIT_KEYS)
@@ -85,14 +87,20 @@ class Summary:
             facts.join(F.broadcast(split_keys), self.keys, "left").select(
                 *facts.columns, piece.alias(_PIECE)
             ),
-            self.rows.withColumn(_PIECE, every_piece(self.size)),
+            self.rows.withColumn(_PIECE, every_piece(self.size, self.piece_rows)),
         )
 
 
-def store_summary(rows: DataFrame, keys: Sequence[str], size: str) -> Summary:
-    """Compute and measure a summary now, so that its joins are planned from its true size."""
+def store_summary(
+    rows: DataFrame, keys: Sequence[str], size: str, piece_rows: int | None = None
+) -> Summary:
+    """Compute and measure a summary now, so that its joins are planned from its true size.
+
+    Give fewer ``piece_rows`` where a joined row is large or costs much work.
+    """
     stored, measures = measured(spool, rows, F.count("*"), F.max(size), F.sum(size))
-    return Summary(stored, list(keys), size, *(value or 0 for value in measures))
+    count, largest, total = (value or 0 for value in measures)
+    return Summary(stored, list(keys), size, count, largest, total, piece_rows or ROWS_PER_PIECE)
 
 
 def lookup(
@@ -116,11 +124,11 @@ def spread(*columns: str) -> Column:
     return F.xxhash64(F.spark_partition_id(), *columns)
 
 
-def pieces(size: str) -> Column:
+def pieces(size: str, piece_rows: int | None = None) -> Column:
     """Into how many pieces a key with ``size`` rows is split."""
-    return F.expr(f"greatest(ceil({size} / {ROWS_PER_PIECE}), 1)")
+    return F.expr(f"greatest(ceil({size} / {piece_rows or ROWS_PER_PIECE}), 1)")
 
 
-def every_piece(size: str) -> Column:
+def every_piece(size: str, piece_rows: int | None = None) -> Column:
     """One row for each of the :func:`pieces`, numbered from 0."""
-    return F.explode(F.sequence(F.lit(0), pieces(size) - 1))
+    return F.explode(F.sequence(F.lit(0), pieces(size, piece_rows) - 1))

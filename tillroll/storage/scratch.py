@@ -54,6 +54,14 @@ def spool(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark free the shuffle files of finished steps before the next large one begins.
+
+    It frees them only when the application's JVM collects garbage, by default every half hour.
+    """
+    spark._jvm.System.gc()
+
+
 def measured(
     action: Callable[[DataFrame], Result], rows: DataFrame, *aggregates: Column
 ) -> tuple[Result, list]:
