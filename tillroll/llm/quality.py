@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.texts import WORD, let, whole_text
+from tillroll.llm.texts import let, total, whole_text
 
 REPEAT_WINDOW = 5
 
@@ -60,8 +60,9 @@ RULES = (
     *BASE_RULES,
     Rule("word_length", "word_chars", "n_words", at_least=250, at_most=1200),
     Rule("symbols", "n_symbols", "n_words", at_most=10),
-    Rule("few_letters", "n_letters", "word_chars", at_least=50),
-    Rule("capitals", "n_capitals", "n_letters", at_most=40),
+    Rule("few_letters", "n_non_letters", "word_chars", at_most=50),
+    Rule("capitals", "n_capitals", "word_chars", at_most=35),
+    Rule("stutter", "n_echo_words", "n_words", at_most=40),
     Rule("few_stop_words", "n_stop_words", "n_words", at_least=4, from_words=40),
     Rule("repeated_lines", "n_dup_lines", "n_lines", at_most=40),
     Rule("bullet_lines", "n_bullet_lines", "n_lines", at_most=90),
@@ -100,8 +101,8 @@ def verdict(text: Column, rules: Sequence[Rule], stop_words: Sequence[str]) -> C
     def cut(text: Column) -> Column:
         return F.struct(
             text.alias("text"),
-            F.regexp_extract_all(text, F.lit(WORD), 0).alias("words"),
-            F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
+            F.array_remove(F.split(text, r"\s+"), "").alias("words"),
+            F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S")).alias("lines"),
         )
 
     return let(let(let(text, cut), lambda parts: _counts(parts, stop_words)), judge)
@@ -109,13 +110,15 @@ def verdict(text: Column, rules: Sequence[Rule], stop_words: Sequence[str]) -> C
 
 def _counts(parts: Column, stop_words: Sequence[str]) -> Column:
     text, words, lines = parts["text"], parts["words"], parts["lines"]
+    spellings = [*stop_words, *map(str.capitalize, stop_words)]
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
         "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
-        "n_letters": F.length(F.regexp_replace(text, r"[^\p{L}\p{M}]+", "")),
+        "n_non_letters": F.regexp_count(text, F.lit(r"[\p{Punct}0-9]")),
         "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
-        "n_stop_words": F.size(F.filter(words, lambda word: F.lower(word).isin(*stop_words))),
+        "n_stop_words": F.size(F.filter(words, lambda word: word.isin(spellings))),
+        "n_echo_words": F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))),
         "n_repeat_words": _repeated_words(words),
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
@@ -149,7 +152,7 @@ def _repeated_words(words: Column) -> Column:
         added = F.transform(
             found, lambda start, at: F.least(F.get(found, at + 1) - start, F.lit(REPEAT_WINDOW))
         )
-        return F.aggregate(added, F.lit(0), lambda total, more: total + more)
+        return total(added)
 
     hashes = F.transform(starts, lambda start: F.xxhash64(*window(start)))
     return (

@@ -10,10 +10,10 @@
 Long outputs, such as token ids, are reported by their digests so that runs can be compared.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import language, pieces, quality, search
+from tillroll.llm import language, lines, minhash, packing, pieces, privacy, quality, search
 from tillroll.llm.texts import tokenizer_file
 from tillroll.sources.tables import table_path
 
@@ -23,6 +23,11 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "documents"))
 
 
+def word_vocabulary() -> packing.Vocabulary:
+    """The vocabulary that documents are packed with. Id 1 ends each document."""
+    return packing.Vocabulary.read(tokenizer_file("word_bpe_49k.json"), end_id=1, by_words=True)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document. A third is ``held_out`` of training, to measure accuracy."""
     documents = read_documents(spark, data_dir)
@@ -36,7 +41,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best matches of every fiftieth embedding, in fixed point with 8 fraction bits."""
 
-    def fixed_point(component):
+    def fixed_point(component: Column) -> Column:
         scaled = component.cast("double") * 256
         return F.when(F.abs(scaled) < 2.0**62, F.floor(scaled))
 
@@ -46,6 +51,42 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.top_k(search.approximation_files(vectors), vectors.where("vec_id % 50 = 0"), k=5)
 
 
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of every document lies in sequences of 2,048 ids, with its ids' checksum."""
+    cut = packing.cut(read_documents(spark, data_dir), word_vocabulary())
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return packing.pack(cut.select("doc_id", "start", "length", checksum, "doc_tokens"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's count of each kind of personal data, their digest, and all its spans."""
+    documents = read_documents(spark, data_dir)
+    kinds = [detector.kind for detector in privacy.DETECTORS]
+    entry = F.struct(
+        F.array_position(F.lit([*kinds, privacy.TERM_KIND]), F.col("kind")),
+        "start",
+        "kind",
+        F.concat_ws(":", "kind", "start", "end").alias("label"),
+    )
+    spans = privacy.find_spans(documents).groupBy("doc_id")
+    found = spans.agg(F.sort_array(F.collect_list(entry)).alias("found"))
+
+    def labels(*wanted: str) -> Column:
+        return F.filter("found", lambda span: span["kind"].isin(*wanted))["label"]
+
+    counts = (F.zeroifnull(F.array_size(labels(k))).cast("long").alias(f"n_{k}") for k in kinds)
+    return (
+        documents.select("doc_id")
+        .join(found, "doc_id", "left")
+        .select(
+            "doc_id",
+            *counts,
+            F.sha2(F.concat_ws(",", labels(*kinds)), 256).alias("base_sha256"),
+            F.concat_ws(",", "found.label").alias("spans"),
+        )
+    )
+
+
 def piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of SentencePiece ids, their digest, and that of their decoding."""
     model = pieces.PieceModel(tokenizer_file("piece_bpe_32k.model"))
@@ -57,6 +98,19 @@ def piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def without_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the lines that repeat an earlier one, exactly or nearly."""
+    texts = read_documents(spark, data_dir).select("doc_id", "text", F.length("text").alias("before"))
+    return lines.remove_duplicate_lines(texts).selectExpr(
+        "doc_id", "text", "bigint(zeroifnull(before - length(text))) AS removed_chars"
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies, by four-word shingles and a similarity of 0.8."""
+    return minhash.near_duplicates(read_documents(spark, data_dir), shingle_words=4, threshold=0.8)
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's main counts, whether it fails the base rules, and whether it is kept."""
     base_names = F.lit([rule.name for rule in quality.BASE_RULES])

@@ -6,7 +6,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORD = r"[^\x20\x09-\x0D]+"
 TERM = r"[\p{L}\p{N}\p{M}]+"
 _BETWEEN_TERMS = r"[^\p{L}\p{N}\p{M}]+"
 
@@ -31,6 +30,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def total(numbers: Column) -> Column:
+    """The sum of an array of integers."""
+    return F.aggregate(numbers, F.lit(0).cast("long"), lambda so_far, number: so_far + number)
+
+
 def rewrite(
     documents: DataFrame, edits: DataFrame, apply: Callable[[Column, Column], Column]
 ) -> DataFrame:
