@@ -11,7 +11,9 @@ import numpy as np
 
 # Columns are generated until the plan is proven to be within this share of the best.
 GAP = 2e-4
-MAX_PRICINGS = 400
+MAX_PRICINGS = 100
+SMOOTHED_REACH = 0.03
+POOL_PER_SIZE = 8
 
 _TOLERANCE = 1e-7
 
@@ -66,17 +68,26 @@ def plan(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> list[Pattern]
     return chosen
 
 
-def relaxation(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """Patterns (rows) and fractional copies of them that meet the demands in fewest sequences."""
-    master = _Master(capacity // sizes, demands)
-    lower_bound = sizes @ demands.astype(float) / capacity
-    pool = master.patterns[:0]
+def relaxation(
+    sizes: np.ndarray, demands: np.ndarray, capacity: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Patterns (rows) and fractional copies of them that meet the demands in fewest sequences.
+
+    The program's own prices swing wildly. So columns are priced near the ``anchor``, the prices
+    that prove the best lower bound so far (Wentges, 1997), and further out only if none helps.
+    """
+    master, anchor = _Master(capacity // sizes, demands), sizes / capacity
+    pool, reach = master.patterns[:0], SMOOTHED_REACH
     for _ in range(MAX_PRICINGS):
-        columns, best_value = _price(sizes, master.prices, capacity)
-        lower_bound = max(lower_bound, master.prices @ demands / best_value)
-        if not len(columns) or master.copies.sum() <= lower_bound * (1 + GAP):
+        prices = anchor + reach * (master.prices - anchor)
+        columns, best_value = _price(sizes, prices, capacity)
+        if prices @ demands / best_value > anchor @ demands:
+            anchor = prices / best_value
+        if master.copies.sum() <= anchor @ demands * (1 + GAP):
             break
-        pool = np.vstack([columns, pool[: 2 * len(sizes)]])
+        columns = columns[columns @ master.prices > 1 + _TOLERANCE]
+        reach = SMOOTHED_REACH if len(columns) else min(2 * reach, 1)
+        pool = np.vstack([columns, pool[: POOL_PER_SIZE * len(sizes)]])
         master.improve(pool)
     return master.patterns, master.copies
 
@@ -114,7 +125,7 @@ class _Master:
 
 
 def _price(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> tuple[np.ndarray, float]:
-    """For each size its most valuable pattern, if worth over one sequence; and the best value.
+    """For each size the most valuable pattern that holds it; and the best value of any pattern.
 
     One knapsack table serves all sizes: ``best[room]`` is the greatest value that fits the room,
     and ``choice[room]`` a piece of that filling, or -1 if it is empty.
@@ -128,14 +139,12 @@ def _price(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> tuple[np.nda
             best[size + gains], choice[size + gains] = with_it[gains], item
             size, price = 2 * size, 2 * price
 
-    values = prices + best[capacity - sizes]
-    items = np.flatnonzero(values > 1 + _TOLERANCE)
-    columns = np.zeros((len(items), len(sizes)), np.int64)
-    rows, rooms = np.arange(len(items)), np.full(len(items), capacity)
+    rows = items = np.arange(len(sizes))
+    columns, rooms = np.zeros((len(sizes), len(sizes)), np.int64), np.full(len(sizes), capacity)
     while len(rows):
         columns[rows, items] += 1
         rooms = rooms - sizes[items]
         goes_on = choice[rooms] >= 0
         rows, rooms = rows[goes_on], rooms[goes_on]
         items = choice[rooms]
-    return columns, values.max()
+    return columns, best[capacity]

@@ -66,7 +66,7 @@ def cut(
     return id_and_text(documents).mapInArrow(partial(_cut, vocabulary, capacity, id_type), _PIECE)
 
 
-def pack(pieces: DataFrame, capacity: int = CAPACITY, max_sizes: int = 384) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = CAPACITY, max_sizes: int = 256) -> DataFrame:
     """Give every piece its ``sequence_id``, from 0, and its ``offset`` there, without gaps.
 
     Pieces are rows of ``doc_id``, ``start`` and ``length``; other columns are carried along. The

@@ -13,7 +13,19 @@ Long outputs, such as token ids, are reported by their digests so that runs can
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import language, lines, minhash, packing, pieces, privacy, quality, search
+from tillroll.llm import (
+    credentials,
+    language,
+    lines,
+    minhash,
+    packing,
+    pieces,
+    privacy,
+    quality,
+    search,
+    templates,
+)
+from tillroll.llm.starter_findings import starter_findings
 from tillroll.llm.texts import tokenizer_file
 from tillroll.sources.tables import table_path
 
@@ -58,6 +70,15 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack(cut.select("doc_id", "start", "length", checksum, "doc_tokens"))
 
 
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every candidate secret in the documents with the forest's verdict, and a digest of its value."""
+    scanner = credentials.train(starter_findings(spark))
+    digest = F.sha2("value", 256).alias("value_sha256")
+    return credentials.scan(read_documents(spark, data_dir), scanner, path="source").select(
+        "doc_id", "start", "end", "kind", digest, "score", "is_secret"
+    )
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's count of each kind of personal data, their digest, and all its spans."""
     documents = read_documents(spark, data_dir)
@@ -125,3 +146,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "kept",
         F.concat_ws(",", "broken_rules").alias("broken_rules"),
     )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, and its length in code points."""
+    pages = spark.read.parquet(table_path(data_dir, "pages"))
+    return templates.main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
