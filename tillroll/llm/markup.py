@@ -172,9 +172,10 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool]:
         return "", tag in _FURNITURE_TAGS
     values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
     names = _SERIAL.sub("", " ".join(values[key] for key in ("class", "id", "role") if key in values))
-    is_hidden = "hidden" in values or bool(_NOT_SHOWN.search(values.get("style", "")))
+    if "hidden" in values or _NOT_SHOWN.search(values.get("style", "")):
+        return f"{names} [hidden]", True
     is_named = not _FURNITURE_NAMES.isdisjoint(_NAME_WORD.findall(names))
-    return names, tag in _FURNITURE_TAGS or is_hidden or is_named
+    return names, tag in _FURNITURE_TAGS or is_named
 
 
 def _token(seed: int, text: str) -> int:

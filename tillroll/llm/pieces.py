@@ -102,16 +102,15 @@ class PieceModel:
         ids = lists.flatten().fill_null(-1).to_numpy()
         ids = np.where((ids >= 0) & (ids < self.size), ids, self.unknown_id)
         is_visible = self.is_visible[ids]
-        bounds = bounds_of(is_visible)[bounds_of(lists.value_lengths().fill_null(0).to_numpy())]
+        visible_before = bounds_of(is_visible)
+        bounds = visible_before[bounds_of(lists.value_lengths().fill_null(0).to_numpy())]
         ids = ids[is_visible]
         ids[bounds[:-1][np.diff(bounds) > 0]] += self.size
         data, byte_bounds = flat_bytes(self.surfaces.take(ids))
-        raw = strings_of(data, byte_bounds[bounds]).view(pa.large_binary())
-        try:
-            return raw.cast(pa.string())
-        except pa.ArrowInvalid:
-            escaped = (text.decode(errors="surrogateescape") for text in raw.to_pylist())
-            return pa.array([_ESCAPED_BYTE.sub("�", text) for text in escaped])
+        # The bytes on either side of a control id never form a character together.
+        cuts = np.union1d(bounds, visible_before[:-1][~is_visible])
+        data, run_bounds = flat_bytes(_repaired(strings_of(data, byte_bounds[cuts])))
+        return strings_of(data, run_bounds[np.searchsorted(cuts, bounds)]).cast(pa.string())
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         wide = flat_bytes(words)[0].tobytes().decode().encode("utf-32-le")
@@ -210,6 +209,16 @@ def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
     return lists.mapInArrow(partial(_decode, model), "doc_id long, ids array<int>, text string")
 
 
+def _repaired(texts: pa.Array) -> pa.Array:
+    """The texts with U+FFFD for each byte that is no UTF-8."""
+    raw = texts.view(pa.large_binary())
+    try:
+        return raw.cast(pa.string())
+    except pa.ArrowInvalid:
+        escaped = (text.decode(errors="surrogateescape") for text in raw.to_pylist())
+        return pa.array([_ESCAPED_BYTE.sub("\ufffd", text) for text in escaped])
+
+
 def _encode(model: PieceModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
         yield pa.record_batch({"doc_id": batch["doc_id"], "ids": model.encode(batch["text"])})
