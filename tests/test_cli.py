@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from tests import plain
-from tests.support import land, line, rows, write_tables
+from tests.support import land, line, plan_of, rows, snapshot, write_tables
 from tests.workbooks import delivery
 from tillroll.cli import available_queries, main
 from tillroll.plans import export
@@ -81,3 +81,31 @@ def test_queries_are_listed_shown_and_written(run, small_dir, tmp_path):
     assert "total_revenue" in run("query", "top_countries", small_dir)
     run("query", "xlsx_scan", small_dir, "--output", tmp_path)
     assert any('[""InvoiceNo"",' in path.read_text() for path in tmp_path.glob("*.csv"))
+
+
+@pytest.mark.parametrize("command", ["load", "ingest"])
+def test_loading_files_of_one_name_merging_and_exporting(spark, run, tmp_path, command):
+    reordered = "\n".join(",".join(row.split(",")[::-1]) for row in CONTENT.splitlines())
+    table, output = str(tmp_path / "table"), str(tmp_path / "out")
+    write_tables(tmp_path, [], [line("1", quantity=50, received_at=datetime(2200, 1, 1))])
+
+    run(command, land(tmp_path / "in", {"day=1/x.csv": CONTENT}), table)
+    run("merge", tmp_path / "resent_lines.parquet", table)
+    for arrivals in ({"day=2/x.csv": reordered}, {}):
+        run(command, land(tmp_path / "in", arrivals), table)
+
+    scratch = snapshot(spark.conf.get("spark.checkpoint.dir"), "*.parquet")
+    for source, revenue in ((table, 50 + 4 + 3 + 4), (tmp_path / "in", 14)):
+        run("export", source, output)
+        assert rows(export.read_report(spark, output, "total_revenue")) == [(revenue,)]
+    assert snapshot(spark.conf.get("spark.checkpoint.dir"), "*.parquet") == scratch
+
+    january = read_invoice_table(spark, table).where("invoice_year = 2024 AND invoice_month = 1")
+    assert set(rows(january.select("file_name", "quantity"))) == {(None, 50), ("day=2/x.csv", 2)}
+    assert "(invoice_month" in plan_of(january).partition("PartitionFilters")[2].split("]")[0]
+
+
+def test_inferring_types(spark, run, tmp_path):
+    printed = run("infer", land(tmp_path / "in", {"a.csv": CONTENT}), tmp_path / "typed")
+    assert "UnitPrice: double" in printed
+    assert spark.read.parquet(str(tmp_path / "typed")).count() == 2

@@ -15,8 +15,7 @@ from tests.support import bag, land, rows, table_rows, write_tables
 from tillroll.queries import files as queries
 from tillroll.session import settings
 from tillroll.sources.csv import read_csv
-from tillroll.sources.csv_audit import check_files
-from tillroll.sources.files import read_files
+from tillroll.sources.csv_audit import check_files, describe_columns, read_inferred
 
 HEADER = ",".join(plain.HEADERS)
 QUOTED_HEADER = ",".join(f'"{name}"' for name in plain.HEADERS)
@@ -47,10 +46,13 @@ def folder(request, data_dir, empty_dir, tmp_path_factory):
 
 
 @pytest.fixture(autouse=True, params=["in one piece", "shared among tasks"])
-def way_of_reading(request, monkeypatch):
+def way_of_reading(request, spark, monkeypatch):
+    sizes = {}
     if request.param == "shared among tasks":
-        monkeypatch.setattr("tillroll.sources.csv.WHOLE_FILE_BYTES", 0)
-        monkeypatch.setattr("tillroll.sources.csv_audit.PAGE_LINES", 2)
+        monkeypatch.setattr("tillroll.sources.csv.MAX_BROADCAST_BYTES", 0)
+        sizes = {"spark.sql.files.maxPartitionBytes": "16k", "spark.sql.files.openCostInBytes": "0"}
+    with settings(spark, sizes):
+        yield
 
 
 def records_by_file(folder):
@@ -155,7 +157,49 @@ def test_broken_quoting_stays_within_its_line(spark, tmp_path):
     assert found["2"] == "lone\rreturn"
 
 
-def test_a_folder_can_be_checked_like_a_table(spark, tmp_path):
-    landed = land(tmp_path, {"a.csv": ODD_FILES["repeats.csv"], "b.csv": ""})
-    checked = check_files(read_files(spark, landed)).drop("missing_columns", "copy_of")
-    assert sorted(rows(checked)) == [("a.csv", "ok", 5, 1), ("b.csv", "empty", 0, 0)]
+def test_the_check_reads_what_the_load_reads(spark, tmp_path):
+    files = {
+        "a.csv": ODD_FILES["repeats.csv"],
+        "b.csv": "",
+        "sub/a.csv.gz": gzip.compress(ODD_FILES["repeats.csv"].encode()),
+        "x.csv": f"{HEADER}\n1\n2\n2\n1\n",
+        "y.csv": f"{HEADER}\n2\n1\n1\n2\n",
+    }
+    assert sorted(rows(check_files(spark, land(tmp_path, files)).drop("missing_columns"))) == [
+        ("a.csv", "ok", 5, 1, None),
+        ("b.csv", "empty", 0, 0, None),
+        ("sub/a.csv.gz", "ok", 5, 1, None),
+        ("x.csv", "ok", 4, 4, None),
+        ("y.csv", "ok", 4, 4, None),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("ending", "names"),
+    [
+        ("/", ["day=1/a b/x.csv", "day=2/x.csv", "x.csv"]),
+        ("/day*", ["day=1/a b/x.csv", "day=2/x.csv"]),
+        ("/day=2/x.csv", ["x.csv"]),
+    ],
+)
+def test_a_file_is_named_by_its_path_in_the_folder(spark, tmp_path, ending, names):
+    files = dict.fromkeys(["x.csv", "day=1/a b/x.csv", "day=2/x.csv"], f"{HEADER}\n{RECORD}")
+    scan = read_csv(spark, land(tmp_path / "in é", files) + ending)
+    assert sorted(rows(scan.files)) == [(name, None, 1) for name in names]
+    assert sorted(rows(scan.lines)) == [(name, *RECORD.split(",")) for name in names]
+
+
+def test_types_are_inferred_from_all_files_together(spark, tmp_path):
+    header = "small,wide,real,time,padded,no.values\n"
+    files = {
+        "a.csv": f'{header}1,1,1,2024-03-10 02:30:00,1,""\n+1,1,1.0,,NULL,\n',
+        "b.csv": f"{header},2147483648,NaN,2024-03-10 03:30:00, 1,\n",
+    }
+    assert rows(describe_columns(read_inferred(spark, land(tmp_path, files)))) == [
+        (1, "small", "int", 3, 1, 1),
+        (2, "wide", "bigint", 3, 0, 2),
+        (3, "real", "double", 3, 0, 2),
+        (4, "time", "timestamp", 3, 1, 2),
+        (5, "padded", "string", 3, 0, 3),
+        (6, "no.values", "string", 3, 3, 0),
+    ]

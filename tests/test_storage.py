@@ -1,10 +1,13 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from tests.support import rows
+from tillroll.concurrency import run_together
+from tillroll.session import with_settings
 from tillroll.storage import store as store_module
-from tillroll.storage.scratch import checkpoint, scratch_folder, shared_folder, spool
+from tillroll.storage.scratch import checkpoint, scratch_folder, scratch_scope, shared_folder, spool
 from tillroll.storage.store import Store
 
 
@@ -46,7 +49,7 @@ def test_tables_change_together_or_not_at_all(spark, tmp_path, stop_at_commit):
 
 
 def test_upserts_replace_whole_keys_and_are_folded(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_CHANGE_FOLDERS", 2)
+    monkeypatch.setattr(store_module, "FOLDERS_PER_TIER", 2)
     store, expected = Store(spark, str(tmp_path)), []
     changes = [
         [(1, 10), (1, 11), (2, 20), (None, 0), (9, 90)],
@@ -62,3 +65,43 @@ def test_upserts_replace_whole_keys_and_are_folded(spark, tmp_path, monkeypatch)
         expected = [row for row in expected if row[0] not in dict(change)] + change
         assert sorted(rows(store.read("table")), key=str) == sorted(expected, key=str)
         assert len(store.folders("table")) <= 3
+
+
+def test_removed_keys_stay_gone_and_appends_replace_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "FOLDERS_PER_TIER", 2)
+    store = Store(spark, str(tmp_path))
+    for key in range(5):
+        with store.commit("change") as commit:
+            commit.upsert("t", pairs(spark, (key, 0)), ["key"], removed=pairs(spark, (key - 2, 0)))
+    with store.commit("add") as commit:
+        commit.append("t", pairs(spark, (4, 1)), fold=True)
+    assert sorted(rows(store.read("t"))) == [(3, 0), (4, 0), (4, 1)]
+
+
+def test_of_two_overlapping_writers_the_second_fails(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    with pytest.raises(FileExistsError), store.commit("slow") as slow:
+        with store.commit("quick") as quick:
+            quick.append("a", pairs(spark, (1, 1)))
+        slow.append("a", pairs(spark, (2, 2)))
+    assert rows(store.read("a")) == [(1, 1)]
+    assert store.has_commit("quick") and not store.has_commit("slow")
+
+
+def test_a_scope_removes_only_its_own_scratch_folders(spark):
+    def file_of_new_spool():
+        return Path(spool(spark.range(1)).inputFiles()[0].removeprefix("file:"))
+
+    earlier = file_of_new_spool()
+    with scratch_scope(spark):
+        inside = [file_of_new_spool(), *run_together(spark, [file_of_new_spool])]
+        assert all(path.exists() for path in inside)
+    assert earlier.exists() and not any(path.exists() for path in inside)
+
+
+def test_own_settings_leave_the_callers_session_alone(spark):
+    own = with_settings(spark.range(3), {"spark.sql.shuffle.partitions": "3"})
+    zone = "spark.sql.session.timeZone"
+    assert own.count() == 3 and own.sparkSession.conf.get(zone) == spark.conf.get(zone)
+    assert own.sparkSession.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"

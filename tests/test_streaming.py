@@ -7,7 +7,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import plain
-from tests.support import LINE_FIELDS, assert_matches_sql, bag, land, line, rows, table_rows
+from tests.support import (
+    LINE_FIELDS,
+    assert_matches_sql,
+    bag,
+    land,
+    line,
+    rows,
+    table_rows,
+    write_tables,
+)
 from tillroll.functions.money import as_doubles
 from tillroll.plans.load import read_invoice_table
 from tillroll.queries import streams
@@ -123,3 +132,33 @@ def test_each_landed_file_is_ingested_once(spark, tmp_path, stop_at_commit):
         ("empty.csv", f"missing columns: {header}"),
         ("short.csv", "missing columns: Country"),
     ]
+
+
+@pytest.mark.parametrize("stream", STREAMS[3:], ids=lambda stream: stream[0].__name__)
+def test_a_batch_opens_only_the_history_near_its_own_days(feed, tmp_path, monkeypatch, stream):
+    def trade(month, day=15):
+        at = datetime(2024, month, day)
+        return [line(f"{month}/{day}", at=at), line(f"C{month}/{day}", quantity=-1, at=at)]
+
+    monkeypatch.setattr("tillroll.storage.store.FOLDERS_PER_TIER", 3)
+    _, track, sql = stream
+    batches = [trade(month) + trade(month + 6) for month in range(1, 5)]
+    feed(track, *batches)
+    own_week = (datetime(2024, 2, 15) - datetime(1970, 1, 1)).days // 7
+    stored = (tmp_path / "store").rglob("week=*/*.parquet")
+    far = [path for path in stored if abs(int(path.parent.name[5:]) - own_week) > 2]
+    # Spoiled on purpose: a batch that opened any of these files would fail.
+    for path in far:
+        path.write_bytes(b"spoiled")
+
+    late = trade(2, 16)
+    all_lines = write_tables(tmp_path / "all", [row for batch in [*batches, late] for row in batch])
+    assert len({path.parent.name for path in far}) == 7
+    assert_matches_sql(feed(track, late), all_lines, sql)
+
+
+def test_a_session_of_many_days_is_extended_at_either_end(feed):
+    times = [datetime(2024, 1, 1) + timedelta(minutes=30 * n) for n in range(300)]
+    lines = [line(at=at) for at in times]
+    found = feed(track_sessions, lines[1:-1], lines[-1:], lines[:1])
+    assert rows(found) == [(1, times[0], times[-1], 1, 300, 300)]

@@ -1,6 +1,7 @@
 """Reading archives and workbooks. The broken files here are made up."""
 
 import hashlib
+import tracemalloc
 from collections import Counter
 
 import pytest
@@ -47,23 +48,23 @@ SHARED = [
 )
 def test_cell_texts(cell, text):
     sheet = ActiveSheet(workbook(f"<row>{cell}<c><v>1</v></c></row>", shared=SHARED))
-    assert sheet.rows() == [[text, "1"]]
+    assert list(sheet.rows()) == [[text, "1"]]
 
 
 def test_dates_on_the_1904_epoch():
     sheet = ActiveSheet(workbook('<row><c s="1"><v>1.5</v></c></row>', from_1904=True))
-    assert sheet.rows() == [["1904-01-02 12:00:00"]]
+    assert list(sheet.rows()) == [["1904-01-02 12:00:00"]]
 
 
 @pytest.mark.parametrize(("active", "text"), [(None, "first"), (1, "second")])
 def test_only_the_active_sheet_is_read(active, text):
     content = workbook(text_rows([["first"]]), text_rows([["second"]]), active=active)
-    assert ActiveSheet(content).rows() == [[text]]
+    assert list(ActiveSheet(content).rows()) == [[text]]
 
 
 def test_skipped_rows_and_cells_keep_their_places():
     xml = '<row r="3"><c r="AB3"><v>1</v></c><c r="AD3"/></row><row r="9"><c r="A9"/></row>'
-    assert ActiveSheet(workbook(xml)).rows() == [[], [], [None] * 27 + ["1"]]
+    assert list(ActiveSheet(workbook(xml)).rows()) == [[], [], [None] * 27 + ["1"]]
 
 
 def test_scan_of_the_test_tables(spark, data_dir):
@@ -148,3 +149,26 @@ def test_the_first_workbook_is_stored_under_its_archives_name(spark, tmp_path):
 @pytest.mark.parametrize("query", [queries.zip_scan, queries.xlsx_scan, queries.xlsx_to_csv])
 def test_no_files(spark, empty_dir, query):
     assert rows(query(spark, empty_dir)) == []
+
+
+def test_memory_does_not_grow_with_the_rows_of_a_sheet():
+    def peak(n_rows):
+        content = workbook(text_rows([f"cell {n}", "MUG"] for n in range(n_rows)))
+        tracemalloc.start()
+        try:
+            assert sum(len(page["rows"]) for page in workbooks.workbook_pages(content)) == n_rows
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak(60_000) < 1.2 * peak(6_000)
+
+
+def test_a_sheet_that_breaks_off_after_many_pages_gives_no_rows(spark):
+    whole = text_rows([["text"]] * 9_000)
+    # The second sheet is corrupted on purpose.
+    files = [("whole", workbook(whole)), ("broken", workbook(whole + "<row><c></row>"))]
+    pages = workbooks.read_pages(spark.createDataFrame(files, "file_name string, content binary"))
+    assert bag(workbooks.sheet_rows(pages).select("file_name")) == {("whole",): 9_000}
+    named = workbooks.sheet_files(pages).selectExpr("file_name", "problem IS NOT NULL")
+    assert sorted(rows(named)) == [("broken", True), ("whole", False)]

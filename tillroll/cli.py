@@ -14,8 +14,7 @@ from tillroll.plans import export, load, prepare, refresh, upsert
 from tillroll.schema import HOME_COUNTRY
 from tillroll.session import build_session
 from tillroll.sinks.csv import write_csv
-from tillroll.sources.csv_audit import check_files
-from tillroll.sources.files import read_files
+from tillroll.sources.csv_audit import check_files, read_inferred
 from tillroll.storage.store import Store
 from tillroll.streaming import alerts, ingest, reports, sessions, trending
 from tillroll.streaming.runner import line_stream
@@ -56,8 +55,8 @@ def _prepare(args: argparse.Namespace) -> None:
 
 
 def _export(args: argparse.Namespace) -> None:
-    """Write the thirteen standard reports of a folder of CSV files."""
-    export.export_all(build_session(), args.csv, args.output, args.home, args.single_files)
+    """Write the thirteen standard reports of a folder of CSV files or of a stored table."""
+    export.export_all(build_session(), args.input, args.output, args.home, args.single_files)
 
 
 def _run(args: argparse.Namespace) -> None:
@@ -67,7 +66,14 @@ def _run(args: argparse.Namespace) -> None:
 
 def _check(args: argparse.Namespace) -> None:
     """Check a folder of CSV files before loading it."""
-    _present(check_files(read_files(build_session(), args.csv)), args.output)
+    _present(check_files(build_session(), args.csv), args.output)
+
+
+def _infer(args: argparse.Namespace) -> None:
+    """Read CSV files that share one header with inferred types, and store them as Parquet."""
+    table = read_inferred(build_session(), args.csv)
+    table.printSchema()
+    table.write.parquet(args.parquet)
 
 
 def _load(args: argparse.Namespace) -> None:
@@ -152,11 +158,12 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command(_prepare, "archives", "output")
-    exporting = command(_export, "csv", "output")
+    exporting = command(_export, "input", "output")
     exporting.add_argument("--home", default=HOME_COUNTRY, help="the market that is no export")
     exporting.add_argument("--single-files", action="store_true", help="one file for every report")
     command(_run, "archives", "output")
     command(_check, "csv", parents=[shown])
+    command(_infer, "csv", "parquet")
     command(_load, "csv", "table")
     merging = command(_merge, "resent", "table")
     merging.add_argument("--start-from", help="Parquet lines with which to start a new table")

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,7 +16,8 @@ Result = TypeVar("Result")
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """The results of independent jobs, in order. They keep the caller's job group and pool."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        inherited = map(inheritable_thread_target(spark), jobs)
+        running = [pool.submit(copy_context().run, job) for job in inherited]
         return [future.result() for future in running]
 
 
@@ -24,6 +26,14 @@ def core_count(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 
 
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions.
+
+    Naming it keeps Spark from merging partitions that are small in bytes but large in work.
+    """
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Deal out rows that are costly to process, unless the scan has a task for every core."""
     cores = core_count(scan)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillroll.concurrency import core_count
 from tillroll.operators import skew
-from tillroll.session import settings
+from tillroll.session import with_settings
 from tillroll.storage.scratch import cached, checkpoint, measured
 
 # PageRank steps between two checkpoints, at which convergence is tested.
@@ -115,8 +115,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     useful = min(core_count(edges), math.ceil(nodes.total / MIN_TASK_LINKS))
     tasks = max(2, useful, math.ceil(nodes.total / MAX_TASK_LINKS))
     fixed = {"spark.sql.shuffle.partitions": str(tasks), "spark.sql.adaptive.enabled": "false"}
-    with settings(edges.sparkSession, fixed), cached(_outflows(links, nodes, keys)) as flows:
-        scores, miss = checkpoint(scores.repartition("id")), math.inf
+    with cached(with_settings(_outflows(links, nodes, keys), fixed)) as flows:
+        scores, miss = checkpoint(with_settings(scores, fixed).repartition("id")), math.inf
         while miss is not None and miss > tolerance * base:
             for _ in range(STEPS_PER_CHECKPOINT):
                 scores = _rank_step(scores, flows, keys, base, damping)

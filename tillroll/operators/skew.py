@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.concurrency import shuffle_tasks
 from tillroll.functions.lines import has
 from tillroll.storage.scratch import measured, spool
 
@@ -16,6 +17,8 @@ ROWS_PER_PIECE = 500_000
 MAX_SPLIT_KEYS = 10_000
 # A summary of a few numbers per key takes about 100 MB at this many rows.
 MAX_BROADCAST_ROWS = 1_000_000
+# Where both sides of a join have many rows of a key, they meet in tiles of this many a side.
+TILE_ROWS = 2_000
 
 _PIECE = "_piece"
 
@@ -110,6 +113,35 @@ def lookup(
     return store_summary(summary, keys, size).join_onto(facts, how)
 
 
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which the pairs of one key are shared among tasks. Reads each side twice."""
+    sides = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
+    counts = sides.groupBy(*keys).agg(
+        F.count_if("is_left").alias("_left"),
+        F.count_if(~F.col("is_left")).alias("_right"),
+        F.count("*").alias("_both"),
+    )
+    sizes = store_summary(counts, keys, "_both")
+    if sizes.largest <= TILE_ROWS:
+        return left.join(right, list(keys))
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            sizes.join_onto(rows)
+            .where(F.col(other) > 0)
+            .select(
+                *rows.columns,
+                F.pmod(F.xxhash64(*rows.columns), pieces(own, TILE_ROWS)).alias(f"{own}_tile"),
+                every_piece(other, TILE_ROWS).alias(f"{other}_tile"),
+            )
+            .repartition(shuffle_tasks(rows), *keys, *tile)
+        )
+
+    tile = ["_left_tile", "_right_tile"]
+    joined = tiled(left, "_left", "_right").join(tiled(right, "_right", "_left"), [*keys, *tile])
+    return joined.drop(*tile)
+
+
 def matching(facts: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The facts whose key occurs among ``others``.
 

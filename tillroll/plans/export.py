@@ -11,11 +11,12 @@ from pyspark.sql import types as T
 from tillroll.concurrency import run_together
 from tillroll.operators import reports
 from tillroll.operators.lines import normalize, sales
+from tillroll.plans.load import is_invoice_table, read_invoice_table
 from tillroll.plans.prepare import REJECTIONS, is_prepared, prepare_dataset, read_prepared
 from tillroll.schema import HOME_COUNTRY, PERIOD, PRODUCT, SOURCE_COLUMNS
 from tillroll.sinks.csv import write_csv, write_rejections
 from tillroll.sources.csv import read_csv, read_export
-from tillroll.storage.scratch import checkpoint, spool
+from tillroll.storage.scratch import checkpoint, scratch_scope, spool
 
 log = logging.getLogger(__name__)
 
@@ -65,16 +66,25 @@ def export_all(
     home: str = HOME_COUNTRY,
     single_files: bool = False,
 ) -> Export:
-    """Write the reports of a folder of CSV files: senders' exports, or prepared output."""
-    if is_prepared(spark, input_folder):
-        text_lines = read_prepared(spark, input_folder)
-    else:
-        scan = read_csv(spark, input_folder)
-        write_rejections(scan.files, f"{output_folder}/{REJECTIONS}")
-        text_lines = scan.lines
-    # The text is parsed once; every later pass reads only the columns it needs.
-    lines = spool(normalize(text_lines).select(*SOURCE_COLUMNS))
-    return export_reports(lines, output_folder, home, single_files)
+    """Write the reports of a folder: senders' CSV files, prepared output, or a stored table."""
+    with scratch_scope(spark):
+        lines = _typed_lines(spark, input_folder, f"{output_folder}/{REJECTIONS}")
+        return export_reports(lines, output_folder, home, single_files)
+
+
+def _typed_lines(spark: SparkSession, folder: str, rejections_folder: str) -> DataFrame:
+    if is_invoice_table(spark, folder):
+        return read_invoice_table(spark, folder).select(*SOURCE_COLUMNS)
+
+    def parse(text_lines: DataFrame) -> DataFrame:
+        # The text is parsed once; every later pass reads only the columns it needs.
+        return spool(normalize(text_lines).select(*SOURCE_COLUMNS))
+
+    if is_prepared(spark, folder):
+        return parse(read_prepared(spark, folder))
+    scan = read_csv(spark, folder)
+    jobs = [partial(parse, scan.lines), partial(write_rejections, scan.files, rejections_folder)]
+    return run_together(spark, jobs)[0]
 
 
 def archives_to_reports(

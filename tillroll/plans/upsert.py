@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from tillroll.functions.aggregates import sum_or_zero
 from tillroll.functions.lines import has, is_sale, revenue
 from tillroll.operators.skew import lookup
+from tillroll.plans.load import LINES, as_stored
+from tillroll.schema import PERIOD
+from tillroll.storage.scratch import scratch_scope
 from tillroll.storage.store import Store
 
-LINES = "lines"
 SET_ASIDE = "set_aside"
 
 _IS_ACCEPTED = "held_since IS NULL OR held_since <= received_at"
@@ -19,7 +21,7 @@ def store_lines(lines: DataFrame, table_folder: str) -> None:
     store = Store(lines.sparkSession, table_folder)
     if not store.has_table(LINES):
         with store.commit("start") as commit:
-            commit.replace(LINES, lines)
+            commit.replace(LINES, as_stored(lines), PERIOD)
 
 
 def merge_resent(resent: DataFrame, table_folder: str) -> DataFrame:
@@ -29,8 +31,9 @@ def merge_resent(resent: DataFrame, table_folder: str) -> DataFrame:
     merging the same rows again changes nothing. Rows without an invoice number are set aside.
     """
     store = Store(resent.sparkSession, table_folder)
-    with store.commit("merge") as commit:
-        commit.upsert(LINES, accepted_versions(commit.read(LINES), resent), ["invoice_no"])
+    with scratch_scope(store.spark), store.commit("merge") as commit:
+        accepted = accepted_versions(commit.read(LINES), as_stored(resent))
+        commit.upsert(LINES, accepted, ["invoice_no"], PERIOD)
         commit.upsert(SET_ASIDE, resent.where(~has("invoice_no")), resent.columns)
     return store.read(LINES)
 

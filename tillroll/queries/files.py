@@ -9,8 +9,9 @@ from tillroll.sinks.csv import write_rejections
 from tillroll.sinks.files import original_name, write_files
 from tillroll.sources import csv_audit, workbooks
 from tillroll.sources.csv import read_csv
+from tillroll.sources.files import read_files
 from tillroll.sources.tables import read_table
-from tillroll.storage.scratch import checkpoint, scratch_folder
+from tillroll.storage.scratch import scratch_folder
 
 
 def lay_out(spark: SparkSession, data_dir: str, table: str) -> str:
@@ -34,12 +35,20 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of every column of every CSV file, showing where deliveries drift apart."""
-    return csv_audit.infer_types(read_table(spark, data_dir, "csv_files"))
+    return with_table_names(csv_audit.infer_types(spark, lay_out(spark, data_dir, "csv_files")))
 
 
 def csv_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing columns, ragged records, empty files and repeated deliveries among the CSV files."""
-    return csv_audit.check_files(read_table(spark, data_dir, "csv_files"))
+    folder = lay_out(spark, data_dir, "csv_files")
+    # The table's times, and then its names, tell which of equal files came first.
+    arrivals = read_table(spark, data_dir, "csv_files").select(
+        F.struct("received_at", "file_name").alias("received_at")
+    )
+    is_same = original_name(F.col("file_name")) == F.col("received_at.file_name")
+    files = read_files(spark, folder).drop("received_at").join(arrivals, is_same)
+    checked = csv_audit.check_files(spark, folder, files)
+    return with_table_names(checked).withColumn("copy_of", original_name(F.col("copy_of")))
 
 
 def zip_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +61,7 @@ def zip_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def xlsx_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The active sheet of every workbook as rows of text cells."""
     files = use_all_cores(read_table(spark, data_dir, "workbook_files"))
-    pages = checkpoint(workbooks.read_pages(files))
+    pages = workbooks.read_pages(files)
     write_rejections(workbooks.sheet_files(pages), scratch_folder(spark, "rejected_files"))
     return workbooks.sheet_rows(pages)
 

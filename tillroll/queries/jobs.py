@@ -11,10 +11,10 @@ from tillroll.functions.lines import wall_clock
 from tillroll.functions.money import as_doubles
 from tillroll.operators.quality import load_summary
 from tillroll.operators.reports import side_by_side
-from tillroll.plans import export, load, prepare, refresh, upsert
+from tillroll.plans import export, load, prepare, refresh, star, upsert
 from tillroll.queries.files import lay_out, with_table_names
 from tillroll.queries.sql import LINES, MONEY_TOTAL, SALES, SOURCE_AS_SHOWN
-from tillroll.schema import PERIOD
+from tillroll.schema import DELIVERED_LINE_SCHEMA, PERIOD
 from tillroll.sources.tables import read_lines, read_table
 from tillroll.storage.scratch import scratch_folder
 
@@ -62,7 +62,8 @@ def invoice_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the invoice lines, merge the re-sent invoices in, and return the stored table."""
     folder = scratch_folder(spark, "merged_lines")
     upsert.store_lines(read_lines(spark, data_dir), folder)
-    return as_doubles(upsert.merge_resent(read_table(spark, data_dir, "resent_lines"), folder))
+    merged = upsert.merge_resent(read_table(spark, data_dir, "resent_lines"), folder)
+    return as_doubles(merged.select(DELIVERED_LINE_SCHEMA.names))
 
 
 INVOICE_UPSERT_SQL = f"""
@@ -121,3 +122,34 @@ SELECT invoice_year, invoice_month,
     count(*) FILTER (received_at >= DATE '{DELIVERY_START}') AS added_lines
 FROM {SALES} GROUP BY ALL
 """
+
+
+def star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish facts with product, date and customer dimensions, and read them back joined."""
+    folder = scratch_folder(spark, "star")
+    star.publish(read_lines(spark, data_dir), folder)
+    line = ["invoice_no", "stock_code", "description", "quantity", "unit_price", "customer_id"]
+    version = ["customer_country", "valid_from", "valid_to"]
+    return as_doubles(star.read_joined(spark, folder).select(*line, "invoice_day", *version))
+
+
+STAR_SCHEMA_SQL = """
+WITH days AS (
+    SELECT customer_id, invoice_date::DATE AS valid_from, country AS customer_country
+    FROM invoice_lines
+    WHERE customer_id IS NOT NULL AND invoice_date IS NOT NULL AND country IS NOT NULL
+    GROUP BY 1, 2, 3
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY customer_id, valid_from ORDER BY count(*) DESC, customer_country)
+), changes AS (
+    FROM days QUALIFY customer_country IS DISTINCT FROM
+        lag(customer_country) OVER (PARTITION BY customer_id ORDER BY valid_from)
+), versions AS (
+    SELECT *, lead(valid_from) OVER (PARTITION BY customer_id ORDER BY valid_from) AS valid_to
+    FROM changes
+)
+SELECT invoice_no, stock_code, description, quantity, unit_price::DOUBLE AS unit_price,
+    line.customer_id, invoice_date::DATE AS invoice_day, customer_country, valid_from, valid_to
+FROM invoice_lines AS line LEFT JOIN versions ON line.customer_id = versions.customer_id
+    AND invoice_date >= valid_from AND invoice_date < coalesce(valid_to, DATE '9999-12-31')
+"""

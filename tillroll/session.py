@@ -1,9 +1,10 @@
 """The Spark session used by the command line. Library calls run on the caller's own session."""
 
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Left alone, a stream of files spends a task of its own on listing each file of a batch.
 STREAM_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "64"}
@@ -30,6 +31,7 @@ def build_session(config: Mapping[str, str] | None = None) -> SparkSession:
         .config("spark.ui.enabled", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "1000")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config(map=dict(config or {}))
         .getOrCreate()
     )
@@ -42,6 +44,20 @@ def build_session(config: Mapping[str, str] | None = None) -> SparkSession:
     return spark
 
 
+def with_settings(rows: DataFrame, values: Mapping[str, str]) -> DataFrame:
+    """The same rows on a copy of their session with other SQL settings; the caller's keeps its own."""
+    spark, own = rows.sparkSession, rows.sparkSession.newSession()
+    for key, value in {**spark.conf.getAll, **values}.items():
+        if own.conf.get(key, None) != value and (key in values or spark.conf.isModifiable(key)):
+            own.conf.set(key, value)
+    view = f"handover_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change SQL settings for the length of a block."""

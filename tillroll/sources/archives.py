@@ -25,6 +25,9 @@ ZIP_ERRORS = (
     OverflowError,
 )
 
+# The most that one value can hold in Spark. A larger member is named as unreadable, not unpacked.
+MAX_MEMBER_BYTES = 2**31 - 2**20
+
 _MEMBERS = pa.schema(
     {"file_name": pa.string(), "status": pa.string(), "member": pa.string(), "content": pa.binary()}
 )
@@ -59,6 +62,8 @@ def first_member(content: bytes, suffix: str = ".xlsx") -> dict:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
             for entry in archive.infolist():
                 if entry.filename.lower().endswith(suffix.lower()):
+                    if entry.file_size > MAX_MEMBER_BYTES:
+                        return {"status": "unreadable"}
                     unpacked = archive.read(entry)
                     return {"status": "ok", "member": entry.filename, "content": unpacked}
     except ZIP_ERRORS:

@@ -1,118 +1,101 @@
 """Reading CSV exports in which every file has a header of its own.
 
 Spark's CSV reader binds one header to all files by position, which would silently mix up the
-columns of a sender who reorders them. Here a file of ordinary size is read whole and cut by its own
-header, without any shuffle. A large file is shared among tasks instead: one pass finds its header,
-and a second pass cuts the records by it.
+columns of a sender who reorders them. Here files of every size are shared among tasks line by line.
+A light first pass finds each file's header and counts its lines, without splitting any. The second
+splits every record once, and picks its fields by that header.
 """
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
 
-from tillroll.functions.csv import from_header_on, split_fields
+from tillroll.functions.csv import split_fields
 from tillroll.functions.headers import header_problem, pick_source_columns, source_positions
-from tillroll.operators.skew import store_summary
+from tillroll.operators import skew
 from tillroll.schema import SOURCE_HEADERS
-from tillroll.sources.files import Scan, decoded_name, read_files
-from tillroll.storage.scratch import checkpoint
+from tillroll.sources.files import Scan, name_within
+from tillroll.storage.folders import listed_uris
+from tillroll.storage.scratch import measured
+
+# Headers whose texts and file names take up to this many bytes are sent to the lines, which are
+# then not shuffled.
+MAX_BROADCAST_BYTES = 128 << 20
 
-# A file up to this size is read in one piece.
-WHOLE_FILE_BYTES = 32 << 20
-# The endings of the compressed files that Spark's text reader unpacks.
-_COMPRESSED = r"\.(?:bz2|deflate|gz|lz4|snappy|zst)\z"
 _HEADER_FIELD = rf',"?+(?=[A-Za-z])(?i:{"|".join(SOURCE_HEADERS.values())})'
 
 
-def read_csv(spark: SparkSession, folder: str, files: DataFrame | None = None) -> Scan:
+def read_csv(
+    spark: SparkSession, folder: str, files: DataFrame | None = None, keep: Sequence[str] = ()
+) -> Scan:
     """The source columns of a folder of CSV files with one record per line.
 
     Blank lines and a byte order mark are ignored. Empty and missing fields are null, and surplus
     fields are dropped. A file whose header lacks a source column gives no lines. To read only some
-    ``files``, pass their rows of :func:`tillroll.sources.files.read_files`.
+    ``files``, pass their rows of :func:`tillroll.sources.files.read_files`; the columns of those
+    that are named in ``keep`` are put on their lines.
     """
+    text = read_text(spark.read, folder)
     if files is None:
-        files = read_files(spark, folder)
-    size = F.col("size")
-    is_large = (size > WHOLE_FILE_BYTES) | ((size > 0) & F.col("file_name").rlike(_COMPRESSED))
-    small, large = files.where(~is_large), files.where(is_large)
-    if large.isEmpty():
-        lines, outcomes = _scan_whole(small)
-        return Scan(lines, checkpoint(outcomes))
-
-    # Both conditions prune the listing, so that the other files are not opened again.
+        return scan_text(text, folder, listed_uris(text).select(name_within(spark, folder, "uri")))
+    # This prunes the listing, so that older files are not opened again.
     landed = F.unix_micros("received_at")
-    is_recent = landed >= large.agg(F.min(landed)).first()[0]
-    shared = scan_text(read_text(spark.read, folder).where(is_large & is_recent), large)
-    if small.isEmpty():
-        return shared
-    lines, outcomes = _scan_whole(small)
-    return Scan(lines.union(shared.lines), checkpoint(outcomes).union(shared.files))
-
-
-def with_header(files: DataFrame) -> DataFrame:
-    """Add the ``text`` of each file's ``content``, its ``header`` and the source ``positions``."""
-    return (
-        files.withColumn("text", from_header_on("content"))
-        .withColumn("header_line", F.substring_index("text", "\n", 1))
-        .withColumn("header", split_fields(F.col("header_line")))
-        .withColumn("positions", source_positions("header"))
-    )
-
-
-def _scan_whole(files: DataFrame) -> Scan:
-    headed = with_header(files).withColumn("problem", header_problem("positions"))
-    lines = F.when(F.col("problem").isNull(), F.split("text", "\n"))
-    filled = F.array_size(F.filter(lines, lambda line: F.trim(line) != ""))
-    records = (
-        headed.where("size > 0")
-        .select("file_name", "positions", F.posexplode(lines).alias("at", "line"))
-        .where("at > 0 AND trim(line) <> ''")
-    )
-    data_rows = F.nvl(filled - 1, F.lit(0)).cast("bigint").alias("data_rows")
-    return Scan(_cut(records), headed.select("file_name", "problem", data_rows))
+    recent = text.where(landed >= files.agg(F.min(landed)).first()[0])
+    return scan_text(recent, folder, files.select("file_name", *keep), keep)
 
 
 def read_text(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The raw lines of a folder for :func:`scan_text`, as a batch or as a stream."""
-    return reader.text(folder, lineSep="\n").select(
-        "value",
-        # Lines are grouped by the name as Spark has it, which spares decoding it for each of them.
-        F.col("_metadata.file_name").alias("uri_name"),
-        decoded_name(F.col("_metadata.file_name")).alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.col("_metadata.file_modification_time").alias("received_at"),
-        F.col("_metadata.file_size").alias("size"),
+    """Every ``line`` of a folder with its file's ``uri``, as a batch or as a stream."""
+    return reader.text(folder, lineSep="\n", recursiveFileLookup=True).selectExpr(
+        "value AS raw",
+        r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
+        "_metadata.file_path AS uri",
+        "_metadata.file_block_start AS block_start",
+        "_metadata.file_modification_time AS received_at",
     )
 
 
-def scan_text(text: DataFrame, names: DataFrame | None = None) -> Scan:
-    """Cut the lines of :func:`read_text` into source columns, whatever the size of their files.
+def scan_text(
+    text: DataFrame, folder: str, files: DataFrame | None = None, keep: Sequence[str] = ()
+) -> Scan:
+    """Cut the lines of :func:`read_text` into source columns.
 
-    If given, ``names`` lists the files to cover.
+    If given, ``files`` lists those to cover. Without it, ``keep`` may name only ``received_at``.
     """
-    line = F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value)")
-    lines = text.withColumn("line", line)
-    first_lines = _first_lines(lines).withColumn("file_name", decoded_name(F.col("uri_name")))
-    if names is not None:
-        first_lines = names.select("file_name").join(first_lines, "file_name", "left")
-    headers = store_summary(
+    first_lines = _first_lines(text).select("*", name_within(text.sparkSession, folder, "uri"))
+    if files is not None:
+        first_lines = files.join(first_lines.drop("received_at"), "file_name", "left")
+    headers, [size] = measured(
+        lambda rows: skew.store_summary(rows.drop("header"), ["uri"], "n_lines"),
         first_lines.withColumn("header", split_fields(F.col("header_line")))
         .withColumn("positions", source_positions("header"))
         .withColumn("problem", header_problem("positions")),
-        ["uri_name"],
-        "n_lines",
+        F.expr("zeroifnull(sum(octet_length(concat_ws('', uri, file_name, header_line))))"),
     )
 
+    lines = text.select("uri", "line").where("trim(line) <> ''")
+    fits = size <= MAX_BROADCAST_BYTES
+    headed = lines.join(F.broadcast(headers.rows), "uri") if fits else headers.join_onto(lines)
     # Lines carry no number, so all copies of the header are dropped and the later ones put back.
-    body = headers.join_onto(lines.select("uri_name", "line")).where(
-        "trim(line) <> '' AND line <> header_line"
-    )
     repeats = F.expr("explode(array_repeat(header_line, int(header_copies - 1)))")
-    records = body.unionByName(headers.rows.withColumn("line", repeats)).where("problem IS NULL")
+    records = (
+        headed.where("line <> header_line")
+        .unionByName(headers.rows.withColumn("line", repeats))
+        .where("problem IS NULL")
+        .withColumn("fields", split_fields(F.col("line")))
+        .select("file_name", *pick_source_columns("fields", "positions"), *keep)
+    )
     data_rows = "if(problem IS NULL, n_lines - 1, 0) AS data_rows"
-    return Scan(_cut(records), headers.rows.selectExpr("file_name", "problem", data_rows))
+    return Scan(records, headers.rows.selectExpr("file_name", "problem", data_rows))
+
+
+def header_candidate() -> Column:
+    """A ``line`` as ``header_line`` if it mentions a source header, and otherwise null."""
+    mentions_header = F.concat(F.lit(","), "line").rlike(_HEADER_FIELD)
+    return F.when(mentions_header, F.col("line")).alias("header_line")
 
 
 def _first_lines(lines: DataFrame) -> DataFrame:
@@ -121,32 +104,27 @@ def _first_lines(lines: DataFrame) -> DataFrame:
     Only lines that mention a source header keep their text. All others fall into one group per
     file block, so next to nothing is shuffled.
     """
-    mentions_header = F.concat(F.lit(","), "line").rlike(_HEADER_FIELD)
     at = F.expr("if(place IS NULL, NULL, struct(block_start, place))")
     candidates = (
         lines.select(
-            "uri_name",
+            "uri",
+            "received_at",
             "block_start",
-            F.when(mentions_header, F.col("line")).alias("header_line"),
+            header_candidate(),
             F.when(F.trim("line") != "", F.monotonically_increasing_id()).alias("place"),
         )
-        .groupBy("uri_name", "header_line", "block_start")
+        .groupBy("uri", "received_at", "header_line", "block_start")
         .agg(F.min("place").alias("place"), F.count("place").alias("copies"))
-        .groupBy("uri_name", "header_line")
+        .groupBy("uri", "received_at", "header_line")
         .agg(F.min(at).alias("at"), F.sum("copies").alias("copies"))
     )
-    return candidates.groupBy("uri_name").agg(
+    return candidates.groupBy("uri", "received_at").agg(
         F.min_by("header_line", "at").alias("header_line"),
         F.min_by("copies", "at").alias("header_copies"),
         F.sum("copies").alias("n_lines"),
     )
 
 
-def _cut(records: DataFrame) -> DataFrame:
-    fields = records.withColumn("fields", split_fields(F.col("line")))
-    return fields.select("file_name", *pick_source_columns("fields", "positions"))
-
-
 def read_uniform_csv(
     spark: SparkSession, path: str, infer: bool = True, multiline: bool = False
 ) -> DataFrame:
@@ -155,7 +133,8 @@ def read_uniform_csv(
     Pass the result to :func:`tillroll.operators.lines.normalize`. Inference costs a pass and drops
     the leading zeros of all-digit codes; ``infer=False`` leaves every column as text.
     """
-    return spark.read.csv(path, header=True, escape='"', inferSchema=infer, multiLine=multiline)
+    options = {"inferSchema": infer, "multiLine": multiline, "recursiveFileLookup": True}
+    return spark.read.csv(path, header=True, escape='"', enforceSchema=False, **options)
 
 
 def read_export(spark: SparkSession, folders: str | list[str], schema: T.StructType) -> DataFrame:

@@ -1,106 +1,153 @@
-"""Checks of landed CSV files before they are loaded.
+"""Checks of landed CSV files before they are loaded, and the types that their columns have.
 
-Both take a table of files with ``file_name``, ``received_at`` and ``content``, as stored or as
-given by :func:`tillroll.sources.files.read_files`.
+Files are read line by line, just as for loading, so they may have any size and be compressed.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.concurrency import use_all_cores
 from tillroll.functions.csv import split_fields
-from tillroll.functions.headers import missing_columns
+from tillroll.functions.headers import missing_columns, source_positions
 from tillroll.functions.parsing import INTEGER, ISO_DATE, NUMBER
 from tillroll.operators.skew import lookup
-from tillroll.sources.csv import with_header
+from tillroll.sources.csv import header_candidate, read_text, read_uniform_csv
+from tillroll.sources.files import name_within, read_files
 from tillroll.storage.scratch import checkpoint
 
-# Files are cut into pages of this many lines, so that a long one is shared among tasks.
-PAGE_LINES = 5_000
-
 # Inferred types, narrowest first, each with its bit in the set of types that a value fits.
 _TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "timestamp": 8}
 
 
-def check_files(files: DataFrame) -> DataFrame:
-    """Per file: status, missing columns, records, ragged records, and the file it is a copy of."""
+def check_files(spark: SparkSession, folder: str, files: DataFrame | None = None) -> DataFrame:
+    """Per file: status, missing columns, records, ragged records, and the file it is a copy of.
+
+    The original of equal files is the one received first. To go by other times than the files'
+    own, pass ``files`` with ``file_name``, ``size`` and ``received_at``.
+    """
+    files = read_files(spark, folder) if files is None else files
     status = (
-        F.when(F.col("header_line") == "", "empty")
+        F.when(F.col("n_lines").isNull(), "empty")
         .when(F.col("missing_columns").isNotNull(), "missing_columns")
         .otherwise("ok")
     )
-    described = (
-        with_header(files)
-        .withColumn("missing_columns", missing_columns("positions"))
-        .withColumns({"status": status, "width": F.size("header")})
-        .withColumn("digest", F.sha2("content", 256))
-    )
-    traits = ["file_name", "status", "missing_columns", "received_at", "digest"]
-    lines = F.filter("page", lambda line: F.trim(line) != "")
-    ragged = F.filter(lines, lambda line: F.size(split_fields(line)) != F.col("width"))
+    measures = _measure(read_text(spark.read, folder)).select("*", name_within(spark, folder, "uri"))
     checked = checkpoint(
-        _pages(described, *traits, "width")
-        .groupBy(*traits)
-        .agg(
-            F.greatest(F.sum(F.size(lines)) - 1, F.lit(0)).alias("records"),
-            F.sum(F.size(ragged)).alias("ragged_records"),
-        )
+        files.select("file_name", "received_at", "size")
+        .join(measures, "file_name", "left")
+        .withColumn("header", split_fields(F.col("opening.first.header_line")))
+        .withColumn("positions", source_positions("header"))
+        .withColumn("missing_columns", missing_columns("positions"))
+        .withColumns({"status": status, "digest": F.zeroifnull("digest")})
     )
-    originals = checked.groupBy("digest").agg(
+    originals = checked.groupBy("size", "digest").agg(
         F.min_by("file_name", F.struct("received_at", "file_name")).alias("original"),
         F.count("*").alias("copies"),
     )
-    return lookup(checked, originals.where("copies > 1"), ["digest"], "copies", "left").select(
+    return lookup(checked, originals.where("copies > 1"), ["size", "digest"], "copies", "left").selectExpr(
         "file_name",
         "status",
         "missing_columns",
-        "records",
-        "ragged_records",
-        F.nullif("original", "file_name").alias("copy_of"),
+        "zeroifnull(n_lines - 1) AS records",
+        "zeroifnull(n_lines - opening.n_lines) AS ragged_records",
+        "nullif(original, file_name) AS copy_of",
     )
 
 
-def infer_types(files: DataFrame) -> DataFrame:
+def infer_types(spark: SparkSession, folder: str) -> DataFrame:
     """Per file and header field: the narrowest type that fits all of its values, as written."""
-    cells = (
-        _pages(with_header(files), "file_name")
-        .select("*", F.posexplode("page").alias("at", "line"))
-        .where("trim(line) <> ''")
+    lines = read_text(spark.read, folder).where("trim(line) <> ''")
+    cells = F.posexplode(split_fields(F.col("line"))).alias("at", "value")
+    fits = _fitting_types(F.col("value"))
+    headers = (
+        lines.withColumn("place", F.monotonically_increasing_id())
+        .groupBy("uri")
+        .agg(F.min_by("line", F.struct("block_start", "place")).alias("line"))
+        .select("uri", cells)
+        .select("uri", "at", F.expr("nullif(value, '') AS column_name"), fits.alias("header_fits"))
+    )
+    # The header is counted among the values, and then taken off its own kind.
+    return (
+        lines.select("uri", cells)
+        .groupBy("uri", "at", fits.alias("fits"))
+        .count()
+        .join(headers, ["uri", "at"])
+        .groupBy("uri", "at", "column_name")
+        .agg(_narrowest(F.expr("if(count = 1 AND fits = header_fits, NULL, fits)")).alias("type"))
         .select(
-            "file_name",
-            F.expr("first_line + at = 1").alias("in_header"),
-            F.posexplode(split_fields(F.col("line"))).alias("at", "value"),
+            name_within(spark, folder, "uri"),
+            (F.col("at") + 1).alias("column_no"),
+            "column_name",
+            F.col("type").alias("inferred_type"),
         )
     )
-    in_header, value = F.col("in_header"), F.col("value")
-    per_role = cells.groupBy(
-        "file_name",
-        (F.col("at") + 1).alias("column_no"),
-        in_header,
-        F.when(in_header & (value != ""), value).alias("column_name"),
-    ).agg(F.bit_and(F.when(~in_header & (value != ""), _fitting_types(value))).alias("fits"))
-    fits = F.bit_and("fits")
-    narrowest = [F.when(fits.bitwiseAND(bit) != 0, name) for name, bit in _TYPE_BITS.items()]
+
+
+def read_inferred(spark: SparkSession, folder: str) -> DataFrame:
+    """Files that share one header as one table, each column in the narrowest type that fits it.
+
+    Unlike Spark's own inference, values are judged as written, and times stay wall-clock times.
+    """
+    text = read_uniform_csv(spark, folder, infer=False)
+    numbered = text.toDF(*(f"column_{at}" for at in range(len(text.columns))))
+    values = [F.nullif(name, F.lit("")) for name in numbered.columns]
+    kinds = numbered.agg(*(_narrowest(_fitting_types(value)) for value in values)).first()
+    casts = (v.cast("timestamp_ntz" if kind == "timestamp" else kind) for v, kind in zip(values, kinds))
+    return numbered.select(*casts).toDF(*text.columns)
+
+
+def describe_columns(table: DataFrame) -> DataFrame:
+    """Per column of :func:`read_inferred`: its type, rows, nulls and exact distinct values."""
+    numbered = table.toDF(*(f"column_{at}" for at in range(len(table.columns))))
+    columns = (
+        F.struct(
+            F.lit(at + 1).alias("column_no"),
+            F.lit(name).alias("column_name"),
+            F.lit(kind.removesuffix("_ntz")).alias("inferred_type"),
+            F.count("*").alias("n_rows"),
+            (F.count("*") - F.count(f"column_{at}")).alias("null_rows"),
+            F.count_distinct(f"column_{at}").alias("distinct_values"),
+        )
+        for at, (name, kind) in enumerate(table.dtypes)
+    )
+    return numbered.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+
+
+def _measure(text: DataFrame) -> DataFrame:
+    """Per file: a ``digest`` of its lines in order, ``n_lines`` and the ``opening`` line's width group.
+
+    Only a hash and a width per line are shuffled, to number the lines of each block.
+    """
+    is_filled = F.col("width").isNotNull()
+    in_block = F.row_number().over(Window.partitionBy("uri", "block_start").orderBy("place"))
     return (
-        per_role.groupBy("file_name", "column_no")
+        text.select(
+            "uri",
+            "block_start",
+            F.monotonically_increasing_id().alias("place"),
+            F.xxhash64("raw").alias("hash"),
+            F.when(F.trim("line") != "", F.size(split_fields(F.col("line")))).alias("width"),
+            header_candidate(),
+        )
+        .withColumn("place", in_block)
+        .groupBy("uri", "width")
         .agg(
-            F.max("column_name").alias("column_name"),
-            F.coalesce(*narrowest, F.lit("string")).alias("inferred_type"),
-            F.bool_or("in_header").alias("in_header"),
+            F.count("*").alias("n_lines"),
+            F.bit_xor(F.xxhash64("block_start", "place", "hash")).alias("digest"),
+            F.min(F.struct("block_start", "place", "header_line")).alias("first"),
+        )
+        .groupBy("uri")
+        .agg(
+            F.bit_xor("digest").alias("digest"),
+            F.min(F.when(is_filled, F.struct("first", "n_lines"))).alias("opening"),
+            F.sum(F.when(is_filled, F.col("n_lines"))).alias("n_lines"),
         )
-        .where("in_header")
-        .drop("in_header")
     )
 
 
-def _pages(files: DataFrame, *kept: str) -> DataFrame:
-    """Each file's lines as arrays (``page``), with the number of their ``first_line``."""
-    first_line = F.explode(F.sequence(F.lit(1), F.size("lines"), F.lit(PAGE_LINES)))
-    return use_all_cores(
-        files.select(*kept, F.split("text", "\n").alias("lines"))
-        .withColumn("first_line", first_line)
-        .select(*kept, "first_line", F.slice("lines", "first_line", PAGE_LINES).alias("page"))
-    )
+def _narrowest(fits: Column) -> Column:
+    shared = F.bit_and(fits)
+    fitting = [F.when(shared.bitwiseAND(bit) != 0, name) for name, bit in _TYPE_BITS.items()]
+    return F.coalesce(*fitting, F.lit("string"))
 
 
 def _fitting_types(value: Column) -> Column:
@@ -120,5 +167,5 @@ def _fitting_types(value: Column) -> Column:
         .when(value.rlike(INTEGER), as_integer)
         .when(value.rlike(NUMBER), as_double)
         .when(is_time, _TYPE_BITS["timestamp"])
-        .otherwise(0)
+        .when(value != "", 0)
     )

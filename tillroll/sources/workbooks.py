@@ -1,7 +1,8 @@
 """Reading the active sheets of many workbooks.
 
 A workbook is compressed as a whole and cannot be split, so the work is shared out by file. Tasks
-only decode cells; numbering rows, matching headers and picking columns stay in Spark.
+only decode cells, and hand them over page by page. Numbering rows, matching headers, picking
+columns and dropping the pages of a sheet that breaks off stay in Spark.
 """
 
 from collections.abc import Callable, Iterator
@@ -17,6 +18,7 @@ from tillroll.sources.archives import ZIP_ERRORS, first_member
 from tillroll.sources.batches import in_batches
 from tillroll.sources.files import Scan
 from tillroll.sources.xlsx import ActiveSheet
+from tillroll.storage.scratch import measured, spool
 
 PAGE_ROWS = 2_000
 _BYTES_PER_CELL = 64
@@ -36,23 +38,20 @@ _ARCHIVE_PROBLEMS = {
     "no_workbook": "no workbook in the archive",
 }
 
-# A file's rows of cells, and the problem that kept it from being read.
-_Sheet = tuple[list[list], str | None]
-
 
 def read_pages(workbooks: DataFrame) -> DataFrame:
     """Decode workbooks (``file_name``, ``content``) into pages of at most ``PAGE_ROWS`` rows.
 
-    Every page repeats its sheet's header, which spares a join. Every file has a first page, even
-    if it only names the ``problem`` with it. Decoding is the costly step, so pages that are used
-    twice should be checkpointed.
+    Every page repeats its sheet's header, which spares a join. Every file ends with a page that
+    has its ``last_row``, or else the ``problem`` with it. Decoding is the costly step, so it is done
+    now and the pages are stored.
     """
-    return _decode(workbooks, _read_workbook)
+    return _decode(workbooks, workbook_pages)
 
 
 def read_archived_pages(archives: DataFrame) -> DataFrame:
     """:func:`read_pages` of the first workbook in each ZIP archive."""
-    return _decode(archives, _read_archive)
+    return _decode(archives, _archive_pages)
 
 
 def sheet_rows(pages: DataFrame) -> DataFrame:
@@ -62,7 +61,7 @@ def sheet_rows(pages: DataFrame) -> DataFrame:
 
 def sheet_files(pages: DataFrame) -> DataFrame:
     """One row per file, with the ``problem`` that kept it from being read, if any."""
-    return pages.where(F.col("rows_before") == 0).drop("rows", "rows_before")
+    return pages.where(F.col("last_row").isNotNull()).drop("rows", "rows_before")
 
 
 def scan_pages(pages: DataFrame) -> Scan:
@@ -84,40 +83,44 @@ def _numbered_rows(pages: DataFrame) -> DataFrame:
     return rows.withColumn("row_no", F.col("rows_before") + F.col("at") + 1)
 
 
-def _decode(files: DataFrame, read: Callable[[bytes], _Sheet]) -> DataFrame:
+def _decode(files: DataFrame, read: Callable[[bytes], Iterator[dict]]) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pages = (
             {"file_name": name.as_py(), **page}
             for batch in batches
             for name, content in zip(*batch.columns)
-            for page in _pages(*read(content.as_py()))
+            for page in read(content.as_py())
         )
         return in_batches(pages, _PAGES, lambda page: _BYTES_PER_CELL * sum(map(len, page["rows"])))
 
-    return files.select("file_name", "content").mapInArrow(decode, from_arrow_schema(_PAGES))
-
-
-def _read_archive(content: bytes) -> _Sheet:
-    member = first_member(content)
-    if member["status"] == "ok":
-        return _read_workbook(member["content"])
-    return [], _ARCHIVE_PROBLEMS[member["status"]]
+    decoded = files.select("file_name", "content").mapInArrow(decode, from_arrow_schema(_PAGES))
+    broke_off = F.expr("problem IS NOT NULL AND rows_before > 0")
+    pages, [n_broken] = measured(spool, decoded, F.count_if(broke_off))
+    if not n_broken:
+        return pages
+    broken = pages.where(broke_off)
+    return pages.join(spool(broken.select("file_name")), "file_name", "left_anti").union(broken)
 
 
-def _read_workbook(content: bytes) -> _Sheet:
-    # A sheet is decoded to its end first, so that one which breaks off gives no rows at all.
+def workbook_pages(content: bytes) -> Iterator[dict]:
+    """One workbook's pages, each as soon as it is full."""
+    header, rows, before, problem = [], [], 0, None
     try:
-        return ActiveSheet(content).rows(), None
+        for row in ActiveSheet(content).rows():
+            if len(rows) == PAGE_ROWS:
+                yield {"header": header, "rows_before": before, "rows": rows}
+                rows, before = [], before + PAGE_ROWS
+            header = header if rows or before else row
+            rows.append(row)
     except (*ZIP_ERRORS, ParseError, LookupError) as error:
-        return [], f"unreadable workbook: {error}"
-
-
-def _pages(rows: list[list], problem: str | None) -> Iterator[dict]:
-    for start in range(0, max(len(rows), 1), PAGE_ROWS):
-        yield {
-            "problem": problem,
-            "header": rows[0] if rows else [],
-            "last_row": len(rows),
-            "rows_before": start,
-            "rows": rows[start : start + PAGE_ROWS],
-        }
+        header, rows, problem = [], [], f"unreadable workbook: {error}"
+    status = {"problem": problem, "last_row": 0 if problem else before + len(rows)}
+    yield {"header": header, "rows_before": before, "rows": rows, **status}
+
+
+def _archive_pages(content: bytes) -> Iterator[dict]:
+    member = first_member(content)
+    if problem := _ARCHIVE_PROBLEMS.get(member["status"]):
+        yield {"header": [], "rows_before": 0, "rows": [], "problem": problem, "last_row": 0}
+    else:
+        yield from workbook_pages(member["content"])

@@ -13,7 +13,7 @@ from decimal import Decimal
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
-# The format's limits on a sheet, which also bound what one workbook can take in memory.
+# The format's limits on a sheet.
 MAX_ROWS = 1_048_576
 MAX_COLUMNS = 16_384
 
@@ -21,6 +21,7 @@ MAX_COLUMNS = 16_384
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 # Parts of a custom format that show no value: quoted text, escapes, padding, colours and locales.
 _FORMAT_DECORATION = re.compile(r'"[^"]*"|[\\_*].|\[[^\]]*\]')
+_CHUNK_BYTES = 64 << 10
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 
 
@@ -37,21 +38,20 @@ class ActiveSheet:
         link_ids = [value for name, value in tab.attrib.items() if name.endswith("}id")]
         self._path = links[link_ids[0]]
         self._from_1904 = _attribute(book.find("{*}workbookPr"), "date1904", "0") in ("1", "true")
-        self._strings = [_text(item) for item in self._stream(links.get("sharedStrings"), "si")]
+        self._strings = list(map(_text, self._stream(links.get("sharedStrings"), "*", "si")))
         self._date_styles = self._read_date_styles(links.get("styles"))
 
-    def rows(self) -> list[list[str | None]]:
-        """All rows down to the last one holding a value, each cut after its last value."""
-        rows: list[list[str | None]] = []
-        number = 0
-        for row in self._stream(self._path, "row"):
+    def rows(self) -> Iterator[list[str | None]]:
+        """The rows down to the last one holding a value, each cut after its last value."""
+        number = given = 0
+        for row in self._stream(self._path, "*/{*}sheetData", "row"):
             number = int(row.get("r", number + 1))
-            if not 1 <= number <= MAX_ROWS:
-                raise ValueError(f"row {number} is outside the sheet")
+            if not given < number <= MAX_ROWS:
+                raise ValueError(f"row {number} is out of order or outside the sheet")
             if cells := self._cells(row):
-                rows.extend([] for _ in range(number - len(rows)))
-                rows[number - 1] = cells
-        return rows
+                yield from ([] for _ in range(number - given - 1))
+                yield cells
+                given = number
 
     def _cells(self, row: Element) -> list[str | None]:
         namespace = row.tag.removesuffix("row")
@@ -108,16 +108,21 @@ class ActiveSheet:
     def _parse(self, path: str) -> Element:
         return ElementTree.fromstring(self._package.read(path))
 
-    def _stream(self, path: str | None, name: str) -> Iterator[Element]:
-        """The elements of one name in a large part, each freed once it has been used."""
+    def _stream(self, path: str | None, parent: str, name: str) -> Iterator[Element]:
+        """The children of one element of a large part, each dropped once it has been used."""
         if path is None:
             return
-        suffix = f"}}{name}"
+        builder = ElementTree.TreeBuilder()
+        document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
         with self._package.open(path) as part:
-            for _, element in ElementTree.iterparse(part):
-                if element.tag.endswith(suffix):
-                    yield element
-                    element.clear()
+            while chunk := part.read(_CHUNK_BYTES):
+                parser.feed(chunk)
+                if (holder := document.find(parent)) is not None:
+                    # The last child may not be complete yet.
+                    yield from (child for child in holder[:-1] if child.tag.endswith(f"}}{name}"))
+                    del holder[:-1]
+        parser.close()
+        yield from document.iterfind(f"{parent}/{{*}}{name}")
 
 
 def _attribute(element: Element | None, name: str, default: str) -> str:

@@ -1,8 +1,8 @@
 """Small bookkeeping files, on any file system that the session's Hadoop settings can reach."""
 
-import re
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -23,16 +23,31 @@ def create_folder(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
-def last_name(spark: SparkSession, folder: str, pattern: str = "*") -> str | None:
-    """The last name in a folder, in text order, that fits a glob pattern; ``None`` if none does."""
-    file_system, location = _locate(spark, f"{literal(folder)}/{pattern}")
-    matches = file_system.globStatus(location)
-    return matches[-1].getPath().getName() if matches else None
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run has made, with all that it holds."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
+def depth(spark: SparkSession, path: str) -> int:
+    """How many names lead from the root of its file system to a path."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).depth()
+
+
+def names(spark: SparkSession, folder: str) -> list[str]:
+    """What a small folder holds; nothing if it is not there."""
+    file_system, location = _locate(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return [entry.getPath().getName() for entry in entries]
 
 
-def literal(path: str) -> str:
-    """A glob pattern that matches only this path."""
-    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+def listed_uris(source: DataFrame) -> DataFrame:
+    """The ``uri`` of every file that Spark has listed for a source. The list stays in the JVM."""
+    spark = source.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(source._jdf.inputFiles())
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark).toDF("uri")
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -45,14 +60,20 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def publish_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small UTF-8 file that appears under its name only once it is whole."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file."""
     file_system, location = _locate(spark, path)
-    draft = location.suffix(".draft")
-    stream = file_system.create(draft, True)
+    stream = file_system.create(location, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if not file_system.rename(draft, location):
-        raise OSError(f"Could not publish {path}")
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file that appears only once it is whole, and only if none is there."""
+    file_system, location = _locate(spark, path)
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    write_text(spark, draft.toString(), text)
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        raise FileExistsError(f"Could not publish {path}; another writer was first")

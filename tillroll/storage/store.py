@@ -1,15 +1,18 @@
 """Atomic, repeatable changes to a folder of tables.
 
-Spark's writers do the data work. Each change goes to a new ``<table>/commit=<n>`` folder, and a
-small manifest in ``_commits`` then names the folders that make up every table. Readers follow the
-latest manifest, so a stopped run is invisible, and the next run writes over what it left behind.
-A store takes one writer at a time.
+Spark's writers do the data work. Each attempt at a change writes to new ``<table>/commit=<id>``
+folders, and a small numbered manifest in ``_commits`` then names the folders that make up every
+table. Readers follow the latest manifest, so a stopped run is invisible. Of two writers that
+overlap, the one that finishes second fails and changes nothing.
 """
 
+import bisect
 import json
-from collections.abc import Iterator, Sequence
+import uuid
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from typing import NamedTuple
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,19 +22,30 @@ from pyspark.sql import types as T
 from tillroll.storage import folders
 
 COMMIT = "commit"
-# A table's upserts are folded into one folder once there are this many.
-MAX_CHANGE_FOLDERS = 16
+# This many folders of one tier are folded into one of the next. So a row is rewritten, and a table
+# has folders, only in proportion to the logarithm of the number of commits.
+FOLDERS_PER_TIER = 8
 
 _DIGITS = 10
+_REMOVED = "_removed"
+
+
+class _Part(NamedTuple):
+    commit: str
+    is_upsert: bool = False
+    tier: int = 0
 
 
 @dataclass
 class _Table:
-    commits: list[int] = field(default_factory=list)
+    parts: list[_Part] = field(default_factory=list)
     schema: dict | None = None
     keys: list[str] = field(default_factory=list)
     partition_by: list[str] = field(default_factory=list)
 
+    def __post_init__(self):
+        self.parts = [_Part(*part) for part in self.parts]
+
 
 class Store:
     """A folder of tables that change together, one labelled commit at a time."""
@@ -42,15 +56,16 @@ class Store:
 
     def has_commit(self, label: str) -> bool:
         """Whether a commit with this label was completed."""
-        return self._last_manifest(_file_name(label)) is not None
+        attempts = folders.names(self.spark, self._attempts(label))
+        return any(self._manifest(int(own[:_DIGITS])).get("commit") == own for own in attempts)
 
     def has_table(self, name: str) -> bool:
         """Whether any completed commit wrote this table."""
-        return name in self._tables()
+        return name in self._tables(self._next_number())
 
     def folders(self, name: str) -> list[str]:
         """The folders that now make up a table. Others beside them are no longer read."""
-        return [self._folder(name, number) for number in self._table(name).commits]
+        return [self._folder(name, part) for part in self._table(name).parts]
 
     def read(self, name: str) -> DataFrame:
         """A Parquet table as of now. Later commits do not change the returned rows."""
@@ -58,72 +73,98 @@ class Store:
 
     @contextmanager
     def commit(self, label: str) -> Iterator["Commit"]:
-        """Collect writes that take effect together when the block ends without an error."""
-        last = self._last_manifest()
-        number = int(last[:_DIGITS]) + 1 if last else 0
-        tables = self._tables()
-        yield Commit(self, number, tables)
-        folders.publish_text(
-            self.spark,
-            f"{self.path}/_commits/{number:0{_DIGITS}d}-{_file_name(label)}",
-            json.dumps({name: asdict(table) for name, table in tables.items()}),
-        )
+        """Collect writes that take effect together when the block ends without an error.
+
+        Raises ``FileExistsError`` if another commit was completed since the block began.
+        """
+        number = self._next_number()
+        attempt, tables = f"{number:0{_DIGITS}d}-{uuid.uuid4().hex[:12]}", self._tables(number)
+        yield Commit(self, attempt, tables)
+        folders.write_text(self.spark, f"{self._attempts(label)}/{attempt}", "")
+        manifest = {"commit": attempt, "tables": {name: asdict(t) for name, t in tables.items()}}
+        folders.publish_text(self.spark, self._manifest_path(number), json.dumps(manifest))
 
     def compact(self) -> None:
         """Rewrite each Parquet table into one folder, so that reading it needs no join."""
         with self.commit("compact") as commit:
-            for name, table in self._tables().items():
-                if table.schema and len(table.commits) > 1:
+            for name, table in commit._tables.items():
+                if table.schema and len(table.parts) > 1:
                     commit.replace(name, commit.read(name), table.partition_by)
 
-    def _last_manifest(self, ending: str = "*.json") -> str | None:
-        return folders.last_name(self.spark, f"{self.path}/_commits", f"{'?' * _DIGITS}-{ending}")
+    def _attempts(self, label: str) -> str:
+        return f"{self.path}/_commits/labels/label={quote(label, safe='')}"
+
+    def _manifest_path(self, number: int) -> str:
+        return f"{self.path}/_commits/{number:0{_DIGITS}d}.json"
 
-    def _tables(self) -> dict[str, _Table]:
-        last = self._last_manifest()
-        if last is None:
+    def _is_free(self, number: int) -> bool:
+        return not folders.exists(self.spark, self._manifest_path(number))
+
+    def _next_number(self) -> int:
+        """Found by doubling and halving, as listing all manifests would take ever longer."""
+        beyond = 0
+        while not self._is_free(beyond):
+            beyond = 2 * beyond + 1
+        return bisect.bisect_left(range(beyond), True, lo=(beyond + 1) // 2, key=self._is_free)
+
+    def _manifest(self, number: int) -> dict:
+        if number < 0 or self._is_free(number):
             return {}
-        text = folders.read_text(self.spark, f"{self.path}/_commits/{last}")
-        return {name: _Table(**table) for name, table in json.loads(text).items()}
+        return json.loads(folders.read_text(self.spark, self._manifest_path(number)))
+
+    def _tables(self, before: int) -> dict[str, _Table]:
+        tables = self._manifest(before - 1).get("tables", {})
+        return {name: _Table(**table) for name, table in tables.items()}
 
     def _table(self, name: str) -> _Table:
-        tables = self._tables()
+        tables = self._tables(self._next_number())
         if name not in tables:
             raise FileNotFoundError(f"{self.path} holds no complete table {name!r}")
         return tables[name]
 
-    def _folder(self, name: str, number: int) -> str:
-        return f"{self.path}/{name}/{COMMIT}={number}"
+    def _folder(self, name: str, part: _Part) -> str:
+        return f"{self.path}/{name}/{COMMIT}={part.commit}"
 
-    def _scan(self, name: str, table: _Table, commits: Sequence[int]) -> DataFrame:
-        schema = T.StructType.fromJson(table.schema).add(COMMIT, T.IntegerType())
+    def _scan(
+        self, name: str, table: _Table, parts: Sequence[_Part], only: Collection[int] | None = None
+    ) -> DataFrame:
+        schema = T.StructType.fromJson(table.schema).add(_REMOVED, "boolean").add(COMMIT, "string")
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{name}")
-        paths = [self._folder(name, number) for number in commits]
+        paths = [self._folder(name, part) for part in parts]
+        if only is not None:
+            wanted = (f"{path}/{table.partition_by[0]}={value}" for path in paths for value in only)
+            paths = [path for path in wanted if folders.exists(self.spark, path)]
         return reader.parquet(*paths).select(schema.names)
 
-    def _read(self, name: str, table: _Table) -> DataFrame:
-        rows = self._scan(name, table, table.commits)
-        if table.keys and len(table.commits) > 1:
-            changes = self._scan(name, table, table.commits[1:])
-            rows = _without_replaced(rows, changes, table.keys)
-        return rows.drop(COMMIT)
+    def _read(self, name: str, table: _Table, only: Collection[int] | None = None) -> DataFrame:
+        rows = self._scan(name, table, table.parts, only)
+        if upserts := [part for part in table.parts[1:] if part.is_upsert]:
+            rows = _without_replaced(rows, self._scan(name, table, upserts), table.keys)
+        return rows.where(F.col(_REMOVED).isNull()).drop(COMMIT, _REMOVED)
 
 
 class Commit:
     """The writes of one commit; each table may be written once."""
 
-    def __init__(self, store: Store, number: int, tables: dict[str, _Table]):
+    def __init__(self, store: Store, attempt: str, tables: dict[str, _Table]):
         self._store = store
-        self._number = number
+        self._attempt = attempt
         self._tables = tables
 
     def has_table(self, name: str) -> bool:
         """Whether this commit or an earlier one wrote the table."""
         return name in self._tables
 
-    def read(self, name: str) -> DataFrame:
-        """A table with what this commit has written to it so far."""
-        return self._store._read(name, self._tables[name])
+    def folders(self, name: str) -> list[str]:
+        """The folders of a table with what this commit has written so far; none if it is new."""
+        return [self._store._folder(name, part) for part in self._tables.get(name, _Table()).parts]
+
+    def read(self, name: str, partitions: Collection[int] | None = None) -> DataFrame:
+        """A table with what this commit has written to it so far.
+
+        With ``partitions``, values of its first partition column, no others are even listed.
+        """
+        return self._store._read(name, self._tables[name], partitions)
 
     def create(self, name: str, schema: T.StructType) -> None:
         """Start a table without rows."""
@@ -131,44 +172,67 @@ class Commit:
         self._tables[name] = _Table(schema=schema.jsonValue())
 
     def add_folder(self, name: str) -> str:
-        """Add a folder to a table. The caller fills it, in any format, in overwrite mode."""
-        table = self._tables.setdefault(name, _Table())
-        if self._number in table.commits:
-            raise ValueError(f"Table {name!r} was already written in this commit")
-        table.commits.append(self._number)
-        return self._store._folder(name, self._number)
+        """Add a folder to a table. The caller fills it, in any format."""
+        return self._add(name, _Part(self._attempt))
 
-    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Add rows to a table and return them as stored."""
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*partition_by).parquet(self.add_folder(name))
-        table = self._tables[name]
-        table.schema, table.partition_by = rows.schema.jsonValue(), list(partition_by)
-        return self._store._scan(name, table, [self._number]).drop(COMMIT)
+    def append(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), fold: bool = False
+    ) -> None:
+        """Add rows to a table. ``fold`` suits many small additions, whose folders it unites."""
+        self._write(name, rows, partition_by, _Part(self._attempt), fold)
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Make ``rows`` the whole table."""
         self.append(name, rows, partition_by)
-        self._tables[name].commits = [self._number]
-
-    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
+        del self._tables[name].parts[:-1]
+
+    def upsert(
+        self,
+        name: str,
+        rows: DataFrame,
+        keys: Sequence[str],
+        partition_by: Sequence[str] = (),
+        removed: DataFrame | None = None,
+    ) -> None:
         """Let ``rows`` take the place of all stored rows with the same keys; null is a key too.
 
-        Only the changes are written, however large the table is.
+        Stored rows with the keys of ``removed`` go as well. Only the changes are written, however
+        large the table is, and rows that are appended later replace nothing.
         """
+        self._tables.setdefault(name, _Table()).keys = list(keys)
+        if removed is not None:
+            markers = removed.select(*keys, F.lit(True).alias(_REMOVED))
+            rows = rows.unionByName(markers, allowMissingColumns=True)
+        self._write(name, rows, partition_by, _Part(self._attempt, is_upsert=True), fold=True)
+
+    def _add(self, name: str, part: _Part) -> str:
+        table = self._tables.setdefault(name, _Table())
+        if any(earlier.commit == part.commit for earlier in table.parts):
+            raise ValueError(f"Table {name!r} was already written in this commit")
+        table.parts.append(part)
+        return self._store._folder(name, part)
+
+    def _write(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str], part: _Part, fold: bool
+    ) -> None:
         table = self._tables.setdefault(name, _Table())
-        table.keys = list(keys)
-        base, changes = table.commits[:1], table.commits[1:]
-        if len(changes) >= MAX_CHANGE_FOLDERS:
-            rows = rows.withColumn(COMMIT, F.lit(self._number))
-            rows = rows.unionByName(self._store._scan(name, table, changes))
-            rows = _without_replaced(rows, rows, keys).drop(COMMIT)
-            table.commits = base
-        self.append(name, rows)
-
-
-def _file_name(label: str) -> str:
-    return f"{quote(label, safe='')}.json"
+        table.schema = rows.drop(_REMOVED).schema.jsonValue()
+        table.partition_by = list(partition_by)
+        # The first folder may hold a whole history, and is never folded.
+        folded, others = [], FOLDERS_PER_TIER - 1
+        while fold and [own[1:] for own in table.parts[1:][-others:]] == [part[1:]] * others:
+            folded += table.parts[-others:]
+            del table.parts[-others:]
+            part = part._replace(tier=part.tier + 1)
+        if folded:
+            rows = self._store._scan(name, table, folded).unionByName(
+                rows.withColumn(COMMIT, F.lit(part.commit)), allowMissingColumns=True
+            )
+            if part.is_upsert:
+                rows = _without_replaced(rows, rows, table.keys)
+        if partition_by or folded:
+            rows = rows.drop(COMMIT).hint("rebalance", *partition_by)
+        rows.write.partitionBy(*partition_by).parquet(self._add(name, part))
 
 
 def _without_replaced(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

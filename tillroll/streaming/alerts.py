@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.lines import calendar_day, has, is_purchase, is_sent_back
-from tillroll.operators.skew import matching
+from tillroll.operators.skew import matching, tiled_join
+from tillroll.storage.scratch import measured, spool
 from tillroll.storage.store import Commit
-from tillroll.streaming.history import append_dated, on_days
+from tillroll.streaming.history import append_dated, around, read_days, with_days
 from tillroll.streaming.reports import REPORT
 from tillroll.streaming.runner import start
 
-PURCHASES = "purchases"
-RETURNS = "returns"
+HISTORY = "history"
 ALERT_COLUMNS = ["customer_id", "stock_code", "sale_no", "return_no"]
 
 _KEYS = ["customer_id", "stock_code", "day"]
@@ -27,13 +27,17 @@ def track_quick_returns(lines: DataFrame, folder: str, every: str | None = None)
     fields = ["customer_id", "stock_code", "invoice_no", "invoice_date"]
 
     def update(batch: DataFrame, commit: Commit) -> None:
-        bought, buying_days = append_dated(commit, PURCHASES, batch.where("NOT is_sent_back"))
-        returned, return_days = append_dated(commit, RETURNS, batch.where("is_sent_back"))
-        alerts = _matches(on_days(commit.read(PURCHASES), return_days, before=1), returned)
-        if commit.has_table(REPORT):
-            overtaken = _matches(bought, on_days(commit.read(RETURNS), buying_days, after=1))
-            alerts = alerts.union(overtaken).join(commit.read(REPORT), ALERT_COLUMNS, "left_anti")
-        commit.append(REPORT, alerts.distinct())
+        new, days = with_days(batch)
+        bought, returned = new.where("NOT is_sent_back"), new.where("is_sent_back")
+        if commit.has_table(HISTORY):
+            held = read_days(commit, HISTORY, around(days, before=1, after=1))
+            in_order = _matches(bought.union(held.where("NOT is_sent_back")), returned)
+            overtaken = _matches(bought, held.where("is_sent_back"))
+            alerts = _not_raised_yet(in_order.union(overtaken).distinct(), commit.read(REPORT))
+        else:
+            alerts = _matches(bought, returned).distinct()
+        commit.append(REPORT, alerts, fold=True)
+        append_dated(commit, HISTORY, new)
 
     events = lines.where(has(*fields) & (is_purchase() | is_sent_back())).select(
         *fields, calendar_day().alias("day"), is_sent_back().alias("is_sent_back")
@@ -41,6 +45,13 @@ def track_quick_returns(lines: DataFrame, folder: str, every: str | None = None)
     return start(events, folder, update, every)
 
 
+def _not_raised_yet(alerts: DataFrame, raised: DataFrame) -> DataFrame:
+    """Invoice numbers rise over time, so their range lets Parquet skip most earlier alerts."""
+    alerts, [first, last] = measured(spool, alerts, F.min("return_no"), F.max("return_no"))
+    nearby = raised.where(F.col("return_no").between(first, last))
+    return alerts.join(nearby, ALERT_COLUMNS, "left_anti")
+
+
 def _matches(purchases: DataFrame, returns: DataFrame) -> DataFrame:
     """The purchases that a return of the same customer and code follows within 24 hours.
 
@@ -61,4 +72,4 @@ def _matches(purchases: DataFrame, returns: DataFrame) -> DataFrame:
     in_time = (
         "if(days_later = 0, first_sold <= last_back, first_back <= last_sold + INTERVAL 24 HOURS)"
     )
-    return sold.join(sent_back, _KEYS).where(in_time).select(ALERT_COLUMNS)
+    return tiled_join(spool(sold), spool(sent_back), _KEYS).where(in_time).select(ALERT_COLUMNS)

@@ -1,32 +1,47 @@
-"""Rows that a stream keeps by ``day``, so that a batch rereads only the days around its own."""
+"""Rows that a stream keeps by ``day``, so that a batch rereads only the days around its own.
+
+They are stored in a partition per week, and the folders of many batches are folded by size tier.
+"""
 
 from collections.abc import Collection
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.storage.scratch import measured
+from tillroll.storage.scratch import measured, spool
 from tillroll.storage.store import Commit
 
+WEEK = "week"
+
+
+def with_days(rows: DataFrame) -> tuple[DataFrame, set[int]]:
+    """Compute rows now. Returns them and their days, whose number the calendar bounds."""
+    stored, [days] = measured(spool, rows, F.collect_set(F.unix_date("day")))
+    return stored, set(days)
+
+
+def append_dated(commit: Commit, table: str, rows: DataFrame) -> None:
+    """Add rows to the weeks of their days."""
+    week = F.floor(F.unix_date("day") / 7).cast("int")
+    commit.append(table, rows.withColumn(WEEK, week), [WEEK], fold=True)
+
+
+def read_days(commit: Commit, table: str, days: Collection[int]) -> DataFrame:
+    """The stored rows of these days. No other week is listed or opened."""
+    return commit.read(table, {day // 7 for day in days}).where(is_on("day", days)).drop(WEEK)
+
 
-def append_dated(commit: Commit, table: str, rows: DataFrame) -> tuple[DataFrame, list[int]]:
-    """Store rows in day order. Returns them and their days, whose number the calendar bounds."""
-    ordered = rows.sortWithinPartitions("day")
-    days = F.collect_set(F.unix_date("day"))
-    stored, [found] = measured(partial(commit.append, table), ordered, days)
-    return stored, found
+def around(days: Collection[int], before: int = 0, after: int = 0) -> set[int]:
+    """The days together with those shortly before and after each."""
+    return {day + shift for day in days for shift in range(-before, after + 1)}
 
 
-def on_days(
-    rows: DataFrame, days: Collection[int], before: int = 0, after: int = 0, column: str = "day"
-) -> DataFrame:
-    """The rows on or near the ``days`` of :func:`append_dated`. Parquet skips the other pages."""
-    wanted = {day + shift for day in days for shift in range(-before, after + 1)}
-    firsts = sorted(day for day in wanted if day - 1 not in wanted)
-    lasts = sorted(day for day in wanted if day + 1 not in wanted)
+def is_on(column: str, days: Collection[int]) -> Column:
+    """Whether a date is one of the days, as ranges that Parquet can skip pages by."""
+    firsts = sorted(day for day in days if day - 1 not in days)
+    lasts = sorted(day for day in days if day + 1 not in days)
     stretches = (
         f"{column} BETWEEN date_from_unix_date({first}) AND date_from_unix_date({last})"
         for first, last in zip(firsts, lasts)
     )
-    return rows.where(" OR ".join(stretches) or "false")
+    return F.expr(" OR ".join(stretches) or "false")

@@ -10,6 +10,7 @@ from tillroll.plans.load import append_lines, create_invoice_table
 from tillroll.sinks.csv import log_rejections
 from tillroll.sources.csv import read_text, scan_text
 from tillroll.sources.files import read_files
+from tillroll.storage.scratch import spool
 from tillroll.storage.store import Commit
 from tillroll.streaming.runner import file_stream, start
 
@@ -28,14 +29,16 @@ def ingest_csv(
     """
 
     def load(text: DataFrame, commit: Commit) -> None:
-        scan = scan_text(text)
+        scan = scan_text(text, landing_folder, keep=["received_at"])
         append_lines(commit, scan.lines)
         # A zero-length file has no line, so only the listing shows that it came.
         empty = read_files(spark, landing_folder).where("size = 0")
         if commit.has_table(FILES):
             empty = empty.join(commit.read(FILES), "file_name", "left_anti")
         outcomes = scan.files.union(empty.select("file_name", F.lit(NO_HEADER), F.lit(0)))
-        log_rejections(commit.append(FILES, outcomes.hint("rebalance")))
+        outcomes = spool(outcomes.hint("rebalance"))
+        commit.append(FILES, outcomes, fold=True)
+        log_rejections(outcomes)
 
     create_invoice_table(spark, table_folder)
     text = read_text(file_stream(spark, files_per_batch), landing_folder)

@@ -16,7 +16,7 @@ from tillroll.functions.money import rounded_sum
 from tillroll.operators.lines import sales
 from tillroll.operators.reports import count_returns, customer_summary
 from tillroll.schema import PERIOD
-from tillroll.session import settings
+from tillroll.session import with_settings
 from tillroll.storage.store import Store
 from tillroll.streaming.runner import start
 
@@ -38,8 +38,8 @@ def track_monthly_revenue(
         .agg(F.count("*").alias("sales_rows"), rounded_sum("revenue").alias("total_revenue"))
     )
     # Every shuffle partition would be a state store with files of its own, for a few dozen rows.
-    with settings(lines.sparkSession, {"spark.sql.shuffle.partitions": "2"}):
-        return _keep_current(months, PERIOD, folder, every)
+    months = with_settings(months, {"spark.sql.shuffle.partitions": "2"})
+    return _keep_current(months, PERIOD, folder, every)
 
 
 def track_customer_profiles(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tillroll.schema import DELIVERED_LINE_SCHEMA
+from tillroll.storage.scratch import scratch_scope
 from tillroll.storage.store import Commit, Store
 
 # A backlog is worked off in batches of about this size, each of which survives a stop.
@@ -45,7 +46,7 @@ def start(
             # A replay stores nothing, but has to run so that Spark's own state moves on.
             batch.write.format("noop").mode("overwrite").save()
             return
-        with store.commit(label) as commit:
+        with scratch_scope(batch.sparkSession), store.commit(label) as commit:
             apply(batch, commit)
 
     trigger = {"availableNow": True} if every is None else {"processingTime": every}

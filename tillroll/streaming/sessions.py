@@ -3,12 +3,16 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillroll.functions.lines import calendar_day
 from tillroll.operators.lines import sales
 from tillroll.operators.sessions import SESSION_GAP, sessions, visits
 from tillroll.operators.skew import matching
+from tillroll.storage.scratch import spool
 from tillroll.storage.store import Commit
+from tillroll.streaming.history import append_dated, around, is_on, read_days, with_days
 from tillroll.streaming.reports import REPORT
 from tillroll.streaming.runner import start
 
@@ -22,14 +26,39 @@ def track_sessions(
 
     A line of any age can join two sessions, which rules out Spark's session windows: they need a
     watermark, or else rewrite all sessions in every batch. Instead each batch stores its visits,
-    and the sessions of the customers in it are worked out again from theirs.
+    rereads those of its customers on the days around its own, and writes the sessions that change.
     """
 
     def update(batch: DataFrame, commit: Commit) -> None:
-        affected = commit.append(VISITS, visits(batch, gap))
-        if commit.has_table(REPORT):
-            affected = matching(commit.read(VISITS), affected, ["customer_id"])
-        commit.upsert(REPORT, sessions(affected, gap), ["customer_id"])
+        new, days = with_days(visits(batch, gap).withColumn("day", calendar_day("first_sale")))
+        if commit.has_table(VISITS):
+            changed, outdated = _changes(commit, new, days, gap)
+        else:
+            changed, outdated = sessions(new, gap), None
+        commit.upsert(REPORT, changed, ["customer_id", "first_sale"], removed=outdated)
+        append_dated(commit, VISITS, new)
 
     fields = ["customer_id", "invoice_no", "invoice_date", "revenue"]
     return start(sales(lines).select(fields), folder, update, every)
+
+
+def _changes(
+    commit: Commit, new: DataFrame, days: set[int], gap: timedelta
+) -> tuple[DataFrame, DataFrame]:
+    """The sessions that hold new visits, and the stored ones that they take the place of.
+
+    A session can be of any length, so more days are read while one might go on beyond them.
+    """
+    reach = gap.days + 1
+    while True:
+        loaded = around(days, reach, reach)
+        held = spool(matching(read_days(commit, VISITS, loaded), new, ["customer_id"]))
+        before, after = sessions(held, gap), sessions(held.unionByName(new), gap)
+        changed = spool(after.exceptAll(before))
+        margins = changed.withColumns(
+            {"opens": F.col("first_sale") - F.lit(gap), "closes": F.col("last_sale") + F.lit(gap)}
+        )
+        needed = F.explode(F.sequence(calendar_day("opens"), calendar_day("closes"))).alias("day")
+        if margins.select(needed).where(~is_on("day", loaded)).isEmpty():
+            return changed, before.exceptAll(after)
+        reach *= 4

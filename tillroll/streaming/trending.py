@@ -8,7 +8,7 @@ from tillroll.functions.lines import calendar_day, has
 from tillroll.operators.lines import sales
 from tillroll.operators.ordering import top_k_per_group
 from tillroll.storage.store import Commit
-from tillroll.streaming.history import append_dated, on_days
+from tillroll.streaming.history import append_dated, around, is_on, read_days, with_days
 from tillroll.streaming.reports import REPORT
 from tillroll.streaming.runner import start
 
@@ -25,10 +25,15 @@ def track_trending_products(
     """
 
     def update(batch: DataFrame, commit: Commit) -> None:
-        daily = batch.groupBy("day", "stock_code").agg(F.sum("quantity").alias("units"))
-        _, touched = append_dated(commit, DAILY_UNITS, daily)
-        nearby = on_days(commit.read(DAILY_UNITS), touched, before=days - 1, after=days - 1)
-        windows = on_days(_window_units(nearby, days), touched, days - 1, column="window_start")
+        daily, touched = with_days(
+            batch.groupBy("day", "stock_code").agg(F.sum("quantity").alias("units"))
+        )
+        starts = around(touched, before=days - 1)
+        nearby = daily
+        if commit.has_table(DAILY_UNITS):
+            nearby = daily.union(read_days(commit, DAILY_UNITS, around(starts, after=days - 1)))
+        append_dated(commit, DAILY_UNITS, daily)
+        windows = _window_units(nearby, days).where(is_on("window_start", starts))
         lists = top_k_per_group(windows, "window_start", "units", ["stock_code"], k)
         commit.upsert(
             REPORT, lists.select("window_start", "place", "stock_code", "units"), ["window_start"]
