@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.lines import calendar_day, has, month_number, month_start
 from tillroll.functions.money import ratio, rounded_sum
 from tillroll.operators.ordering import with_running_total
+from tillroll.operators.trends import every_month
 from tillroll.storage.scratch import checkpoint
 
 
@@ -85,7 +86,7 @@ def customer_movements(sales: DataFrame) -> DataFrame:
     """Where each month's buyers came from, and how many of last month's stayed away.
 
     Buyers are ``new``, ``retained`` from the month before, or ``returning`` after a longer pause.
-    Only months in which some customer bought are listed.
+    Every month from the first purchase to the last is listed, also those in which nobody bought.
     """
     by_month, month = Window.partitionBy("customer_id").orderBy("month"), F.col("month")
     previous, following = F.lag(month).over(by_month), F.lead(month).over(by_month)
@@ -113,7 +114,8 @@ def customer_movements(sales: DataFrame) -> DataFrame:
             for name, holds in buyers.items()
         ],
     )
-    return months.where("active_customers > 0")
+    bought = F.when(F.col("active_customers") > 0, F.col("month_start"))
+    return every_month(months, F.min(bought), F.max(bought))
 
 
 def _monthly_activity(sales: DataFrame) -> DataFrame:

@@ -28,6 +28,33 @@ def product_catalog(sales: DataFrame) -> DataFrame:
     )
 
 
+def price_elasticity(sales: DataFrame) -> DataFrame:
+    """Per code, the least-squares slope of log weekly units on log weekly price, and its fit.
+
+    A week runs from Monday, and its price is its revenue over its units. With fewer than three
+    weeks or only one price there is no estimate. If the units never vary, both figures are 0.
+    """
+    weeks = (
+        sales.where(has("stock_code", "invoice_date"))
+        .groupBy("stock_code", F.trunc(calendar_day(), "week"))
+        .agg(F.sum("quantity").alias("units"), F.sum("revenue").alias("revenue"))
+    )
+    # In whole ten-thousandths, rounded half up. The unit changes neither slope nor fit.
+    price = F.expr("(cast(revenue * 20000 AS decimal(38, 0)) + units) DIV (2 * units)")
+    x, y = F.log(price), F.log("units")
+    has_estimate = (F.count("*") >= 3) & (F.min(price) < F.max(price))
+    slope = F.try_divide(F.covar_pop(x, y), F.var_pop(x))
+
+    def estimate(value: Column) -> Column:
+        return F.when(has_estimate, F.when(F.min("units") < F.max("units"), value).otherwise(0.0))
+
+    return weeks.groupBy("stock_code").agg(
+        F.count("*").alias("weeks"),
+        estimate(slope).alias("elasticity"),
+        estimate(slope * F.try_divide(F.covar_pop(x, y), F.var_pop(y))).alias("r_squared"),
+    )
+
+
 def top_products_per_country(sales: DataFrame, k: int = 10) -> DataFrame:
     """The products ranked ``k`` or better by units in each country; ties all stay.
 

@@ -3,7 +3,7 @@
 import functools
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.aggregates import most_frequent, sum_or_zero
@@ -183,21 +183,25 @@ def month_completeness(sales: DataFrame, waits: Sequence[int] = (1, 7, 30)) -> D
     """How long a month's revenue keeps arriving, which tells when its report can be trusted.
 
     ``landed_<n>d`` is the share that had landed ``n`` days after the month's last day, and
-    ``days_to_complete`` says when the last sale did.
+    ``days_to_complete`` says when the last sale did. A share is null until its wait is over, going
+    by the latest delivery, and so is ``days_to_complete`` until the longest wait is.
     """
     waited = F.datediff(calendar_day("received_at"), F.last_day(calendar_day()))
-    arrivals = (
-        sales.where(has("invoice_date"))
-        .groupBy(month_start().alias("month_start"), waited.alias("waited"))
-        .agg(F.sum("revenue").alias("revenue"))
+    arrivals = sales.groupBy(month_start().alias("month_start"), waited.alias("waited")).agg(
+        F.sum("revenue").alias("revenue"), F.max(calendar_day("received_at")).alias("latest")
     )
 
     def landed(days: int) -> Column:
         in_time = sum_or_zero(F.when(F.col("waited") <= days, F.col("revenue")))
         return ratio(in_time, F.sum("revenue")).alias(f"landed_{days}d")
 
-    return arrivals.groupBy("month_start").agg(
+    months = arrivals.groupBy("month_start").agg(
         rounded_sum("revenue").alias("total_revenue"),
         *map(landed, waits),
         F.greatest(F.max("waited"), F.lit(0)).alias("days_to_complete"),
+        F.max("latest").alias("latest"),
     )
+    age = F.datediff(F.max("latest").over(Window.partitionBy()), F.last_day("month_start"))
+    needed = {f"landed_{days}d": days for days in waits} | {"days_to_complete": max(waits)}
+    known = {name: F.when(age >= days, F.col(name)) for name, days in needed.items()}
+    return months.withColumns(known).where(has("month_start")).drop("latest")

@@ -101,7 +101,7 @@ def country_month_growth(sales: DataFrame) -> DataFrame:
 
 
 def revenue_bridge(sales: DataFrame) -> DataFrame:
-    """Why each month's revenue differs from a year before, for months with sales in both years.
+    """Why each month's revenue differs from a year before, from a year after the first sale on.
 
     Codes sold in both give the ``volume_effect``, at last year's mean price, and the rest of their
     change is the ``price_effect``. The others give ``new_products`` and ``lost_products``. The four
@@ -131,4 +131,13 @@ def revenue_bridge(sales: DataFrame) -> DataFrame:
         sum_or_zero(F.when(now.isNull(), -before)).alias("lost_products"),
         F.sum(now).alias("revenue"),
     )
-    return months.where(has("revenue_before", "revenue"))
+    sold = F.when(has("revenue"), F.col("month_start"))
+    return every_month(months, F.add_months(F.min(sold), 12), F.max(sold))
+
+
+def every_month(months: DataFrame, first: Column, last: Column) -> DataFrame:
+    """A report by ``month_start`` between two of its aggregates, with 0 for all that is missing."""
+    months = checkpoint(months)
+    span = F.when(first <= last, F.sequence(first, last, F.expr("INTERVAL 1 MONTH")))
+    calendar = months.agg(span.alias("span")).select(F.explode("span").alias("month_start"))
+    return calendar.join(months, "month_start", "left").fillna(0)

@@ -136,3 +136,8 @@ FROM returned AS r LEFT JOIN bought AS b
 QUALIFY row_number() OVER (
     PARTITION BY r.id ORDER BY b.invoice_date DESC, b.invoice_no DESC, b.unit_price DESC) = 1
 """
+
+
+def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each product's weekly units move with its price."""
+    return products.price_elasticity(read_sales(spark, data_dir))

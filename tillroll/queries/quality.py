@@ -98,10 +98,14 @@ def month_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MONTH_COMPLETENESS_SQL = f"""
 SELECT date_trunc('month', invoice_date)::DATE AS month_start, {MONEY_TOTAL} AS total_revenue,
-    sum(if(waited <= 1, amount, 0))::DOUBLE / sum(amount)::DOUBLE AS landed_1d,
-    sum(if(waited <= 7, amount, 0))::DOUBLE / sum(amount)::DOUBLE AS landed_7d,
-    sum(if(waited <= 30, amount, 0))::DOUBLE / sum(amount)::DOUBLE AS landed_30d,
-    greatest(max(waited), 0)::INT AS days_to_complete
-FROM (SELECT *, received_at::DATE - last_day(invoice_date) AS waited FROM {SALES})
+    sum(if(waited <= 1, amount, 0)) FILTER (age >= 1)::DOUBLE / sum(amount)::DOUBLE AS landed_1d,
+    sum(if(waited <= 7, amount, 0)) FILTER (age >= 7)::DOUBLE / sum(amount)::DOUBLE AS landed_7d,
+    sum(if(waited <= 30, amount, 0)) FILTER (age >= 30)::DOUBLE / sum(amount)::DOUBLE AS landed_30d,
+    max(greatest(waited, 0)) FILTER (age >= 30)::INT AS days_to_complete
+FROM (
+    SELECT *, received_at::DATE - last_day(invoice_date) AS waited,
+        max(received_at) OVER ()::DATE - last_day(invoice_date) AS age
+    FROM {SALES}
+)
 WHERE invoice_date IS NOT NULL GROUP BY month_start
 """

@@ -119,19 +119,22 @@ WITH active AS (
 ), marked AS (
     SELECT *, month_start = min(month_start) OVER (PARTITION BY customer_id) AS is_new,
         EXISTS (FROM active WHERE customer_id = own.customer_id
-            AND month_start + INTERVAL 1 MONTH = own.month_start) AS is_retained,
-        (SELECT count(*) FROM active WHERE month_start + INTERVAL 1 MONTH = own.month_start)
-            AS active_before
+            AND month_start + INTERVAL 1 MONTH = own.month_start) AS is_retained
     FROM active AS own
+), calendar AS (
+    SELECT unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE
+        AS month_start
+    FROM active
 )
-SELECT month_start, count(*) AS active_customers, count(*) FILTER (is_new) AS new_customers,
+SELECT month_start, count(amount) AS active_customers, count(*) FILTER (is_new) AS new_customers,
     count(*) FILTER (is_retained) AS retained_customers,
     active_customers - new_customers - retained_customers AS returning_customers,
-    max(active_before) - retained_customers AS lapsed_customers,
+    lag(active_customers, 1, 0) OVER (ORDER BY month_start) - retained_customers
+        AS lapsed_customers,
     round(sum(if(is_new, amount, 0)), 2)::DOUBLE AS new_revenue,
     round(sum(if(is_retained, amount, 0)), 2)::DOUBLE AS retained_revenue,
-    round(sum(if(is_new OR is_retained, 0, amount)), 2)::DOUBLE AS returning_revenue
-FROM marked GROUP BY month_start
+    round(sum(if(NOT (is_new OR is_retained), amount, 0)), 2)::DOUBLE AS returning_revenue
+FROM calendar LEFT JOIN marked USING (month_start) GROUP BY month_start
 """
 
 
@@ -154,12 +157,16 @@ WITH codes AS (
             amount AS old_amount
         FROM codes
     ) USING (code, month_start)
+), calendar AS (
+    SELECT unnest(generate_series(
+        min(month_start) + INTERVAL 1 YEAR, max(month_start), INTERVAL 1 MONTH))::DATE AS month_start
+    FROM codes
 )
-SELECT month_start, sum(old_amount)::DOUBLE AS revenue_before,
+SELECT month_start, coalesce(sum(old_amount), 0)::DOUBLE AS revenue_before,
     coalesce(sum(at_old_price - old_amount), 0)::DOUBLE AS volume_effect,
     coalesce(sum(amount - at_old_price), 0)::DOUBLE AS price_effect,
-    sum(if(old_amount IS NULL, amount, 0))::DOUBLE AS new_products,
-    sum(if(amount IS NULL, -old_amount, 0))::DOUBLE AS lost_products,
-    sum(amount)::DOUBLE AS revenue
-FROM compared GROUP BY month_start HAVING revenue_before > 0 AND revenue > 0
+    coalesce(sum(amount) FILTER (old_amount IS NULL), 0)::DOUBLE AS new_products,
+    coalesce(sum(-old_amount) FILTER (amount IS NULL), 0)::DOUBLE AS lost_products,
+    coalesce(sum(amount), 0)::DOUBLE AS revenue
+FROM calendar LEFT JOIN compared USING (month_start) GROUP BY month_start
 """
