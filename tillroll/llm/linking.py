@@ -16,6 +16,7 @@ from tillroll.operators import skew
 from tillroll.storage.scratch import measured, release_shuffles, spool
 
 # Pivots go on being drawn while the pairs still to be looked at outnumber the members this much.
+# Each draw that settles little doubles that bar.
 PAIRS_PER_MEMBER = 200
 # What is left of a bucket is compared in tiles of this many members a side.
 TILE_ROWS = 500
@@ -47,14 +48,14 @@ def similar_groups(
     contents = spool(sieve(contents, members, "node").dropDuplicates(["node"]).join(wanted, "node"))
     release_shuffles(items.sparkSession)
 
-    labels, work_before = None, math.inf
-    while True:
-        buckets, work = _unsettled_buckets(members)
+    labels, work_before, bar = None, math.inf, PAIRS_PER_MEMBER
+    for draw in itertools.count():
+        buckets, work = _unsettled_buckets(members, draw)
         if not work:
             return members.select("node", "component").limit(0) if labels is None else labels
         members = buckets.join_onto(members)
-        pivots_pay = PAIRS_PER_MEMBER * buckets.total < work < 0.8 * work_before
-        is_last = labels is not None and not pivots_pay
+        bar *= 2 if work > 0.8 * work_before else 1
+        is_last = draw > 0 and work <= bar * buckets.total
         pairs = (_stray_pairs if is_last else _pivot_pairs)(members, plausible)
         merged = connected_components(confirm(_with_contents(pairs, contents)))
         labels = merged if labels is None else spool(_relabel(labels, merged).union(merged))
@@ -98,13 +99,15 @@ def _members_of_shared_buckets(items: DataFrame) -> DataFrame:
     return spool(members.drop("count").withColumn("component", F.col("node")))
 
 
-def _unsettled_buckets(members: DataFrame) -> tuple[skew.Summary, float | None]:
+def _unsettled_buckets(members: DataFrame, draw: int) -> tuple[skew.Summary, float | None]:
     """The buckets that hold several components, and about how many pairs lie between those.
 
     The ``leader`` is a bucket's largest component. Its ``pivot`` is the most copied member of its
-    smallest, as the original of a group of near copies tends to have most exact copies too.
+    smallest, as the original of a group of near copies tends to have most exact copies too. Ties
+    go to the smallest node in the first ``draw``, and by lot in later ones.
     """
-    first_choice = "min(struct(-copies AS rarity, node, component, sketch)) AS choice"
+    lot = f"xxhash64(node, {draw})" if draw else "0"
+    first_choice = f"min(struct(-copies, {lot}, node, component, sketch)) AS choice"
     parts = members.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.expr(first_choice))
     buckets = parts.groupBy("bucket").agg(
         F.sum("n").alias("size"),
