@@ -58,7 +58,8 @@ def as_on_a_cluster(spark, monkeypatch):
     monkeypatch.setattr(skew, "ROWS_PER_PIECE", 7)
     monkeypatch.setattr(skew, "MAX_SPLIT_KEYS", 5)
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 3)
-    monkeypatch.setattr(pairs, "SHARD_WORK", 200)
+    monkeypatch.setattr(skew, "TILE_ROWS", 6)
+    monkeypatch.setattr(pairs, "BLOCK_CODES", 5)
     monkeypatch.setattr(items, "GIANT_BASKET_SIZE", 8)
     monkeypatch.setattr(similarity, "SPLIT_COST", 2)
     monkeypatch.setattr(similarity, "TILE_ROWS", 3)

@@ -11,7 +11,7 @@ import pytest
 from tests.support import frame, line, rows, run_sql
 from tillroll.baskets.items import build_baskets
 from tillroll.baskets.itemsets import frequent_itemsets
-from tillroll.baskets.pairs import shared_baskets
+from tillroll.baskets.pairs import BLOCK_CODES, shared_baskets, tiles
 from tillroll.baskets.similarity import similar_invoices
 from tillroll.operators.graph import connected_components, page_rank
 from tillroll.operators.lines import sales
@@ -57,6 +57,18 @@ def test_a_basket_of_the_whole_catalogue_is_not_paired_up(spark):
     assert rows(found.groupBy("baskets").count()) == [(2, 100_000)]
 
 
+def test_the_work_of_many_giant_baskets_is_spread_over_tasks(spark):
+    items = spark.range(90_000).selectExpr("string(least(id div 5000, 6)) invoice_no", "id number")
+    baskets = build_baskets(items.selectExpr("invoice_no", "string(number) AS stock_code"))
+    n_pairs = "bigint(nvl(size(xs) * array_size(ys), size(xs) * (size(xs) + 1) / 2))"
+    work, tasks = rows(tiles(items, baskets).selectExpr("spark_partition_id()", n_pairs)), Counter()
+    for task, count in work:
+        tasks[task] += count
+    assert tasks.total() == sum(size * (size + 1) // 2 for size in [5_000] * 6 + [60_000])
+    assert max(count for _, count in work) < 4 * BLOCK_CODES**2
+    assert len(tasks) == 8 and max(tasks.values()) < 1.2 * min(tasks.values())
+
+
 def test_frequent_itemsets(spark, baskets, as_on_a_cluster):
     expected, level = {}, [()]
     codes = sorted(set().union(*baskets.values()))

@@ -5,13 +5,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.aggregates import sum_or_zero
 from tillroll.functions.lines import has
 from tillroll.operators.ordering import best_first
 from tillroll.storage.scratch import checkpoint, measured
 
 GIANT_BASKET_SIZE = 2_500
-# As many as can have a bit of their own in a long integer. Any others count as ordinary baskets.
+# As many as can have a bit of their own in a long integer. Any others are counted in tiles.
 MAX_GIANTS = 63
 _SIZE_ERROR = 0.2
 
@@ -20,14 +19,14 @@ _SIZE_ERROR = 0.2
 class Baskets:
     """``lines`` has ``invoice_no`` and ``stock_code``, with repeats; ``count`` is exact.
 
-    The rest are estimates for sharing out work: the sum of the basket sizes' ``squares``, and the
-    invoice numbers and sizes of the ``giants``, greatest first.
+    For sharing out work, ``large`` has the estimated ``size`` of each giant basket, and ``giants``
+    are the invoice numbers of the greatest of them, greatest first.
     """
 
     lines: DataFrame
     count: int
-    squares: float
-    giants: list[tuple[str, int]]
+    large: DataFrame
+    giants: list[str]
 
 
 def basket_lines(sales: DataFrame) -> DataFrame:
@@ -39,13 +38,12 @@ def build_baskets(sales: DataFrame) -> Baskets:
     """Measure the baskets of these sales without gathering any of them."""
     lines = basket_lines(sales)
     size = F.approx_count_distinct("stock_code", _SIZE_ERROR)
-    large, (count, squares, largest) = measured(
+    large, (count, largest) = measured(
         lambda sizes: checkpoint(sizes.where(F.col("size") > GIANT_BASKET_SIZE)),
         lines.groupBy("invoice_no").agg(size.alias("size")),
         F.count("*"),
-        sum_or_zero(F.pow("size", 2)),
         F.max("size"),
     )
     has_giants = (largest or 0) > GIANT_BASKET_SIZE
     giants = best_first(large, "size", ["invoice_no"]).take(MAX_GIANTS) if has_giants else []
-    return Baskets(lines, count, squares, giants)
+    return Baskets(lines, count, large, [invoice_no for invoice_no, _ in giants])

@@ -1,40 +1,27 @@
-"""Exact counts of the product pairs that share many baskets, without a row for every pair.
-
-Joining baskets with themselves would shuffle every pair in every basket, nearly all of them too
-rare to matter. Instead:
-
-1. Codes in too few baskets are dropped, since no pair of theirs can qualify.
-2. The other codes are dealt out to shards of about equal work. A basket goes, as an array, to the
-   shards of its codes. Each shard counts the partners of its own codes and lets out only those that
-   reach the threshold.
-3. A code in so many baskets that it would overload a shard is split over several, whose partial
-   counts are added up afterwards.
-4. Giant baskets too few to reach the threshold among themselves are kept out of the counting. They
-   can only add to pairs found elsewhere, and are looked up for those.
-"""
+"""Exact counts of the product pairs that share many baskets.
+
+Joining baskets with themselves would send all pairs of a large basket to one task. Instead:
 
-import math
+1. Codes in too few baskets are dropped, since no pair of theirs can qualify. The rest get numbers.
+2. A large basket is cut into blocks of codes, and each two blocks form a tile of bounded work. An
+   ordinary basket is one tile. Equal tiles are counted once, with a weight.
+3. Tiles are expanded into pairs of numbers in generated code, and summed inside each task before
+   they are shuffled.
+4. Giant baskets too few to reach the threshold among themselves are not expanded at all. They can
+   only add to pairs found elsewhere, and are looked up for those.
+"""
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.baskets.items import Baskets
-from tillroll.concurrency import core_count
+from tillroll.concurrency import shuffle_tasks
 from tillroll.functions.money import ratio
-from tillroll.operators.skew import Summary, store_summary
+from tillroll.operators.skew import Summary, every_piece, lookup, pieces, store_summary
 from tillroll.storage.scratch import spool
 
-# About how many co-occurrences one shard counts; this sets its memory.
-SHARD_WORK = 4_000_000
-
-# A basket's *entries* each pack a shard above a code's number, so they sort by shard.
-_NUMBER_BITS = 40
-_NUMBER_MASK = (1 << _NUMBER_BITS) - 1
-_MAX_SHARDS = 1 << (63 - _NUMBER_BITS)
-# Spark's row ids keep 33 bits for the rows of each partition.
-_NUMBERING_TASKS = 1 << (_NUMBER_BITS - 33)
+# A block of a large basket has about this many codes.
+BLOCK_CODES = 1_000
 
 
 def shared_baskets(baskets: Baskets, min_baskets: int, with_itself: bool = False) -> DataFrame:
@@ -43,26 +30,17 @@ def shared_baskets(baskets: Baskets, min_baskets: int, with_itself: bool = False
     ``baskets`` is that number; ``baskets_a`` and ``baskets_b`` count the baskets of each code.
     ``with_itself`` also pairs each code with itself.
     """
-    giants = dict(baskets.giants[: min_baskets - 1])
-    work = (baskets.squares - sum(size**2 for size in giants.values())) / 2
-    shards = min(max(core_count(baskets.lines), math.ceil(work / SHARD_WORK)), _MAX_SHARDS)
-    # With fewer ordinary baskets than this, not even all the giants make a pair qualify.
-    floor = min_baskets - len(giants)
-
-    codes = _number_codes(baskets.lines, [*giants], min_baskets)
-    entries = (
-        codes.join_onto(baskets.lines.where(~F.col("invoice_no").isin([*giants])))
-        .groupBy("invoice_no")
-        .agg(F.sort_array(F.collect_set(_entry(shards, codes.total))).alias("entries"))
-    )
+    set_aside = baskets.giants[: min_baskets - 1]
+    codes = _number_codes(baskets.lines, set_aside, min_baskets)
+    items = codes.join_onto(baskets.lines.where(~F.col("invoice_no").isin(set_aside)))
     counts = spool(
-        _deal_to_shards(entries)
-        .repartitionById(shards, F.col("shard"))
-        .groupBy("shard")
-        .applyInArrow(lambda tails: _count_partners(tails, floor), "x long, y long, shared long")
-        .groupBy("x", "y")
-        .agg(F.sum("shared").alias("shared"))
-        .where(F.col("shared") >= floor)
+        tiles(items.select("invoice_no", "number"), baskets)
+        .selectExpr("*", "posexplode(xs) AS (at, x)")
+        .selectExpr("weight", "x", "explode(nvl(ys, slice(xs, at + 1, size(xs)))) AS y")
+        .groupBy(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y"))
+        .agg(F.sum("weight").alias("shared"))
+        # With fewer baskets than this, not even all those set aside make a pair qualify.
+        .where(F.col("shared") >= min_baskets - len(set_aside))
     )
     pairs = _name_pairs(counts, codes.rows).where(F.col("baskets") >= min_baskets)
     return pairs if with_itself else pairs.where("code_a <> code_b")
@@ -82,6 +60,30 @@ def basket_pairs(baskets: Baskets, min_baskets: int = 10) -> DataFrame:
     )
 
 
+def tiles(items: DataFrame, baskets: Baskets) -> DataFrame:
+    """The tiles of rows ``invoice_no``, ``number``, dealt out evenly, each with its ``weight``.
+
+    A tile pairs the numbers ``xs`` with those in ``ys``, or among themselves if that is null.
+    """
+    numbers = F.sort_array(F.collect_set("number")).alias("xs")
+    if not baskets.giants:
+        found = items.groupBy("invoice_no").agg(numbers, F.lit(None).cast("array<long>").alias("ys"))
+    else:
+        block = F.pmod(F.xxhash64("number"), pieces("size", BLOCK_CODES)).alias("block")
+        found = (
+            lookup(items, baskets.large, ["invoice_no"], "size", "left")
+            .groupBy("invoice_no", "size", block)
+            .agg(numbers)
+            .withColumn("other", every_piece("size", BLOCK_CODES))
+            .groupBy("invoice_no", F.least("block", "other"), F.greatest("block", "other"))
+            .agg(F.sort_array(F.collect_list("xs")).alias("sides"), F.expr("any(block = other) AS alone"))
+            .where("alone OR size(sides) = 2")
+            .selectExpr("sides[0] AS xs", "get(sides, 1) AS ys")
+        )
+    weighted = found.groupBy("xs", "ys").agg(F.count("*").alias("weight"))
+    return weighted.repartition(shuffle_tasks(items))
+
+
 def _number_codes(lines: DataFrame, giants: list[str], min_baskets: int) -> Summary:
     """The codes with enough lines, each with a ``number`` and a bit for every giant holding it."""
     bits = [F.when(F.col("invoice_no") == giant, 1 << at) for at, giant in enumerate(giants)]
@@ -89,51 +91,11 @@ def _number_codes(lines: DataFrame, giants: list[str], min_baskets: int) -> Summ
         lines.groupBy("stock_code")
         .agg(F.count("*").alias("n_lines"), F.bit_or(F.coalesce(*bits, F.lit(0))).alias("giants"))
         .where(F.col("n_lines") >= min_baskets)
-        .coalesce(_NUMBERING_TASKS)
         .withColumn("number", F.monotonically_increasing_id())
     )
     return store_summary(codes, ["stock_code"], "n_lines")
 
 
-def _entry(shards: int, all_lines: int) -> Column:
-    """Split codes get negative shards. They sort first, so only partial counts involve them."""
-    pieces = F.ceil(F.col("n_lines") * (shards / max(all_lines, 1)))
-    place = F.pmod(F.hash("number") + F.pmod(F.xxhash64("invoice_no"), pieces), shards)
-    shard = F.when(pieces > 1, -1 - place).otherwise(place)
-    return F.shiftleft(shard, _NUMBER_BITS) + F.col("number")
-
-
-def _deal_to_shards(baskets: DataFrame) -> DataFrame:
-    """A row for each shard of a basket, with the ``tail`` from that shard's first entry on."""
-    shard = F.shiftright("entry", _NUMBER_BITS)
-    shard_before = F.shiftright(F.expr("get(entries, at - 1)"), _NUMBER_BITS)
-    tail = F.expr("slice(entries, at + 1, size(entries))")
-    return (
-        baskets.select("entries", F.posexplode("entries").alias("at", "entry"))
-        .where(~shard.eqNullSafe(shard_before))
-        .select(shard.cast("int").alias("shard"), tail.alias("tail"))
-    )
-
-
-def _count_partners(rows: pa.Table, floor: int) -> pa.Table:
-    """Count, for each of a shard's own codes, itself and the codes that follow it in a basket."""
-    shard, tails = rows["shard"][0].as_py(), rows["tail"].combine_chunks()
-    entries, sizes = tails.flatten().to_numpy(), tails.value_lengths().to_numpy()
-    numbers = entries & _NUMBER_MASK
-
-    own = np.flatnonzero(entries >> _NUMBER_BITS == shard)
-    owners, owner_index = np.unique(numbers[own], return_inverse=True)
-    reach = np.repeat(np.cumsum(sizes), sizes)[own] - own
-    partners = np.repeat(own + reach - np.cumsum(reach), reach) + np.arange(reach.sum())
-    keys = np.repeat(owner_index << _NUMBER_BITS, reach) + numbers[partners]
-
-    keys, shared = np.unique(keys, return_counts=True)
-    if shard >= 0:
-        keys, shared = keys[shared >= floor], shared[shared >= floor]
-    pair = owners[keys >> _NUMBER_BITS], keys & _NUMBER_MASK
-    return pa.table({"x": np.minimum(*pair), "y": np.maximum(*pair), "shared": shared})
-
-
 def _name_pairs(counts: DataFrame, codes: DataFrame) -> DataFrame:
     """Turn numbers back into codes, and add what the giants hold."""
     alone = counts.where("x = y").selectExpr("x AS number", "shared")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tillroll.baskets.items import basket_lines
 from tillroll.functions.money import ratio
 from tillroll.operators.ordering import with_place
-from tillroll.operators.skew import Summary, lookup, store_summary
+from tillroll.operators.skew import Summary, lookup, store_summary, tiled_join
 from tillroll.storage.scratch import checkpoint, spool
 
 # A bucket is split if pairing it up takes this many comparisons per row that splitting adds.
@@ -153,7 +153,7 @@ def _count_shared(candidates: DataFrame, items: DataFrame) -> DataFrame:
         return items.select(F.col("invoice_no").alias(kind), "stock_code")
 
     return (
-        candidates.join(codes_of("kind_1"), "kind_1")
+        tiled_join(spool(candidates), codes_of("kind_1"), ["kind_1"])
         .join(codes_of("kind_2"), ["kind_2", "stock_code"])
         .groupBy(*candidates.columns)
         .agg(F.count("*").alias("shared_codes"))
