@@ -267,6 +267,33 @@ def test_categories_follow_baskets_and_not_colours(spark):
     assert (found["FEE"], found["NEW"]) == (UNCATEGORISED, found["RED KITE"])
 
 
+@pytest.mark.parametrize(("n_categories", "n_words"), [(60, 600), (10, 3_000)])
+def test_any_number_of_categories_and_words_is_recovered(spark, n_categories, n_words):
+    rng = random.Random(4)
+    words = ["".join(w) for w in itertools.product("BCDFGHJKLMNPQRS", repeat=3)][:n_words]
+    ranges = [
+        [f"{colour} {word}" for word in words[own::n_categories] for colour in ("RED", "BLUE")]
+        for own in range(n_categories)
+    ]
+    lines = [line(None, name, description=name) for names in ranges for name in names]
+    for number in range(4 * n_words):
+        basket = [*rng.sample(rng.choice(ranges), 5), rng.choice(rng.choice(ranges))]
+        lines += [line(str(number), name, description=name) for name in basket]
+
+    found = dict(rows(categorize(sales(frame(spark, lines))).select("product_code", "category")))
+    assert all(len({found[name] for name in names}) == 1 for names in ranges)
+    assert len(set(found.values()) - {UNCATEGORISED}) == n_categories
+
+
+def test_categories_of_the_test_tables(spark, data_dir):
+    found = table(models.product_categories(spark, data_dir))
+    kinds = ["WHISK|SIEVE|LOAF", "TROWEL|CLOCHE|KNEELER", "BANGLE|BROOCH|LOCKET", "JIGSAW|PUPPET"]
+    shares = [found.category[found.description.str.contains(k)].value_counts(True) for k in kinds]
+    assert all(own.iloc[0] > 0.8 for own in shares)
+    assert len({own.index[0] for own in shares}) == len(kinds)
+    assert (found.category == UNCATEGORISED).mean() < 0.01
+
+
 def test_category_revenue_covers_all_sales(spark, folder):
     found = table(models.category_revenue(spark, folder))
     lines = table_rows(folder)

@@ -1,68 +1,61 @@
 """Product categories learned from descriptions and baskets.
 
 Descriptions alone would group products by colour or material. Baskets tell which words matter:
-those of one category turn up together in baskets although they describe different products. Spark
-correlates the words over all baskets, a factor analysis of that small matrix gives each category
-its words, and every product goes to the category that its own words favour.
+those of one category turn up together in baskets although they describe different products. The
+words form a sparse graph whose communities are the categories, however many of either there are.
+Every product then goes to the category that its own words favour.
 """
 
-import numpy as np
-import pyarrow as pa
-from pyspark.ml.feature import CountVectorizerModel, Normalizer
-from pyspark.ml.stat import Summarizer
-from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.mllib.util import MLUtils
-from pyspark.sql import DataFrame
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.lines import has, product_code
 from tillroll.functions.money import rounded_sum
-from tillroll.operators.ordering import top_k
+from tillroll.operators import skew
+from tillroll.operators.communities import communities, weight_to_labels
+from tillroll.operators.ordering import top_k_per_group
 from tillroll.operators.products import product_catalog
-from tillroll.operators.skew import lookup
 from tillroll.schema import PERIOD
-from tillroll.storage.scratch import checkpoint, measured
+from tillroll.storage.scratch import measured, spool
 
-# The size of the model: the matrix has VOCABULARY squared entries whatever the size of the data.
-VOCABULARY = 2_000
-MAX_CATEGORIES = 40
 UNCATEGORISED = "uncategorised"
 
 _WORD = r"\p{L}{3,}"
 _WORDS_IN_NAME = 3
-_ROTATION_STEPS = 200
-# A covariance below this is rounding noise.
-_NO_VARIANCE = 1e-14
 
 
-def categorize(sales: DataFrame, n_categories: int | None = None) -> DataFrame:
+def categorize(sales: DataFrame, neighbours: int = 5, min_lift: float = 1.5) -> DataFrame:
     """Every product code with its usual description, ``category`` and ``confidence``.
 
     A category is named by its most telling words. ``confidence`` is its share of all the evidence
-    in the description. Without ``n_categories``, their number is read from the data. A product
-    whose words say nothing is uncategorised.
+    in the description. A product is uncategorised only if none of its words ever met another
+    product in a basket.
+
+    The products of a basket are put in a random order, and each is compared with its next
+    ``neighbours``. So every line weighs about the same, and large baskets do not drown the rest.
+    The words of a category meet at least ``min_lift`` times as often as by chance.
     """
     found = F.regexp_extract_all(F.upper(F.nvl("description", F.lit(""))), F.lit(_WORD), 0)
-    products = checkpoint(product_catalog(sales).withColumn("words", F.array_distinct(found)))
-    words = products.select("product_code", F.explode("words").alias("word"))
-    shared = words.groupBy("word").count().where(F.col("count") > 1)
-    vocabulary = top_k(shared, "count", ["word"], VOCABULARY).toArrow()["word"].to_pylist()
-
-    loadings = _factors(_word_affinity(sales, products, vocabulary), n_categories)
-    weights = sales.sparkSession.createDataFrame(_word_weights(vocabulary, loadings))
+    products = skew.store_summary(
+        product_catalog(sales).withColumn("words", F.array_distinct(found)),
+        ["product_code"],
+        "n_lines",
+    )
     evidence = F.col("evidence")
     chosen = (
-        words.join(F.broadcast(weights), "word")
+        products.rows.select("product_code", F.explode("words").alias("node"))
+        .join(_word_categories(_word_links(sales, products, neighbours), min_lift), "node")
         .groupBy("product_code", "category")
-        .agg(F.sum("weight").alias("evidence"))
-        .where(evidence > 0)
+        .agg(F.sum("evidence").alias("evidence"))
         .groupBy("product_code")
         .agg(
             F.max_by("category", F.struct(evidence, "category")).alias("category"),
             (F.max(evidence) / F.sum(evidence)).alias("confidence"),
         )
     )
-    return products.join(chosen, "product_code", "left").select(
+    return products.rows.join(chosen, "product_code", "left").select(
         "product_code",
         "description",
         F.coalesce("category", F.lit(UNCATEGORISED)).alias("category"),
@@ -86,67 +79,52 @@ def category_revenue(sales: DataFrame, categories: DataFrame) -> DataFrame:
     )
 
 
-def _word_affinity(sales: DataFrame, products: DataFrame, vocabulary: list[str]) -> np.ndarray:
-    """How much words attract each other in baskets, unless they already do within descriptions.
+def _word_links(sales: DataFrame, products: skew.Summary, neighbours: int) -> DataFrame:
+    """How often neighbouring products bring each two words together.
 
-    Repulsion is left out: with it, the last category would only be "none of the others".
+    Products that share most of their words are variants of one, and tell nothing of its category.
     """
-    known = F.array_intersect("words", F.split(F.lit(" ".join(vocabulary)), " "))
-    described = products.select("product_code", known.alias("words"), "n_lines")
-    items = sales.where(has("invoice_no")).withColumn("product_code", product_code())
-    baskets, [count] = measured(
-        checkpoint,
-        lookup(items.select("invoice_no", "product_code"), described, ["product_code"], "n_lines")
-        .select("invoice_no", F.explode("words").alias("word"))
-        .groupBy("invoice_no")
-        .agg(F.collect_set("word").alias("words")),
-        F.count("*"),
+    items = sales.select("invoice_no", product_code().alias("product_code"))
+    items = spool(items.where(has("invoice_no", "product_code")).distinct())
+    draw = F.xxhash64("invoice_no", "product_code")
+    order = Window.partitionBy("invoice_no", F.pmod(draw, skew.pieces("count"))).orderBy(draw)
+    pairs = (
+        skew.lookup(items, items.groupBy("invoice_no").count(), ["invoice_no"], "count")
+        .withColumn("next", F.collect_list("product_code").over(order.rowsBetween(1, neighbours)))
+        .selectExpr("product_code AS node", "explode(next) AS other")
+        .groupBy("node", "other")
+        .count()
+    )
+    for end in ("node", "other"):
+        described = products.rows.select(F.col("product_code").alias(end), "words", "n_lines")
+        pairs = replace(products, rows=described, keys=[end]).join_onto(pairs)
+        pairs = pairs.withColumn(end, F.col("words")).select("node", "other", "count")
+    return (
+        pairs.where("2 * size(array_intersect(node, other)) <= least(size(node), size(other))")
+        .withColumn("node", F.explode("node"))
+        .withColumn("other", F.explode("other"))
+        .selectExpr("stack(2, node, other, other, node) AS (node, other)", "count")
+        .groupBy("node", "other")
+        .agg(F.sum("count").alias("weight"))
     )
-    if count < 2:
-        return np.zeros((len(vocabulary), len(vocabulary)))
-    in_descriptions, in_baskets = (_correlation(rows, vocabulary) for rows in (products, baskets))
-    return np.where(in_descriptions > 0, 0.0, in_baskets.clip(min=0))
-
 
-def _correlation(documents: DataFrame, vocabulary: list[str]) -> np.ndarray:
-    """The correlation of words over documents that are scaled to equal length.
 
-    It is worked out from the sparse Gram matrix; ``Correlation.corr`` would centre, and so fill,
-    every vector as soon as one long document is dense.
-    """
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "present")
-    scaler = Normalizer(inputCol="present", outputCol="unit")
-    vectors = scaler.transform(counter.transform(documents)).select("unit")
-    count, mean = vectors.agg(F.count("*"), Summarizer.mean(F.col("unit"))).first()
-    gram = RowMatrix(MLUtils.convertVectorColumnsFromML(vectors)).computeGramianMatrix()
-    covariance = gram.toArray() / count - np.outer(mean.toArray(), mean.toArray())
-    spread = np.sqrt(covariance.diagonal().clip(min=_NO_VARIANCE))
-    return np.where(abs(covariance) > _NO_VARIANCE, covariance / np.outer(spread, spread), 0.0)
-
-
-def _factors(affinity: np.ndarray, count: int | None) -> np.ndarray:
-    """The leading factors as columns, turned by varimax so that each rests on few words."""
-    if not affinity.any():
-        return np.zeros((len(affinity), 0))
-    strengths, directions = (part[..., ::-1] for part in np.linalg.eigh(affinity))
-    if count is None:
-        # Categories stand out from the noise: cut where the strength falls most steeply.
-        leading = np.maximum(strengths[: MAX_CATEGORIES + 1], strengths[0] / 10)
-        count = int(np.argmax(leading[:-1] / leading[1:])) + 1
-    loadings = turned = directions[:, :count]
-    for _ in range(_ROTATION_STEPS):
-        left, _, right = np.linalg.svd(loadings.T @ (turned**3 - turned * (turned**2).mean(axis=0)))
-        turned = loadings @ left @ right
-    return turned * np.sign((turned**3).sum(axis=0))
-
-
-def _word_weights(vocabulary: list[str], loadings: np.ndarray) -> pa.Table:
-    rows = []
-    for weights in loadings.T:
-        name = " / ".join(vocabulary[index] for index in np.argsort(-weights)[:_WORDS_IN_NAME])
-        rows += [
-            {"word": word, "category": name, "weight": weight}
-            for word, weight in zip(vocabulary, weights)
-        ]
-    schema = pa.schema({"word": pa.string(), "category": pa.string(), "weight": pa.float64()})
-    return pa.Table.from_pylist(rows, schema)
+def _word_categories(links: DataFrame, min_lift: float) -> DataFrame:
+    """Each word's ``category``, and as ``evidence`` how far beyond chance it keeps to that."""
+    links, [total] = measured(spool, links, F.sum("weight"))
+    labels = communities(links, min_lift)
+    chance = F.col("volume") / (total or 1)
+    excess = F.zeroifnull("weight") - F.col("degree") * chance
+    words = spool(
+        labels.join(weight_to_labels(links, labels), ["node", "label"], "left")
+        .join(labels.groupBy("label").agg(F.sum("degree").alias("volume")), "label")
+        .withColumn("evidence", F.greatest(F.ceil(1e6 * excess / F.col("degree")), F.lit(1)))
+        .withColumn("telling", F.col("evidence") * excess)
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("place", "node")))["node"]
+    names = (
+        top_k_per_group(words, "label", "telling", ["node"], _WORDS_IN_NAME)
+        .groupBy("label")
+        .agg(F.array_join(in_order, " / ").alias("category"))
+    )
+    return spool(words.join(names, "label").select("node", "category", "evidence"))
