@@ -11,18 +11,24 @@ from tillroll.models.linear import fit_linear
 from tillroll.storage.scratch import checkpoint
 
 LOOKBACK_WEEKS = (1, 4, 13, 52)
-# A week is a freak, and is learned from only up to that point, if it exceeds both this quantile
-# of all selling weeks and this many times its own product's recent mean.
-_FREAK_QUANTILE = 0.99
-_FREAK_FACTOR = 5
 
 
-def forecast_demand(sales: DataFrame, cutoff: date, weeks: int = 4) -> DataFrame:
+def forecast_demand(
+    sales: DataFrame,
+    cutoff: date,
+    weeks: int = 4,
+    freak_quantile: float = 0.99,
+    freak_factor: float = 5,
+) -> DataFrame:
     """Forecast and actual units of each code sold before the cutoff, in each week from it.
 
     Most codes sell too rarely for a model of their own, so one regression is shared by all. It
     learns from earlier dates, two recent and one a year ago, how recent sales carry on. It works on
     square roots, which tame bulk orders but understate totals; a learned factor restores them.
+
+    A week is a freak, and is learned from only up to that point, if it exceeds both the
+    ``freak_quantile`` of all selling weeks and ``freak_factor`` times its own product's recent
+    mean. With a quantile of 1, every week is learned from as it is.
     """
     origins = sorted({0, weeks, 2 * weeks, max(weeks, 52)})
     age, units = F.col("age"), F.col("units")
@@ -44,8 +50,8 @@ def forecast_demand(sales: DataFrame, cutoff: date, weeks: int = 4) -> DataFrame
 
     actual = F.col("actual_units")
     past = examples.where(F.col("weeks_back") > 0)
-    high = past.where(actual > 0).select(F.percentile_approx(actual, _FREAK_QUANTILE)).first()[0]
-    tamed = F.least(actual, F.greatest(F.lit(high), _FREAK_FACTOR * F.col("level_13") ** 2))
+    high = past.where(actual > 0).select(F.percentile_approx(actual, freak_quantile)).first()[0]
+    tamed = F.least(actual, F.greatest(F.lit(high), freak_factor * F.col("level_13") ** 2))
     typical = F.greatest(fit_linear(past, list(features), F.sqrt(tamed)).score(), F.lit(0.0)) ** 2
     scale = past.agg(F.try_divide(F.sum(tamed), F.sum(typical))).first()[0]
     # With too short a history to learn from, the mean of the last four weeks carries on.

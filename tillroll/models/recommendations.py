@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tillroll.baskets.items import build_baskets
 from tillroll.baskets.pairs import shared_baskets
-from tillroll.concurrency import run_together
+from tillroll.concurrency import run_together, shuffle_tasks
 from tillroll.functions.lines import has
 from tillroll.operators import skew
 from tillroll.operators.ordering import top_k_per_group, with_running_total
-from tillroll.storage.scratch import spool
+from tillroll.storage.scratch import measured, spool
 
 # A rule needs this many shared baskets, and must raise the chance of its target by this much.
 MIN_BASKETS = 5
@@ -22,20 +22,26 @@ _CAUTION = 10
 _GAIN_UNIT = 1e-6
 
 
-def recommend(sales: DataFrame, k: int = 10) -> DataFrame:
+def recommend(
+    sales: DataFrame, k: int = 10, min_baskets: int = MIN_BASKETS, min_gain: float = MIN_GAIN
+) -> DataFrame:
     """The ``k`` best codes for each customer among those that only others have bought.
 
     A code's ``score`` is the share of customers who bought it, plus the gain of every rule that
     leads to it from one of the customer's own codes. The best codes are therefore either reached
     by a rule or among the most popular, and customers are never crossed with the whole catalogue.
     While they are scored, codes go by their ``position`` in the list of the most popular.
+    ``min_baskets`` and ``min_gain`` decide which :func:`association_rules` are trusted.
     """
     history = sales.where(has("customer_id", "stock_code"))
     owned = spool(history.select("customer_id", "stock_code").distinct())
     customers = skew.store_summary(owned.groupBy("customer_id").count(), ["customer_id"], "count")
     popular, rules = run_together(
         sales.sparkSession,
-        [lambda: _by_popularity(owned, customers.count), lambda: association_rules(history)],
+        [
+            lambda: _by_popularity(owned, customers.count),
+            lambda: association_rules(history, min_baskets, min_gain),
+        ],
     )
 
     starts = (
@@ -43,12 +49,17 @@ def recommend(sales: DataFrame, k: int = 10) -> DataFrame:
         .selectExpr("customer_id", "position", "true AS is_owned")
         .unionByName(_leading_positions(customers.rows, k))
     )
-    # Unless a customer is too large for one task, this spares shuffling all the evidence.
-    if customers.largest <= skew.ROWS_PER_PIECE:
-        starts = starts.repartition("customer_id")
+    leads, [most_leads] = measured(
+        lambda rows: skew.store_summary(rows, ["position"], "buyers"),
+        _leads(rules, popular.rows),
+        F.max(F.size("leads")),
+    )
+    # A customer's evidence is summed in one task, which spares shuffling it, only if it fits one.
+    fits = customers.largest * (1 + (most_leads or 0)) <= skew.ROWS_PER_PIECE
+    starts = starts.repartition("customer_id" if fits else shuffle_tasks(starts))
     itself = "struct(position, share, 0L AS gain, is_owned)"
     scores = (
-        skew.lookup(starts, _leads(rules, popular.rows), ["position"], "buyers")
+        leads.join_onto(starts)
         .selectExpr("customer_id", f"inline(array_append(if(is_owned, leads, array()), {itself}))")
         .groupBy("customer_id", "position")
         .agg(
@@ -62,17 +73,23 @@ def recommend(sales: DataFrame, k: int = 10) -> DataFrame:
     return named.select("customer_id", "place", "stock_code", "score")
 
 
-def association_rules(sales: DataFrame) -> DataFrame:
-    """By how much (``gain``) a ``source`` code in a basket makes ``stock_code`` more likely."""
+def association_rules(
+    sales: DataFrame, min_baskets: int = MIN_BASKETS, min_gain: float = MIN_GAIN
+) -> DataFrame:
+    """By how much (``gain``) a ``source`` code in a basket makes ``stock_code`` more likely.
+
+    Rules from fewer than ``min_baskets`` shared baskets, or with less than ``min_gain``, are taken
+    for noise and left out. Pass 1 and 0 to keep every rule that helps at all.
+    """
     baskets = build_baskets(sales)
-    both_ways = shared_baskets(baskets, MIN_BASKETS).selectExpr(
+    both_ways = shared_baskets(baskets, min_baskets).selectExpr(
         "baskets",
         "stack(2, code_a, baskets_a, code_b, baskets_b, code_b, baskets_b, code_a, baskets_a) "
         "AS (source, with_source, stock_code, with_target)",
     )
     confidence = F.col("baskets") / (F.col("with_source") + _CAUTION)
     gain = confidence - F.col("with_target") / max(baskets.count, 1)
-    return both_ways.where(gain >= MIN_GAIN).select("source", "stock_code", gain.alias("gain"))
+    return both_ways.where(gain >= min_gain).select("source", "stock_code", gain.alias("gain"))
 
 
 def _by_popularity(owned: DataFrame, n_customers: int) -> skew.Summary:
