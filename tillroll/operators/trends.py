@@ -23,21 +23,33 @@ GRAINS = {
 def revenue_cube(sales: DataFrame) -> DataFrame:
     """Revenue and exact numbers of invoices and customers at each of the ``GRAINS``.
 
-    Lines are summed per invoice first, so that only invoices are repeated for every grain.
+    Lines are summed per invoice first. Revenue, invoices and customers are then rolled up apart,
+    each from its own distinct rows, so no row is repeated more than once for every grain.
     """
     invoices = sales.groupBy(*_DIMENSIONS, "invoice_no", "customer_id").agg(
         F.sum("revenue").alias("revenue")
     )
+    used = F.array(*[F.grouping(name) == 0 for name in _DIMENSIONS]).alias("used")
+
+    def rolled_up(key: str, *measures: Column) -> DataFrame:
+        rows = invoices.groupBy(*_DIMENSIONS, key).agg(F.sum("revenue").alias("revenue"))
+        # Both sides total the revenue, which lets them share one shuffle of the lines.
+        total = rounded_sum("revenue").alias("total_revenue")
+        return rows.groupingSets(list(GRAINS.values()), *_DIMENSIONS).agg(used, total, *measures)
+
     unnumbered = F.max(F.col("invoice_no").isNull().cast("int"))
-    cube = invoices.groupingSets(list(GRAINS.values()), *_DIMENSIONS).agg(
-        F.array(*[F.grouping(name) == 0 for name in _DIMENSIONS]).alias("used"),
-        rounded_sum("revenue").alias("total_revenue"),
-        (F.count_distinct("invoice_no") + unnumbered).alias("invoices"),
-        F.count_distinct("customer_id").alias("customers"),
+    by_invoice = rolled_up(
+        "invoice_no", (F.count_distinct("invoice_no") + unnumbered).alias("invoices")
+    )
+    by_customer = rolled_up("customer_id", F.count_distinct("customer_id").alias("customers"))
+    cube = (
+        by_invoice.unionByName(by_customer, allowMissingColumns=True)
+        .groupBy(*_DIMENSIONS, "used")
+        .agg(*[F.max(name).alias(name) for name in ("total_revenue", "invoices", "customers")])
     )
     names = [
-        F.when(F.col("used") == F.lit([name in used for name in _DIMENSIONS]), grain)
-        for grain, used in GRAINS.items()
+        F.when(F.col("used") == F.lit([name in kept for name in _DIMENSIONS]), grain)
+        for grain, kept in GRAINS.items()
     ]
     return cube.select(
         F.coalesce(*names).alias("grain"), *_DIMENSIONS, "total_revenue", "invoices", "customers"
