@@ -6,7 +6,7 @@ from tillroll.llm import linking, sieve
 
 @pytest.fixture
 def small_tiles(monkeypatch, as_on_a_cluster):
-    """Make small groups take the paths of large ones, behind a sieve that lets strangers through."""
+    """Make small groups take the paths of large ones, behind a sieve that is full."""
     monkeypatch.setattr(linking, "TILE_ROWS", 4)
     monkeypatch.setattr(linking, "PAIRS_PER_PIECE", 5)
     monkeypatch.setattr(sieve, "SIEVE_WORDS", 3)

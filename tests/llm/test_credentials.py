@@ -51,7 +51,9 @@ def test_held_out_accuracy(spark, scanner):
 
 def test_secrets_are_found_and_look_alikes_are_dismissed(spark, scanner):
     texts = [form.format(value) for form, value in SECRETS] + LOOK_ALIKES
-    found = rows(scan(documents(spark, texts), scanner).select("doc_id", "start", "end", "is_secret"))
+    found = rows(
+        scan(documents(spark, texts), scanner).select("doc_id", "start", "end", "is_secret")
+    )
     assert {row[0] for row in found} == set(range(len(texts)))
     secrets = [texts[n][start:end] for n, start, end, is_secret in sorted(found) if is_secret]
     assert secrets == [value for _, value in SECRETS]
@@ -68,15 +70,19 @@ def test_redaction_of_odd_long_and_repeated_rows(spark, scanner):
     assert rows(scan(documents(spark, []), scanner)) == []
 
 
-@pytest.mark.parametrize("unit", ["key=", "://a:", "A1", "-----BEGIN PRIVATE KEY----- ", "= ", "aé"])
+@pytest.mark.parametrize(
+    "unit", ["key=", "://a:", "A1", "-----BEGIN PRIVATE KEY----- ", "= ", "aé"]
+)
 def test_hostile_texts_take_linear_time(unit):
     assert len(candidates(unit * 50_000)) <= 50_000
 
 
 def test_paths_and_neighbours_are_learned_from_labels(spark):
-    cases = [("vault", "", True), ("cache", "", False), (None, "zork ", True), (None, "blip ", False)]
+    cases = [
+        ("vault", "", True), ("cache", "", False), (None, "zork ", True), (None, "blip ", False)
+    ]
     labelled = [
-        {"path": path, "before": before, "value": drawn(30, seed=n), "after": "", "is_secret": label}
+        Finding(path, before, drawn(30, seed=n), "")._asdict() | {"is_secret": label}
         for n, (path, before, label) in enumerate(cases * 50)
     ]
     table = spark.createDataFrame(pa.Table.from_pylist(labelled))
@@ -89,4 +95,6 @@ def test_paths_and_neighbours_are_learned_from_labels(spark):
 def test_the_tokens_in_the_test_table_are_found(spark, data_dir):
     texts = {row["doc_id"]: row["text"] for row in table_rows(data_dir, "documents")}
     found = bag(queries.secret_findings(spark, data_dir).where("is_secret").select("doc_id"))
-    assert found == {(n,): text.count("token = ") for n, text in texts.items() if "token = " in text}
+    assert found == {
+        (n,): text.count("token = ") for n, text in texts.items() if "token = " in text
+    }

@@ -50,7 +50,9 @@ def test_no_documents(spark):
 
 def test_no_line_of_the_test_table_is_left_twice(spark, small_dir):
     before = {row["doc_id"]: row["text"] for row in table_rows(small_dir, "documents")}
-    after = {doc_id: text for doc_id, text, _ in rows(queries.without_duplicate_lines(spark, small_dir))}
+    after = {
+        doc_id: text for doc_id, text, _ in rows(queries.without_duplicate_lines(spark, small_dir))
+    }
     left = [line for text in after.values() for line in text.splitlines()]
     distinct = {line for text in before.values() for line in text.splitlines()}
     assert after.keys() == before.keys() and distinct >= set(left)

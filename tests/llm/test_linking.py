@@ -20,7 +20,9 @@ def groups(spark, points, buckets, compared=None):
         return pairs.where("abs(content_a - content_b) <= 2")
 
     contents = items.selectExpr("node", "sketch AS content")
-    return sorted(rows(linking.similar_groups(items, contents, lambda a, b: F.abs(a - b) < 5, confirm)))
+    return sorted(
+        rows(linking.similar_groups(items, contents, lambda a, b: F.abs(a - b) < 5, confirm))
+    )
 
 
 def test_groups_are_those_of_all_pairs_in_each_bucket(spark, small_tiles, only_built_in_functions):
@@ -46,5 +48,7 @@ def test_large_groups_in_one_bucket_cost_linear_work(spark):
 def test_components_of_a_chain_and_a_star(spark):
     nodes = random.Random(2).sample(range(-500, 500), 100)
     links = [*itertools.pairwise(nodes[:60]), *((max(nodes[60:]), node) for node in nodes[60:])]
-    found = linking.connected_components(spark.createDataFrame(pa.table([*zip(*links)], ["a", "b"])))
+    found = linking.connected_components(
+        spark.createDataFrame(pa.table([*zip(*links)], ["a", "b"]))
+    )
     assert dict(rows(found)) == {a: b for a, b in components(nodes, links).items() if a != b}

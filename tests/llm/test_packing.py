@@ -21,7 +21,9 @@ def ids_of():
 def fills(packed, capacity):
     """The ids in each sequence, once its pieces are seen to lie end to end."""
     filled = Counter()
-    for sequence_id, offset, length in sorted(rows(packed.select("sequence_id", "offset", "length"))):
+    for sequence_id, offset, length in sorted(
+        rows(packed.select("sequence_id", "offset", "length"))
+    ):
         assert offset == filled[sequence_id]
         filled[sequence_id] += length
     assert list(filled) == list(range(len(filled))) and max(filled.values()) <= capacity
@@ -31,7 +33,8 @@ def fills(packed, capacity):
 @pytest.mark.parametrize("seed", range(6))
 def test_the_linear_program_reaches_the_optimum_over_all_patterns(seed):
     rng = np.random.default_rng(seed)
-    sizes, demands = np.sort(rng.choice(np.arange(5, 20), 3, replace=False)), rng.integers(1, 900, 3)
+    sizes = np.sort(rng.choice(np.arange(5, 20), 3, replace=False))
+    demands = rng.integers(1, 900, 3)
     every = [p for p in itertools.product(range(5), repeat=3) if 0 < sizes @ p <= 24]
     bases = (np.array(b).T for b in itertools.combinations(every, 3))
     copies = (np.linalg.solve(basis, demands) for basis in bases if abs(np.linalg.det(basis)) > 0.5)
@@ -68,7 +71,9 @@ def test_sequences_give_the_documents_back(spark, ids_of, as_on_a_cluster, by_wo
 
 
 def test_repeated_rows_and_partitioning_change_nothing(spark):
-    pieces = spark.range(300).selectExpr("id % 150 AS doc_id", "0L AS start", "id % 3 + 3 AS length")
+    pieces = spark.range(300).selectExpr(
+        "id % 150 AS doc_id", "0L AS start", "id % 3 + 3 AS length"
+    )
     packed = packing.pack(pieces, 12)
     assert fills(packed, 12) == [12] * 100
     assert bag(packed) == bag(packing.pack(pieces.repartition(5), 12))

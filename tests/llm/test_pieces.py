@@ -62,5 +62,7 @@ def test_digests_of_the_test_table(spark, small_dir, library):
         texts = ",".join(map(str, ids)), library.decode(ids)
         return len(ids), *(hashlib.sha256(own.encode()).hexdigest() for own in texts)
 
-    expected = [(row["doc_id"], *digests(row["text"])) for row in table_rows(small_dir, "documents")]
+    expected = [
+        (row["doc_id"], *digests(row["text"])) for row in table_rows(small_dir, "documents")
+    ]
     assert sorted(rows(queries.piece_digests(spark, small_dir))) == sorted(expected)

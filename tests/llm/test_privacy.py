@@ -46,7 +46,9 @@ def test_matches_are_those_of_the_plain_patterns(spark, only_built_in_functions)
     runs = ["7" * 200_000 + ".1 a@b.cc", "a" * 200_000 + " a@b" + ".c" * 50_000]
     spans = find_spans(documents(spark, texts + runs))
     expected = [(n, *span) for n, text in enumerate(texts) for span in base_spans(text)]
-    expected += [(n, "email", run.index(" ") + 1, len(run)) for n, run in enumerate(runs, len(texts))]
+    expected += [
+        (n, "email", run.index(" ") + 1, len(run)) for n, run in enumerate(runs, len(texts))
+    ]
     assert sorted(rows(spans.where("kind <> 'term'").drop("replacement"))) == sorted(expected)
     assert not runs_python(spans)
 
@@ -71,8 +73,9 @@ def test_revealing_terms_are_generalised_or_removed(spark, as_on_a_cluster):
 
 def test_disclosure_matches_pointwise_mutual_information(spark):
     rng = random.Random(2)
+    addresses = ["1.1.1.1", "2.2.2.2", *[""] * 6]
     made = [
-        (rng.choice(["1.1.1.1", "2.2.2.2", *[""] * 6]), {f"w{rng.randrange(150)}" for _ in range(3)})
+        (rng.choice(addresses), {f"w{rng.randrange(150)}" for _ in range(3)})
         for _ in range(300)
     ]
     entities = Counter(entity for entity, _ in made)
@@ -81,12 +84,14 @@ def test_disclosure_matches_pointwise_mutual_information(spark):
     revealing = {
         (entity, term)
         for (entity, term), n in together.items()
-        if math.log(300 * n / entities[entity] / alone[term]) >= 0.55 * math.log(300 / entities[entity])
+        if math.log(300 * n / entities[entity] / alone[term], 300 / entities[entity]) >= 0.55
     }
     texts = [f"{entity} {' '.join(terms)}" for entity, terms in made]
     spans = rows(find_spans(documents(spark, texts), max_disclosure=0.55, min_contexts=99))
     found = {(n, texts[n][start:end]) for n, kind, start, end, _ in spans if kind == "term"}
-    expected = {(n, t) for n, (entity, terms) in enumerate(made) for t in terms if (entity, t) in revealing}
+    expected = {
+        (n, t) for n, (entity, terms) in enumerate(made) for t in terms if (entity, t) in revealing
+    }
     assert found == expected != set()
 
 

@@ -15,7 +15,7 @@ def brute_force(vectors, query_ids, k=5):
     found = []
     for query in sorted(query_ids):
         scores = (
-            (-sum(x * y for x, y in zip(vectors[query], vector)), other)
+            (-min(sum(x * y for x, y in zip(vectors[query], vector)), 2**63 - 1), other)
             for other, vector in vectors.items()
             if other != query
         )
@@ -26,11 +26,15 @@ def brute_force(vectors, query_ids, k=5):
 @pytest.mark.parametrize("bits", [1, 6])
 def test_many_files_and_blocks_with_ties_and_copies(spark, as_on_a_cluster, bits):
     rng = np.random.default_rng(1)
-    vectors = {n - 20: [3, -2, 3, 1] if n % 3 else rng.integers(-3, 4, 4).tolist() for n in range(200)}
+    vectors = {
+        n - 20: [3, -2, 3, 1] if n % 3 else rng.integers(-3, 4, 4).tolist() for n in range(200)
+    }
     vectors |= {210: [], 217: [2], 300: [0] * 5 + [9], 301: [2**30, 2**30 + 1], 302: [2**30] * 2}
-    unusable = {308: None, 315: [1, None], 322: [2**40]}
+    vectors |= {322: [2**40], 323: [2**41, 1], 324: [-(2**41)], 325: [2**42]}
+    unusable = {308: None, 315: [1, None]}
     every = vectors | unusable
-    table = with_clashing_columns(spark.createDataFrame(pa.table({"vec_id": [*every], "vector": [*every.values()]})))
+    columns = {"vec_id": [*every], "vector": [*every.values()]}
+    table = with_clashing_columns(spark.createDataFrame(pa.table(columns)))
     files = approximation_files(table, bits, file_rows=17)
     found = top_k(files, table.where("vec_id % 7 = 0"), block_rows=8)
     assert sorted(rows(found)) == brute_force(vectors, [n for n in vectors if n % 7 == 0])
@@ -52,7 +56,9 @@ def test_the_query_matches_brute_force(spark, data_dir, tmp_path, table):
     odd = {0: [0.5, -0.001], 1: [1, 1], 2: [math.nan, 1], 3: [None, 1], 50: None, 100: [math.inf]}
     if table != "test table":
         made = odd if table == "odd rows" else {}
-        columns = [pa.array(made.keys(), pa.int64()), pa.array(made.values(), pa.list_(pa.float32()))]
+        columns = [
+            pa.array(made.keys(), pa.int64()), pa.array(made.values(), pa.list_(pa.float32()))
+        ]
         pq.write_table(pa.table(columns, ["vec_id", "embedding"]), tmp_path / "embeddings.parquet")
         data_dir = str(tmp_path)
     vectors = {

@@ -14,8 +14,12 @@ NOTICE = "Everything on this site is given without any warranty."
 
 def pages(spark, made):
     urls, sources = zip(*made) if made else ([], [])
-    columns = [pa.array(range(len(made)), pa.int64()), *(pa.array(c, "string") for c in (urls, sources))]
-    return with_clashing_columns(spark.createDataFrame(pa.table(columns, ["page_id", "url", "html"])))
+    columns = [
+        pa.array(range(len(made)), pa.int64()), *(pa.array(c, "string") for c in (urls, sources))
+    ]
+    return with_clashing_columns(
+        spark.createDataFrame(pa.table(columns, ["page_id", "url", "html"]))
+    )
 
 
 def extract(spark, made):
@@ -73,6 +77,7 @@ def test_single_odd_and_long_pages(spark):
         "<form>Sign</form><div id=comments><p>A comment far longer than the whole article": (
             "T\nSome linked text here\na\nb"
         ),
+        '<form><div class="text-sidebar-wrap"><article><h1>T</h1>Text': "T\nText",
         "<div>" * 50_000 + "deep": "deep",
         "<p>again" * 30_000: "\n".join(["again"] * 30_000),
         "kept" + '<a b="' * 20_000: "kept",

@@ -9,7 +9,7 @@ scanner is small, so documents are scanned and redacted where they lie, without
 import math
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
@@ -147,7 +147,9 @@ class Scanner:
         if not (spans := candidates(text)):
             return []
         findings = [
-            Finding(path, text[max(a - CONTEXT_CHARS, 0) : a], text[a:b], text[b : b + CONTEXT_CHARS])
+            Finding(
+                path, text[max(a - CONTEXT_CHARS, 0) : a], text[a:b], text[b : b + CONTEXT_CHARS]
+            )
             for a, b, _ in spans
         ]
         scored = zip(spans, findings, self.scores(findings))

@@ -25,7 +25,9 @@ class Pattern(NamedTuple):
     copies: int
 
 
-def size_classes(lengths: np.ndarray, counts: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+def size_classes(lengths: np.ndarray, counts: np.ndarray, most: int) -> tuple[
+    np.ndarray, np.ndarray
+]:
     """At most ``most`` of the ascending lengths, and how many pieces each has to stand for.
 
     A length that is left out is planned as the next greater one. Those go that waste least.
@@ -116,7 +118,8 @@ class _Master:
         direction = self.inverse[:, used] @ pattern[used]
         shrinking = np.flatnonzero(direction > _TOLERANCE)
         leaving = shrinking[np.argmin(self.copies[shrinking] / direction[shrinking])]
-        row, step = self.inverse[leaving] / direction[leaving], self.copies[leaving] / direction[leaving]
+        row = self.inverse[leaving] / direction[leaving]
+        step = self.copies[leaving] / direction[leaving]
         touched = np.flatnonzero(np.abs(direction) > 1e-12)
         self.inverse[touched] -= np.outer(direction[touched], row)
         self.copies = np.maximum(self.copies - step * direction, 0)

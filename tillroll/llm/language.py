@@ -140,7 +140,9 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     texts = id_and_text(documents).withColumn("has_letter", F.col("text").rlike(r"\p{L}"))
     if not model.trees:
         unknown = F.lit(UNDETERMINED), F.lit(0.0), F.lit(None).cast("double")
-        return texts.select("doc_id", *unknown).toDF("doc_id", "lang_pred", "score", "bits_per_byte")
+        return texts.select("doc_id", *unknown).toDF(
+            "doc_id", "lang_pred", "score", "bits_per_byte"
+        )
     return texts.mapInArrow(partial(_predict, model), _PREDICTION)
 
 

@@ -169,7 +169,9 @@ def _later_occurrences(occurrences: DataFrame, lines: DataFrame, labels: DataFra
         ["node"],
         "copies",
     )
-    grouped = spool(groups.join_onto(sieve(occurrences, groups.rows, "node")).drop("node", "copies"))
+    grouped = spool(
+        groups.join_onto(sieve(occurrences, groups.rows, "node")).drop("node", "copies")
+    )
     firsts = grouped.groupBy("component").agg(
         F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("size")
     )

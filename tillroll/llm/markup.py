@@ -21,7 +21,10 @@ _FURNITURE_TAGS = frozenset("nav header footer aside form menu dialog".split())
 _BLOCK_TAGS = PROSE_TAGS.union(
     _FURNITURE_TAGS, "div section article main address center details summary fieldset".split()
 )
-_EMPTY_TAGS = frozenset("area base col embed img input link meta source track wbr".split())
+# Tags that hold nothing, or the whole page.
+_NEVER_MUTING = frozenset(
+    "area base col embed img input link meta source track wbr html body".split()
+)
 # The open elements that a start tag ends, besides a paragraph.
 _ENDED_BY = {
     "li": ("li",),
@@ -37,6 +40,7 @@ _FURNITURE_NAMES = frozenset(
     nav navbar navigation menu breadcrumb breadcrumbs pagination header masthead banner footer
     contentinfo sidebar complementary related share social newsletter subscribe cookie cookies
     consent notice popup modal ad ads advert advertisement sponsor sponsored promo comment comments
+    reply replies discussion topbar toolbar gdpr disclaimer copyright advertising
     """.split()
 )
 
@@ -138,7 +142,7 @@ class Page:
                 self._muted_by.pop()
         elif self._muted_by:
             self._muted_by += [tag] * (tag == self._muted_by[-1])
-        elif tag not in _EMPTY_TAGS and tag not in ("html", "body") and _describe(tag, attributes)[1]:
+        elif tag not in _NEVER_MUTING and _describe(tag, attributes)[1]:
             self._muted_by = [tag]
 
     def _start(self, tag: str, attributes: str, position: int) -> None:
@@ -153,10 +157,15 @@ class Page:
                 self.roles.append(role)
             role.count += 1
             self._open.append(role)
-        # What holds the main content is a wrapper, whatever it is called.
         if tag in ("main", "h1"):
-            for role in self._open:
-                role.is_furniture &= tag == "h1" and role.tag != "form"
+            self._clear_wrappers()
+
+    def _clear_wrappers(self) -> None:
+        """What holds the main content or a headlined article is no furniture, whatever its name."""
+        is_around = False
+        for role in reversed(self._open):
+            is_around |= role.tag in ("main", "article")
+            role.is_furniture &= not is_around and role.tag != "form"
 
     def _close(self, tag: str) -> None:
         self._in_link = False
@@ -171,7 +180,9 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool]:
     if not attributes:
         return "", tag in _FURNITURE_TAGS
     values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
-    names = _SERIAL.sub("", " ".join(values[key] for key in ("class", "id", "role") if key in values))
+    names = _SERIAL.sub(
+        "", " ".join(values[key] for key in ("class", "id", "role") if key in values)
+    )
     if "hidden" in values or _NOT_SHOWN.search(values.get("style", "")):
         return f"{names} [hidden]", True
     is_named = not _FURNITURE_NAMES.isdisjoint(_NAME_WORD.findall(names))

@@ -154,7 +154,8 @@ class _Encoder:
     """A task's tokenizer, with the ids of the words that it has met."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self.tokenizer, self.by_words = Tokenizer.from_str(vocabulary.definition), vocabulary.by_words
+        self.tokenizer = Tokenizer.from_str(vocabulary.definition)
+        self.by_words = vocabulary.by_words
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -202,6 +203,8 @@ def _cut(
                 "start": starts,
                 "length": lengths,
                 "doc_tokens": doc_tokens[rows],
-                "ids": pa.Array.from_buffers(pa.binary(), len(rows), [None, offsets, pa.py_buffer(ids)]),
+                "ids": pa.Array.from_buffers(
+                    pa.binary(), len(rows), [None, offsets, pa.py_buffer(ids)]
+                ),
             }
         )

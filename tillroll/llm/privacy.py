@@ -117,11 +117,15 @@ def find_spans(
     targets = spool(targets.groupBy("doc_id", "term").agg(F.bool_or("must_go").alias("must_go")))
 
     label = F.concat(F.lit("["), F.upper("kind"), F.lit("]")).alias("replacement")
-    spans = mentions.select("doc_id", "kind", "start", "end", label).union(_term_spans(texts, targets))
+    spans = mentions.select("doc_id", "kind", "start", "end", label).union(
+        _term_spans(texts, targets)
+    )
     is_term = F.col("kind") == TERM_KIND
     covered_to = F.max(F.when(~is_term, F.col("end")).otherwise(0))
     return (
-        spans.withColumn("covered_to", covered_to.over(Window.partitionBy("doc_id").orderBy("start")))
+        spans.withColumn(
+            "covered_to", covered_to.over(Window.partitionBy("doc_id").orderBy("start"))
+        )
         .where(~is_term | (F.col("end") > F.col("covered_to")))
         .drop("covered_to")
         .distinct()
@@ -145,12 +149,16 @@ def sanitise(documents: DataFrame, spans: DataFrame) -> DataFrame:
     def replace(text: Column, edit: Column) -> Column:
         def spliced(characters: Column) -> Column:
             def between(start: Column, end: Column) -> Column:
-                return F.concat_ws("", F.slice(characters, start + 1, F.greatest(end - start, F.lit(0))))
+                return F.concat_ws(
+                    "", F.slice(characters, start + 1, F.greatest(end - start, F.lit(0)))
+                )
 
             parts = F.transform(
                 edit, lambda own: F.concat(between(own["resume"], own["start"]), own["replacement"])
             )
-            return F.concat_ws("", parts, between(F.element_at(edit, -1)["end"], F.size(characters)))
+            return F.concat_ws(
+                "", parts, between(F.element_at(edit, -1)["end"], F.size(characters))
+            )
 
         return let(F.split(F.make_valid_utf8(text), ""), spliced)
 
@@ -164,18 +172,24 @@ def disclosures(texts: DataFrame, mentions: DataFrame, nearby: DataFrame) -> Dat
     """
     general = F.substring("term", 1, GENERAL_LETTERS).alias("general")
     vocabulary = skew.store_summary(
-        _term_uses(texts).groupBy("term").agg(F.count("*").alias("with_term")), ["term"], "with_term"
+        _term_uses(texts).groupBy("term").agg(F.count("*").alias("with_term")), [
+            "term"
+        ], "with_term"
     )
     pairs = spool(
         vocabulary.join_onto(
             nearby.groupBy("entity", "term").agg(
-                F.count_distinct("doc_id").alias("together"), F.count_distinct("place").alias("places")
+                F.count_distinct("doc_id").alias("together"), F.count_distinct("place").alias(
+                    "places"
+                )
             )
         ).select("*", general)
     )
     forms = vocabulary.rows.groupBy(general).agg(F.sum("with_term").alias("with_general"))
     entities = mentions.groupBy("entity").agg(F.count_distinct("doc_id").alias("with_entity"))
-    general_pairs = pairs.groupBy("entity", "general").agg(F.sum("together").alias("general_together"))
+    general_pairs = pairs.groupBy("entity", "general").agg(
+        F.sum("together").alias("general_together")
+    )
     pairs = skew.lookup(pairs, forms, ["general"], "with_general")
     pairs = skew.lookup(pairs, entities, ["entity"], "with_entity")
     pairs = skew.lookup(pairs, general_pairs, ["entity", "general"], "general_together")
@@ -203,10 +217,11 @@ def _term_spans(texts: DataFrame, targets: DataFrame) -> DataFrame:
     words = touched.select("doc_id", F.inline(_matches(F.col("text"), TERM)))
     general = F.concat(F.substring("value", 1, GENERAL_LETTERS), F.lit("*"))
     is_removed = F.col("must_go") | (F.length("value") <= GENERAL_LETTERS)
+    replacement = F.when(is_removed, "[TERM]").otherwise(general)
     return (
         sieve(words.withColumn("term", F.lower("value")), targets, "doc_id", "term")
         .join(targets, ["doc_id", "term"])
-        .select("doc_id", F.lit(TERM_KIND), "start", "end", F.when(is_removed, "[TERM]").otherwise(general))
+        .select("doc_id", F.lit(TERM_KIND), "start", "end", replacement)
     )
 
 
@@ -244,7 +259,9 @@ def _matches(text: Column, pattern: str) -> Column:
             ),
         )
 
-    return let(F.array(F.regexp_extract_all(text, F.lit(pattern), 0), F.split(text, pattern)), located)
+    return let(
+        F.array(F.regexp_extract_all(text, F.lit(pattern), 0), F.split(text, pattern)), located
+    )
 
 
 def _running_totals(numbers: Column) -> Column:
@@ -252,6 +269,10 @@ def _running_totals(numbers: Column) -> Column:
 
     def sweep(sums: Column, power: Column) -> Column:
         reach = F.call_function("shiftleft", F.lit(1), power)
-        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - reach), F.lit(0)))
+        return F.transform(
+            sums, lambda own, at: own + F.coalesce(F.get(sums, at - reach), F.lit(0))
+        )
 
-    return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(numbers) + 1).cast("int")), numbers, sweep)
+    return F.aggregate(
+        F.sequence(F.lit(0), F.log2(F.size(numbers) + 1).cast("int")), numbers, sweep
+    )

@@ -40,7 +40,7 @@ class Rule:
     from_words: int = 0
 
     def is_broken(self, counts: Column) -> Column:
-        """Compares products, so that a ratio exactly at a limit passes and 0 of 0 breaks nothing."""
+        """Compares products, so a ratio exactly at a limit passes and 0 of 0 breaks nothing."""
         value, unit = counts[self.count], F.lit(1)
         if self.per:
             value, unit = value * 100, counts[self.per]

@@ -10,6 +10,8 @@
 Long outputs, such as token ids, are reported by their digests so that runs can be compared.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,7 +57,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def fixed_point(component: Column) -> Column:
         scaled = component.cast("double") * 256
-        return F.when(F.abs(scaled) < 2.0**62, F.floor(scaled))
+        return F.when(F.abs(scaled) < math.inf, F.floor(scaled))
 
     vectors = spark.read.parquet(table_path(data_dir, "embeddings")).select(
         "vec_id", F.transform("embedding", fixed_point).alias("vector")
@@ -71,7 +73,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every candidate secret in the documents with the forest's verdict, and a digest of its value."""
+    """Every candidate secret in the documents, with a digest of its value and the verdict."""
     scanner = credentials.train(starter_findings(spark))
     digest = F.sha2("value", 256).alias("value_sha256")
     return credentials.scan(read_documents(spark, data_dir), scanner, path="source").select(
@@ -121,7 +123,9 @@ def piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def without_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the lines that repeat an earlier one, exactly or nearly."""
-    texts = read_documents(spark, data_dir).select("doc_id", "text", F.length("text").alias("before"))
+    texts = read_documents(spark, data_dir).select(
+        "doc_id", "text", F.length("text").alias("before")
+    )
     return lines.remove_duplicate_lines(texts).selectExpr(
         "doc_id", "text", "bigint(zeroifnull(before - length(text))) AS removed_chars"
     )

@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 from tillroll.concurrency import core_count
 from tillroll.storage.scratch import measured, spool
 
-# Two vectors whose squared lengths are below this have a score that fits into 64 bits.
-MAX_SQUARED_LENGTH = 9e18
+MAX_SCORE = 2**63 - 1
 FILES_PER_TASK = 16
 QUERIES_PER_SCAN = 128
 
@@ -42,7 +41,7 @@ def top_k(files: DataFrame, queries: DataFrame, k: int = 5, block_rows: int = 4_
     Vectors and queries are rows of a unique ``vec_id`` and an integer array ``vector``. A query
     never finds its own id, and ties, copies among them, go to the smaller id. A shorter vector
     counts as filled up with zeros. A row takes no part if its id, its vector or a component is
-    null, or if its scores might not fit into 64 bits.
+    null. A score that does not fit into 64 bits counts as the nearest that does.
     """
     files, [n_files] = measured(spool, files, F.count("*"))
     queries, [n_queries] = measured(spool, _usable(queries), F.count("*"))
@@ -91,7 +90,9 @@ class ApproximationFile:
         for first in range(0, len(queries), QUERIES_PER_SCAN):
             some = queries[first : first + QUERIES_PER_SCAN].astype(float)
             middle, spread = some @ centres.T, np.abs(some) @ reaches.T
-            yield from zip(middle - spread, middle + spread)
+            yield from zip(
+                *(np.clip(middle + own, -MAX_SCORE, MAX_SCORE) for own in (-spread, spread))
+            )
 
     def refine(
         self, query: np.ndarray, own_id: int, least: np.ndarray, greatest: np.ndarray, k: int
@@ -105,16 +106,21 @@ class ApproximationFile:
         step = k
         while len(waiting) and (len(rows) < k or greatest[waiting[0]] >= scores[-1]):
             read, waiting, step = waiting[:step], waiting[step:], 2 * step
-            rows, scores = np.append(rows, read), np.append(scores, self.vectors[read] @ query)
+            rows, scores = np.append(rows, read), np.append(scores, self._scores(read, query))
             best = np.lexsort((rows, -scores))[:k]
             rows, scores = rows[best], scores[best]
         return self.ids[rows], scores
 
+    def _scores(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+        vectors = self.vectors[rows]
+        rough = vectors @ query.astype(float)
+        nearest = np.where(rough > 0, MAX_SCORE, -MAX_SCORE)
+        return np.where(np.abs(rough) < 2.0**63, vectors @ query, nearest)
+
 
 def _usable(vectors: DataFrame) -> DataFrame:
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    squared = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    return rows.where(F.col("vec_id").isNotNull() & (squared < MAX_SQUARED_LENGTH))
+    return rows.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
 
 
 def _matrix(vectors: pa.ListArray, width: int | None = None) -> np.ndarray:

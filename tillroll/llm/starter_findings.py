@@ -73,7 +73,10 @@ class _Draw(random.Random):
             (optional, self.choice(KEY_PREFIXES[2:-1]) + self.text(_BASE62, 20, 24, 36, 48, 90)),
             (optional, self.text(self.choice([_BASE62, _BASE64]), 24, 32, 40, 64)),
             (name, self.text(_HEX, 32, 40, 64)),
-            (name, self.choice([self.text(_HEX, 20, 40), self.text(_CAPITALS, 20, 32), self.uuid()])),
+            (
+                name,
+                self.choice([self.text(_HEX, 20, 40), self.text(_CAPITALS, 20, 32), self.uuid()]),
+            ),
             ("", f"-----BEGIN PRIVATE KEY-----\n{block}\n-----END PRIVATE KEY-----"),
             (self.choice(_PASSWORD_NAMES), self.text(_BASE62 + "!#$%*", 8, 10, 12, 16, 20)),
             (self.choice(_PASSWORD_NAMES), self.word().title() + self.text("0123456789!", 2, 4)),
@@ -82,7 +85,8 @@ class _Draw(random.Random):
 
     def look_alike(self) -> tuple[str, str]:
         """A name, or none, and a harmless value."""
-        name, secret_name = self.choice(_HARMLESS_NAMES), self.choice(_SECRET_NAMES + _PASSWORD_NAMES)
+        name = self.choice(_HARMLESS_NAMES)
+        secret_name = self.choice(_SECRET_NAMES + _PASSWORD_NAMES)
         optional = self.choice(["", name])
         words = self.sample(DICTIONARY, self.randint(3, 5))
         identifiers = ["".join(map(str.title, words)), "_".join(words), "_".join(words).upper()]

@@ -71,7 +71,9 @@ def main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame
     )
     by_host = skew.store_summary(by_host, ["host"], "host_pages", PAGES_PER_PIECE)
     release_shuffles(pages.sparkSession)
-    return by_host.join_onto(hosted, "left").mapInArrow(_extract, "page_id long, url string, text string")
+    return by_host.join_onto(hosted, "left").mapInArrow(
+        _extract, "page_id long, url string, text string"
+    )
 
 
 def deduce_templates(pages: DataFrame) -> DataFrame:
@@ -98,6 +100,7 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
         shared.where(F.col("pages") >= MIN_SUPPORT * F.col("host_pages")), ["token"], "pages"
     )
     release_shuffles(pages.sparkSession)
+    places = frequent.join_onto(occurrences.select("token", "page_id", "first"))
     slots = (
         tokens.where("is_text")
         .groupBy(F.col("parent").alias("token"))
@@ -106,7 +109,7 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
     return (
         frequent.rows.where(~F.col("is_text") | (F.col("pages") >= MIN_TEXT_PAGES))
         .join(_nested_classes(frequent.rows), "class")
-        .join(_ordered_classes(frequent.join_onto(occurrences.select("token", "page_id", "first"))), "class")
+        .join(_ordered_classes(places), "class")
         .join(slots, "token", "left")
         .selectExpr(
             "host",
@@ -216,7 +219,9 @@ def _article(page: Page, template: dict[int, _Slot]) -> list[Block]:
         weight = (10 if is_announced else 1) * (0.05 if in_record or role.tag == "h1" else 1)
         return weight * slots[role].fresh_chars
 
-    candidates = [role for role, around in lineages.items() if not any(r.is_furniture for r in around)]
+    candidates = [
+        role for role, around in lineages.items() if not any(r.is_furniture for r in around)
+    ]
     if not candidates or not richness(body := max(candidates, key=richness)):
         return []
     region, novelty = _region(body), slots[body].novelty
@@ -226,9 +231,9 @@ def _article(page: Page, template: dict[int, _Slot]) -> list[Block]:
 
     def belongs(block: Block) -> bool:
         # Where even the article repeats, the pages are copies and their shared text is no template.
-        if region not in (around := lineages[block.role]) or block.token in template and novelty > 0.5:
+        if region not in lineages[block.role] or (block.token in template and novelty > 0.5):
             return False
-        apart = [role for role in around if role not in lineages[body]]
+        apart = [role for role in lineages[block.role] if role not in lineages[body]]
         if not apart or block.role.tag == "h1":
             return True
         if any(role.is_furniture for role in apart) or 4 * block.unlinked_chars < len(block.text):
