@@ -9,7 +9,7 @@ from tests import plain
 from tests.support import land, line, plan_of, rows, snapshot, write_tables
 from tests.workbooks import delivery
 from tillroll.cli import available_queries, main
-from tillroll.plans import export
+from tillroll.plans import export, star
 from tillroll.plans.load import read_invoice_table
 from tillroll.streaming.reports import read_report
 
@@ -70,6 +70,9 @@ def test_merging_refreshing_and_tracking(spark, run, tmp_path):
     merged = read_invoice_table(spark, str(tmp_path / "table"))
     assert sorted(rows(merged.select("invoice_no", "quantity"))) == [("100", 5), ("101", 1)]
 
+    run("publish", tmp_path / "table", tmp_path / "star")
+    assert star.read_joined(spark, str(tmp_path / "star")).count() == 2
+
     assert "3.00" in run("refresh", lines, "monday", tmp_path / "months")
 
     run("track", "monthly-revenue", lines, tmp_path / "tracked")

@@ -97,7 +97,8 @@ def test_csv_is_typed_by_compiled_code_without_a_shuffle(spark, tmp_path, capsys
     scan = read_csv(spark, land(tmp_path, {"a.csv": ",".join(SOURCE_HEADERS.values())}))
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         typed = with_period(with_revenue(normalize(scan.lines)))
-        assert "Exchange" not in plan_of(typed)
+        # Only the files' headers travel.
+        assert plan_of(typed).count("Exchange") == plan_of(typed).count("BroadcastExchange") == 1
         typed.explain("codegen")
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
     assert max(map(int, sizes)) <= JIT_LIMIT

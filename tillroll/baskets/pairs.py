@@ -67,7 +67,9 @@ def tiles(items: DataFrame, baskets: Baskets) -> DataFrame:
     """
     numbers = F.sort_array(F.collect_set("number")).alias("xs")
     if not baskets.giants:
-        found = items.groupBy("invoice_no").agg(numbers, F.lit(None).cast("array<long>").alias("ys"))
+        found = items.groupBy("invoice_no").agg(
+            numbers, F.lit(None).cast("array<long>").alias("ys")
+        )
     else:
         block = F.pmod(F.xxhash64("number"), pieces("size", BLOCK_CODES)).alias("block")
         found = (
@@ -76,7 +78,10 @@ def tiles(items: DataFrame, baskets: Baskets) -> DataFrame:
             .agg(numbers)
             .withColumn("other", every_piece("size", BLOCK_CODES))
             .groupBy("invoice_no", F.least("block", "other"), F.greatest("block", "other"))
-            .agg(F.sort_array(F.collect_list("xs")).alias("sides"), F.expr("any(block = other) AS alone"))
+            .agg(
+                F.sort_array(F.collect_list("xs")).alias("sides"),
+                F.expr("bool_or(block = other) AS alone"),
+            )
             .where("alone OR size(sides) = 2")
             .selectExpr("sides[0] AS xs", "get(sides, 1) AS ys")
         )

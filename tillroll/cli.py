@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import queries
-from tillroll.plans import export, load, prepare, refresh, upsert
+from tillroll.plans import export, load, prepare, refresh, star, upsert
 from tillroll.schema import HOME_COUNTRY
 from tillroll.session import build_session
 from tillroll.sinks.csv import write_csv
@@ -106,6 +106,11 @@ def _track(args: argparse.Namespace) -> None:
     STREAMS[args.report](lines, args.store, args.every).awaitTermination()
 
 
+def _publish(args: argparse.Namespace) -> None:
+    """Write a stored table as facts with product, date and customer dimensions."""
+    star.publish(load.read_invoice_table(build_session(), args.table), args.output)
+
+
 def _compact(args: argparse.Namespace) -> None:
     """Unite the folders that many loads, merges or batches have left in a stored table."""
     Store(build_session(), args.table).compact()
@@ -170,6 +175,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_refresh, "delivery", "delivery_id", "report", parents=[shown])
     command(_ingest, "landing", "table", parents=[streamed])
     command(_track, "landing", "store", parents=[stream_name, streamed])
+    command(_publish, "table", "output")
     command(_compact, "table")
     command(_query, "data_dir", parents=[query_name, shown])
     command(_list)

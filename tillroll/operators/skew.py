@@ -115,7 +115,9 @@ def lookup(
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join in which the pairs of one key are shared among tasks. Reads each side twice."""
-    sides = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
+    sides = left.select(*keys, F.lit(True).alias("is_left")).union(
+        right.select(*keys, F.lit(False))
+    )
     counts = sides.groupBy(*keys).agg(
         F.count_if("is_left").alias("_left"),
         F.count_if(~F.col("is_left")).alias("_right"),

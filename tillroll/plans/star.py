@@ -23,7 +23,7 @@ UNKNOWN = 0
 
 
 def publish(lines: DataFrame, folder: str) -> None:
-    """Replace the four tables together, once every fact is seen to find one row in each dimension."""
+    """Replace the four tables together, if every fact finds one row in each dimension."""
     spark = lines.sparkSession
     lines = lines.withColumn("invoice_day", calendar_day())
     dimensions = {
@@ -71,7 +71,7 @@ def customer_versions(lines: DataFrame) -> DataFrame:
 
 
 def _facts(lines: DataFrame, versions: DataFrame) -> DataFrame:
-    """Lines meet their version through their customer and day, so none is compared with them all."""
+    """Lines meet their version by customer and day, so none is compared with them all."""
     keys = ["customer_id", "invoice_day"]
     so_far = Window.partitionBy("customer_id").orderBy("invoice_day")
     days = (
@@ -112,7 +112,8 @@ def _product_key() -> Column:
 
 
 def _date_key() -> Column:
-    return F.expr("year(invoice_day) * 10000 + month(invoice_day) * 100 + day(invoice_day)").alias("date_key")
+    day = F.col("invoice_day")
+    return (F.year(day) * 10000 + F.month(day) * 100 + F.day(day)).alias("date_key")
 
 
 def _validate(commit: Commit, name: str, key: str) -> None:

@@ -159,7 +159,8 @@ WITH codes AS (
     ) USING (code, month_start)
 ), calendar AS (
     SELECT unnest(generate_series(
-        min(month_start) + INTERVAL 1 YEAR, max(month_start), INTERVAL 1 MONTH))::DATE AS month_start
+        min(month_start) + INTERVAL 1 YEAR, max(month_start), INTERVAL 1 MONTH
+    ))::DATE AS month_start
     FROM codes
 )
 SELECT month_start, coalesce(sum(old_amount), 0)::DOUBLE AS revenue_before,

@@ -45,7 +45,7 @@ def build_session(config: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def with_settings(rows: DataFrame, values: Mapping[str, str]) -> DataFrame:
-    """The same rows on a copy of their session with other SQL settings; the caller's keeps its own."""
+    """The same rows on a copy of their session that has other SQL settings."""
     spark, own = rows.sparkSession, rows.sparkSession.newSession()
     for key, value in {**spark.conf.getAll, **values}.items():
         if own.conf.get(key, None) != value and (key in values or spark.conf.isModifiable(key)):

@@ -30,7 +30,9 @@ def check_files(spark: SparkSession, folder: str, files: DataFrame | None = None
         .when(F.col("missing_columns").isNotNull(), "missing_columns")
         .otherwise("ok")
     )
-    measures = _measure(read_text(spark.read, folder)).select("*", name_within(spark, folder, "uri"))
+    measures = _measure(read_text(spark.read, folder)).select(
+        "*", name_within(spark, folder, "uri")
+    )
     checked = checkpoint(
         files.select("file_name", "received_at", "size")
         .join(measures, "file_name", "left")
@@ -43,7 +45,8 @@ def check_files(spark: SparkSession, folder: str, files: DataFrame | None = None
         F.min_by("file_name", F.struct("received_at", "file_name")).alias("original"),
         F.count("*").alias("copies"),
     )
-    return lookup(checked, originals.where("copies > 1"), ["size", "digest"], "copies", "left").selectExpr(
+    copied = originals.where("copies > 1")
+    return lookup(checked, copied, ["size", "digest"], "copies", "left").selectExpr(
         "file_name",
         "status",
         "missing_columns",
@@ -91,7 +94,9 @@ def read_inferred(spark: SparkSession, folder: str) -> DataFrame:
     numbered = text.toDF(*(f"column_{at}" for at in range(len(text.columns))))
     values = [F.nullif(name, F.lit("")) for name in numbered.columns]
     kinds = numbered.agg(*(_narrowest(_fitting_types(value)) for value in values)).first()
-    casts = (v.cast("timestamp_ntz" if kind == "timestamp" else kind) for v, kind in zip(values, kinds))
+    casts = (
+        v.cast("timestamp_ntz" if kind == "timestamp" else kind) for v, kind in zip(values, kinds)
+    )
     return numbered.select(*casts).toDF(*text.columns)
 
 
@@ -113,8 +118,9 @@ def describe_columns(table: DataFrame) -> DataFrame:
 
 
 def _measure(text: DataFrame) -> DataFrame:
-    """Per file: a ``digest`` of its lines in order, ``n_lines`` and the ``opening`` line's width group.
+    """Per file: a ``digest`` of its lines in order, the ``n_lines`` not blank, and its ``opening``.
 
+    That is its first line together with the number of lines that have as many fields.
     Only a hash and a width per line are shuffled, to number the lines of each block.
     """
     is_filled = F.col("width").isNotNull()

@@ -43,8 +43,8 @@ def read_pages(workbooks: DataFrame) -> DataFrame:
     """Decode workbooks (``file_name``, ``content``) into pages of at most ``PAGE_ROWS`` rows.
 
     Every page repeats its sheet's header, which spares a join. Every file ends with a page that
-    has its ``last_row``, or else the ``problem`` with it. Decoding is the costly step, so it is done
-    now and the pages are stored.
+    has its ``last_row``, or else the ``problem`` with it. Decoding is the costly step, so it is
+    done now and the pages are stored.
     """
     return _decode(workbooks, workbook_pages)
 
