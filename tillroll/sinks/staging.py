@@ -27,7 +27,7 @@ def stage_once(rows: DataFrame, folder: str) -> Staged:
     if folders.exists(spark, marker):
         return Staged(spark.read.parquet(folder), "reused")
 
-    action = "rewritten" if folders.last_name(spark, folder) else "written"
+    action = "rewritten" if folders.holds_anything(spark, folder) else "written"
     rows.write.parquet(folder, mode="overwrite")
     # Some clusters turn off the writer's own marker.
     if not folders.exists(spark, marker):

@@ -35,6 +35,12 @@ def depth(spark: SparkSession, path: str) -> int:
     return file_system.makeQualified(location).depth()
 
 
+def holds_anything(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder is there and is not empty."""
+    file_system, location = _locate(spark, folder)
+    return file_system.exists(location) and file_system.listStatusIterator(location).hasNext()
+
+
 def names(spark: SparkSession, folder: str) -> list[str]:
     """What a small folder holds; nothing if it is not there."""
     file_system, location = _locate(spark, folder)
