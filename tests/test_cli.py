@@ -55,7 +55,8 @@ def test_checking_loading_and_compacting(spark, run, tmp_path, command):
 
     run(command, land(tmp_path / "in", {"c.csv": CONTENT}), table)
     run("compact", table)
-    run(command, landed, table)
+    for again in ("load", "ingest"):
+        run(again, landed, table)
     compacted = read_invoice_table(spark, table)
     assert compacted.count() == 4
     assert len({path.partition("/invoice_year=2024/")[0] for path in compacted.inputFiles()}) == 1

@@ -2,8 +2,9 @@
 
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # Left alone, a stream of files spends a task of its own on listing each file of a batch.
@@ -48,8 +49,10 @@ def with_settings(rows: DataFrame, values: Mapping[str, str]) -> DataFrame:
     """The same rows on a copy of their session that has other SQL settings."""
     spark, own = rows.sparkSession, rows.sparkSession.newSession()
     for key, value in {**spark.conf.getAll, **values}.items():
-        if own.conf.get(key, None) != value and (key in values or spark.conf.isModifiable(key)):
-            own.conf.set(key, value)
+        # Settings that belong to the whole application cannot be set, and need no copying.
+        if own.conf.get(key, None) != value:
+            with suppress(AnalysisException):
+                own.conf.set(key, value)
     view = f"handover_{uuid.uuid4().hex}"
     rows.createGlobalTempView(view)
     try:

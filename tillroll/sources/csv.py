@@ -59,15 +59,22 @@ def read_text(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFr
 
 
 def scan_text(
-    text: DataFrame, folder: str, files: DataFrame | None = None, keep: Sequence[str] = ()
+    text: DataFrame,
+    folder: str,
+    files: DataFrame | None = None,
+    keep: Sequence[str] = (),
+    skip: DataFrame | None = None,
 ) -> Scan:
     """Cut the lines of :func:`read_text` into source columns.
 
-    If given, ``files`` lists those to cover. Without it, ``keep`` may name only ``received_at``.
+    If given, ``files`` lists those to cover and ``skip`` those to leave out. Without ``files``,
+    ``keep`` may name only ``received_at``.
     """
     first_lines = _first_lines(text).select("*", name_within(text.sparkSession, folder, "uri"))
     if files is not None:
         first_lines = files.join(first_lines.drop("received_at"), "file_name", "left")
+    if skip is not None:
+        first_lines = first_lines.join(skip, "file_name", "left_anti")
     headers, [size] = measured(
         lambda rows: skew.store_summary(rows.drop("header"), ["uri"], "n_lines"),
         first_lines.withColumn("header", split_fields(F.col("header_line")))

@@ -25,19 +25,23 @@ def ingest_csv(
     """Append each new file's typed lines to the table exactly once, across stops and restarts.
 
     The table is read with :func:`tillroll.plans.load.read_invoice_table`. The store's ``files``
-    table names every file, and the columns that a rejected one lacks.
+    table names every file, and the columns that a rejected one lacks. Batch loads keep the same
+    ledger, so neither adds a file that the other has added.
     """
 
     def load(text: DataFrame, commit: Commit) -> None:
-        scan = scan_text(text, landing_folder, keep=["received_at"])
-        append_lines(commit, scan.lines)
         # A zero-length file has no line, so only the listing shows that it came.
-        empty = read_files(spark, landing_folder).where("size = 0")
+        empty, loaded = read_files(spark, landing_folder).where("size = 0"), None
         if commit.has_table(FILES):
-            empty = empty.join(commit.read(FILES), "file_name", "left_anti")
+            seen = commit.read(FILES)
+            empty = empty.join(seen, "file_name", "left_anti")
+            loaded = seen.where("problem IS NULL")
+        scan = scan_text(text, landing_folder, keep=["received_at"], skip=loaded)
+        append_lines(commit, scan.lines)
         outcomes = scan.files.union(empty.select("file_name", F.lit(NO_HEADER), F.lit(0)))
-        outcomes = spool(outcomes.hint("rebalance"))
-        commit.append(FILES, outcomes, fold=True)
+        unmeasured = "timestamp(NULL) AS received_at", "bigint(NULL) AS size"
+        outcomes = spool(outcomes.selectExpr("*", *unmeasured).hint("rebalance"))
+        commit.upsert(FILES, outcomes, ["file_name"])
         log_rejections(outcomes)
 
     create_invoice_table(spark, table_folder)
