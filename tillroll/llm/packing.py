@@ -9,14 +9,15 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
 from tillroll.llm import cutting
 from tillroll.llm.batches import SLICE_SIZE, bounds_of, lists_of, slices, split_words
@@ -30,6 +31,7 @@ LANE_ROWS = 2_000_000
 # A task forgets the words that it has encoded once they are this many.
 REMEMBERED_WORDS = 1_000_000
 
+_WORDS_PER_CALL = 512
 _PIECE = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
@@ -161,26 +163,35 @@ class _Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the bounds of each text among them."""
         if not self.by_words:
-            lists = self._encode_each(texts)
-            return lists.values.to_numpy(), lists.offsets.to_numpy()
+            lists = [np.array(self._encoding(text.as_py()).ids, np.uint32) for text in texts]
+            return np.concatenate(lists), bounds_of([len(ids) for ids in lists])
         if len(self.words) > REMEMBERED_WORDS:
             self._forget()
         words, bounds = split_words(texts)
         known = len(self.words)
         coded = pa.concat_arrays([self.words, words.cast(pa.string())]).dictionary_encode()
         self.words = coded.dictionary
-        self.ids = pa.concat_arrays([self.ids, self._encode_each(self.words[known:])])
+        self.ids = pa.concat_arrays([self.ids, self._encode_words(self.words[known:])])
         lists = self.ids.take(coded.indices[known:])
         return lists.values.to_numpy(), lists.offsets.to_numpy()[bounds]
 
     def _forget(self) -> None:
         self.words, self.ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
 
-    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
-        encode = partial(self.tokenizer.encode, add_special_tokens=False)
-        lists = [encode(text).ids for text in texts.to_numpy(zero_copy_only=False)]
-        ids = np.fromiter(chain.from_iterable(lists), np.uint32)
-        return lists_of(ids, bounds_of([len(own) for own in lists]))
+    def _encoding(self, text: str) -> Encoding:
+        return self.tokenizer.encode(text, add_special_tokens=False)
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Many words go to the tokenizer as one text, and their tokens' offsets part them again."""
+        ids, counts = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            some = words[first : first + _WORDS_PER_CALL]
+            encoding = self._encoding(" ".join(some.to_numpy(zero_copy_only=False)))
+            token_starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
+            word_starts = bounds_of(pc.utf8_length(some).to_numpy() + 1)
+            ids.append(np.array(encoding.ids, np.uint32))
+            counts.append(np.diff(np.searchsorted(token_starts, word_starts)))
+        return lists_of(np.concatenate(ids), bounds_of(np.concatenate(counts)))
 
 
 def _cut(
