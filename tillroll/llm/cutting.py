@@ -25,9 +25,9 @@ class Pattern(NamedTuple):
     copies: int
 
 
-def size_classes(lengths: np.ndarray, counts: np.ndarray, most: int) -> tuple[
-    np.ndarray, np.ndarray
-]:
+def size_classes(
+    lengths: np.ndarray, counts: np.ndarray, most: int
+) -> tuple[np.ndarray, np.ndarray]:
     """At most ``most`` of the ascending lengths, and how many pieces each has to stand for.
 
     A length that is left out is planned as the next greater one. Those go that waste least.

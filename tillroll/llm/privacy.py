@@ -172,16 +172,15 @@ def disclosures(texts: DataFrame, mentions: DataFrame, nearby: DataFrame) -> Dat
     """
     general = F.substring("term", 1, GENERAL_LETTERS).alias("general")
     vocabulary = skew.store_summary(
-        _term_uses(texts).groupBy("term").agg(F.count("*").alias("with_term")), [
-            "term"
-        ], "with_term"
+        _term_uses(texts).groupBy("term").agg(F.count("*").alias("with_term")),
+        ["term"],
+        "with_term",
     )
     pairs = spool(
         vocabulary.join_onto(
             nearby.groupBy("entity", "term").agg(
-                F.count_distinct("doc_id").alias("together"), F.count_distinct("place").alias(
-                    "places"
-                )
+                F.count_distinct("doc_id").alias("together"),
+                F.count_distinct("place").alias("places"),
             )
         ).select("*", general)
     )
