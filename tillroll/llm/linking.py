@@ -7,6 +7,7 @@ import itertools
 import math
 from collections.abc import Callable
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,11 +27,22 @@ PAIRS_PER_PIECE = 2_000
 Plausible = Callable[[Column, Column], Column]
 
 
+class CloserLook(NamedTuple):
+    """A finer test than the sketches allow, for the members that pivots have left apart.
+
+    ``describe`` turns rows of ``node`` and ``content`` into ``node`` and ``detail``.
+    """
+
+    describe: Callable[[DataFrame], DataFrame]
+    plausible: Plausible
+
+
 def similar_groups(
     items: DataFrame,
     contents: DataFrame,
     plausible: Plausible,
     confirm: Callable[[DataFrame], DataFrame],
+    closer_look: CloserLook | None = None,
 ) -> DataFrame:
     """Each ``node`` that links reach from a smaller one, with the smallest as its ``component``.
 
@@ -56,6 +68,8 @@ def similar_groups(
         members = buckets.join_onto(members)
         bar *= 2 if work > 0.8 * work_before else 1
         is_last = draw > 0 and work <= bar * buckets.total
+        if is_last and closer_look:
+            members, plausible = _with_details(members, contents, plausible, closer_look)
         pairs = (_stray_pairs if is_last else _pivot_pairs)(members, plausible)
         merged = connected_components(confirm(_with_contents(pairs, contents)))
         labels = merged if labels is None else spool(_relabel(labels, merged).union(merged))
@@ -87,7 +101,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         if is_large_star:
             edges = around.join_onto(edges.toDF("greater", "node")).select("greater", "smallest")
         else:
-            edges = around.join_onto(edges).selectExpr("if(other = smallest, node, other)", "smallest")
+            edges = around.join_onto(edges).selectExpr(
+                "if(other = smallest, node, other)", "smallest"
+            )
 
 
 def _members_of_shared_buckets(items: DataFrame) -> DataFrame:
@@ -108,7 +124,9 @@ def _unsettled_buckets(members: DataFrame, draw: int) -> tuple[skew.Summary, flo
     """
     lot = f"xxhash64(node, {draw})" if draw else "0"
     first_choice = f"min(struct(-copies, {lot}, node, component, sketch)) AS choice"
-    parts = members.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.expr(first_choice))
+    parts = members.groupBy("bucket", "component").agg(
+        F.count("*").alias("n"), F.expr(first_choice)
+    )
     buckets = parts.groupBy("bucket").agg(
         F.sum("n").alias("size"),
         F.expr("max(struct(n, component)) AS leader"),
@@ -147,12 +165,27 @@ def _stray_pairs(members: DataFrame, plausible: Plausible) -> DataFrame:
     rows, columns = ("tile_row", strays), ("tile_column", everyone)
     return (
         side(members.where("component != leader.component"), "a", rows, columns)
-        .join(side(members, "b", columns, rows).hint("merge"), ["bucket", "tile_row", "tile_column"])
+        .join(
+            side(members, "b", columns, rows).hint("merge"), ["bucket", "tile_row", "tile_column"]
+        )
         .where(F.expr("leads_b OR a < b") & plausible(F.col("sketch_a"), F.col("sketch_b")))
         .select("node_a", "node_b", "a", "b")
     )
 
 
+def _with_details(
+    members: DataFrame, contents: DataFrame, plausible: Plausible, look: CloserLook
+) -> tuple[DataFrame, Plausible]:
+    """The members with details inside their sketches, and the test that uses both."""
+    details = look.describe(contents.join(members.select("node").distinct(), "node", "left_semi"))
+    detailed = members.join(details, "node").withColumn("sketch", F.struct("sketch", "detail"))
+
+    def both(a: Column, b: Column) -> Column:
+        return plausible(a["sketch"], b["sketch"]) & look.plausible(a["detail"], b["detail"])
+
+    return spool(detailed.drop("detail", "pivot")), both
+
+
 def _with_contents(pairs: DataFrame, contents: DataFrame) -> DataFrame:
     """Each distinct pair once, with the contents of both its nodes."""
     pairs = spool(pairs.distinct())
@@ -167,4 +200,6 @@ def _with_contents(pairs: DataFrame, contents: DataFrame) -> DataFrame:
 def _relabel(rows: DataFrame, merged: DataFrame) -> DataFrame:
     """Both sides are stored tables, so adaptive execution splits a component with many rows."""
     joined = rows.join(merged.toDF("component", "merged_into"), "component", "left")
-    return joined.withColumn("component", F.coalesce("merged_into", "component")).select(rows.columns)
+    return joined.withColumn("component", F.coalesce("merged_into", "component")).select(
+        rows.columns
+    )

@@ -5,6 +5,10 @@ also folded into a bitmap of parities, its odd sketch (Mitzenmacher, Pagh and Ph
 Estimation for High Similarities using Odd Sketches", 2014). Samples that two documents share cancel
 in the XOR of their sketches, so its population count tells their similarity from 128 bytes each.
 Only candidates that pass this test have their texts fetched, to be compared on full shingle sets.
+
+A document that just misses a large group passes that test with most of the group. So documents that
+are still apart after the first comparisons get a second parity bitmap, of all their shingles. Its
+XOR never overstates how many shingles differ, and rules out the near misses without any risk.
 """
 
 import math
@@ -21,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.batches import bounds_of, flat_bytes, lists_of, slices, split_words
-from tillroll.llm.linking import similar_groups
+from tillroll.llm.linking import CloserLook, similar_groups
 from tillroll.llm.texts import id_and_text
 from tillroll.operators import skew
 from tillroll.storage.scratch import release_shuffles, spool
@@ -35,7 +39,9 @@ BAND_MISS = 1e-5
 SKETCH_MARGIN = 5
 
 _SIGNATURE = "doc_id long, n_shingles long, digest binary, sketch array<long>, buckets array<long>"
+_PARITIES = "node long, detail struct<size: long, words: array<long>>"
 _SHINGLES_AT_ONCE = 256
+_BITS_PER_SHINGLE = 8
 
 
 def near_duplicates(
@@ -71,7 +77,13 @@ def near_duplicates(
         sets,
         texts.toDF("node", "content"),
         lambda a, b: sketch_distance(a, b) <= sketch_limit(threshold),
-        lambda pairs: pairs.mapInArrow(partial(_confirm, shingle_words, threshold), "a long, b long"),
+        lambda pairs: pairs.mapInArrow(
+            partial(_confirm, shingle_words, threshold), "a long, b long"
+        ),
+        CloserLook(
+            lambda contents: contents.mapInArrow(partial(_set_parities, shingle_words), _PARITIES),
+            partial(_may_reach, threshold),
+        ),
     )
     components = sets.join(labels, "node", "left").select(
         "digest", "copies", F.coalesce("component", "node").alias("component")
@@ -98,7 +110,9 @@ def keep_one_of_each(
 
 def band_rows(threshold: float) -> int:
     """The most samples per band, and so the fewest false candidates, that ``BAND_MISS`` allows."""
-    fitting = (r for r in range(1, SAMPLES + 1) if (1 - threshold**r) ** (SAMPLES // r) <= BAND_MISS)
+    fitting = (
+        r for r in range(1, SAMPLES + 1) if (1 - threshold**r) ** (SAMPLES // r) <= BAND_MISS
+    )
     return max(fitting, default=1)
 
 
@@ -149,13 +163,10 @@ def _signatures(
     shingle_words: int, rows: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
-        shingles, bounds = _shingle_hashes(batch["text"], shingle_words)
         samples = np.zeros((len(batch), SAMPLES), np.uint64)
         sizes, digests = np.zeros(len(batch), np.int64), [None] * len(batch)
-        for row, (first, end) in enumerate(pairwise(bounds)):
-            if first < end:
-                own = np.sort(shingles[first:end])
-                own = own[np.append(True, own[1:] != own[:-1])]
+        for row, own in enumerate(_shingle_sets(batch["text"], shingle_words)):
+            if len(own):
                 samples[row], sizes[row] = min_hashes(own), len(own)
                 digests[row] = xxhash.xxh3_128_digest(own)
         bands = (samples * _WEIGHTS)[:, : SAMPLES // rows * rows].reshape(len(batch), -1, rows)
@@ -170,6 +181,46 @@ def _signatures(
         )
 
 
+def _set_parities(
+    shingle_words: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    def detail(own: np.ndarray) -> dict:
+        n_bits = max(64, 1 << (_BITS_PER_SHINGLE * len(own) - 1).bit_length())
+        flips = np.bincount((own % n_bits).astype(np.int64), minlength=n_bits)
+        return {"size": len(own), "words": np.packbits(flips.astype(np.uint8) & 1).view(np.int64)}
+
+    for batch in slices(batches, "content"):
+        details = list(map(detail, _shingle_sets(batch["content"], shingle_words)))
+        yield pa.record_batch({"node": batch["node"], "detail": details})
+
+
+def _may_reach(threshold: float, a: Column, b: Column) -> Column:
+    """False only if the parities of two whole sets prove their similarity below the threshold.
+
+    Lengths are powers of two, and a bitmap twice as long as the other is folded onto itself.
+    """
+    lengths = F.size(a["words"]), F.size(b["words"])
+    length = F.least(*lengths)
+
+    def add_flips(flips: Column, at: Column) -> Column:
+        x, y = (
+            w[at].bitwiseXOR(F.zeroifnull(F.get(w, at + length))) for w in (a["words"], b["words"])
+        )
+        return flips + F.bit_count(x.bitwiseXOR(y))
+
+    unshared = F.aggregate(F.sequence(F.lit(0), length - 1), F.lit(0), add_flips)
+    allowed = (a["size"] + b["size"]) * ((1 - threshold) / (1 + threshold)) + 1e-3
+    return (F.greatest(*lengths) > 2 * length) | (unshared <= allowed)
+
+
+def _shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
+    """The distinct shingle hashes of each text, in ascending order."""
+    shingles, bounds = _shingle_hashes(texts, size)
+    for first, end in pairwise(bounds):
+        own = np.sort(shingles[first:end])
+        yield np.append(own[:1], own[1:][own[1:] != own[:-1]])
+
+
 def _shingle_hashes(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all shingles, end to end, and the bounds of each text among them."""
     words, word_bounds = split_words(pc.ascii_lower(texts))
