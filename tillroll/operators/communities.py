@@ -72,17 +72,19 @@ def _propagate(
             .union(labels.selectExpr("node", "node", "0L"))
             .transform(weight_to_labels, labels)
             .join(volumes, "label")
-            .join(labels.withColumnRenamed("label", "own"), "node")
+            .join(labels.selectExpr("node", "label AS own", "degree"), "node")
         )
         gain = f"weight - degree / {total} * {resolution} * (volume - if(label = own, degree, 0))"
         chosen = f"if(pmod(xxhash64(node, {step}), 100) < {_MOVING_PERCENT}, best, own)"
         labels, [restless] = measured(
-            lambda rows: spool(rows.selectExpr("node", f"{chosen} AS label", "degree")),
+            lambda rows: spool(rows.selectExpr("node", f"{chosen} AS label", "degree", "best")),
             options.groupBy("node", "own", "degree").agg(
                 F.expr(f"max_by(label, struct({gain}, label = own, label)) AS best")
             ),
             F.expr("zeroifnull(sum(if(best = own, 0, degree)))"),
         )
         if restless <= SETTLED * total:
+            # No step follows, so the few nodes that had to wait move now.
+            labels = labels.withColumn("label", F.col("best"))
             break
-    return labels, labels.select("label").distinct().count()
+    return labels.drop("best"), labels.select("label").distinct().count()
