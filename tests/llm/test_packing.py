@@ -81,8 +81,46 @@ def test_repeated_rows_and_partitioning_change_nothing(spark):
         packing.pack(pieces, 4)
 
 
-def test_no_documents(spark):
-    assert rows(packing.pack(packing.cut(documents(spark, []), queries.word_vocabulary()))) == []
+@pytest.mark.parametrize(
+    "histogram",
+    [
+        {1025: 10**9},
+        {683: 5_000},
+        {1900: 5_000, 7: 3},
+        dict.fromkeys(range(1100, 1500), 100),
+        dict.fromkeys(range(1, 300), 200) | {1200: 30_000},
+    ],
+)
+def test_awkward_lengths_are_cut_until_they_pad_little(histogram):
+    layout, parts = cutting.lay_out_tightly(histogram, 2048, 256, 0.02)
+    assert parts and all(sum(own) == length for length, own in parts.items())
+    n_ids = sum(length * count for length, count in histogram.items())
+    assert sum(copies for _, copies in layout.patterns) < n_ids / (0.98 * 2048) + 1
+
+
+def test_lengths_that_pack_well_stay_whole():
+    assert cutting.lay_out_tightly({1025: 500, 1023: 500}, 2048, 256, 0.02)[1] == {}
+
+
+@pytest.mark.parametrize("id_type", ["<u2", "<u4"])
+def test_copies_just_over_half_a_sequence_are_packed_tightly(spark, ids_of, id_type):
+    texts = [*ODD_TEXTS, *[" ".join("abcdefghijklmnopqrstuvwxyz" * 4)] * 200]
+    cut = packing.cut(documents(spark, texts), queries.word_vocabulary(), 64, id_type)
+    packed = packing.pack_tightly(with_clashing_columns(cut), 64)
+    assert np.mean(fills(packing.pack(cut, 64), 64)) < 0.85 * 64
+    assert np.mean(fills(packed, 64)) > 0.975 * 64
+
+    found = defaultdict(list)
+    for doc_id, start, length, ids in sorted(rows(packed["doc_id", "start", "length", "ids"])):
+        assert start == len(found[doc_id])
+        found[doc_id] += np.frombuffer(ids, id_type).tolist()
+        assert start + length == len(found[doc_id])
+    assert list(found.values()) == list(map(ids_of, texts))
+
+
+@pytest.mark.parametrize("pack", [packing.pack, packing.pack_tightly])
+def test_no_documents(spark, pack):
+    assert rows(pack(packing.cut(documents(spark, []), queries.word_vocabulary()))) == []
 
 
 def test_the_test_table_is_packed_whole_with_little_padding(spark, data_dir, ids_of):

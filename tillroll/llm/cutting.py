@@ -5,6 +5,9 @@ says how many pieces of each size share a sequence. The work depends only on the
 on the capacity, never on the number of pieces.
 """
 
+import math
+from collections import Counter
+from collections.abc import Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +28,69 @@ class Pattern(NamedTuple):
     copies: int
 
 
+class Layout(NamedTuple):
+    """The ascending ``sizes`` that were planned for, and the ``patterns`` of them."""
+
+    sizes: np.ndarray
+    patterns: list[Pattern]
+
+    def size_of(self, lengths: np.ndarray | int) -> np.ndarray:
+        """The size whose place a piece of each length takes."""
+        return self.sizes[np.searchsorted(self.sizes, lengths)]
+
+
+def lay_out(histogram: Mapping[int, int], capacity: int, max_sizes: int) -> Layout:
+    """Places for all pieces, given how many there are of each length."""
+    lengths, counts = np.array(sorted(histogram.items()), np.int64).reshape(-1, 2).T
+    sizes, demands = size_classes(lengths, counts, max_sizes)
+    return Layout(sizes, plan(sizes, demands, capacity) if histogram else [])
+
+
+def lay_out_tightly(
+    histogram: Mapping[int, int], capacity: int, max_sizes: int, max_padding: float
+) -> tuple[Layout, dict[int, list[int]]]:
+    """A layout with about ``max_padding`` at most, and the parts that some lengths are cut into.
+
+    While too many sequences are needed, the largest piece of every loose pattern is cut where a
+    half, a quarter or an eighth of a sequence ends, and so on. Such heads fill sequences among
+    themselves, and the shorter tails fill gaps. Where whole pieces pack well, none is cut.
+    """
+    n_ids = sum(length * count for length, count in histogram.items())
+    enough = math.ceil(n_ids / (capacity * (1 - max_padding)))
+    parts = {length: [length] for length in histogram}
+    layout = lay_out(histogram, capacity, max_sizes)
+    for _ in range(capacity.bit_length()):
+        if sum(copies for _, copies in layout.patterns) <= enough:
+            break
+        awkward, counts = _awkward_sizes(layout, capacity, max_padding), Counter()
+        for length, own in parts.items():
+            parts[length] = []
+            for part in own:
+                is_awkward = layout.size_of(part) in awkward
+                parts[length] += _head_and_tail(part, capacity) if is_awkward else [part]
+            for part in parts[length]:
+                counts[part] += histogram[length]
+        layout = lay_out(counts, capacity, max_sizes)
+    return layout, {length: own for length, own in parts.items() if len(own) > 1}
+
+
+def _awkward_sizes(layout: Layout, capacity: int, max_padding: float) -> set[int]:
+    """Of each pattern that pads too much, the largest size that has a tail to cut off."""
+    has_tail = np.array([len(_head_and_tail(size, capacity)) > 1 for size in layout.sizes])
+    return {
+        layout.sizes[has_tail & (counts > 0)].max(initial=0)
+        for counts, _ in layout.patterns
+        if layout.sizes @ counts < capacity * (1 - max_padding)
+    }
+
+
+def _head_and_tail(length: int, capacity: int) -> list[int]:
+    head = capacity
+    while head > length:
+        head //= 2
+    return [head, length - head] if head < length else [length]
+
+
 def size_classes(
     lengths: np.ndarray, counts: np.ndarray, most: int
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -6,7 +6,7 @@ the pieces of each size, and a piece's rank tells its place in the planned patte
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from operator import itemgetter
@@ -15,7 +15,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Encoding, Tokenizer
 
@@ -76,36 +76,31 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, max_sizes: int = 256) -> D
     greater one. Pieces of one size are ranked by a hash and then their id, so the result does not
     depend on partitioning. No pieces give no rows.
     """
-    spark = pieces.sparkSession
-    pieces = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece"))
-    length = F.col("piece.length")
-    misfit = ~F.coalesce(length.between(1, capacity), F.lit(False))
-    pieces, [count, misfits] = measured(spool, pieces, F.count("*"), F.count_if(misfit))
-    if misfits:
-        raise ValueError(f"{misfits} pieces have no length between 1 and {capacity}")
+    stored, histogram = _store(pieces, capacity)
+    return _place(stored, histogram, cutting.lay_out(histogram, capacity, max_sizes))
 
-    histogram = pieces.groupBy(length.alias("length")).count().toArrow().sort_by("length")
-    lengths, counts = (column.to_numpy().astype(np.int64) for column in histogram.columns)
-    sizes, demands = cutting.size_classes(lengths, counts, max_sizes)
-    patterns = cutting.plan(sizes, demands, capacity) if count else []
-    size_of = pa.table({"length": lengths, "size": sizes[np.searchsorted(sizes, lengths)]})
 
-    # Both small tables are bounded by the capacity and max_sizes, whatever the number of pieces.
-    sized = pieces.join(F.broadcast(spark.createDataFrame(size_of)), length == F.col("length"))
-    placed = (
-        _ranked(sized, max(MIN_LANES, math.ceil(count / LANE_ROWS)))
-        .join(F.broadcast(spark.createDataFrame(_places(sizes, patterns))), "size")
-        .where("rank >= first_rank AND rank < end_rank")
-        .selectExpr("piece", "first_sequence + (rank - first_rank) DIV per_sequence AS sequence_id")
-    )
-    so_far = (
-        Window.partitionBy("sequence_id")
-        .orderBy("piece.doc_id", "piece.start")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return placed.withColumn("offset", F.sum(length).over(so_far) - length).select(
-        "piece.*", "sequence_id", "offset"
-    )
+def pack_tightly(
+    pieces: DataFrame,
+    capacity: int = CAPACITY,
+    max_sizes: int = 256,
+    max_padding: float = 0.02,
+    columns: Sequence[Column | str] = ("*",),
+) -> DataFrame:
+    """Like :func:`pack` for the pieces of :func:`cut`, which are cut further if they pack badly.
+
+    Many copies of a document just over half a sequence would leave nearly half of all places empty.
+    Nothing is cut while about ``max_padding`` of them or fewer are; otherwise the pieces are read a
+    second time. Only the ``columns`` of each final piece are stored and shuffled; they must include
+    ``doc_id``, ``start`` and ``length``.
+    """
+    if not 0 <= max_padding < 1:
+        raise ValueError("max_padding must lie in [0, 1)")
+    stored, histogram = _store(pieces.select(*columns), capacity)
+    layout, parts = cutting.lay_out_tightly(histogram, capacity, max_sizes, max_padding)
+    if parts:
+        stored, histogram = _store(_cut_further(pieces, parts).select(*columns), capacity)
+    return _place(stored, histogram, layout)
 
 
 def sequences(
@@ -128,6 +123,61 @@ def sequences(
     )
 
 
+def _store(pieces: DataFrame, capacity: int) -> tuple[DataFrame, dict[int, int]]:
+    """The pieces stored as one column ``piece``, and how many there are of each length."""
+    pieces = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece"))
+    length = F.col("piece.length")
+    misfit = ~F.coalesce(length.between(1, capacity), F.lit(False))
+    pieces, [misfits] = measured(spool, pieces, F.count_if(misfit))
+    if misfits:
+        raise ValueError(f"{misfits} pieces have no length between 1 and {capacity}")
+    return pieces, dict(pieces.groupBy(length).count().collect())
+
+
+def _cut_further(pieces: DataFrame, parts: dict[int, list[int]]) -> DataFrame:
+    """Replace each piece whose length has ``parts`` by those. There are under ``capacity`` such."""
+    cuts = [
+        {"whole": length, "skip": int(skip), "part": part}
+        for length, own in parts.items()
+        for skip, part in zip(bounds_of(own), own)
+    ]
+    cuts = F.broadcast(pieces.sparkSession.createDataFrame(pa.Table.from_pylist(cuts)))
+    piece, skip, part = F.col("piece"), F.zeroifnull("skip"), F.coalesce("part", "piece.length")
+    id_bytes = F.expr("octet_length(piece.ids) DIV piece.length")
+    ids = piece["ids"].substr((skip * id_bytes + 1).cast("int"), (part * id_bytes).cast("int"))
+    shorter = piece.withField("start", piece["start"] + skip).withField("length", part)
+    return (
+        pieces.select(F.struct("*").alias("piece"))
+        .join(cuts, piece["length"] == F.col("whole"), "left")
+        .select(shorter.withField("ids", ids).alias("piece"))
+        .select("piece.*")
+    )
+
+
+def _place(pieces: DataFrame, histogram: dict[int, int], layout: cutting.Layout) -> DataFrame:
+    """Rank the stored pieces of each size into the layout's places."""
+    spark, length, count = pieces.sparkSession, F.col("piece.length"), sum(histogram.values())
+    lengths = np.array(sorted(histogram), np.int64)
+    size_of = pa.table({"length": lengths, "size": layout.size_of(lengths)})
+
+    # Both small tables are bounded by the capacity and max_sizes, whatever the number of pieces.
+    sized = pieces.join(F.broadcast(spark.createDataFrame(size_of)), length == F.col("length"))
+    placed = (
+        _ranked(sized, max(MIN_LANES, math.ceil(count / LANE_ROWS)))
+        .join(F.broadcast(spark.createDataFrame(_places(*layout))), "size")
+        .where("rank >= first_rank AND rank < end_rank")
+        .selectExpr("piece", "first_sequence + (rank - first_rank) DIV per_sequence AS sequence_id")
+    )
+    so_far = (
+        Window.partitionBy("sequence_id")
+        .orderBy("piece.doc_id", "piece.start")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return placed.withColumn("offset", F.sum(length).over(so_far) - length).select(
+        "piece.*", "sequence_id", "offset"
+    )
+
+
 def _ranked(pieces: DataFrame, n_lanes: int) -> DataFrame:
     """Number the pieces of each ``size`` from 0: within their lane, plus all in earlier lanes."""
     identity = ["piece.doc_id", "piece.start"]

@@ -69,7 +69,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every document lies in sequences of 2,048 ids, with its ids' checksum."""
     cut = packing.cut(read_documents(spark, data_dir), word_vocabulary())
     checksum = F.crc32("ids").alias("ids_crc32")
-    return packing.pack(cut.select("doc_id", "start", "length", checksum, "doc_tokens"))
+    return packing.pack_tightly(cut, columns=["doc_id", "start", "length", checksum, "doc_tokens"])
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
