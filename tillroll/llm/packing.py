@@ -5,6 +5,7 @@ Documents are cut into pieces that fit a sequence. Only the histogram of their l
 the pieces of each size, and a piece's rank tells its place in the planned patterns.
 """
 
+import json
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -52,6 +53,14 @@ class Vocabulary:
         """Read a tokenizer's file here; executors need no copy of it."""
         return cls(Path(path).read_text(encoding="utf-8"), end_id, by_words)
 
+    def greatest_id(self) -> int:
+        """Read from the definition, since a tokenizer built here would keep tens of megabytes."""
+        definition = json.loads(self.definition)
+        entries = definition["model"]["vocab"]
+        ids = entries.values() if isinstance(entries, dict) else range(len(entries))
+        added = (token["id"] for token in definition.get("added_tokens", []))
+        return max([self.end_id, *ids, *added])
+
 
 def cut(
     documents: DataFrame, vocabulary: Vocabulary, capacity: int = CAPACITY, id_type: str = "<u4"
@@ -62,8 +71,7 @@ def cut(
     that fits a sequence is never split. A null or empty text is just the end id. Repeated rows each
     give their pieces. ``ids`` are the bytes of a NumPy array of ``id_type``.
     """
-    greatest_id = max(Tokenizer.from_str(vocabulary.definition).get_vocab().values())
-    if max(greatest_id, vocabulary.end_id) > np.iinfo(id_type).max:
+    if vocabulary.greatest_id() > np.iinfo(id_type).max:
         raise ValueError(f"The vocabulary's ids do not fit {id_type}")
     return id_and_text(documents).mapInArrow(partial(_cut, vocabulary, capacity, id_type), _PIECE)
 
