@@ -1,9 +1,11 @@
 import random
 
+from pyspark.sql import functions as F
+
 from tests.llm.support import documents, edited, prose, runs_python
 from tests.support import bag, rows, table_rows
 from tillroll.llm import queries
-from tillroll.llm.lines import duplicate_lines, remove_duplicate_lines
+from tillroll.llm.lines import duplicate_lines, fingerprints, remove_duplicate_lines
 
 
 def test_one_occurrence_of_each_group_stays(spark, small_tiles, only_built_in_functions):
@@ -14,7 +16,8 @@ def test_one_occurrence_of_each_group_stays(spark, small_tiles, only_built_in_fu
         ("", ""),
         (f"{notice}\n\n---\nÉté 2024\n{notice}\n", f"{notice}\n\n---\nÉté 2024\n"),
         (f"{edited(notice, 1, 1)}\n\n---\n{other}\r", f"\n---\n{other}\r"),
-        (f"ÉTÉ, 2024!\nété 2025\n  {other.upper()}.", "été 2025"),
+        # Of eight characters one may differ, but not two.
+        (f"ÉTÉ, 2024!\nété 2025\nété 2036\n  {other.upper()}.", "été 2036"),
         (f"added {notice}", ""),
         # The same words, and so the same SimHash, but far apart by edit distance.
         (shuffled, shuffled),
@@ -44,6 +47,37 @@ def test_recall_of_a_changed_word_and_no_false_links(spark):
     assert len(found) >= 0.97 * len(copies)
 
 
+def found_and_due(spark, originals, copies):
+    """The copies that are removed, those within both thresholds, and those similar by edits."""
+    docs = documents(spark, originals + copies)
+    lines = docs.selectExpr("doc_id AS node", "text AS content")
+    sketches = dict(rows(fingerprints(lines, 0.8, 40).select("node", "sketch")))
+    pairs = documents(spark, copies, original=originals).where(
+        "5 * levenshtein(text, original) <= greatest(length(text), length(original))"
+    )
+    similar = {n for (n,) in rows(pairs.select(F.col("doc_id") + len(originals)))}
+
+    def distance(a, b):
+        return sum(((a[half] ^ b[half]) % 2**64).bit_count() for half in ("low", "high"))
+
+    due = {n for n in similar if distance(sketches[n], sketches[n - len(originals)]) <= 40}
+    return {row[0] for row in rows(duplicate_lines(docs))}, due, similar
+
+
+def test_many_edits_are_found_at_every_length(spark):
+    lengths = [8, 12, 15, 21, 30, 43, 60, 85, 190, 400] * 30
+    originals = [prose(size, n) for n, size in enumerate(lengths)]
+    copies = [edited(text, round(0.2 * lengths[n]), n) for n, text in enumerate(originals)]
+    # Typing errors made up for the test, one in every word.
+    short = [prose(1 + n % 4, f"short {n}") for n in range(100)]
+    mistyped = [" ".join(word[:-1] + "é" for word in text.split()) for text in short]
+    found, due, similar = found_and_due(spark, originals + short, copies + mistyped)
+    assert found == due
+    reworded = similar & set(range(400, 700))
+    assert len(found & reworded) >= 0.97 * len(reworded) > 200
+    assert len(found - reworded) > 20
+
+
 def test_no_documents(spark):
     assert rows(remove_duplicate_lines(documents(spark, []))) == []
 

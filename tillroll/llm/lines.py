@@ -5,11 +5,17 @@ on the bits of a 128-bit SimHash (Charikar, 2002), which is searched by blocks (
 Sarma, 2007). Each word votes only in the block that its hash picks. So by the pigeonhole principle
 two lines agree on a whole block not only if they differ in under four bits, but also if they differ
 in under four words, which a dense SimHash of a few words would seldom notice.
+
+Lines that are further apart meet by the keys of :mod:`tillroll.llm.line_keys`, of which a line has
+as many as its length and the accepted distance call for.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm import line_keys
 from tillroll.llm.linking import similar_groups
 from tillroll.llm.sieve import sieve
 from tillroll.llm.texts import let, rewrite, terms, total
@@ -30,10 +36,12 @@ def duplicate_lines(
 ) -> DataFrame:
     """The lines to remove: ``doc_id``, ``line_no`` from 0, ``kept_doc_id`` and ``kept_line_no``.
 
-    Two lines are linked if they agree on a block, their SimHashes differ in at most
-    ``max_distance`` bits, and their normalised texts have an edit ``similarity`` (1 less the
-    Levenshtein distance over the greater length). Of each connected group, across and within
-    documents, only the first occurrence by id and line number stays.
+    Two lines are compared if they agree on a block, if both are short, or if their common words
+    hold the share of each one's weight that ``max_distance`` stands for: 56% at 40 bits. They are
+    linked if their SimHashes differ in at most ``max_distance`` bits and their normalised texts
+    have an edit ``similarity`` (1 less the Levenshtein distance over the greater length). Of each
+    connected group, across and within documents, only the first occurrence by id and line number
+    stays.
 
     Lines end at a line feed and count whole at any length. Equal lines are known by a 64-bit hash
     and take part once. Lines without a letter or digit always stay, and null texts have no lines. A
@@ -42,7 +50,7 @@ def duplicate_lines(
     occurrences = documents.select(
         "doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "content")
     ).withColumn("node", F.xxhash64("content"))
-    lines = spool(fingerprints(occurrences))
+    lines = spool(fingerprints(occurrences, similarity, max_distance))
     release_shuffles(documents.sparkSession)
 
     def plausible(a: Column, b: Column) -> Column:
@@ -54,7 +62,8 @@ def duplicate_lines(
         both = F.array(*(F.concat_ws(" ", terms(F.col(f"content_{end}"))) for end in "ab"))
         return pairs.where(let(both, lambda texts: _is_similar(texts[0], texts[1], similarity)))
 
-    labels = similar_groups(lines, occurrences.select("node", "content"), plausible, confirm)
+    items = lines.withColumn("buckets", F.concat("buckets", line_keys.pair_keys(F.col("anchors"))))
+    labels = similar_groups(items, occurrences.select("node", "content"), plausible, confirm)
     return _later_occurrences(occurrences.drop("content"), lines, labels)
 
 
@@ -79,18 +88,19 @@ def remove_duplicate_lines(
     return rewrite(documents, edits, without)
 
 
-def fingerprints(occurrences: DataFrame) -> DataFrame:
-    """Each distinct line with a word: its ``node``, ``copies``, ``sketch`` and search ``buckets``.
+def fingerprints(occurrences: DataFrame, similarity: float, max_distance: int) -> DataFrame:
+    """Each distinct line with a word: ``node``, ``copies``, ``sketch``, ``buckets``, ``anchors``.
 
     The votes are summed where the lines were made distinct, so no word is ever shuffled. One sum
     holds the counters of two bits, 32 bits apart, which no line is long enough to overflow.
     """
     half = BLOCK_BITS // 2
-    lines = occurrences.groupBy("node").agg(
-        F.count("*").alias("copies"), terms(F.first("content")).alias("words")
+    distinct = occurrences.groupBy("node").agg(
+        F.count("*").alias("copies"), F.first("content").alias("content")
     )
     votes = (
-        lines.withColumn("chars", F.length(F.concat_ws(" ", "words")))
+        distinct.withColumn("words", terms(F.col("content")))
+        .withColumn("chars", F.length(F.concat_ws(" ", "words")))
         .selectExpr("node", "copies", "chars", "explode(array_distinct(words)) AS word")
         .selectExpr("node", "copies", "chars", "xxhash64(word) AS hash", "length(word) AS weight")
     )
@@ -117,8 +127,24 @@ def fingerprints(occurrences: DataFrame) -> DataFrame:
         )
     )
     sketch = "struct(chars, bits_0 | (bits_1 << 32) AS low, bits_2 | (bits_3 << 32) AS high)"
-    buckets = F.array_distinct(F.array(*map(_search_key, range(BLOCKS))))
-    return blocks.select("node", "copies", F.expr(sketch).alias("sketch"), buckets.alias("buckets"))
+    bands = line_keys.length_bands(F.col("chars"), similarity)
+    buckets = F.concat(
+        F.array_distinct(F.array(*map(_search_key, range(BLOCKS)))),
+        line_keys.stretch_keys(F.concat_ws(" ", "words"), similarity),
+    )
+    # The share of bits in which two SimHashes differ estimates the angle between the lines over pi.
+    share = math.cos(math.pi * min(max_distance / (BLOCKS * BLOCK_BITS), 0.5))
+    return (
+        distinct.join(blocks.drop("copies").hint("merge"), "node")
+        .withColumn("words", terms(F.col("content")))
+        .select(
+            "node",
+            "copies",
+            F.expr(sketch).alias("sketch"),
+            buckets.alias("buckets"),
+            line_keys.anchor_groups(F.col("words"), bands, share).alias("anchors"),
+        )
+    )
 
 
 def _search_key(first: int) -> Column:
@@ -135,7 +161,7 @@ def _search_key(first: int) -> Column:
 
 
 def _edit_limit(chars_a: Column, chars_b: Column, similarity: float) -> Column:
-    return (F.greatest(chars_a, chars_b) * (1 - similarity) + 1e-6).cast("int")
+    return line_keys.edit_limit(F.greatest(chars_a, chars_b), similarity)
 
 
 def _is_similar(a: Column, b: Column, similarity: float) -> Column:
