@@ -78,6 +78,25 @@ def test_many_edits_are_found_at_every_length(spark):
     assert len(found - reworded) > 20
 
 
+def test_a_changed_word_is_found_in_lines_of_5_to_14_words(spark):
+    originals = [prose(5 + n % 10, n) for n in range(500)]
+    copies = [edited(text, 1, n) for n, text in enumerate(originals)]
+    found, due, similar = found_and_due(spark, originals, copies)
+    assert found == due
+    assert len(found) >= 0.99 * len(similar) > 400
+
+
+def test_one_light_block_is_enough_to_be_compared(spark):
+    # Typing errors made up for the test leave only the short words in common.
+    words = [[prose(4, f"{n}/{k}").replace(" ", "") for k in range(3)] for n in range(20)]
+    originals, copies = (
+        ["a b c d e f g h i j k l m n " + " ".join(word + end for word in own) for own in words]
+        for end in "xy"
+    )
+    found, due, _ = found_and_due(spark, originals, copies)
+    assert found == due != set()
+
+
 def test_no_documents(spark):
     assert rows(remove_duplicate_lines(documents(spark, []))) == []
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm import line_keys
-from tillroll.llm.linking import similar_groups
+from tillroll.llm.linking import CloserLook, similar_groups
 from tillroll.llm.sieve import sieve
 from tillroll.llm.texts import let, rewrite, terms, total
 from tillroll.operators import skew
@@ -24,11 +24,10 @@ from tillroll.storage.scratch import release_shuffles, spool
 
 BLOCKS = 4
 BLOCK_BITS = 32
-# A block that only a few short words voted on is shared by countless unrelated lines. It is
-# searched together with the blocks after it, until their words have this many characters.
-KEY_CHARS = 16
 
 _STRETCH_CHARS = 250
+# The characters that are counted in a line. Those of each string share a long integer, a byte each.
+_COUNTED = ("abcdefg", "hijklmn", "opqrstu", "vwxyz ")
 
 
 def duplicate_lines(
@@ -36,12 +35,12 @@ def duplicate_lines(
 ) -> DataFrame:
     """The lines to remove: ``doc_id``, ``line_no`` from 0, ``kept_doc_id`` and ``kept_line_no``.
 
-    Two lines are compared if they agree on a block, if both are short, or if their common words
-    hold the share of each one's weight that ``max_distance`` stands for: 56% at 40 bits. They are
-    linked if their SimHashes differ in at most ``max_distance`` bits and their normalised texts
-    have an edit ``similarity`` (1 less the Levenshtein distance over the greater length). Of each
-    connected group, across and within documents, only the first occurrence by id and line number
-    stays.
+    Two lines are compared if they agree on a block that has a word, if both are short, or if their
+    common words hold the share of each one's weight that ``max_distance`` stands for: 56% at 40
+    bits. They are linked if their SimHashes differ in at most ``max_distance`` bits and their
+    normalised texts have an edit ``similarity`` (1 less the Levenshtein distance over the greater
+    length). Of each connected group, across and within documents, only the first occurrence by id
+    and line number stays.
 
     Lines end at a line feed and count whole at any length. Equal lines are known by a 64-bit hash
     and take part once. Lines without a letter or digit always stay, and null texts have no lines. A
@@ -63,7 +62,8 @@ def duplicate_lines(
         return pairs.where(let(both, lambda texts: _is_similar(texts[0], texts[1], similarity)))
 
     items = lines.withColumn("buckets", F.concat("buckets", line_keys.pair_keys(F.col("anchors"))))
-    labels = similar_groups(items, occurrences.select("node", "content"), plausible, confirm)
+    contents = occurrences.select("node", "content")
+    labels = similar_groups(items, contents, plausible, confirm, _letter_counts(similarity))
     return _later_occurrences(occurrences.drop("content"), lines, labels)
 
 
@@ -129,7 +129,7 @@ def fingerprints(occurrences: DataFrame, similarity: float, max_distance: int) -
     sketch = "struct(chars, bits_0 | (bits_1 << 32) AS low, bits_2 | (bits_3 << 32) AS high)"
     bands = line_keys.length_bands(F.col("chars"), similarity)
     buckets = F.concat(
-        F.array_distinct(F.array(*map(_search_key, range(BLOCKS)))),
+        F.flatten(F.transform(bands, _block_keys)),
         line_keys.stretch_keys(F.concat_ws(" ", "words"), similarity),
     )
     # The share of bits in which two SimHashes differ estimates the angle between the lines over pi.
@@ -147,17 +147,46 @@ def fingerprints(occurrences: DataFrame, similarity: float, max_distance: int) -
     )
 
 
-def _search_key(first: int) -> Column:
-    """The hash of the shortest heavy enough run of blocks from ``first`` on, or else of all."""
-    runs = [[(first + step) % BLOCKS for step in range(count)] for count in range(1, BLOCKS)]
-    choices = (
-        F.when(
-            sum(F.col(f"weight_{block}") for block in run) >= KEY_CHARS,
-            F.xxhash64(F.lit(first), *(f"bits_{block}" for block in run)),
-        )
-        for run in runs
+def _block_keys(band: Column) -> Column:
+    """A key for each block in which a word has voted, within one band of length."""
+    keys = (
+        F.when(F.col(f"weight_{block}") > 0, F.xxhash64(band, F.lit(block), f"bits_{block}"))
+        for block in range(BLOCKS)
     )
-    return F.coalesce(*choices, F.xxhash64(*(f"bits_{block}" for block in range(BLOCKS))))
+    return F.array_compact(F.array(*keys))
+
+
+def _letter_counts(similarity: float) -> CloserLook:
+    """Rules out, without loss, most unrelated lines that a common word brings into one bucket.
+
+    An edit changes at most two among a line's length and its counts of characters, each by one.
+    """
+
+    def describe(lines: DataFrame) -> DataFrame:
+        def packed(letters: str) -> str:
+            return " + ".join(
+                f"least(octet_length(text) - octet_length(replace(text, '{letter}')), 255)"
+                f" * {1 << 8 * at}L"
+                for at, letter in enumerate(letters)
+            )
+
+        counts = ", ".join(f"{packed(own)} AS counts_{n}" for n, own in enumerate(_COUNTED))
+        others = f"length(regexp_replace(text, '[{''.join(_COUNTED)}]+', '')) AS others"
+        texts = lines.select("node", F.concat_ws(" ", terms(F.col("content"))).alias("text"))
+        return texts.selectExpr("node", f"struct(length(text) AS chars, {others}, {counts}) detail")
+
+    def plausible(a: Column, b: Column) -> Column:
+        def counts(detail: Column) -> list[Column]:
+            return [detail["chars"], detail["others"]] + [
+                F.shiftright(detail[f"counts_{n}"], 8 * at).bitwiseAND(255)
+                for n, letters in enumerate(_COUNTED)
+                for at in range(len(letters))
+            ]
+
+        changes = sum(F.abs(x - y) for x, y in zip(counts(a), counts(b)))
+        return changes <= 2 * _edit_limit(a["chars"], b["chars"], similarity)
+
+    return CloserLook(describe, plausible)
 
 
 def _edit_limit(chars_a: Column, chars_b: Column, similarity: float) -> Column:
