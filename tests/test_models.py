@@ -10,6 +10,7 @@ import pytest
 
 from tests import plain
 from tests.support import frame, line, rows, run_sql, table_rows, write_tables
+from tillroll.models import categories
 from tillroll.models.anomalies import score_invoices
 from tillroll.models.categories import UNCATEGORISED, categorize
 from tillroll.operators.lines import sales
@@ -285,6 +286,28 @@ def test_any_number_of_categories_and_words_is_recovered(spark, n_categories, n_
     assert len(set(found.values()) - {UNCATEGORISED}) == n_categories
 
 
+@pytest.mark.parametrize("in_tiles", [False, True])
+def test_every_pair_of_a_basket_links_its_words(spark, request, monkeypatch, in_tiles):
+    if in_tiles:
+        request.getfixturevalue("as_on_a_cluster")
+    words = ["".join(w) for w in itertools.product("BCDF", repeat=3)]
+    baskets = [words[:41], words[:3], words[:3], words[39:45], words[50:51]]
+    lines = [line(str(n), w, description=w) for n, own in enumerate(baskets) for w in own + own[:1]]
+    expected, found = {}, {}
+    for own in baskets:
+        for pair in itertools.permutations(own, 2):
+            expected[pair] = expected.get(pair, 0) + 1_000_000 / (len(own) - 1)
+
+    def record(links, min_lift):
+        found.update({(node, other): weight for node, other, weight in rows(links)})
+        return links.selectExpr("node", "other AS category", "weight AS evidence")
+
+    monkeypatch.setattr(categories, "_word_categories", record)
+    categorize(sales(frame(spark, lines)))
+    assert found.keys() == expected.keys()
+    assert found == expected
+
+
 def test_categories_of_the_test_tables(spark, data_dir):
     found = table(models.product_categories(spark, data_dir))
     kinds = ["WHISK|SIEVE|LOAF", "TROWEL|CLOCHE|KNEELER", "BANGLE|BROOCH|LOCKET", "JIGSAW|PUPPET"]

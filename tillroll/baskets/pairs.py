@@ -11,6 +11,8 @@ Joining baskets with themselves would send all pairs of a large basket to one ta
    only add to pairs found elsewhere, and are looked up for those.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,32 +62,33 @@ def basket_pairs(baskets: Baskets, min_baskets: int = 10) -> DataFrame:
     )
 
 
-def tiles(items: DataFrame, baskets: Baskets) -> DataFrame:
+def tiles(items: DataFrame, baskets: Baskets, keep: Sequence[str] = ()) -> DataFrame:
     """The tiles of rows ``invoice_no``, ``number``, dealt out evenly, each with its ``weight``.
 
     A tile pairs the numbers ``xs`` with those in ``ys``, or among themselves if that is null.
+    It also has the columns ``keep``, which must be the same throughout a basket.
     """
     numbers = F.sort_array(F.collect_set("number")).alias("xs")
     if not baskets.giants:
-        found = items.groupBy("invoice_no").agg(
+        found = items.groupBy("invoice_no", *keep).agg(
             numbers, F.lit(None).cast("array<long>").alias("ys")
         )
     else:
         block = F.pmod(F.xxhash64("number"), pieces("size", BLOCK_CODES)).alias("block")
         found = (
             lookup(items, baskets.large, ["invoice_no"], "size", "left")
-            .groupBy("invoice_no", "size", block)
+            .groupBy("invoice_no", *keep, "size", block)
             .agg(numbers)
             .withColumn("other", every_piece("size", BLOCK_CODES))
-            .groupBy("invoice_no", F.least("block", "other"), F.greatest("block", "other"))
+            .groupBy("invoice_no", *keep, F.least("block", "other"), F.greatest("block", "other"))
             .agg(
                 F.sort_array(F.collect_list("xs")).alias("sides"),
                 F.expr("bool_or(block = other) AS alone"),
             )
             .where("alone OR size(sides) = 2")
-            .selectExpr("sides[0] AS xs", "get(sides, 1) AS ys")
+            .selectExpr("sides[0] AS xs", "get(sides, 1) AS ys", *keep)
         )
-    weighted = found.groupBy("xs", "ys").agg(F.count("*").alias("weight"))
+    weighted = found.groupBy("xs", "ys", *keep).agg(F.count("*").alias("weight"))
     return weighted.repartition(shuffle_tasks(items))
 
 

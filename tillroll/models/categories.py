@@ -8,10 +8,12 @@ Every product then goes to the category that its own words favour.
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.lines import has, product_code
+from tillroll.baskets.items import basket_lines, build_baskets
+from tillroll.baskets.pairs import tiles
+from tillroll.functions.lines import product_code
 from tillroll.functions.money import rounded_sum
 from tillroll.operators import skew
 from tillroll.operators.communities import communities, weight_to_labels
@@ -24,29 +26,33 @@ UNCATEGORISED = "uncategorised"
 
 _WORD = r"\p{L}{3,}"
 _WORDS_IN_NAME = 3
+# Weights are whole millionths, so that their sums do not depend on the order of the rows.
+_LINE_WEIGHT = 1_000_000
 
 
-def categorize(sales: DataFrame, neighbours: int = 5, min_lift: float = 1.5) -> DataFrame:
+def categorize(sales: DataFrame, min_lift: float = 1.5) -> DataFrame:
     """Every product code with its usual description, ``category`` and ``confidence``.
 
     A category is named by its most telling words. ``confidence`` is its share of all the evidence
     in the description. A product is uncategorised only if none of its words ever met another
     product in a basket.
 
-    The products of a basket are put in a random order, and each is compared with its next
-    ``neighbours``. So every line weighs about the same, and large baskets do not drown the rest.
+    Every two products of a basket are compared, with a weight of 1 / (its products - 1). So every
+    line weighs the same, and large baskets do not drown the rest.
     The words of a category meet at least ``min_lift`` times as often as by chance.
     """
     found = F.regexp_extract_all(F.upper(F.nvl("description", F.lit(""))), F.lit(_WORD), 0)
     products = skew.store_summary(
-        product_catalog(sales).withColumn("words", F.array_distinct(found)),
+        product_catalog(sales).withColumns(
+            {"words": F.array_distinct(found), "number": F.monotonically_increasing_id()}
+        ),
         ["product_code"],
         "n_lines",
     )
     evidence = F.col("evidence")
     chosen = (
         products.rows.select("product_code", F.explode("words").alias("node"))
-        .join(_word_categories(_word_links(sales, products, neighbours), min_lift), "node")
+        .join(_word_categories(_word_links(sales, products), min_lift), "node")
         .groupBy("product_code", "category")
         .agg(F.sum("evidence").alias("evidence"))
         .groupBy("product_code")
@@ -79,33 +85,40 @@ def category_revenue(sales: DataFrame, categories: DataFrame) -> DataFrame:
     )
 
 
-def _word_links(sales: DataFrame, products: skew.Summary, neighbours: int) -> DataFrame:
-    """How often neighbouring products bring each two words together.
+def _product_pairs(sales: DataFrame, products: skew.Summary) -> DataFrame:
+    """The numbers ``x`` and ``y`` of each two products in a basket, and their ``weight``."""
+    items = spool(basket_lines(sales.withColumn("stock_code", product_code())).distinct())
+    sizes = items.groupBy("invoice_no").count().where("count > 1")
+    sized = skew.lookup(items, sizes, ["invoice_no"], "count")
+    numbered = products.join_onto(sized.withColumnRenamed("stock_code", "product_code"))
+    return (
+        tiles(numbered.select("invoice_no", "number", "count"), build_baskets(items), ["count"])
+        .withColumn("weight", F.col("weight") * F.ceil(_LINE_WEIGHT / (F.col("count") - 1)))
+        .selectExpr("*", "posexplode(xs) AS (at, x)")
+        .selectExpr("weight", "x", "explode(nvl(ys, slice(xs, at + 2, size(xs)))) AS y")
+        .groupBy(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y"))
+        .agg(F.sum("weight").alias("weight"))
+    )
+
+
+def _word_links(sales: DataFrame, products: skew.Summary) -> DataFrame:
+    """With what weight the products of a basket bring each two words together.
 
     Products that share most of their words are variants of one, and tell nothing of its category.
     """
-    items = sales.select("invoice_no", product_code().alias("product_code"))
-    items = spool(items.where(has("invoice_no", "product_code")).distinct())
-    draw = F.xxhash64("invoice_no", "product_code")
-    order = Window.partitionBy("invoice_no", F.pmod(draw, skew.pieces("count"))).orderBy(draw)
-    pairs = (
-        skew.lookup(items, items.groupBy("invoice_no").count(), ["invoice_no"], "count")
-        .withColumn("next", F.collect_list("product_code").over(order.rowsBetween(1, neighbours)))
-        .selectExpr("product_code AS node", "explode(next) AS other")
-        .groupBy("node", "other")
-        .count()
-    )
-    for end in ("node", "other"):
-        described = products.rows.select(F.col("product_code").alias(end), "words", "n_lines")
-        pairs = replace(products, rows=described, keys=[end]).join_onto(pairs)
-        pairs = pairs.withColumn(end, F.col("words")).select("node", "other", "count")
+    pairs = _product_pairs(sales, products)
+    for number, end in (("x", "node"), ("y", "other")):
+        described = products.rows.selectExpr(f"number AS {number}", f"words AS {end}", "n_lines")
+        pairs = replace(products, rows=described, keys=[number]).join_onto(pairs).drop("n_lines")
     return (
         pairs.where("2 * size(array_intersect(node, other)) <= least(size(node), size(other))")
         .withColumn("node", F.explode("node"))
         .withColumn("other", F.explode("other"))
-        .selectExpr("stack(2, node, other, other, node) AS (node, other)", "count")
+        .groupBy(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other"))
+        .agg(F.sum("weight").alias("weight"))
+        .selectExpr("stack(2, node, other, other, node) AS (node, other)", "weight")
         .groupBy("node", "other")
-        .agg(F.sum("count").alias("weight"))
+        .agg(F.sum("weight").alias("weight"))
     )
 
 
