@@ -95,6 +95,22 @@ def test_disclosure_matches_pointwise_mutual_information(spark):
     assert found == expected != set()
 
 
+def hidden_terms(spark, texts):
+    spans = rows(find_spans(documents(spark, texts)).where("kind = 'term'"))
+    return {(n, texts[n][start:end]) for n, _, start, end, _ in spans}
+
+
+def test_the_window_reaches_across_other_matches(spark):
+    text = "Faraway Zorbax, 42, a 17 card 4111 1111 1111 1111 or 42, a 17 Quilby Beyond"
+    assert hidden_terms(spark, [text, *["a card 42 or 17"] * 50]) == {(0, "Zorbax"), (0, "Quilby")}
+
+
+def test_joint_and_single_occurrences_both_count_documents(spark):
+    filler = "is one of those who write to"
+    texts = ["Zorbax q@x.org", *[f"Zorbax {filler} q@x.org"] * 3, *[filler] * 50]
+    assert hidden_terms(spark, texts) == {(0, "Zorbax")}
+
+
 def test_repeated_rows_and_no_rows(spark):
     docs = documents(spark, ["to a@b.cc", "to"])
     assert rows(find_spans(docs.union(docs))) == [(0, "email", 3, 9, "[EMAIL]")]

@@ -81,7 +81,7 @@ def find_spans(
 ) -> DataFrame:
     """What to hide: ``doc_id``, ``kind``, ``start``, ``end`` in code points, and ``replacement``.
 
-    Every match of a detector is a span, even where kinds overlap. A term co-occurs with an entity
+    Every match of a detector is a span, even where kinds overlap. A term is scored for an entity
     if it stands within ``window`` terms of it. From ``max_disclosure`` on it is a span of kind
     ``term`` throughout the documents in which it does so. If it does so in ``min_contexts``
     differently worded places, that is no chance and it is a span in all documents.
@@ -168,7 +168,8 @@ def sanitise(documents: DataFrame, spans: DataFrame) -> DataFrame:
 def disclosures(texts: DataFrame, mentions: DataFrame, nearby: DataFrame) -> DataFrame:
     """For each ``entity`` and ``term`` near it, what the term and its general form disclose.
 
-    All counts are of documents. A general form counts once for each of its terms in a document.
+    All counts are of whole documents, joint ones too: an entity and a term are together wherever
+    one document has both. A general form counts once for each of its terms in a document.
     """
     general = F.substring("term", 1, GENERAL_LETTERS).alias("general")
     vocabulary = skew.store_summary(
@@ -176,17 +177,21 @@ def disclosures(texts: DataFrame, mentions: DataFrame, nearby: DataFrame) -> Dat
         ["term"],
         "with_term",
     )
-    pairs = spool(
-        vocabulary.join_onto(
-            nearby.groupBy("entity", "term").agg(
-                F.count_distinct("doc_id").alias("together"),
-                F.count_distinct("place").alias("places"),
-            )
-        ).select("*", general)
+    near = spool(
+        nearby.groupBy("entity", "term", general).agg(F.count_distinct("place").alias("places"))
+    )
+    held = mentions.select("doc_id", "entity").distinct()
+    uses = spool(_term_uses(sieve(texts, mentions, "doc_id")).distinct())
+    both = skew.tiled_join(held, uses, ["doc_id"]).select("entity", "term", general)
+    joint = spool(
+        sieve(both, near, "entity", "general")
+        .groupBy("entity", "term", "general")
+        .agg(F.count("*").alias("together"))
     )
+    pairs = spool(vocabulary.join_onto(near.join(joint, ["entity", "term", "general"])))
     forms = vocabulary.rows.groupBy(general).agg(F.sum("with_term").alias("with_general"))
     entities = mentions.groupBy("entity").agg(F.count_distinct("doc_id").alias("with_entity"))
-    general_pairs = pairs.groupBy("entity", "general").agg(
+    general_pairs = joint.groupBy("entity", "general").agg(
         F.sum("together").alias("general_together")
     )
     pairs = skew.lookup(pairs, forms, ["general"], "with_general")
@@ -227,22 +232,45 @@ def _term_spans(texts: DataFrame, targets: DataFrame) -> DataFrame:
 def _mentions(text: Column, detector: Detector, window: int) -> Column:
     """A detector's valid matches, each with a hash of its entity and the terms around it."""
 
-    def mention(match: Column) -> Column:
-        before = F.slice(F.reverse(terms(match["before"])), 1, window)
+    def mention(match: Column, words: Column) -> Column:
+        def last_of(count: Column) -> Column:
+            size = F.least(count, F.lit(window))
+            return F.reverse(F.slice(words, count - size + 1, size))
+
+        before = let(_leading(words, lambda word: word["end"] <= match["start"]), last_of)
+        passed = _leading(words, lambda word: word["start"] < match["end"])
+        around = F.concat(before, F.slice(words, passed + 1, window))
+        context = F.array_distinct(F.transform(around, lambda word: F.lower(word["value"])))
         return F.struct(
             F.lit(detector.kind).alias("kind"),
             match["start"].alias("start"),
             match["end"].alias("end"),
             F.xxhash64(F.lit(detector.kind), F.lower(match["value"])).alias("entity"),
-            F.array_union(before, F.slice(terms(match["after"]), 1, window)).alias("context"),
+            context.alias("context"),
         )
 
+    def mentions(matches: Column) -> Column:
+        def among(words: Column) -> Column:
+            return F.transform(matches, lambda match: mention(match, words))
+
+        return F.when(F.size(matches) > 0, let(_matches(text, TERM), among)).otherwise(F.array())
+
     valid = F.filter(_matches(text, detector.pattern), lambda own: detector.is_valid(own["value"]))
-    return F.when(text.rlike(detector.hint), F.transform(valid, mention)).otherwise(F.array())
+    return F.when(text.rlike(detector.hint), let(valid, mentions)).otherwise(F.array())
+
+
+def _leading(items: Column, holds: Callable[[Column], Column]) -> Column:
+    """How many items meet a condition that holds up to some place and no further, by halving."""
+
+    def step(count: Column, power: Column) -> Column:
+        further = count + F.call_function("shiftleft", F.lit(1), power)
+        return F.when(holds(F.get(items, further - 1)), further).otherwise(count)
+
+    return F.aggregate(F.sequence(F.log2(F.size(items) + 1).cast("int"), F.lit(0)), F.lit(0), step)
 
 
 def _matches(text: Column, pattern: str) -> Column:
-    """Each match's ``value``, ``start`` and ``end``, and the unmatched text on either side."""
+    """Each match's ``value``, ``start`` and ``end``."""
 
     def located(parts: Column) -> Column:
         values, gaps = parts[0], parts[1]
@@ -253,8 +281,6 @@ def _matches(text: Column, pattern: str) -> Column:
                 values[at].alias("value"),
                 (end - F.length(values[at])).alias("start"),
                 end.alias("end"),
-                gaps[at].alias("before"),
-                gaps[at + 1].alias("after"),
             ),
         )
 
