@@ -52,6 +52,18 @@ def test_the_template_alone_tells_the_article(spark, as_on_a_cluster, monkeypatc
     assert extract(spark, made[:1]) != ["\n".join(article(0))]
 
 
+def test_a_rare_layout_of_a_large_host_has_a_template(spark):
+    def usual(n, more=""):
+        return "<nav>Menu</nav>" + "".join(f"<p>{text}</p>" for text in article(n)) + more
+
+    sources = [*map(opaque_page, range(24)), *map(usual, range(24, 600))]
+    # The copies of an article form a rare class too, and keep their text.
+    sources += [usual(600, "<blockquote>Quoted</blockquote>")] * 5
+    expected = [*map(article, range(600)), *[[*article(600), "Quoted"]] * 5]
+    found = extract(spark, [("//one.example", source) for source in sources])
+    assert found == ["\n".join(texts) for texts in expected]
+
+
 def test_classes_nest_and_disordered_ones_are_invalid(spark):
     parts = ['<div class="a">x</div>', '<div class="b">y</div>']
     made = [("//one.example", opaque_page(n)) for n in range(12)]

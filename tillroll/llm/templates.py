@@ -11,7 +11,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.batches import slices
@@ -20,14 +20,15 @@ from tillroll.llm.texts import whole_text
 from tillroll.operators import skew
 from tillroll.storage.scratch import release_shuffles, spool
 
-# A class must be on this share of its host's pages. So a template has at most 1 / MIN_SUPPORT times
-# the tokens of the host's average page, however many pages there are.
-MIN_SUPPORT = 0.05
+# A class counts from this many pages, however large its host, and on a small host from two.
+MIN_PAGES = 4
+# A class on less than this share of its host's pages may be a layout, or the copies of one article.
+RARE_SHARE = 0.05
 # A class is ordered if this share of its pages have its tokens in the same order.
 MIN_ORDERED = 0.9
 # On fewer pages than this, equal text may be chance and is not taken for part of the template.
 MIN_TEXT_PAGES = 4
-# A host's pages meet their template in pieces of this many.
+# A layout's pages meet their template in pieces of this many.
 PAGES_PER_PIECE = 200
 
 _HOST = r"^(?:[a-z][a-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:]+)"
@@ -52,6 +53,7 @@ class _Slot(NamedTuple):
     fresh_chars: float
     novelty: float
     is_record: bool
+    is_rare: bool = False
 
 
 def main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
@@ -63,15 +65,12 @@ def main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame
     equally rich slots the first wins. Repeated rows each get their text. ``templates`` may be those
     of an earlier crawl, and are otherwise deduced from these pages.
     """
-    hosted = _with_host(pages)
-    templates = deduce_templates(pages) if templates is None else templates
-    entry = F.struct("token", *_Slot._fields)
-    by_host = templates.groupBy("host").agg(
-        F.max("host_pages").alias("host_pages"), F.collect_list(entry).alias("template")
-    )
-    by_host = skew.store_summary(by_host, ["host"], "host_pages", PAGES_PER_PIECE)
+    occurrences = _occurrences(pages)
+    templates = _deduce(occurrences) if templates is None else templates
+    layouts, parts = _layouts(occurrences, templates)
     release_shuffles(pages.sparkSession)
-    return by_host.join_onto(hosted, "left").mapInArrow(
+    hosted = _with_host(pages).withColumn("page", _page_key()).join(layouts, "page", "left")
+    return parts.join_onto(hosted, "left").mapInArrow(
         _extract, "page_id long, url string, text string"
     )
 
@@ -82,9 +81,43 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
     Elements also have the figures of their slot. A class ``is_record`` if it has several elements
     and is repeated within its outer class, as comments and teasers are.
     """
+    return _deduce(_occurrences(pages))
+
+
+def _occurrences(pages: DataFrame) -> DataFrame:
     schema = ", ".join(f"{n} {'boolean' if n == 'is_text' else 'long'}" for n in _TOKENS)
     hosted = _with_host(pages).where("host IS NOT NULL").drop("url")
-    occurrences = spool(hosted.mapInArrow(_tokenise, schema))
+    return spool(hosted.mapInArrow(_tokenise, schema))
+
+
+def _page_key() -> Column:
+    return F.xxhash64("host", "page_id")
+
+
+def _layouts(occurrences: DataFrame, templates: DataFrame) -> tuple[DataFrame, skew.Summary]:
+    """Each ``page`` with its ``layout``, and each layout with its part of the ``template``.
+
+    Pages share a layout if they have the same tokens of the template. So no part is larger than a
+    page, however many layouts a host has.
+    """
+    entries = templates.select("token", "pages", F.struct("token", *_Slot._fields).alias("entry"))
+    entries = skew.store_summary(entries, ["token"], "pages")
+    found = spool(
+        entries.join_onto(occurrences.select("token", _page_key().alias("page")))
+        .groupBy("page")
+        .agg(F.sort_array(F.collect_set("token")).alias("tokens"))
+        .withColumn("layout", F.xxhash64("tokens"))
+    )
+    tokens = found.groupBy("layout", "tokens").count()
+    parts = (
+        entries.join_onto(tokens.selectExpr("layout", "count", "explode(tokens) AS token"))
+        .groupBy("layout", "count")
+        .agg(F.collect_list("entry").alias("template"))
+    )
+    return found.drop("tokens"), skew.store_summary(parts, ["layout"], "count", PAGES_PER_PIECE)
+
+
+def _deduce(occurrences: DataFrame) -> DataFrame:
     # The occurrence vector is summed up as a hash, so a host's pages never have to meet.
     tokens = spool(
         occurrences.groupBy("host", "token", "parent", "is_text").agg(
@@ -96,10 +129,11 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
     )
     hosts = tokens.where("parent IS NULL").selectExpr("host", "pages AS host_pages")
     shared = skew.lookup(tokens.where("pages > 1"), hosts, ["host"], "host_pages")
+    shared = shared.withColumn("is_rare", F.col("pages") < RARE_SHARE * F.col("host_pages"))
     frequent = skew.store_summary(
-        shared.where(F.col("pages") >= MIN_SUPPORT * F.col("host_pages")), ["token"], "pages"
+        shared.where(~F.col("is_rare") | (F.col("pages") >= MIN_PAGES)), ["token"], "pages"
     )
-    release_shuffles(pages.sparkSession)
+    release_shuffles(occurrences.sparkSession)
     places = frequent.join_onto(occurrences.select("token", "page_id", "first"))
     slots = (
         tokens.where("is_text")
@@ -115,10 +149,12 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
             "host",
             "host_pages",
             "token",
+            "pages",
             "is_text",
             "class",
             "outer_class",
             "is_record",
+            "is_rare",
             "zeroifnull(new_chars / pages) AS fresh_chars",
             "coalesce(try_divide(new_chars, all_chars), 1) AS novelty",
         )
@@ -201,10 +237,11 @@ def _tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "html"):
         texts, templates = [], {}
-        for host, entries, page in zip(batch["host"].to_pylist(), batch["template"], _parse(batch)):
-            if host not in templates:
-                templates[host] = {own.pop("token"): _Slot(**own) for own in entries.as_py() or []}
-            texts.append("\n".join(block.text for block in _article(page, templates[host])))
+        layouts = batch["layout"].to_pylist()
+        for key, entries, page in zip(layouts, batch["template"], _parse(batch)):
+            if key not in templates:
+                templates[key] = {own.pop("token"): _Slot(**own) for own in entries.as_py() or []}
+            texts.append("\n".join(block.text for block in _article(page, templates[key])))
         yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
 
@@ -224,6 +261,8 @@ def _article(page: Page, template: dict[int, _Slot]) -> list[Block]:
     ]
     if not candidates or not richness(body := max(candidates, key=richness)):
         return []
+    if not slots[body].is_rare and _is_copied(page, body, template):
+        return _article(page, {token: slot for token, slot in template.items() if not slot.is_rare})
     region, novelty = _region(body), slots[body].novelty
 
     def is_stock(role: Role) -> bool:
@@ -253,6 +292,13 @@ def _article(page: Page, template: dict[int, _Slot]) -> list[Block]:
     return headlines[-1:] + blocks
 
 
+def _is_copied(page: Page, body: Role, template: dict[int, _Slot]) -> bool:
+    """Whether rare classes hold most of the article, so that they are its copies and no layout."""
+    texts = [(template.get(b.token), len(b.text)) for b in page.blocks if b.role is body]
+    rare = sum(chars for slot, chars in texts if slot and slot.is_rare)
+    return rare > sum(chars for slot, chars in texts if not slot)
+
+
 def _slots(page: Page, template: dict[int, _Slot]) -> dict[Role, _Slot]:
     """The host's figures for each role; where the template lacks it, those of this page alone."""
     chars, twins = dict.fromkeys(page.roles, 0), dict.fromkeys(page.roles, 0)
