@@ -52,3 +52,24 @@ def test_components_of_a_chain_and_a_star(spark):
         spark.createDataFrame(pa.table([*zip(*links)], ["a", "b"]))
     )
     assert dict(rows(found)) == {a: b for a, b in components(nodes, links).items() if a != b}
+
+
+def promising(spark, entries):
+    """The members of the buckets that are left of rows ``node``, ``sketch``, ``bucket``."""
+    table = spark.createDataFrame(pa.table([*zip(*entries)], ["node", "sketch", "bucket"]))
+    members = {}
+    for node, buckets in rows(linking.promising_buckets(table, lambda a, b: F.abs(a - b) < 5)):
+        for bucket in buckets:
+            members.setdefault(bucket, []).append(node)
+    return sorted(map(sorted, members.values()))
+
+
+def test_chance_meetings_and_repeated_buckets_are_thinned_out(spark, monkeypatch):
+    monkeypatch.setattr(linking, "TILE_ROWS", 4)
+    monkeypatch.setattr(linking, "MIN_SLICE_ENTRIES", 100)
+    twins = [(node, node, bucket) for node in (0, 1) for bucket in range(40)]
+    strangers = [(10 + bucket, 100 + 10 * bucket, bucket) for bucket in range(40)]
+    chain = [(2, 20, 50), (3, 24, 50), (4, 28, 50)]
+    crowd = [(node, 10 * node, 60) for node in range(100, 110)]
+    found = promising(spark, twins + strangers + chain + crowd)
+    assert found == [[0, 1], [2, 3, 4], list(range(100, 110))]
