@@ -2,13 +2,14 @@
 
 import itertools
 import random
+import re
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.support import frame, line, rows, run_sql
+from tests.support import frame, line, plan_of, rows, run_sql
 from tillroll.baskets.items import build_baskets
 from tillroll.baskets.itemsets import frequent_itemsets
 from tillroll.baskets.pairs import BLOCK_CODES, shared_baskets, tiles
@@ -16,6 +17,7 @@ from tillroll.baskets.similarity import similar_invoices
 from tillroll.operators.graph import connected_components, page_rank
 from tillroll.operators.lines import sales
 from tillroll.queries.baskets import BASKET_PAIRS_SQL, product_centrality
+from tillroll.storage.scratch import spool
 
 
 @pytest.fixture(scope="module")
@@ -49,6 +51,20 @@ def test_pair_counts(spark, baskets, as_on_a_cluster, min_baskets):
     )
 
 
+def test_pairs_are_counted_without_shuffling_a_row_for_each(spark, baskets, monkeypatch):
+    def record(counts):
+        plans.append(plan_of(counts))
+        return spool(counts)
+
+    plans = []
+    monkeypatch.setattr("tillroll.baskets.pairs.spool", record)
+    monkeypatch.setattr("tillroll.functions.arrays.CHUNK_ENTRIES", 10)
+    together = Counter(p for b in baskets.values() for p in itertools.combinations(sorted(b), 2))
+    found = rows(shared_baskets(build_baskets(sales_of(spark, baskets)), 6))
+    assert {row[:2]: row[2] for row in found} == {p: n for p, n in together.items() if n >= 6}
+    assert plans and not re.search(r"hashpartitioning\((x#\w+, y#|_grouping)", "".join(plans))
+
+
 def test_a_basket_of_the_whole_catalogue_is_not_paired_up(spark):
     codes = spark.range(200_000).selectExpr("id", "format_string('%06d', id) AS stock_code")
     twos = codes.selectExpr("string(id div 2) AS invoice_no", "stock_code")

@@ -2,28 +2,38 @@
 
 Joining baskets with themselves would send all pairs of a large basket to one task. Instead:
 
-1. Codes in too few baskets are dropped, since no pair of theirs can qualify. The rest get numbers.
+1. Codes in too few baskets are dropped, since no pair of theirs can qualify. The rest get numbers,
+   the most frequent first.
 2. A large basket is cut into blocks of codes, and each two blocks form a tile of bounded work. An
    ordinary basket is one tile. Equal tiles are counted once, with a weight.
-3. Tiles are expanded into pairs of numbers in generated code, and summed inside each task before
-   they are shuffled.
+3. A pair belongs to its rarer code, which is sent its partners in a tile as one array. They are
+   counted there, so the many pairs that meet too seldom never become rows.
 4. Giant baskets too few to reach the threshold among themselves are not expanded at all. They can
    only add to pairs found elsewhere, and are looked up for those.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.baskets.items import Baskets
 from tillroll.concurrency import shuffle_tasks
+from tillroll.functions.arrays import chunks, sum_by_key
 from tillroll.functions.money import ratio
+from tillroll.operators.ordering import with_running_total
 from tillroll.operators.skew import Summary, every_piece, lookup, pieces, store_summary
 from tillroll.storage.scratch import spool
 
 # A block of a large basket has about this many codes.
 BLOCK_CODES = 1_000
+# A task counts the partners of at most about this many lines.
+LINES_PER_TASK = 1_000_000
 
 
 def shared_baskets(baskets: Baskets, min_baskets: int, with_itself: bool = False) -> DataFrame:
@@ -35,15 +45,9 @@ def shared_baskets(baskets: Baskets, min_baskets: int, with_itself: bool = False
     set_aside = baskets.giants[: min_baskets - 1]
     codes = _number_codes(baskets.lines, set_aside, min_baskets)
     items = codes.join_onto(baskets.lines.where(~F.col("invoice_no").isin(set_aside)))
-    counts = spool(
-        tiles(items.select("invoice_no", "number"), baskets)
-        .selectExpr("*", "posexplode(xs) AS (at, x)")
-        .selectExpr("weight", "x", "explode(nvl(ys, slice(xs, at + 1, size(xs)))) AS y")
-        .groupBy(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y"))
-        .agg(F.sum("weight").alias("shared"))
-        # With fewer baskets than this, not even all those set aside make a pair qualify.
-        .where(F.col("shared") >= min_baskets - len(set_aside))
-    )
+    tiled = tiles(items.select("invoice_no", "number"), baskets)
+    # With fewer baskets than this, not even all those set aside make a pair qualify.
+    counts = spool(_count_pairs(tiled, codes, min_baskets - len(set_aside)))
     pairs = _name_pairs(counts, codes.rows).where(F.col("baskets") >= min_baskets)
     return pairs if with_itself else pairs.where("code_a <> code_b")
 
@@ -62,34 +66,89 @@ def basket_pairs(baskets: Baskets, min_baskets: int = 10) -> DataFrame:
     )
 
 
-def tiles(items: DataFrame, baskets: Baskets, keep: Sequence[str] = ()) -> DataFrame:
-    """The tiles of rows ``invoice_no``, ``number``, dealt out evenly, each with its ``weight``.
+def tiles(items: DataFrame, baskets: Baskets) -> DataFrame:
+    """The distinct tiles of :func:`cut_baskets`, dealt out evenly, each with its ``weight``."""
+    weighted = cut_baskets(items, baskets).groupBy("xs", "ys").agg(F.count("*").alias("weight"))
+    return weighted.repartition(shuffle_tasks(items))
+
+
+def cut_baskets(items: DataFrame, baskets: Baskets) -> DataFrame:
+    """The tiles of rows ``invoice_no``, ``number``, with their basket's ``size`` if it is large.
 
     A tile pairs the numbers ``xs`` with those in ``ys``, or among themselves if that is null.
-    It also has the columns ``keep``, which must be the same throughout a basket.
     """
     numbers = F.sort_array(F.collect_set("number")).alias("xs")
     if not baskets.giants:
-        found = items.groupBy("invoice_no", *keep).agg(
-            numbers, F.lit(None).cast("array<long>").alias("ys")
+        no_side = F.lit(None).cast(T.ArrayType(items.schema["number"].dataType))
+        whole = items.groupBy("invoice_no").agg(numbers)
+        return whole.select("xs", no_side.alias("ys"), F.lit(None).cast("long").alias("size"))
+    block = F.pmod(F.xxhash64("number"), pieces("size", BLOCK_CODES)).alias("block")
+    return (
+        lookup(items, baskets.large, ["invoice_no"], "size", "left")
+        .groupBy("invoice_no", "size", block)
+        .agg(numbers)
+        .withColumn("other", every_piece("size", BLOCK_CODES))
+        .groupBy("invoice_no", "size", F.least("block", "other"), F.greatest("block", "other"))
+        .agg(
+            F.sort_array(F.collect_list("xs")).alias("sides"),
+            F.expr("bool_or(block = other) AS alone"),
         )
-    else:
-        block = F.pmod(F.xxhash64("number"), pieces("size", BLOCK_CODES)).alias("block")
-        found = (
-            lookup(items, baskets.large, ["invoice_no"], "size", "left")
-            .groupBy("invoice_no", *keep, "size", block)
-            .agg(numbers)
-            .withColumn("other", every_piece("size", BLOCK_CODES))
-            .groupBy("invoice_no", *keep, F.least("block", "other"), F.greatest("block", "other"))
-            .agg(
-                F.sort_array(F.collect_list("xs")).alias("sides"),
-                F.expr("bool_or(block = other) AS alone"),
-            )
-            .where("alone OR size(sides) = 2")
-            .selectExpr("sides[0] AS xs", "get(sides, 1) AS ys", *keep)
+        .where("alone OR size(sides) = 2")
+        .selectExpr("sides[0] AS xs", "get(sides, 1) AS ys", "size")
+    )
+
+
+def _count_pairs(tiled: DataFrame, codes: Summary, least: int) -> DataFrame:
+    """The numbers ``x`` and ``y``, at most ``x``, with at ``least`` so many baskets ``shared``.
+
+    A code with too many lines for one task is counted in pieces. Its partners are the few codes
+    that are yet more frequent, so the partial counts are few too.
+    """
+    n_pieces = max(math.ceil(codes.largest / codes.piece_rows), 1)
+    n_split = codes.rows.where(F.col("n_lines") > codes.piece_rows).count() if n_pieces > 1 else 0
+    tasks = max(shuffle_tasks(tiled), math.ceil(codes.total / LINES_PER_TASK))
+    both_ways = "array(struct(xs, ys), struct(ys AS xs, xs AS ys))"
+    counts = (
+        tiled.selectExpr("weight", f"inline({both_ways})")
+        .selectExpr("*", "posexplode(xs) AS (at, x)")
+        .selectExpr(
+            "x",
+            "weight",
+            "nvl(ys, slice(xs, 1, at + 1)) AS partners",
+            f"if(x <= {n_split}, pmod(hash(xs, ys), {n_pieces}), 0) AS piece",
         )
-    weighted = found.groupBy("xs", "ys", *keep).agg(F.count("*").alias("weight"))
-    return weighted.repartition(shuffle_tasks(items))
+        .repartition(tasks, "x", "piece")
+        .drop("piece")
+        .sortWithinPartitions("x")
+        .mapInArrow(partial(_count_partners, least, n_split), "x long, y long, shared long")
+    )
+    if not n_split:
+        return counts
+    return counts.groupBy("x", "y").agg(F.sum("shared").alias("shared")).where(f"shared >= {least}")
+
+
+def _count_partners(
+    least: int, n_split: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Rows come in the order of ``x``, so only the counts of one code are carried along."""
+
+    def wanted(keys: np.ndarray, shared: np.ndarray) -> pa.RecordBatch:
+        x, y = keys >> 32, keys & 0xFFFFFFFF
+        is_wanted = (y <= x) & ((shared >= least) | (x <= n_split))
+        return pa.record_batch({"x": x, "y": y, "shared": shared}).filter(is_wanted)
+
+    unfinished = np.empty(0, np.int64), np.empty(0, np.int64)
+    for batch in batches:
+        lengths = batch["partners"].value_lengths().to_numpy()
+        for part in chunks(lengths):
+            owners = batch["x"][part].to_numpy().astype(np.int64) << 32
+            found = np.repeat(owners, lengths[part]) | batch["partners"][part].flatten().to_numpy()
+            weights = np.repeat(batch["weight"][part].to_numpy(), lengths[part])
+            keys, shared = sum_by_key(unfinished, (found, weights))
+            done = keys.searchsorted(owners[-1])
+            yield wanted(keys[:done], shared[:done])
+            unfinished = keys[done:], shared[done:]
+    yield wanted(*unfinished)
 
 
 def _number_codes(lines: DataFrame, giants: list[str], min_baskets: int) -> Summary:
@@ -99,9 +158,10 @@ def _number_codes(lines: DataFrame, giants: list[str], min_baskets: int) -> Summ
         lines.groupBy("stock_code")
         .agg(F.count("*").alias("n_lines"), F.bit_or(F.coalesce(*bits, F.lit(0))).alias("giants"))
         .where(F.col("n_lines") >= min_baskets)
-        .withColumn("number", F.monotonically_increasing_id())
     )
-    return store_summary(codes, ["stock_code"], "n_lines")
+    ranked = with_running_total(codes, [], [F.desc("n_lines"), "stock_code"], F.lit(1))
+    numbered = ranked.select(*codes.columns, F.col("running").cast("int").alias("number"))
+    return store_summary(numbered, ["stock_code"], "n_lines")
 
 
 def _name_pairs(counts: DataFrame, codes: DataFrame) -> DataFrame:
