@@ -6,13 +6,11 @@ words form a sparse graph whose communities are the categories, however many of
 Every product then goes to the category that its own words favour.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.baskets.items import basket_lines, build_baskets
-from tillroll.baskets.pairs import tiles
+from tillroll.baskets.items import build_baskets
+from tillroll.baskets.words import word_links
 from tillroll.functions.lines import product_code
 from tillroll.functions.money import rounded_sum
 from tillroll.operators import skew
@@ -26,8 +24,6 @@ UNCATEGORISED = "uncategorised"
 
 _WORD = r"\p{L}{3,}"
 _WORDS_IN_NAME = 3
-# Weights are whole millionths, so that their sums do not depend on the order of the rows.
-_LINE_WEIGHT = 1_000_000
 
 
 def categorize(sales: DataFrame, min_lift: float = 1.5) -> DataFrame:
@@ -49,10 +45,11 @@ def categorize(sales: DataFrame, min_lift: float = 1.5) -> DataFrame:
         ["product_code"],
         "n_lines",
     )
+    links = word_links(build_baskets(sales.withColumn("stock_code", product_code())), products)
     evidence = F.col("evidence")
     chosen = (
         products.rows.select("product_code", F.explode("words").alias("node"))
-        .join(_word_categories(_word_links(sales, products), min_lift), "node")
+        .join(_word_categories(links, min_lift), "node")
         .groupBy("product_code", "category")
         .agg(F.sum("evidence").alias("evidence"))
         .groupBy("product_code")
@@ -85,43 +82,6 @@ def category_revenue(sales: DataFrame, categories: DataFrame) -> DataFrame:
     )
 
 
-def _product_pairs(sales: DataFrame, products: skew.Summary) -> DataFrame:
-    """The numbers ``x`` and ``y`` of each two products in a basket, and their ``weight``."""
-    items = spool(basket_lines(sales.withColumn("stock_code", product_code())).distinct())
-    sizes = items.groupBy("invoice_no").count().where("count > 1")
-    sized = skew.lookup(items, sizes, ["invoice_no"], "count")
-    numbered = products.join_onto(sized.withColumnRenamed("stock_code", "product_code"))
-    return (
-        tiles(numbered.select("invoice_no", "number", "count"), build_baskets(items), ["count"])
-        .withColumn("weight", F.col("weight") * F.ceil(_LINE_WEIGHT / (F.col("count") - 1)))
-        .selectExpr("*", "posexplode(xs) AS (at, x)")
-        .selectExpr("weight", "x", "explode(nvl(ys, slice(xs, at + 2, size(xs)))) AS y")
-        .groupBy(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y"))
-        .agg(F.sum("weight").alias("weight"))
-    )
-
-
-def _word_links(sales: DataFrame, products: skew.Summary) -> DataFrame:
-    """With what weight the products of a basket bring each two words together.
-
-    Products that share most of their words are variants of one, and tell nothing of its category.
-    """
-    pairs = _product_pairs(sales, products)
-    for number, end in (("x", "node"), ("y", "other")):
-        described = products.rows.selectExpr(f"number AS {number}", f"words AS {end}", "n_lines")
-        pairs = replace(products, rows=described, keys=[number]).join_onto(pairs).drop("n_lines")
-    return (
-        pairs.where("2 * size(array_intersect(node, other)) <= least(size(node), size(other))")
-        .withColumn("node", F.explode("node"))
-        .withColumn("other", F.explode("other"))
-        .groupBy(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other"))
-        .agg(F.sum("weight").alias("weight"))
-        .selectExpr("stack(2, node, other, other, node) AS (node, other)", "weight")
-        .groupBy("node", "other")
-        .agg(F.sum("weight").alias("weight"))
-    )
-
-
 def _word_categories(links: DataFrame, min_lift: float) -> DataFrame:
     """Each word's ``category``, and as ``evidence`` how far beyond chance it keeps to that."""
     links, [total] = measured(spool, links, F.sum("weight"))
