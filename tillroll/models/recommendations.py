@@ -1,13 +1,20 @@
 """Products that a customer has not bought yet and is likely to want."""
 
+import math
+from collections.abc import Iterator
 from dataclasses import replace
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.baskets.items import build_baskets
 from tillroll.baskets.pairs import shared_baskets
-from tillroll.concurrency import run_together, shuffle_tasks
+from tillroll.concurrency import core_count, run_together, shuffle_tasks
+from tillroll.functions.arrays import chunks, spans, starts_of, sum_by_key
 from tillroll.functions.lines import has
 from tillroll.operators import skew
 from tillroll.operators.ordering import top_k_per_group, with_running_total
@@ -16,10 +23,14 @@ from tillroll.storage.scratch import measured, spool
 # A rule needs this many shared baskets, and must raise the chance of its target by this much.
 MIN_BASKETS = 5
 MIN_GAIN = 0.05
+# Customers are scored in groups whose codes have about this many leads, repeats included.
+LEADS_PER_GROUP = 80_000_000
 # Added to the baskets of a rule's source, so that rare codes give weaker rules.
 _CAUTION = 10
 # Gains are added as whole millionths, so that a score does not depend on their order.
 _GAIN_UNIT = 1e-6
+# Outweighs any sum of gains, and so marks the codes that a customer owns.
+_OWNED = -(2**60)
 
 
 def recommend(
@@ -44,31 +55,28 @@ def recommend(
         ],
     )
 
-    starts = (
-        popular.join_onto(owned)
-        .selectExpr("customer_id", "position", "true AS is_owned")
-        .unionByName(_leading_positions(customers.rows, k))
-    )
-    leads, [most_leads] = measured(
+    leads, (most_leads, mean_leads) = measured(
         lambda rows: skew.store_summary(rows, ["position"], "buyers"),
         _leads(rules, popular.rows),
         F.max(F.size("leads")),
+        F.avg(F.size("leads")),
     )
     # A customer's evidence is summed in one task, which spares shuffling it, only if it fits one.
-    fits = customers.largest * (1 + (most_leads or 0)) <= skew.ROWS_PER_PIECE
-    starts = starts.repartition("customer_id" if fits else shuffle_tasks(starts))
-    itself = "struct(position, share, 0L AS gain, is_owned)"
-    scores = (
-        leads.join_onto(starts)
-        .selectExpr("customer_id", f"inline(array_append(if(is_owned, leads, array()), {itself}))")
-        .groupBy("customer_id", "position")
-        .agg(
-            (F.max("share") + F.sum("gain") * _GAIN_UNIT).alias("score"),
-            F.bool_or("is_owned").alias("is_owned"),
+    most_codes = skew.ROWS_PER_PIECE // (1 + (most_leads or 0))
+    groups = math.ceil(customers.total * (1 + (mean_leads or 0)) / LEADS_PER_GROUP)
+    in_groups = partial(_best_in_groups, leads=leads, k=k, groups=max(groups, core_count(owned)))
+    if customers.largest <= most_codes:
+        best = in_groups(owned)
+    else:
+        large = spool(customers.rows.where(F.col("count") > most_codes))
+        starts = (
+            popular.join_onto(owned.join(large, "customer_id", "left_semi"))
+            .selectExpr("customer_id", "position", "true AS is_owned")
+            .unionByName(_leading_positions(large, k))
+        )
+        best = in_groups(owned.join(large, "customer_id", "left_anti")).unionByName(
+            _best_across_tasks(starts, leads, k)
         )
-        .where("NOT is_owned")
-    )
-    best = top_k_per_group(scores, "customer_id", "score", ["position"], k)
     named = replace(popular, keys=["position"]).join_onto(best)
     return named.select("customer_id", "place", "stock_code", "score")
 
@@ -112,8 +120,86 @@ def _leads(rules: DataFrame, popular: DataFrame) -> DataFrame:
         .agg(F.collect_list(lead).alias("leads"))
     )
     return popular.join(leads, "stock_code", "left").selectExpr(
-        "position", "share", "buyers", "nvl(leads, array()) AS leads"
+        "stock_code", "position", "share", "buyers", "nvl(leads, array()) AS leads"
+    )
+
+
+def _best_in_groups(owned: DataFrame, leads: skew.Summary, k: int, groups: int) -> DataFrame:
+    """Score whole customers in one task. A code's leads go once to each group that owns it."""
+    # Shares fall in steps along the list, and n different numbers of buyers take n² / 2 purchases.
+    steps = leads.rows.groupBy("share").agg(F.min("position").alias("first")).toArrow()
+    lists = leads.rows.selectExpr(
+        "stock_code",
+        "position",
+        "cast(leads.position AS array<int>) AS targets",
+        "cast(leads.gain AS array<int>) AS gains",
+    )
+    group = F.pmod(F.xxhash64("customer_id"), groups).cast("int").alias("group")
+    customer = owned.schema["customer_id"].dataType.simpleString()
+    return (
+        owned.groupBy("stock_code", group)
+        .agg(F.collect_list("customer_id").alias("owners"))
+        .join(lists, "stock_code")
+        .drop("stock_code")
+        .repartitionById(groups, "group")
+        .mapInArrow(
+            partial(_score_group, k, leads.count, steps.sort_by("first")),
+            f"customer_id {customer}, position long, score double, place int",
+        )
+    )
+
+
+def _score_group(
+    k: int, n_codes: int, steps: pa.Table, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    if not (held := list(batches)):
+        return
+    codes = pa.Table.from_batches(held)
+    owners, targets, gains = (pc.list_flatten(codes[c]) for c in ("owners", "targets", "gains"))
+    n_owners, n_leads = (pc.list_value_length(codes[c]).to_numpy() for c in ("owners", "targets"))
+    positions, targets, gains = (own.to_numpy() for own in (codes["position"], targets, gains))
+    ids, first_lead = owners.unique(), starts_of(n_leads)
+    owner = pc.index_in(owners, ids).to_numpy().astype(np.int64)
+    code = np.repeat(np.arange(len(codes)), n_owners)
+    owner, code = np.divmod(np.sort(owner << 32 | code), 2**32)
+    n_leading = np.minimum(np.bincount(owner) + k, n_codes)
+
+    for part in chunks(np.bincount(owner, n_leads[code]) + 2 * n_leading):
+        own = slice(*owner.searchsorted([part.start, part.stop]))
+        who, what = owner[own] << 32, code[own]
+        led = spans(first_lead[what], n_leads[what])
+        leading = np.repeat(np.arange(part.start, part.stop) << 32, n_leading[part])
+        keys, gain = sum_by_key(
+            (np.repeat(who, n_leads[what]) | targets[led], gains[led]),
+            (leading | spans(1, n_leading[part]), np.zeros_like(leading)),
+            (who | positions[what], np.full_like(who, _OWNED)),
+        )
+        is_new = gain > _OWNED // 2
+        customer, position = np.divmod(keys[is_new], 2**32)
+        step = steps["first"].to_numpy().searchsorted(position, "right") - 1
+        score = steps["share"].to_numpy()[step] + gain[is_new] * _GAIN_UNIT
+        place = spans(1, np.bincount(customer - part.start)).astype(np.int32)
+        best = np.lexsort((-score, customer))[place <= k]
+        yield pa.record_batch(
+            [ids.take(customer[best]), position[best], score[best], place[place <= k]],
+            names=["customer_id", "position", "score", "place"],
+        )
+
+
+def _best_across_tasks(starts: DataFrame, leads: skew.Summary, k: int) -> DataFrame:
+    """Score customers who own too many codes for one task, by shuffling their evidence."""
+    itself = "struct(position, share, 0L AS gain, is_owned)"
+    scores = (
+        leads.join_onto(starts.repartition(shuffle_tasks(starts)))
+        .selectExpr("customer_id", f"inline(array_append(if(is_owned, leads, array()), {itself}))")
+        .groupBy("customer_id", "position")
+        .agg(
+            (F.max("share") + F.sum("gain") * _GAIN_UNIT).alias("score"),
+            F.bool_or("is_owned").alias("is_owned"),
+        )
+        .where("NOT is_owned")
     )
+    return top_k_per_group(scores.drop("is_owned"), "customer_id", "score", ["position"], k)
 
 
 def _leading_positions(customers: DataFrame, k: int) -> DataFrame:
