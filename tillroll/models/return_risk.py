@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.lines import has, is_purchase, is_sent_back, time_slot, wall_clock
 from tillroll.models.linear import fit_logistic
-from tillroll.operators.skew import lookup, store_summary
+from tillroll.operators.sieve import sift
+from tillroll.operators.skew import sparse_lookup, store_summary
 from tillroll.storage.scratch import checkpoint, spool
 
 RETURN_WINDOW = timedelta(hours=720)
@@ -61,12 +62,21 @@ def _ordered_items(lines: DataFrame, cutoff: date, window: timedelta) -> DataFra
         F.col("quantity").alias("units"),
         (F.col("quantity") * F.col("unit_price").cast("double")).alias("value"),
     )
-    times = purchases.groupBy(*ORDER).agg(
-        F.min("invoice_date").alias("ordered_at"), F.count("*").alias("n_lines")
+    # Only where the lines of an order differ in time does a line not know its order's.
+    times = (
+        purchases.groupBy(*ORDER)
+        .agg(
+            F.min("invoice_date").alias("ordered_at"),
+            F.max("invoice_date").alias("completed_at"),
+            F.count("*").alias("n_lines"),
+        )
+        .where("ordered_at < completed_at")
+        .drop("completed_at")
     )
     is_past = (ordered_at + F.lit(window) < start) & (F.col("invoice_date") < start)
     return (
-        lookup(purchases, times, ORDER, "n_lines")
+        sparse_lookup(purchases, times, ORDER, "n_lines")
+        .withColumn("ordered_at", F.coalesce(ordered_at, "invoice_date"))
         .where(is_past | (ordered_at >= start))
         .select(*ORDER, "stock_code", "units", "value", ordered_at, is_past.alias("is_past"))
     )
@@ -77,10 +87,11 @@ def _with_returned(items: DataFrame, lines: DataFrame, window: timedelta) -> Dat
 
     With time cut into slots of that length, only two returns can tell: the last in the order's own
     slot and the first in the next. So each item meets one row, however many returns there are.
+    Items of a code that their customer never sent back need not be shuffled to learn that.
     """
     keys = ["customer_id", "stock_code", "slot"]
     returned_at, ordered_at, ahead = F.col("invoice_date"), F.col("ordered_at"), F.col("ahead")
-    nearest = (
+    nearest = spool(
         lines.where(is_sent_back())
         .withColumn("ahead", F.explode(F.lit([0, 1])))
         .withColumn("slot", time_slot(returned_at, window) - ahead)
@@ -93,9 +104,11 @@ def _with_returned(items: DataFrame, lines: DataFrame, window: timedelta) -> Dat
     in_time = (F.col("last_here") >= ordered_at) | (
         F.col("first_next") <= ordered_at + F.lit(window)
     )
+    candidates, kept = sift(items, nearest, ["customer_id", "stock_code"])
     return (
-        items.withColumn("slot", time_slot(ordered_at, window))
-        .join(spool(nearest), keys, "left")
+        candidates.withColumn("slot", time_slot(ordered_at, window))
+        .join(nearest, keys, "left")
+        .unionByName(kept, allowMissingColumns=True)
         .select(*items.drop("ordered_at").columns, in_time.eqNullSafe(True).alias("returned"))
     )
 
