@@ -1,7 +1,8 @@
 """Publishing invoice lines for reporting tools: facts with product, date and customer dimensions.
 
 Keys are worked out from what they stand for, so every run gives the same ones and facts find their
-product and date without a join. Key 0 is the unknown date and the unknown customer.
+product, their date and their customer's first version without a join. Key 0 is the unknown date and
+the unknown customer.
 """
 
 from functools import partial
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tillroll.concurrency import run_together
 from tillroll.functions.aggregates import most_frequent
 from tillroll.functions.lines import calendar_day, has, revenue
-from tillroll.operators.skew import lookup
+from tillroll.operators.skew import sparse_lookup
 from tillroll.schema import PRODUCT
 from tillroll.storage.scratch import scratch_scope
 from tillroll.storage.store import Commit, Store
@@ -38,12 +39,21 @@ def publish(lines: DataFrame, folder: str) -> None:
 
 
 def read_joined(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored facts with the columns of their dimensions. Adaptive execution splits hot keys."""
+    """The stored facts with the columns of their dimensions. Adaptive execution splits hot keys.
+
+    Customers and products grow with the facts. They are hashed by partition, so the facts are never
+    sorted, and descriptions are added after the last shuffle.
+    """
     store = Store(spark, folder)
-    joined = store.read(FACTS)
-    for name, key in DIMENSIONS.items():
-        joined = joined.join(store.read(name).drop("customer_id"), key)
-    return joined
+    facts = store.read(FACTS)
+    products, dates, customers = (store.read(name).drop("customer_id") for name in DIMENSIONS)
+    columns = (name for table in (facts, products, dates, customers) for name in table.columns)
+    return (
+        facts.join(customers.hint("shuffle_hash"), "customer_key")
+        .join(products.hint("shuffle_hash"), "product_key")
+        .join(dates, "date_key")
+        .select(*dict.fromkeys([*reversed(DIMENSIONS.values()), *columns]))
+    )
 
 
 def customer_versions(lines: DataFrame) -> DataFrame:
@@ -61,7 +71,9 @@ def customer_versions(lines: DataFrame) -> DataFrame:
         .withColumn("before", F.lag("customer_country").over(by_day))
         .where("NOT customer_country <=> before")
         .select(
-            F.xxhash64("customer_id", "valid_from").alias("customer_key"),
+            F.when(F.isnull("before"), _first_version_key())
+            .otherwise(F.xxhash64("customer_id", "valid_from"))
+            .alias("customer_key"),
             "customer_id",
             "customer_country",
             "valid_from",
@@ -71,7 +83,7 @@ def customer_versions(lines: DataFrame) -> DataFrame:
 
 
 def _facts(lines: DataFrame, versions: DataFrame) -> DataFrame:
-    """Lines meet their version by customer and day, so none is compared with them all."""
+    """Only lines outside their customer's first version look theirs up, by customer and day."""
     keys = ["customer_id", "invoice_day"]
     so_far = Window.partitionBy("customer_id").orderBy("invoice_day")
     days = (
@@ -80,15 +92,19 @@ def _facts(lines: DataFrame, versions: DataFrame) -> DataFrame:
         .count()
         .join(versions.withColumnRenamed("valid_from", "invoice_day"), keys, "left")
         .select(*keys, "count", F.last("customer_key", True).over(so_far).alias("customer_key"))
+        .fillna(UNKNOWN, "customer_key")
+        .where(F.col("customer_key") != _first_version_key())
     )
-    facts = lines.select(
-        _product_key(), *keys, "invoice_no", "quantity", "unit_price", revenue().alias("revenue")
-    )
-    return (
-        lookup(facts, days, keys, "count", "left")
-        .withColumn("date_key", F.coalesce(_date_key(), F.lit(UNKNOWN)))
-        .withColumn("customer_key", F.coalesce("customer_key", F.lit(UNKNOWN)))
-        .drop("invoice_day", "count")
+    measures = ["invoice_no", "quantity", "unit_price"]
+    usual_key = F.when(has(*keys), _first_version_key()).otherwise(UNKNOWN)
+    facts = lines.select(_product_key(), *keys, *measures)
+    return sparse_lookup(facts, days, keys, "count").select(
+        "customer_id",
+        "product_key",
+        *measures,
+        revenue().alias("revenue"),
+        F.coalesce("customer_key", usual_key).alias("customer_key"),
+        F.coalesce(_date_key(), F.lit(UNKNOWN)).alias("date_key"),
     )
 
 
@@ -108,7 +124,12 @@ def _with_unknown(dimension: DataFrame, key: str) -> DataFrame:
 
 
 def _product_key() -> Column:
-    return F.unhex(F.md5(F.to_json(F.array(*PRODUCT)))).alias("product_key")
+    # The hash skips nulls, so it is also told where they are.
+    return F.xxhash64(*PRODUCT, *map(F.isnull, PRODUCT)).alias("product_key")
+
+
+def _first_version_key() -> Column:
+    return F.xxhash64("customer_id")
 
 
 def _date_key() -> Column:
