@@ -4,10 +4,12 @@ import html
 import re
 
 import pyarrow as pa
+import pytest
 
 from tests.llm.support import prose, with_clashing_columns
-from tests.support import bag, rows, table_rows
+from tests.support import bag, plan_of, rows, table_rows
 from tillroll.llm import queries, templates
+from tillroll.session import settings
 
 NOTICE = "Everything on this site is given without any warranty."
 
@@ -113,3 +115,14 @@ def test_the_test_table(spark, data_dir):
 
     found = sorted(rows(queries.page_texts(spark, data_dir)))
     assert found == sorted(map(expected, table_rows(data_dir, "pages")))
+
+
+@pytest.mark.parametrize(("most_tokens", "shuffles"), [(1_000, 0), (0, 1)])
+def test_pages_are_shuffled_once_at_most(spark, monkeypatch, most_tokens, shuffles):
+    monkeypatch.setattr(templates, "MAX_BROADCAST_TOKENS", most_tokens)
+    made = [("http://a/", f"<p>{NOTICE}<p>" + "<p>".join(article(n))) for n in range(8)]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = templates.main_text(pages(spark, made))
+        # The pages are the first input, so all steps listed before their scan lie above it.
+        assert plan_of(found).partition("Scan")[0].count("Exchange") == shuffles
+        assert sorted(rows(found)) == [(n, "http://a/", "\n".join(article(n))) for n in range(8)]
