@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import documents, edited, prose, runs_python
 from tests.support import bag, rows, table_rows
-from tillroll.llm import queries
+from tillroll.llm import linking, queries
 from tillroll.llm.lines import duplicate_lines, fingerprints, remove_duplicate_lines
 
 
@@ -97,6 +97,24 @@ def test_one_light_block_is_enough_to_be_compared(spark):
     assert found == due != set()
 
 
+def test_strangers_in_a_crowded_bucket_leave_no_pairs_and_no_files(spark, monkeypatch, tmp_path):
+    def record(pairs, contents):
+        fetched.append(pairs.distinct().count())
+        return with_contents(pairs, contents)
+
+    fetched, with_contents, rng = [], linking._with_contents, random.Random(3)
+    monkeypatch.setattr(linking, "_with_contents", record)
+    # The same words have the same SimHash and the same letters, in whichever order.
+    words = [letter * 5 for letter in "abcdefghijklmnop"]
+    texts = [" ".join(rng.sample(words, len(words))) for _ in range(60)]
+    first, second, rest = texts[30].split(" ", 2)
+    monkeypatch.setattr("tillroll.storage.scratch.shared_folder", lambda _: str(tmp_path))
+    found = duplicate_lines(documents(spark, [*texts, f"{second} {first} {rest}"]))
+    assert rows(found) == [(60, 0, 30, 0)]
+    assert sum(fetched) < 2 * len(texts)
+    assert len(list(tmp_path.iterdir())) == 1
+
+
 def test_no_documents(spark):
     assert rows(remove_duplicate_lines(documents(spark, []))) == []
 
