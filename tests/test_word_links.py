@@ -5,9 +5,12 @@ import math
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from tests.support import frame, line, plan_of, rows
+from tillroll.baskets import words as word_graph
+from tillroll.functions.arrays import sum_by_key
 from tillroll.models import categories
 from tillroll.operators.lines import sales
 
@@ -42,3 +45,24 @@ def test_words_are_linked_without_listing_product_pairs(spark, request, monkeypa
     categories.categorize(sales(frame(spark, lines)))
     assert found == dict(expected)
     assert "posexplode" not in plans[0]
+
+
+@pytest.mark.parametrize("n_rare", [0, 600])
+def test_pairs_of_common_words_are_not_listed_per_basket(monkeypatch, n_rare):
+    def record(*parts):
+        listed.extend(len(keys) for keys, _ in parts)
+        return sum_by_key(*parts)
+
+    rng, listed, expected, found = random.Random(2), [], Counter(), Counter()
+    baskets = [rng.sample(range(80), 60) for _ in range(400)] + [list(range(70, 72 + n_rare))]
+    weights = [rng.randrange(1, 1_000_000) for _ in baskets]
+    for basket, weight in zip(baskets, weights):
+        for a, b in itertools.combinations(basket, 2):
+            expected[frozenset([f"W{a}", f"W{b}"])] += weight
+    products = [[f"{number} W{number}" for number in basket] for basket in baskets]
+    batch = pa.record_batch({"products": products, "weight": weights})
+    monkeypatch.setattr(word_graph, "sum_by_key", record)
+    for link in pa.Table.from_batches(word_graph._sum_meetings([batch])).to_pylist():
+        found[frozenset([link["node"], link["other"]])] += link["weight"]
+    assert found == expected
+    assert sum(listed) < 0.6 * sum(math.comb(len(basket), 2) for basket in baskets)

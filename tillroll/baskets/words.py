@@ -2,6 +2,7 @@
 
 No pair of products is listed. Two words meet in a basket as often as the product of their counts
 there, less the meetings inside one product and between variants, which are found by a shared word.
+Nor are the pairs of common words listed: one matrix product sums them over many baskets.
 """
 
 from collections.abc import Iterator
@@ -19,6 +20,9 @@ from tillroll.functions import arrays
 from tillroll.functions.arrays import chunks, spans, starts_of, sum_by_key
 from tillroll.operators import skew
 
+# So many of a batch's words, the most frequent, meet in a matrix product, and the rest in pairs.
+COMMON_WORDS = 512
+
 # Weights are whole millionths, so that their sums do not depend on the order of the rows.
 _LINE_WEIGHT = 1_000_000
 # The pairs between the two sides of a tile are those of both together, less those of each.
@@ -68,13 +72,15 @@ def _sum_meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         return pa.record_batch({"node": node, "other": other, "weight": weight[weight != 0]})
 
     for batch in batches:
-        labels = pc.split_pattern(batch["products"].flatten(), " ")
+        products = batch["products"].flatten().dictionary_encode()
+        labels = pc.split_pattern(products.dictionary, " ")
         n_words = labels.value_lengths().to_numpy() - 1
         words = labels.flatten().take(spans(starts_of(n_words + 1) + 1, n_words))
-        names, sums = words.unique(), []
-        word = pc.index_in(words, names).to_numpy().astype(np.int64)
+        held, sums = products.indices.to_numpy().astype(np.int64), []
+        names, word = _rarest_first(words, np.repeat(np.bincount(held), n_words))
         basket = np.repeat(np.arange(len(batch)), batch["products"].value_lengths().to_numpy())
-        for node, other, weight in _meetings(word, n_words, basket, batch["weight"].to_numpy()):
+        meetings = _meetings(word, n_words, held, basket, batch["weight"].to_numpy())
+        for node, other, weight in meetings:
             sums.append(sum_by_key((node * len(names) + other, weight)))
             if sum(len(keys) for keys, _ in sums) >= arrays.CHUNK_ENTRIES:
                 yield named(sums, names)
@@ -83,30 +89,59 @@ def _sum_meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield named(sums, names)
 
 
+def _rarest_first(words: pa.Array, times: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The distinct words by how many ``times`` they occur, and each given word's place there."""
+    coded = words.dictionary_encode()
+    order = np.bincount(coded.indices.to_numpy(), times).argsort()
+    return coded.dictionary.take(order), order.argsort()[coded.indices.to_numpy()]
+
+
 def _meetings(
-    word: np.ndarray, n_words: np.ndarray, basket: np.ndarray, weight: np.ndarray
+    word: np.ndarray, n_words: np.ndarray, held: np.ndarray, basket: np.ndarray, weight: np.ndarray
 ) -> _Meetings:
-    """Word pairs with signed weights, for products of ``n_words`` words in a ``basket``."""
-    product, first = np.repeat(np.arange(len(n_words)), n_words), starts_of(n_words)
-    cell = basket[product] << 32 | word
-    cells, counts = np.unique(cell, return_counts=True)
-    yield from _within(cells >> 32, cells % 2**32, counts, weight)
-    yield from _within(product, word, np.ones_like(word), -weight[basket])
-    for a, b in _variants(cell, product, n_words):
+    """Word pairs with signed weights. Products have ``n_words``, each ``held`` in a ``basket``."""
+    first, item = starts_of(n_words), np.repeat(np.arange(len(held)), n_words[held])
+    cell = basket[item] << 32 | word[spans(first[held], n_words[held])]
+    yield from _in_baskets(*np.unique(cell, return_counts=True), weight)
+    products, sold = sum_by_key((held, weight[basket]))
+    product = np.repeat(products, n_words)
+    yield from _within(word, np.ones_like(word), -sold[product], _later(product))
+    for one, another in _variants(cell, item, n_words[held]):
+        pairs, together = sum_by_key((held[one] << 32 | held[another], weight[basket[one]]))
+        a, b = np.divmod(pairs, 2**32)
         for part in chunks(n_words[a].astype(np.int64) * n_words[b]):
             left = spans(first[a[part]], n_words[a[part]])
-            partner = np.repeat(b[part], n_words[a[part]])
-            times = n_words[partner]
-            others = word[spans(first[partner], times)]
-            yield np.repeat(word[left], times), others, np.repeat(-weight[basket[partner]], times)
+            pair = np.repeat(np.arange(part.start, part.stop), n_words[a[part]])
+            times = n_words[b[pair]]
+            others = word[spans(first[b[pair]], times)]
+            yield np.repeat(word[left], times), others, np.repeat(-together[pair], times)
+
+
+def _in_baskets(cells: np.ndarray, count: np.ndarray, weight: np.ndarray) -> _Meetings:
+    """Every two occurrences of words in a basket, for the ``count`` of each sorted cell."""
+    basket, word = cells >> 32, cells & 0xFFFFFFFF
+    yield word, word, weight[basket] * (count * (count - 1) // 2)
+    n_names = word.max(initial=0) + 1
+    n_rare = max(n_names - COMMON_WORDS, 0)
+    common, width = word >= n_rare, n_names - n_rare
+    yield from _within(word, count, weight[basket] * count, np.where(common, 0, _later(basket)))
+
+    basket, word, count = basket[common], word[common] - n_rare, count[common]
+    sums = np.zeros((width, width), np.int64)
+    for part in chunks(np.full(len(weight), width)):
+        own = slice(*basket.searchsorted([part.start, part.stop]))
+        table = np.zeros((part.stop - part.start, width))
+        table[basket[own] - part.start, word[own]] = count[own]
+        # The sums of a chunk stay far below 2 ** 53, so doubles hold them exactly.
+        sums += (table.T @ (table * weight[part, None])).astype(np.int64)
+    node, other = np.nonzero(np.triu(sums, 1))
+    yield node + n_rare, other + n_rare, sums[node, other]
 
 
 def _within(
-    group: np.ndarray, word: np.ndarray, count: np.ndarray, weight: np.ndarray
+    word: np.ndarray, count: np.ndarray, weighted: np.ndarray, later: np.ndarray
 ) -> _Meetings:
-    """Every two occurrences of words in one of the sorted groups, with the group's weight."""
-    yield word, word, weight[group] * (count * (count - 1) // 2)
-    later, weighted = _later(group), weight[group] * count
+    """Each word with so many ``later`` ones, by its ``weighted`` count times their ``count``."""
     for part in chunks(later):
         right = spans(np.arange(part.start, part.stop) + 1, later[part])
         amounts = np.repeat(weighted[part], later[part]) * count[right]
@@ -118,7 +153,8 @@ def _variants(
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The pairs of products that share most of their words. A ``cell`` is a word in a basket."""
     order = cell.argsort(kind="stable")
-    place = order.argsort()
+    place = np.empty_like(order)
+    place[order] = np.arange(len(order))
     later, holder = _later(cell[order])[place], product[order]
     for part in chunks(np.bincount(product, later)):
         own = slice(*product.searchsorted([part.start, part.stop]))
@@ -132,4 +168,5 @@ def _variants(
 
 def _later(group: np.ndarray) -> np.ndarray:
     """How many members of its group follow each member of sorted groups."""
-    return group.searchsorted(group, "right") - np.arange(len(group)) - 1
+    ends = np.flatnonzero(np.diff(group, append=-1))
+    return np.repeat(ends, np.diff(ends, prepend=-1)) - np.arange(len(group))
