@@ -145,6 +145,21 @@ def test_page_rank_of_a_slowly_mixing_graph(spark, as_on_a_cluster):
     assert_is_page_rank(page_rank(graph(spark, edges)), edges)
 
 
+def test_page_rank_steps_on_blocks_and_not_on_links(spark, monkeypatch):
+    def record(frame):
+        stored.append(spool(frame))
+        return stored[-1]
+
+    stored, rng = [], random.Random(8)
+    monkeypatch.setattr("tillroll.operators.graph.spool", record)
+    monkeypatch.setattr("tillroll.operators.graph.MAX_TILE_LINKS", 300)
+    links = rng.sample(list(itertools.combinations(range(200), 2)), 1_200)
+    edges = [(a, b, rng.randrange(1, 50)) for a, b in links]
+    assert_is_page_rank(page_rank(graph(spark, edges)), edges)
+    [tiled] = (frame for frame in stored if "edges" in frame.columns)
+    assert (tiled.count(), stored[-1].count()) == (10, 4)
+
+
 def test_centrality_on_the_test_tables(spark, small_dir):
     _, pairs = run_sql(small_dir, BASKET_PAIRS_SQL.replace(">= 10", ">= 5"))
     assert_is_page_rank(product_centrality(spark, small_dir), [pair[:3] for pair in pairs])

@@ -2,25 +2,30 @@
 
 import math
 from collections.abc import Iterator
+from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.concurrency import core_count
 from tillroll.operators import skew
 from tillroll.session import with_settings
-from tillroll.storage.scratch import cached, checkpoint, measured
+from tillroll.storage.scratch import cached, checkpoint, measured, spool
 
-# PageRank steps between two checkpoints, at which convergence is tested.
-STEPS_PER_CHECKPOINT = 4
-# A PageRank task is given between this few and this many links.
-MIN_TASK_LINKS = 250_000
-MAX_TASK_LINKS = 4_000_000
+# PageRank steps between two tests of convergence.
+STEPS_PER_TEST = 4
+# A tile of PageRank's links holds between about this few and this many.
+MIN_TILE_LINKS = 250_000
+MAX_TILE_LINKS = 2_000_000
 
-_STATE = ("links", "score", "previous", "step")
+_VECTORS = ("strength", "score", "previous", "implied", "flow")
+_STATE = "block int, miss double, " + ", ".join(f"{name} array<double>" for name in _VECTORS)
+_EDGE = np.dtype([("slot_a", "<i4"), ("slot_b", "<i4"), ("weight", "<f8")])
+_TILE = ["block_a", "block_b"]
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -95,76 +100,138 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     Scores add up to 1, and each is within ``tolerance`` of the exact one, relatively. That holds
     once no score misses its equation by more than ``tolerance`` times the base score. Chebyshev
     acceleration, valid because the graph is undirected, needs a third of the plain steps.
+
+    Nodes are dealt to blocks, and the edges between two blocks form a tile, which also spreads
+    those of a hub. A step sends whole blocks of scores to the tiles, so no link is a row in it.
     """
-    links = checkpoint(edges).selectExpr(
-        "stack(2, a, b, b, a) AS (node, target)", "double(weight) AS weight"
-    )
-    nodes = skew.store_summary(
-        links.groupBy("node")
-        .agg(F.count("*").alias("links"), F.sum("weight").alias("strength"))
-        .withColumn("id", F.monotonically_increasing_id()),
-        ["node"],
-        "links",
+    edges = spool(edges.selectExpr("a", "b", "double(weight) AS weight"))
+    degrees, (count, n_links, strength) = measured(
+        spool,
+        edges.selectExpr("stack(2, a, b) AS node", "weight")
+        .groupBy("node")
+        .agg(F.count("*").alias("links"), F.sum("weight").alias("strength")),
+        F.count("*"),
+        F.sum("links"),
+        F.sum("strength"),
     )
-    base = (1 - damping) / max(nodes.count, 1)
-    guess = base + damping * F.col("strength") / nodes.rows.select(F.sum("strength")).scalar()
-    scores = nodes.rows.withColumns({"score": guess, "previous": guess, "step": F.lit(0)})
-    keys = ["id", "piece"] if nodes.largest > skew.ROWS_PER_PIECE else ["id"]
-
-    # With fixed partitions, scores arrive where their links lie and a step takes one shuffle.
-    useful = min(core_count(edges), math.ceil(nodes.total / MIN_TASK_LINKS))
-    tasks = max(2, useful, math.ceil(nodes.total / MAX_TASK_LINKS))
-    fixed = {"spark.sql.shuffle.partitions": str(tasks), "spark.sql.adaptive.enabled": "false"}
-    with cached(with_settings(_outflows(links, nodes, keys), fixed)) as flows:
-        scores, miss = checkpoint(with_settings(scores, fixed).repartition("id")), math.inf
-        while miss is not None and miss > tolerance * base:
-            for _ in range(STEPS_PER_CHECKPOINT):
-                scores = _rank_step(scores, flows, keys, base, damping)
-            scores, [miss] = measured(checkpoint, scores, F.expr("max(abs(implied - previous))"))
-    return nodes.rows.join(scores.selectExpr("id", "implied AS score"), "id").select(
-        "node", "links", "score"
+    if not count:
+        return degrees.withColumnRenamed("strength", "score")
+    useful = min(core_count(edges), math.ceil(n_links / MIN_TILE_LINKS))
+    tasks = max(2, useful, math.ceil(n_links / MAX_TILE_LINKS))
+    n_blocks, base = math.ceil(math.sqrt(2 * tasks)), (1 - damping) / count
+    block = F.pmod(F.xxhash64("node"), n_blocks).cast("int")
+    slot = F.row_number().over(Window.partitionBy("block").orderBy("node")) - 1
+    placed = degrees.withColumn("block", block).withColumn("slot", slot)
+    nodes = skew.store_summary(placed, ["node"], "links")
+
+    # With fixed partitions, scores arrive where their tiles lie. A row is large enough for a batch.
+    fixed = {
+        "spark.sql.shuffle.partitions": str(tasks),
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "1",
+        "spark.sql.inMemoryColumnarStorage.batchSize": "1",
+        "spark.sql.parquet.columnarReaderBatchSize": "1",
+    }
+    scores = spool(_first_scores(nodes.rows, base, damping / strength))
+    with cached(with_settings(spool(_tiles(edges, nodes)), fixed).repartition(*_TILE)) as tiles:
+        step, miss = 0, math.inf
+        while step % STEPS_PER_TEST or miss > tolerance * base:
+            advance = partial(_advance, base, damping, _step_length(step, damping))
+            stepped = (
+                _inflows(tiles, scores, n_blocks)
+                .unionByName(scores.drop("implied", "flow"), allowMissingColumns=True)
+                .repartition(n_blocks, "block")
+                .sortWithinPartitions("block")
+                .mapInArrow(advance, _STATE)
+            )
+            scores, [miss] = measured(spool, stepped, F.max("miss"))
+            step += 1
+    final = scores.select("block", F.posexplode("implied").alias("slot", "score"))
+    return nodes.rows.join(final, ["block", "slot"]).select("node", "links", "score")
+
+
+def _first_scores(nodes: DataFrame, base: float, per_strength: float) -> DataFrame:
+    """A row of arrays per block. A node's ``flow`` is what it passes on per unit of weight."""
+    in_order = F.sort_array(F.collect_list(F.struct("slot", "strength")))["strength"]
+    guess = F.transform("strength", lambda own: base + per_strength * own)
+    return (
+        nodes.groupBy("block")
+        .agg(in_order.alias("strength"))
+        .withColumns({"score": guess, "previous": guess})
+        .withColumn("flow", F.zip_with("score", "strength", lambda score, own: score / own))
     )
 
 
-def _outflows(links: DataFrame, nodes: skew.Summary, keys: list[str]) -> DataFrame:
-    """Each node's links as one array, or as several pieces if it is a hub.
-
-    A flow without a share leads from the node to itself, and carries its state through a step.
-    """
-    numbered = nodes.join_onto(links).selectExpr("target AS node", "id AS target", "weight")
-    outward = F.expr("collect_list(struct(target, weight / strength AS share))")
-    to_itself = F.expr("struct(id AS target, double(NULL) AS share)")
+def _tiles(edges: DataFrame, nodes: skew.Summary) -> DataFrame:
+    """The ``edges`` between each two blocks, ``block_a`` at most ``block_b``, as one value."""
+    for end in "ab":
+        joined = nodes.join_onto(edges.withColumnRenamed(end, "node"))
+        edges = joined.withColumn(end, F.expr("shiftleft(bigint(block), 32) + slot")).select(
+            edges.columns
+        )
+    ends = {"a": "least(a, b)", "b": "greatest(a, b)"}
     return (
-        nodes.join_onto(numbered)
-        .withColumn("piece", F.pmod(F.xxhash64("target"), skew.pieces("links")))
-        .groupBy(*keys)
-        .agg(F.array_append(outward, to_itself).alias("outflows"))
+        edges.selectExpr(
+            *(f"int({place} >> 32) AS block_{end}" for end, place in ends.items()),
+            *(f"int({place} % {2**32}) AS slot_{end}" for end, place in ends.items()),
+            "weight",
+        )
+        .groupBy(*_TILE)
+        .applyInArrow(_pack_tile, "block_a int, block_b int, edges binary")
     )
 
 
-def _rank_step(
-    scores: DataFrame, flows: DataFrame, keys: list[str], base: float, damping: float
-) -> DataFrame:
-    """Work out the scores ``implied`` by the present ones, and step beyond them.
+def _pack_tile(edges: pa.Table) -> pa.Table:
+    packed = np.rec.fromarrays([edges[name].to_numpy() for name in _EDGE.names], _EDGE)
+    return edges.select(_TILE).slice(0, 1).append_column("edges", pa.array([packed.tobytes()]))
 
-    The step lengths are those of Chebyshev's semi-iterative method (Golub and Varga, 1961).
-    """
-    if "piece" in keys:
-        scores = scores.withColumn("piece", skew.every_piece("links"))
-    own = (F.expr(f"max(if(share IS NULL, {name}, NULL)) AS {name}") for name in _STATE)
-    rate = (1 - math.sqrt(1 - damping**2)) / (1 + math.sqrt(1 - damping**2))
-    boost = f"if(step = 0, 1, {1 + rate} * (1 + pow({rate}, step)) / (1 + pow({rate}, step + 1)))"
-    return (
-        flows.join(scores.hint("shuffle_hash"), keys)
-        .selectExpr(*_STATE, "inline(outflows)")
-        .groupBy(F.col("target").alias("id"))
-        .agg((base + damping * F.expr("sum(share * score)")).alias("implied"), *own)
-        .selectExpr(
-            "id",
-            "links",
-            f"previous + {boost} * (implied - previous) AS score",
-            "score AS previous",
-            "step + 1 AS step",
-            "implied",
-        )
+
+def _inflows(tiles: DataFrame, scores: DataFrame, n_blocks: int) -> DataFrame:
+    """The ``inflow`` of the nodes of each ``block`` through each of its tiles."""
+    flows = (
+        scores.selectExpr("block", "flow", f"explode(sequence(0, {n_blocks - 1})) AS other")
+        .selectExpr("*", "least(block, other) AS block_a", "greatest(block, other) AS block_b")
+        .groupBy(*_TILE)
+        .agg(F.min_by("flow", "block").alias("flow_a"), F.max_by("flow", "block").alias("flow_b"))
     )
+    return tiles.join(flows.hint("shuffle_hash"), _TILE).mapInArrow(
+        _cross_tiles, "block int, inflow array<double>"
+    )
+
+
+def _cross_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for tile in _rows(batches):
+        edges = np.frombuffer(tile["edges"].as_buffer(), _EDGE)
+        for source, target in ("ab", "ba"):
+            flow = tile[f"flow_{source}"].values.to_numpy()[edges[f"slot_{source}"]]
+            size = len(tile[f"flow_{target}"])
+            inflow = np.bincount(edges[f"slot_{target}"], flow * edges["weight"], size)
+            yield pa.record_batch({"block": [tile[f"block_{target}"]], "inflow": [inflow]})
+
+
+def _advance(
+    base: float, damping: float, length: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Work out the scores ``implied`` by the present ones, and step beyond them."""
+    for block, rows in groupby(_rows(batches), lambda row: row["block"]):
+        inflow = 0.0
+        for row in rows:
+            if row["inflow"].is_valid:
+                inflow = inflow + row["inflow"].values.to_numpy()
+            else:
+                strength, score, previous = (row[name].values.to_numpy() for name in _VECTORS[:3])
+        implied = base + damping * inflow
+        ahead = previous + length * (implied - previous)
+        vectors = zip(_VECTORS, (strength, ahead, score, implied, ahead / strength))
+        state = {"block": block, "miss": np.abs(implied - score).max(), **dict(vectors)}
+        yield pa.record_batch({name: [value] for name, value in state.items()})
+
+
+def _step_length(step: int, damping: float) -> float:
+    """That of Chebyshev's semi-iterative method (Golub and Varga, 1961)."""
+    rate = (1 - math.sqrt(1 - damping**2)) / (1 + math.sqrt(1 - damping**2))
+    return (1 + rate) * (1 + rate**step) / (1 + rate ** (step + 1)) if step else 1.0
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
+    return (row for batch in batches for row in batch.to_struct_array())
