@@ -20,13 +20,15 @@ class Baskets:
     """``lines`` has ``invoice_no`` and ``stock_code``, with repeats; ``count`` is exact.
 
     For sharing out work, ``large`` has the estimated ``size`` of each giant basket, and ``giants``
-    are the invoice numbers of the greatest of them, greatest first.
+    are the invoice numbers of the greatest of them, greatest first. All baskets together hold
+    about so many ``pairs`` of codes.
     """
 
     lines: DataFrame
     count: int
     large: DataFrame
     giants: list[str]
+    pairs: float
 
 
 def basket_lines(sales: DataFrame) -> DataFrame:
@@ -38,12 +40,13 @@ def build_baskets(sales: DataFrame) -> Baskets:
     """Measure the baskets of these sales without gathering any of them."""
     lines = basket_lines(sales)
     size = F.approx_count_distinct("stock_code", _SIZE_ERROR)
-    large, (count, largest) = measured(
+    large, (count, largest, pairs) = measured(
         lambda sizes: checkpoint(sizes.where(F.col("size") > GIANT_BASKET_SIZE)),
         lines.groupBy("invoice_no").agg(size.alias("size")),
         F.count("*"),
         F.max("size"),
+        F.expr("sum(size / 2 * (size + 1))"),
     )
     has_giants = (largest or 0) > GIANT_BASKET_SIZE
     giants = best_first(large, "size", ["invoice_no"]).take(MAX_GIANTS) if has_giants else []
-    return Baskets(lines, count, large, [invoice_no for invoice_no, _ in giants])
+    return Baskets(lines, count, large, [invoice_no for invoice_no, _ in giants], pairs or 0.0)

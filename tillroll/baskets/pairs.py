@@ -6,8 +6,8 @@ Joining baskets with themselves would send all pairs of a large basket to one ta
    the most frequent first.
 2. A large basket is cut into blocks of codes, and each two blocks form a tile of bounded work. An
    ordinary basket is one tile. Equal tiles are counted once, with a weight.
-3. A pair belongs to its rarer code, which is sent its partners in a tile as one array. They are
-   counted there, so the many pairs that meet too seldom never become rows.
+3. A pair belongs to the lane of its rarer code. A task sums the pairs of many tiles and sends each
+   lane one compressed parcel of them, so the many pairs that meet too seldom never become rows.
 4. Giant baskets too few to reach the threshold among themselves are not expanded at all. They can
    only add to pairs found elsewhere, and are looked up for those.
 """
@@ -15,6 +15,8 @@ Joining baskets with themselves would send all pairs of a large basket to one ta
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,7 @@ from pyspark.sql import types as T
 
 from tillroll.baskets.items import Baskets
 from tillroll.concurrency import shuffle_tasks
-from tillroll.functions.arrays import chunks, sum_by_key
+from tillroll.functions.arrays import chunks, pack_sums, spans, starts_of, tally, unpack_sums
 from tillroll.functions.money import ratio
 from tillroll.operators.ordering import with_running_total
 from tillroll.operators.skew import Summary, every_piece, lookup, pieces, store_summary
@@ -34,6 +36,8 @@ from tillroll.storage.scratch import spool
 BLOCK_CODES = 1_000
 # A task counts the partners of at most about this many lines.
 LINES_PER_TASK = 1_000_000
+# About this many pairs are summed at a time, where they arise and again in their lane.
+PAIRS_AT_ONCE = 3_000_000
 
 
 def shared_baskets(baskets: Baskets, min_baskets: int, with_itself: bool = False) -> DataFrame:
@@ -47,7 +51,7 @@ def shared_baskets(baskets: Baskets, min_baskets: int, with_itself: bool = False
     items = codes.join_onto(baskets.lines.where(~F.col("invoice_no").isin(set_aside)))
     tiled = tiles(items.select("invoice_no", "number"), baskets)
     # With fewer baskets than this, not even all those set aside make a pair qualify.
-    counts = spool(_count_pairs(tiled, codes, min_baskets - len(set_aside)))
+    counts = spool(_count_pairs(tiled, codes, baskets.pairs, min_baskets - len(set_aside)))
     pairs = _name_pairs(counts, codes.rows).where(F.col("baskets") >= min_baskets)
     return pairs if with_itself else pairs.where("code_a <> code_b")
 
@@ -98,57 +102,69 @@ def cut_baskets(items: DataFrame, baskets: Baskets) -> DataFrame:
     )
 
 
-def _count_pairs(tiled: DataFrame, codes: Summary, least: int) -> DataFrame:
+def _count_pairs(tiled: DataFrame, codes: Summary, n_pairs: float, least: int) -> DataFrame:
     """The numbers ``x`` and ``y``, at most ``x``, with at ``least`` so many baskets ``shared``.
 
-    A code with too many lines for one task is counted in pieces. Its partners are the few codes
-    that are yet more frequent, so the partial counts are few too.
+    Codes are dealt to the lanes in turn. One in very many baskets does not crowd its lane: its
+    partners are the few codes that are yet more frequent, so its partial sums are few too.
     """
-    n_pieces = max(math.ceil(codes.largest / codes.piece_rows), 1)
-    n_split = codes.rows.where(F.col("n_lines") > codes.piece_rows).count() if n_pieces > 1 else 0
     tasks = max(shuffle_tasks(tiled), math.ceil(codes.total / LINES_PER_TASK))
-    both_ways = "array(struct(xs, ys), struct(ys AS xs, xs AS ys))"
-    counts = (
-        tiled.selectExpr("weight", f"inline({both_ways})")
-        .selectExpr("*", "posexplode(xs) AS (at, x)")
-        .selectExpr(
-            "x",
-            "weight",
-            "nvl(ys, slice(xs, 1, at + 1)) AS partners",
-            f"if(x <= {n_split}, pmod(hash(xs, ys), {n_pieces}), 0) AS piece",
-        )
-        .repartition(tasks, "x", "piece")
-        .drop("piece")
-        .sortWithinPartitions("x")
-        .mapInArrow(partial(_count_partners, least, n_split), "x long, y long, shared long")
+    width = codes.count + 1
+    lanes = min(math.ceil(n_pairs / PAIRS_AT_ONCE) + 1, width)
+    return (
+        tiled.selectExpr("weight", "xs", "nvl(ys, xs) AS ys", "ys IS NULL AS alone")
+        .mapInArrow(partial(_parcels, lanes, width), "lane long, n_keys long, packed binary")
+        .repartition(tasks, "lane")
+        .sortWithinPartitions("lane")
+        .mapInArrow(partial(_sum_parcels, lanes, width, least), "x long, y long, shared long")
     )
-    if not n_split:
-        return counts
-    return counts.groupBy("x", "y").agg(F.sum("shared").alias("shared")).where(f"shared >= {least}")
 
 
-def _count_partners(
-    least: int, n_split: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Rows come in the order of ``x``, so only the counts of one code are carried along."""
+def _parcels(lanes: int, width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The summed pairs of some tiles. Within its lane, a pair is ``x // lanes * width + y``."""
+    lane_keys = (width // lanes + 1) * width
 
-    def wanted(keys: np.ndarray, shared: np.ndarray) -> pa.RecordBatch:
-        x, y = keys >> 32, keys & 0xFFFFFFFF
-        is_wanted = (y <= x) & ((shared >= least) | (x <= n_split))
-        return pa.record_batch({"x": x, "y": y, "shared": shared}).filter(is_wanted)
+    def first_key(numbers: np.ndarray) -> np.ndarray:
+        return numbers % lanes * lane_keys + numbers // lanes * width
 
-    unfinished = np.empty(0, np.int64), np.empty(0, np.int64)
     for batch in batches:
-        lengths = batch["partners"].value_lengths().to_numpy()
-        for part in chunks(lengths):
-            owners = batch["x"][part].to_numpy().astype(np.int64) << 32
-            found = np.repeat(owners, lengths[part]) | batch["partners"][part].flatten().to_numpy()
-            weights = np.repeat(batch["weight"][part].to_numpy(), lengths[part])
-            keys, shared = sum_by_key(unfinished, (found, weights))
-            done = keys.searchsorted(owners[-1])
-            yield wanted(keys[:done], shared[:done])
-            unfinished = keys[done:], shared[done:]
-    yield wanted(*unfinished)
+        xs, ys = (batch[side].flatten().to_numpy().astype(np.int64) for side in ("xs", "ys"))
+        n_xs, n_ys = (batch[side].value_lengths().to_numpy() for side in ("xs", "ys"))
+        tile = np.repeat(np.arange(len(batch)), n_xs)
+        alone = batch["alone"].to_numpy(zero_copy_only=False)
+        lengths = np.where(alone[tile], spans(1, n_xs), n_ys[tile])
+        starts, weights = starts_of(n_ys)[tile], batch["weight"].to_numpy()[tile]
+        for part in chunks(lengths, PAIRS_AT_ONCE):
+            x, y = np.repeat(xs[part], lengths[part]), ys[spans(starts[part], lengths[part])]
+            keys = np.repeat(first_key(xs[part]), lengths[part]) + y
+            swapped = np.flatnonzero(y > x)
+            keys[swapped] = first_key(y[swapped]) + x[swapped]
+            keys, sums = tally((keys, np.repeat(weights[part], lengths[part])))
+            lane = np.unique(np.concatenate([xs[part], y[swapped]]) % lanes)
+            bounds = np.append(keys.searchsorted(lane * lane_keys), len(keys))
+            packed = [
+                pack_sums(keys[start:end] - own * lane_keys, sums[start:end])
+                for own, (start, end) in zip(lane, pairwise(bounds))
+            ]
+            parcels = pa.record_batch({"lane": lane, "n_keys": np.diff(bounds), "packed": packed})
+            yield parcels.filter(np.diff(bounds) > 0)
+
+
+def _sum_parcels(
+    lanes: int, width: int, least: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Parcels come in the order of their lanes, so only the counts of one are carried along."""
+    parcels = (parcel for batch in batches for parcel in batch.to_pylist())
+    for lane, own in groupby(parcels, itemgetter("lane")):
+        parts, waiting = [], 0
+        for parcel in own:
+            if waiting > PAIRS_AT_ONCE:
+                parts, waiting = [tally(*parts)], 0
+            parts.append(unpack_sums(parcel["packed"], parcel["n_keys"]))
+            waiting += parcel["n_keys"]
+        keys, shared = tally(*parts)
+        turn, y = np.divmod(keys[shared >= least], width)
+        yield pa.record_batch({"x": turn * lanes + lane, "y": y, "shared": shared[shared >= least]})
 
 
 def _number_codes(lines: DataFrame, giants: list[str], min_baskets: int) -> Summary:

@@ -3,14 +3,15 @@
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 
 # A task expands about this many entries at a time.
 CHUNK_ENTRIES = 1 << 20
 
 
-def chunks(costs: np.ndarray) -> Iterator[slice]:
-    """Consecutive stretches of items that expand to about ``CHUNK_ENTRIES`` entries together."""
-    cuts = np.flatnonzero(np.diff(starts_of(costs) // CHUNK_ENTRIES, prepend=-1))
+def chunks(costs: np.ndarray, entries: int | None = None) -> Iterator[slice]:
+    """Consecutive stretches of items that expand to about ``entries``, or ``CHUNK_ENTRIES``."""
+    cuts = np.flatnonzero(np.diff(starts_of(costs) // (entries or CHUNK_ENTRIES), prepend=-1))
     return map(slice, cuts, [*cuts[1:], len(costs)])
 
 
@@ -36,3 +37,25 @@ def sum_by_key(*parts: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.nd
     keys = keys[order]
     firsts = np.flatnonzero(np.diff(keys, prepend=-1))
     return keys[firsts], np.add.reduceat(amounts[order], firsts)
+
+
+def tally(*parts: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Like :func:`sum_by_key`, but faster where most amounts are 1."""
+    keys, amounts = parts[0] if len(parts) == 1 else map(np.concatenate, zip(*parts))
+    distinct, sums = np.unique(keys, return_counts=True)
+    others = np.flatnonzero(amounts != 1)
+    np.add.at(sums, distinct.searchsorted(keys[others]), amounts[others] - 1)
+    return distinct, sums
+
+
+def pack_sums(keys: np.ndarray, sums: np.ndarray) -> bytes:
+    """Sorted keys and their sums, compressed. Bytes of the same significance lie together."""
+    numbers = np.concatenate([keys[:1], keys[1:] - keys[:-1], sums], dtype="<i8")
+    return pa.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+
+
+def unpack_sums(packed: bytes, n_keys: int) -> tuple[np.ndarray, np.ndarray]:
+    """The reverse of :func:`pack_sums`."""
+    planes = np.frombuffer(pa.decompress(packed, 16 * n_keys, "zstd"), np.uint8).reshape(8, -1)
+    gaps, sums = np.stack(list(planes), axis=1).view("<i8").reshape(2, -1)
+    return gaps.cumsum(), sums
