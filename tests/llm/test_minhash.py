@@ -61,3 +61,10 @@ def test_one_of_each_group_stays_with_its_columns_and_repeats(spark):
 def test_without_words(spark, texts):
     found = minhash.near_duplicates(documents(spark, texts))
     assert sorted(rows(found)) == [(n, 0, n, True) for n in range(len(texts))]
+
+
+def test_only_the_ids_of_copies_stay_on_disk(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr("tillroll.storage.scratch.shared_folder", lambda _: str(tmp_path))
+    kept = minhash.keep_one_of_each(documents(spark, [prose(30, 1), prose(30, 2), prose(30, 1)]))
+    assert sorted(rows(kept.select("doc_id"))) == [(0,), (1,)]
+    assert [rows(spark.read.parquet(str(folder))) for folder in tmp_path.iterdir()] == [[(2,)]]
