@@ -1,4 +1,5 @@
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -6,6 +7,7 @@ from tests.llm.support import documents, edited, prose, runs_python
 from tests.support import bag, rows, table_rows
 from tillroll.llm import linking, queries
 from tillroll.llm.lines import duplicate_lines, fingerprints, remove_duplicate_lines
+from tillroll.session import settings
 
 
 def test_one_occurrence_of_each_group_stays(spark, small_tiles, only_built_in_functions):
@@ -115,6 +117,24 @@ def test_strangers_in_a_crowded_bucket_leave_no_pairs_and_no_files(spark, monkey
     assert len(list(tmp_path.iterdir())) == 1
 
 
+def test_lines_with_a_common_passage_are_settled_in_their_tiles(spark, monkeypatch, capsys):
+    def record(pairs, contents):
+        fetched.append(pairs.count())
+        with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            pairs.distinct().explain("codegen")
+        return with_contents(pairs, contents)
+
+    fetched, with_contents, passage = [], linking._with_contents, prose(60, "passage")
+    monkeypatch.setattr(linking, "_with_contents", record)
+    texts = [" ".join([prose(30, n), passage][:: n % 2 or -1]) for n in range(80)]
+    copies = [edited(text, 2, n) for n, text in enumerate(texts[:6])]
+    found = duplicate_lines(documents(spark, texts + copies))
+    assert sorted(rows(found)) == [(80 + n, 0, n, 0) for n in range(6)]
+    assert fetched[-1] < len(texts)
+    # The JVM compiles no longer method.
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8_000
+
+
 def test_no_documents(spark):
     assert rows(remove_duplicate_lines(documents(spark, []))) == []
 

@@ -45,6 +45,24 @@ def test_large_groups_in_one_bucket_cost_linear_work(spark):
     assert sum(compared) < 2 * len(points)
 
 
+def test_a_pair_with_many_common_buckets_leaves_the_tiles_once(spark, small_tiles, monkeypatch):
+    def record(pairs, contents):
+        found.append([tuple(sorted(pair)) for pair in rows(pairs.select("node_a", "node_b"))])
+        return with_contents(pairs, contents)
+
+    found, with_contents, rng = [], linking._with_contents, random.Random(4)
+    monkeypatch.setattr(linking, "_with_contents", record)
+    # Node 0 is the pivot of every bucket. Even and odd nodes have no bucket in common.
+    buckets = [list(range(80)), *(rng.sample(range(n % 2, 80, 2), 36) for n in range(1, 30))]
+    columns = {"node": range(30), "sketch": [0] * 30, "copies": [1] * 30, "buckets": buckets}
+    items = spark.createDataFrame(pa.table(columns))
+    look = linking.CloserLook(lambda own: own.toDF("node", "detail"), lambda a, b: a == b)
+    contents = items.selectExpr("node", "sketch AS content")
+    linking.similar_groups(items, contents, look.plausible, lambda own: own.where("a = b"), look)
+    due = [(a, b) for a, b in itertools.combinations(range(1, 30), 2) if a % 2 == b % 2]
+    assert sorted(found[-1]) == due
+
+
 def test_components_of_a_chain_and_a_star(spark):
     nodes = random.Random(2).sample(range(-500, 500), 100)
     links = [*itertools.pairwise(nodes[:60]), *((max(nodes[60:]), node) for node in nodes[60:])]
