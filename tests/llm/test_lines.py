@@ -3,10 +3,11 @@ import re
 
 from pyspark.sql import functions as F
 
-from tests.llm.support import documents, edited, prose, runs_python
+from tests.llm.support import ODD_TEXTS, documents, edited, prose, runs_python
 from tests.support import bag, rows, table_rows
 from tillroll.llm import linking, queries
-from tillroll.llm.lines import duplicate_lines, fingerprints, remove_duplicate_lines
+from tillroll.llm.lines import _is_similar, duplicate_lines, fingerprints, remove_duplicate_lines
+from tillroll.llm.texts import joined_terms, terms
 from tillroll.session import settings
 
 
@@ -135,6 +136,41 @@ def test_lines_with_a_common_passage_are_settled_in_their_tiles(spark, monkeypat
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8_000
 
 
+def test_added_and_missing_words_need_no_full_edit_distance(spark, monkeypatch):
+    monkeypatch.setattr("tillroll.llm.lines._is_within", lambda *_: F.lit(False))
+    originals = [prose(size, size) for size in (60, 140, 600, 5_000)]
+    copies = [f"{prose(len(text) // 70, 'added')} {edited(text, 2, 1)}" for text in originals]
+    pairs = documents(spark, originals + copies, other=copies + originals)
+    assert rows(pairs.select(_is_similar(F.col("text"), F.col("other"), 0.8))) == [(True,)] * 8
+
+
+def test_shortcuts_agree_with_the_edit_distance(spark):
+    # Corrupted texts made up for the test, on both sides of each threshold.
+    def corrupted(text):
+        for _ in range(rng.randrange(len(text) // 4 + 2)):
+            at = rng.randrange(len(text) + 1)
+            text = text[:at] + rng.choice(["", "é", "ab ", "𠀀"]) + text[at + rng.randrange(3) :]
+        return text or "a"
+
+    rng = random.Random(5)
+    texts = [prose(1 + n % 120, n, "aébcdefghij"[: 2 + n % 9]) for n in range(1_200)]
+    pairs = documents(spark, texts, other=[corrupted(text) for text in texts])
+    a, b = F.col("text"), F.col("other")
+    for tenths in (3, 8, 10):
+        due = 10 * F.levenshtein(a, b) <= (10 - tenths) * F.greatest(F.length(a), F.length(b))
+        verdicts = set(rows(pairs.select(_is_similar(a, b, tenths / 10), due)))
+        assert verdicts - {(False, False)} == {(True, True)}
+
+
+def test_joined_terms_are_the_terms(spark):
+    rng, text = random.Random(6), F.col("text")
+    texts = ["".join(rng.choices("aZé7  ,_\t𠀀🎁\u0301", k=n % 12)) for n in range(3_000)]
+    both = documents(spark, ODD_TEXTS + texts).select(
+        joined_terms(text), F.array_join(terms(text), " ")
+    )
+    assert all(joined == expected for joined, expected in rows(both))
+
+
 def test_no_documents(spark):
     assert rows(remove_duplicate_lines(documents(spark, []))) == []
 
