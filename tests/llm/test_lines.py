@@ -1,3 +1,4 @@
+import itertools
 import random
 import re
 
@@ -5,8 +6,14 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, documents, edited, prose, runs_python
 from tests.support import bag, rows, table_rows
-from tillroll.llm import linking, queries
-from tillroll.llm.lines import _is_similar, duplicate_lines, fingerprints, remove_duplicate_lines
+from tillroll.llm import line_keys, linking, queries
+from tillroll.llm.lines import (
+    _is_similar,
+    _may_be_similar,
+    duplicate_lines,
+    fingerprints,
+    remove_duplicate_lines,
+)
 from tillroll.llm.texts import joined_terms, terms
 from tillroll.session import settings
 
@@ -144,6 +151,54 @@ def test_added_and_missing_words_need_no_full_edit_distance(spark, monkeypatch):
     assert rows(pairs.select(_is_similar(F.col("text"), F.col("other"), 0.8))) == [(True,)] * 8
 
 
+def test_replaced_words_are_confirmed_without_lining_up(spark, monkeypatch):
+    for name in ("_lines_up", "_is_within"):
+        monkeypatch.setattr(f"tillroll.llm.lines.{name}", lambda *_: F.lit(False))
+    originals = [prose(size, size) for size in (30, 140, 600)]
+    copies = [f"{edited(text, 2, 1)} added" for text in originals]
+    pairs = documents(spark, originals + copies, other=copies + originals)
+    assert rows(pairs.select(_is_similar(F.col("text"), F.col("other"), 0.8))) == [(True,)] * 6
+
+
+def test_either_end_rules_out_lines_that_only_share_a_passage(spark):
+    passage = prose(60, "passage")
+    texts, others = (
+        [f"{own} {passage} {prose(40, own)}", f"{prose(40, own)} {passage} {own}"] for own in "ab"
+    )
+    pairs = documents(spark, texts, other=others)
+    assert rows(pairs.select(_may_be_similar(F.col("text"), F.col("other"), 0.8))) == [(False,)] * 2
+
+
+def test_all_keys_of_a_line_fit_in_half_as_many_rows(spark):
+    docs = documents(spark, [prose(size, size) for size in (1, 4, 12, 40, 90, 400)])
+    lines = fingerprints(docs.selectExpr("doc_id AS node", "text AS content"), 0.8, 40)
+    due = []
+    for node, buckets, anchors in rows(lines.select("node", "buckets", "anchors")):
+        due += [(node, bucket) for bucket in buckets]
+        for group in anchors:
+            due += [(node, b << 32 | a) for a, b in itertools.combinations(group, 2)]
+    keys = rows(line_keys.search_keys(lines, "node"))
+    assert len(keys) < len(due) / 2
+    found = [(node, bucket << 32 | part % 2**32) for node, bucket, parts in keys for part in parts]
+    assert sorted(found) == sorted(due)
+
+
+def test_each_bit_of_a_sketch_is_the_majority_of_its_block(spark):
+    docs = documents(spark, [prose(size, size) for size in (*range(1, 40), 5_000)])
+    words = docs.selectExpr("doc_id", "explode(split(text, ' ')) AS word").distinct()
+    votes = [[0] * 128 for _ in range(40)]
+    for node, hashed, weight in rows(words.select("doc_id", F.xxhash64("word"), F.length("word"))):
+        for bit, source in enumerate([*range(16), *range(32, 48)]):
+            votes[node][32 * (hashed >> 48 & 3) + bit] += (
+                weight if hashed >> source & 1 else -weight
+            )
+    lines = fingerprints(docs.selectExpr("doc_id AS node", "text AS content"), 0.8, 40)
+    halves = sorted(rows(lines.select("node", "sketch.low", "sketch.high")))
+    assert [low % 2**64 | high % 2**64 << 64 for _, low, high in halves] == [
+        sum(1 << bit for bit, vote in enumerate(own) if vote > 0) for own in votes
+    ]
+
+
 def test_shortcuts_agree_with_the_edit_distance(spark):
     # Corrupted texts made up for the test, on both sides of each threshold.
     def corrupted(text):

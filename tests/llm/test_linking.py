@@ -1,11 +1,12 @@
 import itertools
 import random
+import re
 
 import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tests.llm.support import components
-from tests.support import rows
+from tests.support import plan_of, rows
 from tillroll.llm import linking
 
 
@@ -91,3 +92,26 @@ def test_chance_meetings_and_repeated_buckets_are_thinned_out(spark, monkeypatch
     crowd = [(node, 10 * node, 60) for node in range(100, 110)]
     found = promising(spark, twins + strangers + chain + crowd)
     assert found == [[0, 1], [2, 3, 4], list(range(100, 110))]
+
+
+def test_parts_are_buckets_that_travel_together(spark, monkeypatch, as_on_a_cluster):
+    def record(entries, plausible):
+        found = with_partners(entries, plausible)
+        plans.append(plan_of(found))
+        return found
+
+    plans, with_partners = [], linking._with_partners
+    monkeypatch.setattr(linking, "_with_partners", record)
+    monkeypatch.setattr(linking, "TILE_ROWS", 4)
+    monkeypatch.setattr(linking, "TASK_ENTRIES", 80)
+    monkeypatch.setattr(linking, "MIN_SLICE_ENTRIES", 40)
+    small = [(0, 1, [1, 2]), (1, 1, [2, 3]), (2, 1, [4]), (3, 2, [2])]
+    large = [(10, 3, list(range(20))), (11, 3, list(range(19, 40))), (12, 3, [50])]
+    crowded = [(20, 4, [1]), (21, 4, [1]), *((node, 4, [2]) for node in range(100, 160, 10))]
+    table = pa.table([*zip(*small, *large, *crowded)], ["node", "bucket", "parts"])
+    entries = spark.createDataFrame(table).withColumn("sketch", F.col("node"))
+    found = linking.promising_buckets(entries, lambda a, b: F.abs(a - b) < 5)
+    members = found.selectExpr("node", "explode(buckets) AS bucket").groupBy("bucket")
+    left = sorted(sorted(own) for _, own in rows(members.agg(F.collect_list("node"))))
+    assert left == [[0, 1], [10, 11], [20, 21], list(range(100, 160, 10))]
+    assert not re.search(r"hashpartitioning\(bucket#\w+, part#", "".join(plans))
