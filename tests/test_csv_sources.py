@@ -11,7 +11,8 @@ from operator import itemgetter
 import pytest
 
 from tests import plain
-from tests.support import bag, land, rows, table_rows, write_tables
+from tests.support import bag, land, plan_of, rows, table_rows, write_tables
+from tillroll.functions.parsing import INTEGER, ISO_DATE, NUMBER
 from tillroll.queries import files as queries
 from tillroll.session import settings
 from tillroll.sources.csv import read_csv
@@ -203,3 +204,44 @@ def test_types_are_inferred_from_all_files_together(spark, tmp_path):
         (5, "padded", "string", 3, 0, 3),
         (6, "no.values", "string", 3, 3, 0),
     ]
+
+
+def test_the_last_of_many_records_can_still_change_a_type(spark, tmp_path):
+    time = "2024-03-10 02:30:00"
+    cases = [
+        ("1", "", "int"),
+        ("1", "2147483648", "bigint"),
+        ("1", "C1", "string"),
+        ("1.5", "Infinity", "double"),
+        ("1.5", "7", "double"),
+        ("1.5", '""', "double"),
+        ("1.5", " 1.5", "string"),
+        ("1.5", time, "string"),
+        (time, "", "timestamp_ntz"),
+        (time, "2024-02-30 02:30:00", "string"),
+        (time, "1", "string"),
+        ("MUG", "1", "string"),
+        ("", "1", "int"),
+        ("", time, "timestamp_ntz"),
+        ("", "", "string"),
+    ]
+    usual, last, kinds = zip(*cases)
+    header = [f"field {at}" for at in range(len(cases))]
+    records = [header, *[usual] * 1500, usual[:2], [*usual, "surplus"], last]
+    table = read_inferred(spark, land(tmp_path, {"a.csv": "\n".join(map(",".join, records))}))
+    assert table.dtypes == list(zip(header, kinds))
+    assert len(rows(table)) == 1503
+
+
+def test_types_that_are_ruled_out_are_not_tried_on_every_record(spark, tmp_path, monkeypatch):
+    plans = []
+
+    def record(result):
+        plans.append(plan_of(result))
+        return result.head()
+
+    monkeypatch.setattr(type(spark.range(0)), "first", record)
+    read_inferred(spark, land(tmp_path, {"a.csv": "code,price,time\n85A,1.5,2024-03-10 02:30:00"}))
+    [whole_pass] = (plan for plan in plans if "Limit" not in plan)
+    assert INTEGER not in whole_pass
+    assert NUMBER in whole_pass and ISO_DATE in whole_pass

@@ -16,6 +16,9 @@ from tillroll.storage.scratch import checkpoint
 
 # Inferred types, narrowest first, each with its bit in the set of types that a value fits.
 _TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "timestamp": 8}
+_NOT_FINITE = ["NaN", "Infinity"]
+# So many records are judged ahead of the rest. The number changes the work, never a type.
+_FIRST_RECORDS = 1_000
 
 
 def check_files(spark: SparkSession, folder: str, files: DataFrame | None = None) -> DataFrame:
@@ -93,7 +96,7 @@ def read_inferred(spark: SparkSession, folder: str) -> DataFrame:
     text = read_uniform_csv(spark, folder, infer=False)
     numbered = text.toDF(*(f"column_{at}" for at in range(len(text.columns))))
     values = [F.nullif(name, F.lit("")) for name in numbered.columns]
-    kinds = numbered.agg(*(_narrowest(_fitting_types(value)) for value in values)).first()
+    kinds = _column_types(numbered)
     casts = (
         v.cast("timestamp_ntz" if kind == "timestamp" else kind) for v, kind in zip(values, kinds)
     )
@@ -150,12 +153,37 @@ def _measure(text: DataFrame) -> DataFrame:
     )
 
 
+def _column_types(text: DataFrame) -> list[str]:
+    """For each column, the narrowest type that fits all of its values.
+
+    One misfit rules a type out for good, so the pass over all records tries only the types that
+    the first few have left open.
+    """
+    values = [F.col(name) for name in text.columns]
+    first = text.coalesce(1).limit(_FIRST_RECORDS)
+    left_open = first.agg(*(F.bit_and(_fitting_types(value)) for value in values)).first()
+    fitting = (_fitting_among(value, types) for value, types in zip(values, left_open))
+    return list(text.agg(*map(_narrowest, fitting)).first())
+
+
 def _narrowest(fits: Column) -> Column:
     shared = F.bit_and(fits)
     fitting = [F.when(shared.bitwiseAND(bit) != 0, name) for name, bit in _TYPE_BITS.items()]
     return F.coalesce(*fitting, F.lit("string"))
 
 
+def _fitting_among(value: Column, types: int | None) -> Column:
+    """:func:`_fitting_types`, by one test at most where no more than one of ``types`` is left."""
+    tests = {
+        0: F.lit(False),
+        _TYPE_BITS["double"]: value.rlike(NUMBER) | value.isin(_NOT_FINITE),
+        _TYPE_BITS["timestamp"]: _is_time(value),
+    }
+    if types not in tests:
+        return _fitting_types(value)
+    return F.when(tests[types], types).when(value != "", 0)
+
+
 def _fitting_types(value: Column) -> Column:
     as_double = _TYPE_BITS["double"]
     as_bigint = _TYPE_BITS["bigint"] | as_double
@@ -165,13 +193,16 @@ def _fitting_types(value: Column) -> Column:
         .when(value.try_cast("bigint").isNotNull(), as_bigint)
         .otherwise(as_double)
     )
-    is_time = value.rlike(ISO_DATE) & value.try_cast("timestamp_ntz").isNotNull()
     return (
-        F.when(value.isin("NaN", "Infinity"), as_double)
+        F.when(value.isin(_NOT_FINITE), as_double)
         # Letters sort after signs, points and digits, which spares most text the patterns.
         .when(value >= "A", 0)
         .when(value.rlike(INTEGER), as_integer)
         .when(value.rlike(NUMBER), as_double)
-        .when(is_time, _TYPE_BITS["timestamp"])
+        .when(_is_time(value), _TYPE_BITS["timestamp"])
         .when(value != "", 0)
     )
+
+
+def _is_time(value: Column) -> Column:
+    return value.rlike(ISO_DATE) & value.try_cast("timestamp_ntz").isNotNull()
