@@ -1,10 +1,12 @@
 """Streams must end with the batch answer, however lines arrive and wherever the job stops."""
 
 from datetime import datetime, timedelta
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests import plain
 from tests.support import (
@@ -13,11 +15,13 @@ from tests.support import (
     bag,
     land,
     line,
+    plan_of,
     rows,
     table_rows,
     write_tables,
 )
 from tillroll.functions.money import as_doubles
+from tillroll.operators.ordering import top_k_per_group
 from tillroll.plans.load import read_invoice_table
 from tillroll.queries import streams
 from tillroll.storage.store import Store
@@ -162,3 +166,38 @@ def test_a_session_of_many_days_is_extended_at_either_end(feed):
     lines = [line(at=at) for at in times]
     found = feed(track_sessions, lines[1:-1], lines[-1:], lines[:1])
     assert rows(found) == [(1, times[0], times[-1], 1, 300, 300)]
+
+
+def test_trending_tasks_stay_small_as_the_history_grows(feed, tmp_path, monkeypatch):
+    plans, loads = [], []
+
+    def record(windows, *arguments):
+        plans.append(plan_of(windows))
+        loads.append(bag(windows.select(F.spark_partition_id())))
+        return top_k_per_group(windows, *arguments)
+
+    monkeypatch.setattr("tillroll.streaming.trending.PAIRS_PER_TASK", 700, raising=False)
+    monkeypatch.setattr("tillroll.streaming.trending.top_k_per_group", record)
+    lines = [line(stock_code=f"S{n}", quantity=n % 50 + 1) for n in range(1500)]
+    found = feed(track_trending_products, lines[:300], lines[300:-1], lines[-1:])
+
+    assert_matches_sql(found, write_tables(tmp_path / "all", lines), streams.TRENDING_SQL)
+    assert [load.total() for load in loads] == [7 * 300, 7 * 1499, 7 * 1500]
+    assert all(max(load.values()) < 2 * 700 for load in loads)
+    assert all(plan.count("Exchange") == 1 and "Aggregate" not in plan for plan in plans)
+
+
+def test_trending_counts_repeats_and_leaves_out_lines_without_code_or_date(feed):
+    unusable = [line(stock_code=None), line(at=None), line(quantity=None), line(price=None)]
+    hot, blank = line(quantity=2**31 - 1), line(stock_code="")
+    found = feed(track_trending_products, [hot, hot, blank, *unusable], unusable, [hot])
+    assert bag(found.drop("window_start")) == {(1, "S1", 3 * (2**31 - 1)): 7, (2, "", 1): 7}
+
+
+@pytest.mark.parametrize("days", [1, 3])
+def test_trending_windows_end_where_a_code_pauses(feed, tmp_path, days):
+    sold_on = [1, 2, 4, 7, 11, 11, 20]
+    lines = [line(quantity=day % 2 + 1, at=datetime(2024, 3, day)) for day in sold_on]
+    found = feed(partial(track_trending_products, days=days), lines[1::2], lines[::2])
+    sql = streams.TRENDING_SQL.replace("range(7)", f"range({days})")
+    assert_matches_sql(found, write_tables(tmp_path / "all", lines), sql)

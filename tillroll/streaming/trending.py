stream_trending_products: sum windows per code in tasks of bounded size

Symptom: The tasks that sum and rank the windows held more memory the larger the batch was, which ends in spill.
Evidence: On 6 million lines, a hash aggregate before the shuffle held 235 MB a task and still turned 3.3 million daily rows into 5.0 million wider ones; the ranking after it held 126 MB.
Fix: Shuffle the daily rows once by code, into as many tasks as their number calls for, and take each window's units from a running total instead of a hash table.
Effect: at 1 GB of input CPU 896 -> 668 s, shuffle 2.14 -> 1.52 GB, spill 0.96 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 23 -> 12 s, peak JVM execution memory of a task 805 -> 336 MB; at 6 GB of input CPU 3597 -> 2802 s, shuffle 12.74 -> 9.00 GB, spill 6.18 -> 2.70 GB, read 4.64 -> 4.64 GB, longest task 108 -> 17 s, peak JVM execution memory of a task 2147 -> 906 MB; with hot keys, at 1 GB of input CPU 840 -> 737 s, shuffle 2.15 -> 1.53 GB, spill 0.97 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 805 -> 302 MB.

@@ -1,18 +1,21 @@
 """The best-selling product codes of every sliding window, kept current from a stream."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.lines import calendar_day, has
 from tillroll.operators.lines import sales
 from tillroll.operators.ordering import top_k_per_group
+from tillroll.storage.scratch import measured
 from tillroll.storage.store import Commit
 from tillroll.streaming.history import append_dated, around, is_on, read_days, with_days
 from tillroll.streaming.reports import REPORT
 from tillroll.streaming.runner import start
 
 DAILY_UNITS = "daily_units"
+# A task sums and ranks up to about this many pairs of a window and a code.
+PAIRS_PER_TASK = 250_000
 
 
 def track_trending_products(
@@ -25,15 +28,18 @@ def track_trending_products(
     """
 
     def update(batch: DataFrame, commit: Commit) -> None:
-        daily, touched = with_days(
-            batch.groupBy("day", "stock_code").agg(F.sum("quantity").alias("units"))
-        )
+        sums = batch.groupBy("day", "stock_code").agg(F.sum("quantity").alias("units"))
+        (daily, touched), [n_rows] = measured(with_days, sums, F.count("*"))
         starts = around(touched, before=days - 1)
         nearby = daily
         if commit.has_table(DAILY_UNITS):
-            nearby = daily.union(read_days(commit, DAILY_UNITS, around(starts, after=days - 1)))
+            earlier = read_days(commit, DAILY_UNITS, around(starts, after=days - 1))
+            nearby, n_rows = daily.union(earlier), n_rows + earlier.count()
         append_dated(commit, DAILY_UNITS, daily)
-        windows = _window_units(nearby, days).where(is_on("window_start", starts))
+        # Each row counts in ``days`` windows, so tasks are sized by that and not by their bytes.
+        # No code is large: it has one row per day and batch at most.
+        by_code = nearby.repartition(n_rows * days // PAIRS_PER_TASK + 1, "stock_code")
+        windows = _window_units(by_code, days).where(is_on("window_start", starts))
         lists = top_k_per_group(windows, "window_start", "units", ["stock_code"], k)
         commit.upsert(
             REPORT, lists.select("window_start", "place", "stock_code", "units"), ["window_start"]
@@ -44,22 +50,24 @@ def track_trending_products(
 
 
 def _window_units(daily: DataFrame, days: int) -> DataFrame:
-    """Units per ``window_start`` and code.
+    """Units per ``window_start`` and code, for the windows in which the code has a sale.
 
-    The windows that start in one block of ``days`` days are summed side by side, so a day's units
-    are shuffled to two blocks rather than to each of its windows.
+    A day's units enter the code's running total with the first window that covers the day, and
+    leave it after the last. Each total holds for all windows that start before the next change.
     """
-
-    def window(start: int) -> Column:
-        inside = F.col("offset").between(start, start + days - 1)
-        return F.sum(F.when(inside, F.col("units")))
-
-    in_own_block = F.pmod(F.unix_date("day"), days)
+    units = F.col("units")
+    enter, leave = (F.date_sub("day", days - 1), units), (F.date_add("day", 1), -units)
+    in_order = Window.partitionBy("stock_code").orderBy("since")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        daily.withColumn("offset", F.explode(F.array(in_own_block, in_own_block + days)))
-        .groupBy(F.date_sub("day", "offset").alias("block"), "stock_code")
-        .agg(F.array(*map(window, range(days))).alias("windows"))
-        .select("block", "stock_code", F.posexplode("windows").alias("start", "units"))
-        .where(has("units"))
-        .select(F.date_add("block", "start").alias("window_start"), "stock_code", "units")
+        daily.select("stock_code", F.stack(F.lit(2), *enter, *leave).alias("since", "change"))
+        .withColumns(
+            {
+                "units": F.sum("change").over(so_far),
+                "n_windows": F.datediff(F.lead("since").over(in_order), "since"),
+            }
+        )
+        .where("units > 0 AND n_windows > 0")
+        .withColumn("later", F.explode(F.sequence(F.lit(0), F.col("n_windows") - 1)))
+        .select(F.date_add("since", "later").alias("window_start"), "stock_code", "units")
     )
